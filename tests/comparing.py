@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -18,15 +19,31 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in INPUT_SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
+def run_sql(name: str, data_dir: str) -> pa.Table:
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(equivalent_sql(name)).to_arrow_table()
+
+
+def game_facts(data_dir: str, condition: str) -> pd.DataFrame:
+    """The games that meet a condition, with derived values, revenue and whether `promoted`."""
+    statement = f"""
+        SELECT g.*, revenue, EXISTS (
+            FROM promotions p WHERE p.team_abbr = g.team_abbr AND p.game_date_local = g.local_date
+        ) AS promoted
+        FROM ({equivalent_sql("game_facts")}) g LEFT JOIN game_revenue USING (game_id)
+        WHERE {condition}"""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(statement).to_arrow_table().to_pandas()
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the named statement, in any row order."""
-    with duckdb_over(data_dir) as connection:
-        expected = connection.sql(equivalent_sql(name)).to_arrow_table()
-    assert_same_table(result.toArrow(), expected)
+    assert_same_table(result.toArrow(), run_sql(name, data_dir))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

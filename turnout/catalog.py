@@ -1,4 +1,4 @@
-"""The queries by name. Each takes a session and a data folder and returns a DataFrame."""
+"""The queries and the streaming jobs by name."""
 
 import inspect
 from collections.abc import Callable
@@ -6,11 +6,27 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-PACKAGES = ("reports", "plans", "ingest", "warehouse", "quality", "analytics", "models", "streaming")
+from turnout.streaming import alerts, games, summaries
+
+PACKAGES = "reports plans ingest warehouse quality analytics models streaming".split()
+
+STREAMS = {
+    job.name: job
+    for job in (
+        games.FeedGames,
+        games.AppendGames,
+        summaries.DailyAttendance,
+        summaries.VenueFill,
+        summaries.Homestands,
+        summaries.FeedHealth,
+        alerts.PromotionResults,
+        alerts.AttendanceRevisions,
+    )
+}
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every package's `queries` module."""
+    """The public functions of all `queries` modules. Each takes a session and a data folder."""
     modules = (import_module(f"turnout.{package}.queries") for package in PACKAGES)
     return {
         name: function

@@ -7,9 +7,15 @@ A first line `-- uses: a, b` makes the statements `a` and `b` available as table
 
 from pathlib import Path
 
+PACKAGE = Path(__file__).parent
 USES = "-- uses:"
 
 
+def statement_names() -> set[str]:
+    """The names of all statements, including those that only serve others."""
+    return {file.stem for file in PACKAGE.glob("*/sql/*.sql")}
+
+
 def equivalent_sql(name: str) -> str:
     """The self-contained statement with this name, over views named after the inputs."""
     parts = _with_prerequisites(name)
@@ -18,7 +24,7 @@ def equivalent_sql(name: str) -> str:
 
 
 def _with_prerequisites(name: str) -> dict[str, str]:
-    (file,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
+    (file,) = PACKAGE.glob(f"*/sql/{name}.sql")
     text = file.read_text(encoding="utf-8")
     parts: dict[str, str] = {}
     if text.startswith(USES):

@@ -1,12 +1,15 @@
 """Loading the five stored tables."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
 
 from turnout.concurrency import side_by_side
 from turnout.reports.views import register_views
-from turnout.schemas import STORED_TABLES
+from turnout.schemas import GAMES, STORED_TABLES, TEAMS, VENUES
 from turnout.sources.inputs import read_input
+from turnout.sources.snapshots import read_csv_snapshot
 from turnout.warehouse.appends import Batch, csv_batches, new_rows
 from turnout.warehouse.store import Warehouse
 
@@ -50,3 +53,13 @@ def load_warehouse(
         tables = tables[: tables.index(stop_after) + 1]
     files = read_input(warehouse.spark, data_dir, "csv_files")
     load_batches(warehouse, csv_batches(warehouse, files, tables, strict=strict), reload=reload)
+
+
+def load_snapshots(warehouse: Warehouse, *, reload: bool = False) -> None:
+    """Load teams, venues and games from the snapshots that the last build left in the warehouse."""
+    files = {
+        spec.name: read_csv_snapshot(warehouse.spark, spec, warehouse.snapshot_path(spec.name))
+        for spec in (TEAMS, VENUES, GAMES)
+    }
+    batches = csv_batches(warehouse, reduce(DataFrame.union, files.values()), files.keys())
+    load_batches(warehouse, batches, reload=reload)

@@ -19,14 +19,7 @@ RECORD_ORDER = ("file_id", "record_no")
 
 def read_records(files: DataFrame) -> DataFrame:
     """One row per record after the header: `record_no` from 1, its `fields` and the `header`."""
-    return (
-        files.withColumn("lines", evaluated_once(split_records("content")))
-        .withColumn("header", evaluated_once(split_fields(F.get("lines", 0))))
-        .selectExpr("file_id", "table_name", "header", "posexplode(lines) AS (record_no, line)")
-        .where("record_no > 0")
-        .withColumn("fields", evaluated_once(split_fields(F.col("line"))))
-        .selectExpr("file_id", "bigint(record_no) AS record_no", "table_name", "header", "fields")
-    )
+    return _explode_records(_split_off_headers(files))
 
 
 def scan_csv_table(files: DataFrame) -> DataFrame:
@@ -51,30 +44,15 @@ def check_records(files: DataFrame, specs: Mapping[str, TableSpec] = STORED_TABL
     - `bad_value`: a field does not fit its column's type.
     - `missing_key`: a required column is empty or left out.
     """
-    column_types = ",".join(
-        f"{spec.name}.{name}:{sql_type}"
-        for spec in specs.values()
-        for name, sql_type in spec.columns.items()
-    )
-    required = ",".join(f"{spec.name}:{' '.join(spec.required)}" for spec in specs.values())
-    types = F.expr(
-        f"transform(header, name -> str_to_map('{column_types}')[table_name || '.' || name])"
-    )
     reason = first_that_applies(
-        bad_header=F.expr("array_compact(types) != types OR array_distinct(header) != header"),
+        bad_header=F.isnull("layout"),
         field_count=F.expr("size(fields) != size(header)"),
-        bad_value=F.array_contains(F.zip_with("fields", "types", _misfits), True),
-        missing_key=F.expr(
-            f"exists(split(str_to_map('{required}')[table_name], ' '), "
-            f"name -> {_field_sql('name')} IS NULL)"
-        ),
-    )
-    return (
-        read_records(files)
-        .withColumn("types", evaluated_once(types))
-        .withColumn("reason", evaluated_once(reason))
-        .drop("types")
+        bad_value=F.array_contains(F.zip_with("fields", "layout.types", _misfits), True),
+        missing_key=F.expr("exists(layout.required, place -> nvl(get(fields, place), '') = '')"),
     )
+    layout = F.expr(f"CASE table_name {' '.join(map(_layout_case, specs.values()))} END")
+    headed = _split_off_headers(files).withColumn("layout", evaluated_once(layout))
+    return _explode_records(headed).withColumn("reason", evaluated_once(reason)).drop("layout")
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:
@@ -89,15 +67,44 @@ def load_typed_table(checked: DataFrame, spec: TableSpec) -> DataFrame:
     """
     sound = checked.where(f"table_name = '{spec.name}' AND reason IS NULL")
     texts = sound.selectExpr(
-        *RECORD_ORDER, *(f"{_field_sql(repr(name))} AS {name}" for name in spec.columns)
+        *RECORD_ORDER,
+        *(f"nullif(get(fields, {_place_of(name)}), '') AS {name}" for name in spec.columns),
     )
     return texts.withColumns(
         {name: parse_as(F.col(name), sql_type) for name, sql_type in spec.columns.items()}
     )
 
 
-def _field_sql(name: str) -> str:
-    return f"nullif(get(fields, int(array_position(header, {name})) - 1), '')"
+def _split_off_headers(files: DataFrame) -> DataFrame:
+    lines = evaluated_once(split_records("content")).alias("lines")
+    header = evaluated_once(split_fields(F.get("lines", 0)))
+    return files.select("file_id", "table_name", lines).withColumn("header", header)
+
+
+def _explode_records(files: DataFrame) -> DataFrame:
+    return (
+        files.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (place, line)")
+        .where("place > 0")
+        .withColumn("fields", evaluated_once(split_fields(F.col("line"))))
+        .selectExpr("file_id", "bigint(place) AS record_no", "* EXCEPT (file_id, place, line)")
+    )
+
+
+def _place_of(name: str) -> str:
+    """SQL for a column's place in the header from 0, or -1 if the file leaves it out."""
+    return f"int(array_position(header, '{name}')) - 1"
+
+
+def _layout_case(spec: TableSpec) -> str:
+    """SQL for a sound header's column types and the places of its required columns."""
+    types = "map({})".format(", ".join(f"'{name}', '{kind}'" for name, kind in spec.columns.items()))
+    required = ", ".join(map(_place_of, spec.required))
+    return f"""
+        WHEN '{spec.name}' THEN if(
+            array_intersect(header, map_keys({types})) = header,
+            struct(transform(header, name -> {types}[name]) AS types,
+                   cast(array({required}) AS array<int>) AS required),
+            NULL)"""
 
 
 def _misfits(field: Column, sql_type: Column) -> Column:

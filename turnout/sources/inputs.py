@@ -2,14 +2,16 @@
 
 Each input named in `INPUT_SCHEMAS` is a Parquet file or folder called `<name>.parquet`. Feeds and
 hand-kept files may instead lie in a folder `<name>` as they landed; see `turnout.sources.landing`.
+The stored tables may instead be those of a warehouse, so a warehouse is a data folder too.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.schemas import FEEDS, INPUT_SCHEMAS, LOOKUP_FILES
+from turnout.schemas import FEEDS, INPUT_SCHEMAS, LOOKUP_FILES, STORED_TABLES
 from turnout.session import apply_defaults
 from turnout.sources import landing
 from turnout.sources.files import Location
+from turnout.sources.tables import Table
 
 # Inputs whose rows are whole documents.
 DOCUMENT_INPUTS = {*FEEDS, "csv_files"}
@@ -19,14 +21,26 @@ def parquet_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def stored_table(spark: SparkSession, warehouse_dir: str, name: str) -> Table:
+    return Table(spark, f"{warehouse_dir}/tables/{name}", STORED_TABLES[name].stored_schema)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input with its declared schema."""
+    """Read one input with its declared schema, in whichever form the folder has it."""
     apply_defaults(spark)
     path, folder = parquet_path(data_dir, name), f"{data_dir}/{name}"
-    if name in {*DOCUMENT_INPUTS, *LOOKUP_FILES} and not Location(spark, path).exists():
-        return _read_landed(spark, folder, name)
-    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
-    return use_all_cores(rows) if name in DOCUMENT_INPUTS else rows
+    if Location(spark, path).exists():
+        rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+        return use_all_cores(rows) if name in DOCUMENT_INPUTS else rows
+    if name in FEEDS:
+        return landing.read_response_files(spark, folder, FEEDS[name])
+    if name in LOOKUP_FILES:
+        return landing.read_lookup_files(spark, folder, LOOKUP_FILES[name])
+    if name == "csv_files":
+        return landing.read_csv_inbox(spark, folder)
+    if name in STORED_TABLES and (table := stored_table(spark, data_dir, name)).exists():
+        return table.read()
+    raise FileNotFoundError(f"{data_dir} has no {name}")
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -39,24 +53,19 @@ def stream_input(
 ) -> DataFrame:
     """Read one Parquet input as a stream of the files that are added to it, oldest first."""
     apply_defaults(spark)
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    # By default Spark silently ignores a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = parquet_path(data_dir, name)
-    # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet" if Location(spark, path).is_file() else path)
-
-
-def _read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    if name in FEEDS:
-        return landing.read_response_files(spark, folder, FEEDS[name])
-    if name in LOOKUP_FILES:
-        return landing.read_lookup_files(spark, folder, LOOKUP_FILES[name])
-    return landing.read_csv_inbox(spark, folder)
+    if Location(spark, path).is_file():
+        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+        path = parquet_path(data_dir, f"{{{name}}}")
+    return reader.parquet(path)
 
 
 def use_all_cores(documents: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores; a large scan is left alone.
+    """Spread a scan that would leave half the cores idle; a large scan is left alone.
 
     Splits are sized by compressed bytes, and documents compress some forty times.
     """

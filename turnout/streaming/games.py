@@ -20,7 +20,7 @@ from turnout.sources.feeds import parse_responses
 from turnout.sources.inputs import use_all_cores
 from turnout.sources.scratch import stage
 from turnout.streaming.job import StreamJob
-from turnout.warehouse.appends import Batch, append_new_rows, null_key_rows
+from turnout.warehouse.appends import Batch, append_new_games, append_new_rows, null_key_rows
 from turnout.warehouse.store import Warehouse
 
 
@@ -32,7 +32,7 @@ class AppendGames(StreamJob):
 
     def handle(self, batch: DataFrame, step: int) -> None:
         self.warehouse.quarantine("streamed_keyless_rows", null_key_rows(batch, GAMES), f"step{step}")
-        append_new_rows(self.warehouse, Batch(GAMES, batch, ["row_no"]))
+        append_new_games(self.warehouse, batch)
 
     def result(self) -> DataFrame:
         """The games that came from exports, with the row that brought each."""

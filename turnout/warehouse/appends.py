@@ -10,7 +10,7 @@ from turnout.errors import fail_on_any
 from turnout.operators.dedup import dedup_first
 from turnout.operators.joins import attach
 from turnout.operators.ordered import assign_row_ids
-from turnout.schemas import STORED_TABLES, TableSpec
+from turnout.schemas import GAMES, STORED_TABLES, TableSpec
 from turnout.sources.csv_files import (
     RECORD_ORDER,
     check_records,
@@ -84,3 +84,8 @@ def append_new_rows(warehouse: Warehouse, batch: Batch) -> DataFrame:
     exists = table.exists()
     added = new_rows(batch, table.read() if exists else None)
     return added if exists and added.isEmpty() else table.append(added)
+
+
+def append_new_games(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
+    """Append exported game rows in their order of arrival, and return those that were new."""
+    return append_new_rows(warehouse, Batch(GAMES, incoming, ["row_no"]))

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.schemas import STORED_TABLES
-from turnout.sources.inputs import parquet_path
+from turnout.sources.inputs import parquet_path, stored_table
 from turnout.sources.scratch import scratch_dir
 from turnout.sources.tables import Table
 from turnout.sources.versions import APPEND, REPLACE, VersionedFolder
@@ -41,7 +41,7 @@ class Warehouse:
         return self
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/tables/{name}", STORED_TABLES[name].stored_schema)
+        return stored_table(self.spark, self.root, name)
 
     def read_tables(self) -> dict[str, DataFrame]:
         """The five tables as they are now. Later loads do not change what these return."""
