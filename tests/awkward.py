@@ -15,7 +15,7 @@ from tests.builders import at, competition, competitor, details, directory_body,
 from turnout.schemas import STORED_TABLES
 
 ABBRS = {1: "HAR", 2: "ML", 3: "MES", 4: "har", 5: "ÑU", 6: "ML"}
-VENUE_NAMES = {1: "Harbor Park", 2: "Mill Field", 3: "Mesa Dôme", -1: "Kings, \"Old\" Ground"}
+VENUE_NAMES = {1: "Harbor Park", 2: "Mill Field", 3: "Mesa Dôme", -1: 'Kings, "Old" Ground'}
 MISSPELT_NAMES = ["harbor  park ", "Harbour Parc", "Mesa Dome", "Mill 🏟ield", "Nowhere", ""]
 ZONES = ["US/Pacific", "America/St_Johns", "Australia/Adelaide", "Europe/London"]
 BAD_ZONES = ["PST", "+02:00", "us/eastern", "Eastern Time", "", None]
@@ -185,7 +185,10 @@ class _Generator(Random):
             lines.append(self.sometimes(line, "", f"{line},", '""', f'"Big, ""B""" {line}'))
         ending = self.choice(["\n", "\r\n"])
         content = ending.join(lines) + self.choice(["", ending, ending, ',"never closed\n'])
-        return {"table_name": self.sometimes(table, "Games"), "content": self.sometimes(content, "")}
+        return {
+            "table_name": self.sometimes(table, "Games"),
+            "content": self.sometimes(content, ""),
+        }
 
     def csv_field(self, value: object) -> str:
         if isinstance(value, bool):
@@ -263,5 +266,5 @@ class _Generator(Random):
             self.sometimes(name, "Spare Lot", "Mill Yield", *MISSPELT_NAMES, chance=0.12),
             self.choice([0, 100, 100, 100, 120]),
             *self.sample(entries, len(entries)),
-            notes=self.choices([*TEXTS, None, "  "], k=self.randrange(3)),
+            notes=self.choices([*TEXTS, None, "\xa0\u2003"], k=self.randrange(3)),
         )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, tuples
-from turnout.functions.parsing import parse_as
+from turnout.functions.parsing import PARSERS
 from turnout.functions.text import join_notes
 from turnout.functions.times import instant_text, usable_zone, utc_date
 from turnout.ingest.lookups import localize_game_time
@@ -23,7 +23,7 @@ CONVERSIONS = {
     ),
     "date": (
         {"2024-02-29": date(2024, 2, 29), "1500-01-01": date(1500, 1, 1)},
-        ["2023-02-29", "2024-2-9", "2024", "2024-02-29T00:00Z"],
+        ["2023-02-29", "2024-2-9", "2024", "2024-02-29T", "2024-02-9 ", "+024-02-09", " 024-02-09"],
     ),
     "timestamp": (
         {
@@ -44,7 +44,7 @@ def evaluate(spark, sql_type, values, expression) -> list:
 @pytest.mark.parametrize("sql_type", CONVERSIONS)
 def test_conversions_take_exactly_the_agreed_spellings(hostile_spark, sql_type):
     good, bad = CONVERSIONS[sql_type]
-    parsed = evaluate(hostile_spark, "string", [*good, *bad], lambda text: parse_as(text, sql_type))
+    parsed = evaluate(hostile_spark, "string", [*good, *bad], PARSERS[sql_type])
     assert parsed == [*good.values(), *[None] * len(bad)]
 
 
@@ -78,7 +78,7 @@ def test_local_times_agree_with_python_across_clock_changes(hostile_spark):
 
 
 def test_notes_are_joined_untrimmed_unless_they_say_nothing(spark):
-    headlines = [[" a", None, "b "], ["", "b"], [" ", " \t"], [None], [], None]
+    headlines = [[" a", None, "b "], ["", "b"], [" ", "\xa0\u2003\t"], [None], [], None]
     lists = spark.createDataFrame(zip(headlines), "headlines array<string>")
     notes = [note for (note,) in lists.select(join_notes("headlines")).collect()]
     assert notes == [" a\nb ", "\nb", None, None, None, None]

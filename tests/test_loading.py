@@ -87,7 +87,8 @@ def test_a_stopped_merge_loses_nothing_and_a_repeated_one_changes_nothing(wareho
     merged = merge_game_corrections(warehouse, incoming)
     assert_matches_sql(merged, "merge_game_corrections", awkward_dir)
     again = merge_game_corrections(warehouse, incoming)
-    assert_same_table(again.toArrow(), merged.withColumn("merge_action", F.lit("unchanged")).toArrow())
+    unchanged = merged.withColumn("merge_action", F.lit("unchanged"))
+    assert_same_table(again.toArrow(), unchanged.toArrow())
 
 
 def test_checks_of_the_schedules_quarantine_what_they_find(spark, warehouse, awkward_dir):

@@ -59,9 +59,10 @@ def test_revenue_estimates(spark, data_dir, sample_dir):
     result = by_game(queries.estimate_revenue(spark, data_dir))
     earlier, latest = earlier_and_latest(data_dir, "crowd > 0")
     known = earlier[earlier.revenue > 0]
+    per_head = known.revenue.sum() / known.crowd.sum()
 
     assert list(result.game_id) == list(latest.game_id)
-    np.testing.assert_allclose(result.baseline, latest.crowd * known.revenue.sum() / known.crowd.sum())
+    np.testing.assert_allclose(result.baseline, latest.crowd * per_head)
     assert np.isfinite(result.estimated_revenue).all() and (result.estimated_revenue >= 0).all()
     if data_dir == sample_dir:
         baseline_error = mean_error(result.baseline, result.revenue)
@@ -143,7 +144,7 @@ def test_few_distinct_profiles_get_a_cluster_each(spark, shapes):
     ]
     venues = [{"venue_id": venue, "capacity": 1000} for venue in range(len(peaks))]
     result = cluster_venues(frame(spark, "games", games), frame(spark, "venues", venues))
-    clusters = {(peaks[venue], cluster) for venue, cluster in tuples(result, "venue_id", "cluster_id")}
+    clusters = {(peaks[row.venue_id], row.cluster_id) for row in result.collect()}
     assert sorted(cluster for _, cluster in clusters) == list(range(shapes))
 
 
@@ -174,7 +175,8 @@ def test_each_promotion_gets_the_best_theme_available(spark):
         (None, None, None, None),
     ]
     rows = [(number, title, label) for number, (title, label, *_) in enumerate(cases)]
-    themed = group_promotion_themes(frame(spark, "id bigint, event string, short_desc string", rows))
+    promotions = frame(spark, "id bigint, event string, short_desc string", rows)
+    themed = group_promotion_themes(promotions)
     assert tuples(themed.orderBy("id"), "event", "short_desc", "theme", "basis") == cases
 
 

@@ -57,8 +57,9 @@ def test_a_report_reads_only_the_columns_and_rows_it_needs(spark, sample_dir, pl
     assert re.search(r"PushedFilters: .*GreaterThan\(attendance,0\)", plan)
 
 
-def test_the_largest_crowds_are_picked_before_the_shuffle(spark, sample_dir, plan_of):
-    plan = plan_of(all_queries()["top_crowds"](spark, sample_dir), "simple")
+@pytest.mark.parametrize("name", ["top_crowds", "first_game_rows", "schedule_progress"])
+def test_first_rows_are_picked_before_the_shuffle(spark, sample_dir, plan_of, name):
+    plan = plan_of(all_queries()[name](spark, sample_dir), "simple")
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
@@ -69,5 +70,5 @@ def test_each_schedule_is_parsed_once(spark, sample_dir, plan_of, name):
 
 def test_filtering_checked_records_does_not_split_them_again(spark, sample_dir, plan_of):
     checked = check_records(read_input(spark, sample_dir, "csv_files"))
-    splits = [plan_of(rows).count("regexp_extract_all") for rows in (checked, rejected_records(checked))]
-    assert splits == [3, 3]
+    for records in (checked, rejected_records(checked)):
+        assert plan_of(records).count("regexp_extract_all") == 3

@@ -63,7 +63,9 @@ def test_a_stream_ends_up_the_same_whatever_happens_on_the_way(
     handle = job.handle
 
     def run():
-        return job(warehouse, landing.data_dir).catch_up(files_per_batch=1)
+        restarted = job(warehouse, landing.data_dir)
+        restarted.steps_per_compaction = 2
+        return restarted.catch_up(files_per_batch=1)
 
     def handle_and_stop(*arguments):
         handle(*arguments)
@@ -88,7 +90,7 @@ def test_a_late_game_joins_two_homestands(warehouse, empty_dir, tmp_path):
     job = Homestands(warehouse, landing.data_dir)
 
     def arrive(*days: int) -> list[tuple]:
-        games = [export(day, day, game_dt=at(f"2023-05-{day}T00:00"), attendance=day) for day in days]
+        games = [export(n, n, game_dt=at(f"2023-05-{n}T00:00"), attendance=n) for n in days]
         landing.add(arrow_table("incoming_games", games))
         return tuples(job.catch_up().orderBy("first_game_dt"), "game_count", "total_attendance")
 

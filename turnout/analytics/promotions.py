@@ -30,7 +30,7 @@ def promotion_lift(promotions: DataFrame, games: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("games"), F.sum("attendance").alias("crowd"))
     )
     baselines = (
-        days.join(promotions.select(*TEAM_DAY).distinct(), TEAM_DAY, "left_anti")
+        attach(days, promotions.select(*TEAM_DAY).dropna().distinct(), TEAM_DAY, "left_anti")
         .groupBy(*setting)
         .agg(F.expr("sum(crowd) / sum(games) AS baseline"))
     )

@@ -47,10 +47,13 @@ def makeup_games(games: DataFrame) -> DataFrame:
     """Each canceled game with its likely makeup: that season's next game of the same pairing."""
     pairing = ["team_id", "opponent_team_id", "season"]
     canceled = dated_games(games).where("canceled").select("game_id", *pairing, "game_dt")
-    held = _one_per_start(dated_games(games).where("NOT canceled"), pairing).toDF(
+    affected = canceled.select(*pairing).distinct()
+    held = attach(dated_games(games).where("NOT canceled"), affected, pairing, "left_semi")
+    starts = _one_per_start(held, pairing).toDF(
         *pairing, "makeup_dt", "makeup_game_id", "makeup_attendance"
     )
-    return asof_join(canceled, held, pairing, "game_dt", "makeup_dt", forward=True, strict=True).select(
+    pairs = asof_join(canceled, starts, pairing, "game_dt", "makeup_dt", forward=True, strict=True)
+    return pairs.select(
         "game_id",
         "team_id",
         "opponent_team_id",
@@ -125,5 +128,8 @@ def _one_per_start(games: DataFrame, keys: list[str]) -> DataFrame:
     return (
         games.dropna(subset=[*keys, "game_dt"])
         .groupBy(*keys, "game_dt")
-        .agg(F.min("game_id").alias("game_id"), F.min_by("attendance", "game_id").alias("attendance"))
+        .agg(
+            F.min("game_id").alias("game_id"),
+            F.min_by("attendance", "game_id").alias("attendance"),
+        )
     )

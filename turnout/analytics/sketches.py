@@ -1,4 +1,4 @@
-"""Approximate answers from fixed-size sketches, which each task fills before anything is shuffled."""
+"""Approximate answers from fixed-size sketches, which each task fills before the shuffle."""
 
 from math import ceil
 
@@ -15,7 +15,7 @@ QUANTILE_ACCURACY = 1000
 # 2^14 registers per sketch give a standard error of about 0.8 percent.
 DISTINCT_PRECISION = 14
 
-MONTHLY_SUMMARY_SCHEMA = "season int, month_no int, game_count bigint, venues binary, matchups binary"
+SUMMARY_SCHEMA = "season int, month_no int, game_count bigint, venues binary, matchups binary"
 
 
 def approx_fill_quantiles(games: DataFrame, venues: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def monthly_summaries(games: DataFrame) -> DataFrame:
 
 def write_monthly_summaries(games: DataFrame, path: str) -> Table:
     """Store the summaries as a table, to which those of further games can be appended."""
-    table = Table(games.sparkSession, path, MONTHLY_SUMMARY_SCHEMA)
+    table = Table(games.sparkSession, path, SUMMARY_SCHEMA)
     table.replace(monthly_summaries(games))
     return table
 

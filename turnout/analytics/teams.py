@@ -14,17 +14,19 @@ TEAM_SEASON = ["team_id", "season"]
 
 def team_records(games: DataFrame) -> DataFrame:
     """Each team's results per season, at home and away, beside the crowds it played before."""
+    wins = F.expr("count_if(score > opponent_score)")
+    losses = F.expr("count_if(score < opponent_score)")
     return (
         both_sides(played_games(games))
         .withColumn("crowd", reported_crowd())
         .groupBy(*TEAM_SEASON)
         .agg(
-            F.expr("count_if(score > opponent_score) AS wins"),
-            F.expr("count_if(score < opponent_score) AS losses"),
+            wins.alias("wins"),
+            losses.alias("losses"),
             F.expr("count_if(score = opponent_score) AS ties"),
             F.sum("score").alias("runs_for"),
             F.sum("opponent_score").alias("runs_against"),
-            F.expr("avg(if(score = opponent_score, NULL, int(score > opponent_score))) AS win_ratio"),
+            F.try_divide(wins, wins + losses).alias("win_ratio"),
             F.expr("avg(if(at_home, crowd, NULL)) AS avg_home_attendance"),
             F.expr("avg(if(at_home, NULL, crowd)) AS avg_road_attendance"),
         )

@@ -1,11 +1,12 @@
 """Attendance by venue, place and playing conditions."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.analytics.selections import dated_games, games_with_weekday, seated_venues
 from turnout.functions.games import TEAM_DAY, local_date, time_of_day
 from turnout.functions.times import WEEKDAYS
+from turnout.operators.dedup import top_rows
 from turnout.operators.joins import attach
 from turnout.operators.medians import exact_median
 from turnout.reports.venues import filter_attended
@@ -17,7 +18,10 @@ CONDITIONS = ("roof", "surface", "site", "time_of_day")
 
 def weekday_means(value: str) -> list[Column]:
     """The aggregates `monday` to `sunday`: a column's mean over the games of that local weekday."""
-    return [F.expr(f"avg(if(game_dt_dow = '{day}', {value}, NULL)) AS {day.lower()}") for day in WEEKDAYS]
+    return [
+        F.expr(f"avg(if(game_dt_dow = '{day}', {value}, NULL)) AS {day.lower()}")
+        for day in WEEKDAYS
+    ]
 
 
 def weekday_attendance(games: DataFrame) -> DataFrame:
@@ -76,17 +80,12 @@ def fill_by_conditions(games: DataFrame, venues: DataFrame) -> DataFrame:
 
 def top_crowds(games: DataFrame, promotions: DataFrame, places: int = 3) -> DataFrame:
     """Each venue's largest crowds per season, with the titles of the promotions on those days."""
-    # Spark applies the rank limit in each task before the shuffle, so a busy venue is no burden.
-    by_crowd = Window.partitionBy(*VENUE_SEASON).orderBy(F.desc("attendance"), "game_dt", "game_id")
-    largest = (
-        dated_games(filter_attended(games))
-        .withColumn("place", F.row_number().over(by_crowd))
-        .where(F.col("place") <= places)
-        .select("*", local_date())
-    )
+    by_crowd = [F.desc("attendance"), "game_dt", "game_id"]
+    largest = top_rows(dated_games(filter_attended(games)), VENUE_SEASON, by_crowd, places, "place")
     titles = F.array_join(F.sort_array(F.collect_set("event")), "; ")
     return (
-        largest.join(promotions.select(*TEAM_DAY, "event"), TEAM_DAY, "left")
+        largest.select("*", local_date())
+        .join(promotions.select(*TEAM_DAY, "event"), TEAM_DAY, "left")
         .groupBy(*VENUE_SEASON, "place", "game_id", "attendance", "opponent_team_abbr")
         .agg(F.when(F.count("event") > 0, titles).alias("promotion_titles"))
     )
@@ -111,7 +110,7 @@ def attendance_outliers(games: DataFrame, min_games: int = 10, deviations: float
 
 
 def _venue_totals(games: DataFrame, venues: DataFrame, *traits: Column | str) -> DataFrame:
-    """Games and crowds per venue and trait, summed before the join so that no venue is hot in it."""
+    """Games and crowds per venue and trait, summed before the join so that no venue is hot."""
     return (
         filter_attended(games)
         .groupBy("venue_id", *traits)

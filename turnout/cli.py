@@ -105,6 +105,14 @@ def archive(spark: SparkSession, options: Options) -> None:
     SeasonFolders(spark, options.target).export(stored.read())
 
 
+def compact(spark: SparkSession, options: Options) -> None:
+    """Merge each table's appends, and list the folders that are no longer needed."""
+    warehouse = Warehouse(spark, options.warehouse)
+    warehouse.compact()
+    for folder in warehouse.obsolete_folders():
+        print(folder)
+
+
 def stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job from where it last stopped."""
     job = STREAMS[options.stream](Warehouse(spark, options.warehouse), options.data)
@@ -132,6 +140,7 @@ COMMANDS: dict[Callable[[SparkSession, Options], None], tuple[str, ...]] = {
     append: ("data", "warehouse"),
     merge: ("data", "warehouse"),
     archive: ("warehouse", "target"),
+    compact: ("warehouse",),
     stream: ("stream", "data", "warehouse", "--every", "--files-per-batch"),
     sql: ("warehouse", "statement", "--output", "--show"),
     query: ("query", "data", "--output", "--show"),

@@ -7,46 +7,51 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_PATTERN = r"\A-?\d+\z"
-DATE_PATTERN = r"\A\d{4}-\d\d-\d\d\z"
 INSTANT_PATTERN = r"\A\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d(:\d\d)?(Z|[+-]\d\d:\d\d)\z"
 INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss]XXX"
 # Hand-kept files spell booleans as words and exports as digits.
-BOOLEAN_PATTERN = r"\A(True|False|1|0)\z"
+BOOLEAN_SPELLINGS = ("True", "False", "1", "0")
 
 
-def _matching(text: Column, pattern: str) -> Column:
-    return F.when(text.rlike(pattern), text)
+def convert(text: Column, sql_type: str) -> Column:
+    """Convert text whose spelling has been checked already."""
+    if sql_type == "timestamp":
+        return F.try_to_timestamp(text, F.lit(INSTANT_FORMAT))
+    return text.try_cast(sql_type)
 
 
 def parse_integer(text: Column) -> Column:
     """ASCII digits with an optional minus, within 64 bits."""
-    return _matching(text, INTEGER_PATTERN).try_cast("bigint")
+    return convert(F.when(text.rlike(INTEGER_PATTERN), text), "bigint")
 
 
 def parse_boolean(text: Column) -> Column:
     """`True`, `False`, `1` or `0`."""
-    return _matching(text, BOOLEAN_PATTERN).try_cast("boolean")
+    return convert(F.when(text.isin(*BOOLEAN_SPELLINGS), text), "boolean")
 
 
 def parse_date(text: Column) -> Column:
     """A real calendar date written `yyyy-MM-dd`."""
-    return _matching(text, DATE_PATTERN).try_cast("date")
+    # This runs on every game in many joins, and a pattern would cost several times the cast. With
+    # the dashes and the last digit in place, the cast accepts nothing but digits in between.
+    shaped = (
+        (F.length(text) == 10)
+        & (F.substring(text, 5, 1) == "-")
+        & (F.substring(text, 8, 1) == "-")
+        & F.substring(text, 10, 1).between("0", "9")
+    )
+    return convert(F.when(shaped, text), "date")
 
 
 def parse_instant(text: Column) -> Column:
     """An ISO date and time, seconds optional, that ends in `Z` or an offset."""
-    return F.try_to_timestamp(_matching(text, INSTANT_PATTERN), F.lit(INSTANT_FORMAT))
+    return convert(F.when(text.rlike(INSTANT_PATTERN), text), "timestamp")
 
 
-# The conversion for each SQL type other than string.
+# The conversion for each column type of the tables other than string.
 PARSERS = {
     "bigint": parse_integer,
     "boolean": parse_boolean,
     "date": parse_date,
     "timestamp": parse_instant,
 }
-
-
-def parse_as(text: Column, sql_type: str) -> Column:
-    """Convert text to one of the column types that the tables use."""
-    return text if sql_type == "string" else PARSERS[sql_type](text)

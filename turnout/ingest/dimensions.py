@@ -19,7 +19,7 @@ from turnout.sources.feeds import newest_documents
 VENUE_CORRECTIONS = {1: {"indoor": False}}
 
 TEAM_COLUMNS = ("team_id", "team_name", "abbr", "full_name", "location")
-VENUE_COLUMNS = ("venue_id", "venue_name", "capacity", "indoor", "grass", "city", "state", "zipcode")
+VENUE_COLUMNS = tuple("venue_name" if name == "name" else name for name in VENUES.columns)
 
 
 def scan_team_directory(directories: DataFrame) -> DataFrame:
@@ -94,10 +94,14 @@ def apply_corrections(
 def union_venues(feed_rows: DataFrame, manual_venues: DataFrame) -> DataFrame:
     """The feed's rows followed by the hand-kept venues, with their `source` and `position`."""
     from_feed = feed_rows.selectExpr(
-        "*", "'feed' AS source", "struct(0 AS part, league_id AS list, team_pos AS place) AS position"
+        "*",
+        "'feed' AS source",
+        "struct(0 AS part, league_id AS list, team_pos AS place) AS position",
     )
     by_hand = manual_venues.withColumnRenamed("name", "venue_name").selectExpr(
-        "*", "'manual' AS source", "struct(1 AS part, line_no AS list, 0 AS place) AS position"
+        "*",
+        "'manual' AS source",
+        "struct(1 AS part, line_no AS list, 0 AS place) AS position",
     )
     return from_feed.unionByName(by_hand, allowMissingColumns=True)
 

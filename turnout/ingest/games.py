@@ -37,8 +37,8 @@ FAULTS = {
 
 
 def scan_schedules(responses: DataFrame, teams: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The newest readable schedule of each `abbr` in `teams`, for each value of `per`."""
-    return newest_documents(responses, SCHEDULE_FEED, per).join(teams, "abbr", "left_semi")
+    """Each of `teams`, one row per `abbr`, with its newest readable schedule for each `per`."""
+    return newest_documents(responses, SCHEDULE_FEED, per).join(teams, "abbr")
 
 
 def check_competitions(
@@ -67,12 +67,12 @@ def judge_events(checked: DataFrame) -> DataFrame:
 
     Sound away games give no row.
     """
-    gravity = F.coalesce(F.array_position(F.lit([*FAULTS]), F.col("reason")), F.lit(len(FAULTS) + 1))
+    gravity = F.array_position(F.lit(list(FAULTS)), F.col("reason"))
     # `abbr` adds nothing to the key, but lets rows that are already grouped by team stay in place.
     return dedup_first(
         checked.where("reason IS NOT NULL OR home"),
         ["abbr", *EVENT_ORDER],
-        [gravity, F.negative("comp_pos")],
+        [gravity.asc_nulls_last(), F.desc("comp_pos")],
     )
 
 
@@ -83,7 +83,7 @@ def faulty_events(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def home_games(verdicts: DataFrame) -> DataFrame:
-    """The judged events that are sound, as rows of the games table with their place in the feed."""
+def home_games(verdicts: DataFrame, *keep: str) -> DataFrame:
+    """The sound events as rows of the games table, with their place in the feed and `keep`."""
     sound = filter_home(verdicts.where("reason IS NULL"))
-    return derive_outcome(localize_game_time(sound)).select(*GAMES.columns, *EVENT_ORDER)
+    return derive_outcome(localize_game_time(sound)).select(*GAMES.columns, *EVENT_ORDER, *keep)

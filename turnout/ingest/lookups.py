@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.functions.columns import evaluated_once
 from turnout.functions.times import offset_text, usable_zone, utc_clock_text, utc_date, weekday_name
 from turnout.operators.dedup import dedup_last
 from turnout.operators.joins import attach
@@ -50,22 +51,17 @@ def localize_game_time(rows: DataFrame) -> DataFrame:
     start, the added columns are null.
     """
     # Shifted so that the UTC clock shows what the venue's clock does.
-    shifted = rows.withColumn("_shifted", F.from_utc_timestamp("game_dt", F.col("zone")))
+    shifted = F.from_utc_timestamp("game_dt", F.col("zone"))
+    offset = F.expr("int((unix_seconds(_shifted) - unix_seconds(game_dt)) div 60)")
+    date = utc_date("_shifted")
     return (
-        shifted.withColumns(
-            {
-                "offset_minutes": F.expr(
-                    "int((unix_seconds(_shifted) - unix_seconds(game_dt)) div 60)"
-                ),
-                "game_date_local": utc_date("_shifted"),
-            }
-        )
+        rows.withColumn("_shifted", evaluated_once(shifted))
         .withColumns(
             {
-                "game_dt_local": F.concat(
-                    utc_clock_text("_shifted"), offset_text(F.col("offset_minutes"))
-                ),
-                "game_dt_dow": weekday_name("game_date_local"),
+                "game_dt_local": F.concat(utc_clock_text("_shifted"), offset_text(offset)),
+                "offset_minutes": offset,
+                "game_date_local": date,
+                "game_dt_dow": weekday_name(date),
             }
         )
         .drop("_shifted")

@@ -58,7 +58,8 @@ class AdditiveModel:
         for factor, table in self.effects:
             rows = attach(rows, table, factor, "left")
             rows = rows.withColumn(name, F.expr(f"{name} + zeroifnull(_effect)")).drop("_effect")
-        return rows.withColumn(name, F.least(F.greatest(name, F.lit(self.lowest)), F.lit(self.highest)))
+        in_range = F.least(F.greatest(name, F.lit(self.lowest)), F.lit(self.highest))
+        return rows.withColumn(name, in_range)
 
 
 def _fit_factor(fitted: DataFrame, target: str, factor: Factor) -> DataFrame:

@@ -48,7 +48,7 @@ def cluster_venues(games: DataFrame, venues: DataFrame, clusters: int = 4) -> Da
 def _best_model(points: DataFrame, clusters: int) -> KMeansModel:
     """The tightest of several runs to convergence, as a single start can settle badly."""
     # Equal profiles are merged, so that a rare one is as likely to be drawn as a start.
-    weighted = points.groupBy(*DAYS).agg(F.first("features").alias("features"), F.count("*").alias("venues"))
+    weighted = points.groupBy("features").agg(F.count("*").alias("venues"))
     settings = {"k": clusters, "maxIter": MAX_ITERATIONS, "tol": 0.0, "weightCol": "venues"}
     for attempt in range(MAX_ATTEMPTS):
         seeds = range(attempt * STARTS_PER_ATTEMPT, (attempt + 1) * STARTS_PER_ATTEMPT)

@@ -3,15 +3,18 @@
 Ratings are defined one game after another, but games of teams that no chain of games connects do
 not affect each other. A connected group of modest size is therefore played through by one task.
 
-A larger group is not. Its teams' careers are cut into stretches, and all stretches are replayed at
-once against what the last pass said of the opponents and of the stretch before. Ratings depend only
-on earlier games, so the passes settle on the one sequential result.
+A larger group is not. Its teams' careers are laid end to end and cut into blocks of equal size. In
+each pass every block replays its careers against the opponents' ratings from the pass before, and
+mails its own ratings to the blocks that need them. A rating depends only on earlier games, so the
+passes settle on the one sequential result: in about 35 passes for careers of some 400 games. Blocks
+and mail are packed arrays, so a pass shuffles a few large rows instead of one for every game.
 """
 
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -20,8 +23,9 @@ from pyspark.sql import functions as F
 from turnout.analytics.selections import both_sides, played_games
 from turnout.operators.components import connected_components
 from turnout.operators.joins import attach
-from turnout.operators.ordered import running_sums
+from turnout.operators.ordered import assign_row_ids
 from turnout.sources.scratch import IterationState, stage
+from turnout.sources.tables import no_rows
 
 # Tasks get this module's functions by value, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,20 +34,24 @@ START_RATING = 1500.0
 # The most that one game can move a rating, and the lead at which the odds are ten to one.
 STAKE = 8.0
 TENFOLD_LEAD = 400.0
+RESULT = "if(score = opponent_score, 0.5D, double(score > opponent_score)) AS result"
 
-GAMES_PER_TASK = 1_000_000
+GAMES_PER_TASK = 2_000_000
+TURNS_PER_BLOCK = 500_000
+# A block replays its careers side by side, in stretches of at most this many turns.
+TURNS_PER_STRETCH = 2048
 SETTLED_CHANGE = 1e-10
 
-RESULT = "CASE WHEN score > opponent_score THEN 1D WHEN score = opponent_score THEN 0.5D ELSE 0D END"
-CAREER_COLUMNS = ["game_id", "at_home", "team_id", "stretch", "turn", "result"]
-CAREER_SCHEMA = (
-    "game_id bigint, at_home boolean, team_id bigint, stretch bigint, turn bigint, result double, "
-    "before double, after double, change double"
-)
+# A turn is one team's part in one game. `rival` is where the opponent's turn in it lies.
+TURN = np.dtype([("team_id", "i8"), ("result", "f4"), ("rival_block", "i4"), ("rival_slot", "i4")])
+# A letter gives a slot its opponent's rating, the rating it opens with, or its own last outcome.
+LETTER = np.dtype([("subject", "i1"), ("slot", "i4"), ("rating", "f8")])
+OPPONENT, OPENING, OUTCOME = SUBJECTS = range(3)
+MAIL_SCHEMA = "block bigint, letters binary, change double"
 
 
 def expected_result(rating, opponent_rating):
-    """The result from 0 to 1 that the ratings predict. Works on numbers and on columns."""
+    """The result from 0 to 1 that the ratings predict, for numbers, arrays or columns."""
     return 1 / (1 + 10 ** ((opponent_rating - rating) / TENFOLD_LEAD))
 
 
@@ -60,7 +68,8 @@ def pregame_ratings(games: DataFrame, games_per_task: int = GAMES_PER_TASK) -> D
     ratings = _play_groups(played.join(hosts.where(fits), "team_id"))
     if not hosts.where(~fits).isEmpty():
         oversized = played.join(hosts.where(~fits), "team_id", "left_semi")
-        ratings = ratings.unionByName(_settle_careers(oversized, games_per_task))
+        block_size = min(games_per_task, TURNS_PER_BLOCK)
+        ratings = ratings.unionByName(_settle_in_blocks(oversized, block_size))
     return ratings.withColumn(
         "home_expected", expected_result(F.col("home_rating"), F.col("away_rating"))
     )
@@ -84,7 +93,7 @@ def _play_groups(games: DataFrame) -> DataFrame:
         ratings = defaultdict(lambda: START_RATING)
         for batch in batches:
             rows = []
-            for game_id, home, away, result in batch.itertuples(index=False):
+            for game_id, home, away, result in batch.itertuples(index=False, name=None):
                 rows.append((game_id, ratings[home], ratings[away]))
                 gain = STAKE * (result - expected_result(ratings[home], ratings[away]))
                 ratings[home] += gain
@@ -94,50 +103,113 @@ def _play_groups(games: DataFrame) -> DataFrame:
     return (
         games.repartition("component")
         .sortWithinPartitions("game_dt", "game_id")
-        .selectExpr("game_id", "team_id", "opponent_team_id", f"{RESULT} AS result")
+        .selectExpr("game_id", "team_id", "opponent_team_id", RESULT)
         .mapInPandas(play, "game_id bigint, home_rating double, away_rating double")
     )
 
 
-def _settle_careers(games: DataFrame, stretch_length: int) -> DataFrame:
-    turns = running_sums(both_sides(games), ["team_id"], ["game_dt", "game_id"], turn=F.lit(1))
-    careers = stage(
-        turns.withColumn("stretch", F.expr(f"(turn - 1) div {stretch_length}"))
-        .withColumn("result", F.expr(RESULT))
-        .select(*CAREER_COLUMNS, *(F.lit(START_RATING).alias(name) for name in ("before", "after")))
+def _settle_in_blocks(games: DataFrame, block_size: int) -> DataFrame:
+    sides = both_sides(games).selectExpr("team_id", "game_dt", "game_id", "at_home", RESULT)
+    turns = assign_row_ids(sides, ["team_id", "game_dt", "game_id"], after=-1).selectExpr(
+        "*", f"id div {block_size} AS block", f"id % {block_size} AS slot"
     )
+    blocks = stage(_packed_blocks(turns))
+
     state = IterationState()
-    change = float("inf")
-    while change > SETTLED_CHANGE:
-        opponents = careers.selectExpr("game_id", "NOT at_home AS at_home", "before AS opponent")
-        openings = careers.where(f"turn % {stretch_length} = 0").selectExpr(
-            "team_id", "turn + 1 AS turn", "after AS opening"
+    mail, totals = no_rows(games.sparkSession, MAIL_SCHEMA), {"change": float("inf")}
+    while totals["change"] > SETTLED_CHANGE:
+        delivered = blocks.groupBy("block").cogroup(mail.groupBy("block"))
+        mail, totals = state.advance(
+            delivered.applyInPandas(_replay_block, MAIL_SCHEMA), change=F.max("change")
         )
-        replayed = (
-            careers.join(opponents, ["game_id", "at_home"])
-            .join(openings, ["team_id", "turn"], "left")
-            .withColumn("opening", F.expr(f"if(turn = 1, {START_RATING}D, opening)"))
-            .repartition("team_id", "stretch")
-            .sortWithinPartitions("team_id", "turn")
-            .mapInPandas(_replay_stretches, CAREER_SCHEMA)
+
+    opponents = mail.groupBy("block").applyInPandas(
+        _opponent_ratings, "block bigint, slot bigint, opponent double"
+    )
+    return (
+        turns.join(opponents, ["block", "slot"])
+        .groupBy("game_id")
+        .agg(
+            F.expr("max(if(at_home, NULL, opponent)) AS home_rating"),
+            F.expr("max(if(at_home, opponent, NULL)) AS away_rating"),
         )
-        careers, totals = state.advance(replayed, change=F.max("change"))
-        change = totals["change"]
-    return careers.groupBy("game_id").agg(
-        F.max_by("before", "at_home").alias("home_rating"),
-        F.min_by("before", "at_home").alias("away_rating"),
     )
 
 
-def _replay_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replay sorted stretches. Only the first turn of each has an `opening` rating."""
-    rating = START_RATING
-    for batch in batches:
-        before, after = [], []
-        for opening, opponent, result in zip(batch["opening"], batch["opponent"], batch["result"]):
-            rating = rating if pd.isna(opening) else opening
-            before.append(rating)
-            rating += STAKE * (result - expected_result(rating, opponent))
-            after.append(rating)
-        change = (batch["before"] - before).abs() + (batch["after"] - after).abs()
-        yield batch[CAREER_COLUMNS].assign(before=before, after=after, change=change)
+def _packed_blocks(turns: DataFrame) -> DataFrame:
+    """One row per block: its `turns`, and whether its last career `continues` in the next."""
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("slot")
+        packed = rows[list(TURN.names)].to_records(index=False).astype(TURN).tobytes()
+        return rows.tail(1)[["block", "team_id"]].assign(turns=[packed])
+
+    rivals = turns.selectExpr(
+        "game_id", "NOT at_home AS at_home", "block AS rival_block", "slot AS rival_slot"
+    )
+    successors = turns.where("slot = 0").selectExpr("block - 1 AS block", "team_id AS next_team")
+    return (
+        turns.join(rivals, ["game_id", "at_home"])
+        .select("block", "slot", *TURN.names)
+        .groupBy("block")
+        .applyInPandas(pack, "block bigint, team_id bigint, turns binary")
+        .join(successors, "block", "left")
+        .selectExpr("block", "turns", "team_id <=> next_team AS continues")
+    )
+
+
+def _replay_block(blocks: pd.DataFrame, mail: pd.DataFrame) -> pd.DataFrame:
+    """Replay one block against its mail, and return what it mails in turn."""
+    (block,) = blocks.itertuples()
+    turns, letters = np.frombuffer(block.turns, TURN), _opened(mail)
+    told = np.full((len(SUBJECTS), len(turns)), START_RATING)
+    told[letters["subject"], letters["slot"]] = letters["rating"]
+
+    slots = np.arange(len(turns))
+    debuts = np.r_[True, turns["team_id"][1:] != turns["team_id"][:-1]]
+    resumes = (slots % TURNS_PER_STRETCH == 0) & ~debuts
+    starts = debuts | resumes
+    before, after = _replay_stretches(starts, told[OPENING], told[OPPONENT], turns["result"])
+
+    def addressed(to, subject, slot, rating) -> pd.DataFrame:
+        return pd.DataFrame({"to": to, "subject": subject, "slot": slot, "rating": rating})
+
+    outbox = [
+        addressed(turns["rival_block"], OPPONENT, turns["rival_slot"], before),
+        addressed(block.block, OUTCOME, slots, after),
+        addressed(block.block, OPENING, slots[resumes], after[slots[resumes] - 1]),
+    ]
+    if block.continues:
+        outbox.append(addressed(block.block + 1, OPENING, 0, after[-1:]))
+    change = np.abs(after - told[OUTCOME]).max()
+    return pd.DataFrame(
+        (to, bundle[list(LETTER.names)].to_records(index=False).astype(LETTER).tobytes(), change)
+        for to, bundle in pd.concat(outbox).groupby("to")
+    )
+
+
+def _replay_stretches(
+    starts: np.ndarray, openings: np.ndarray, opponents: np.ndarray, results: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ratings before and after each turn, advancing all stretches one turn at a time."""
+    before, after = np.empty((2, len(starts)))
+    goes_on = np.r_[~starts[1:], False]
+    slots, ratings = np.flatnonzero(starts), openings[starts]
+    while slots.size:
+        before[slots] = ratings
+        surprise = results[slots] - expected_result(ratings, opponents[slots])
+        after[slots] = ratings + STAKE * surprise
+        slots = slots[goes_on[slots]]
+        slots, ratings = slots + 1, after[slots]
+    return before, after
+
+
+def _opened(mail: pd.DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(mail["letters"]), LETTER)
+
+
+def _opponent_ratings(mail: pd.DataFrame) -> pd.DataFrame:
+    letters = _opened(mail)
+    letters = letters[letters["subject"] == OPPONENT]
+    block = mail["block"].iloc[0]
+    return pd.DataFrame({"block": block, "slot": letters["slot"], "opponent": letters["rating"]})

@@ -31,10 +31,11 @@ PRICE_LAYERS = ((["overfull"],), (["team_id"],))
 def forecast_attendance(games: DataFrame, venues: DataFrame, promotions: DataFrame) -> DataFrame:
     """The `predicted` crowd of each game; the baseline is its team's median share of seats."""
     training, latest = _split_off_latest_season(_crowd_examples(games, venues, promotions))
+    fills = _also_for_all_teams(training)
     model, medians = side_by_side(
         games.sparkSession,
         lambda: AdditiveModel.fit(training, "log_fill", CROWD_LAYERS),
-        lambda: stage(exact_median(_also_for_all_teams(training), ["team_id"], F.col("fill"), "usual")),
+        lambda: stage(exact_median(fills, ["team_id"], F.col("fill"), "usual")),
     )
     if model is None:
         schema = "game_id bigint, attendance bigint, baseline double, predicted double"

@@ -8,7 +8,6 @@ from turnout.analytics.selections import seated_venues
 from turnout.functions.games import reported_crowd, season, share_of_seats
 from turnout.models.additive import AdditiveModel
 from turnout.models.features import CROWD_LAYERS, PREGAME_FEATURES, log_fill, with_pregame_features
-from turnout.operators.joins import attach
 from turnout.reports.venues import filter_attended
 from turnout.sources.scratch import stage
 

@@ -6,6 +6,8 @@ them out by centring within each level. What is left depends on a game only thro
 of 12 x 7 x 2 combinations, and sums per cell are all that the small final solve needs.
 """
 
+from math import exp
+
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,7 +22,10 @@ LEVEL = ["team_id", "venue_id", "season"]
 CELL = ["promoted", "game_dt_dow", "month_no"]
 
 # Each term, and the cell column and value that switch it on. Weekdays are relative to Monday.
-REPORTED_TERMS = {"promotion": ("promoted", True)} | {day: ("game_dt_dow", day) for day in WEEKDAYS[1:]}
+REPORTED_TERMS = {
+    "promotion": ("promoted", True),
+    **{day: ("game_dt_dow", day) for day in WEEKDAYS[1:]},
+}
 TERMS = REPORTED_TERMS | {f"month_{month}": ("month_no", month) for month in range(1, 13)}
 
 
@@ -46,10 +51,10 @@ def promotion_effect_model(games: DataFrame, promotions: DataFrame) -> DataFrame
 
 def _centred_cells(games: DataFrame, promotions: DataFrame) -> DataFrame:
     """At most 168 rows: per cell, its games and the sums over them of what their levels average."""
-    promoted_days = promotions.select(*TEAM_DAY).dropna().distinct().withColumn("promoted", F.lit(True))
-    crowds = games_with_weekday(dated_games(filter_attended(games))).select("*", local_date(), month_no())
+    promoted_days = promotions.selectExpr(*TEAM_DAY, "true AS promoted").dropna().distinct()
+    crowds = games_with_weekday(dated_games(filter_attended(games)))
     cells = (
-        attach(crowds, promoted_days, TEAM_DAY, "left")
+        attach(crowds.select("*", local_date(), month_no()), promoted_days, TEAM_DAY, "left")
         .fillna(False, "promoted")
         .groupBy(*LEVEL, *CELL)
         .agg(F.count("*").alias("games"), F.sum(F.ln("attendance")).alias("log_crowd"))
@@ -93,4 +98,4 @@ def _fit(cells: list[Row]) -> list[float | None]:
     basis = np.linalg.svd(contrasts, full_matrices=False).Vh[: np.linalg.matrix_rank(contrasts)]
     coefficients = basis.T @ np.linalg.solve(basis @ gram @ basis.T, basis @ moments)
     determined = np.isclose((basis**2).sum(axis=0), 1, rtol=0, atol=1e-9)
-    return [float(np.exp(value)) if known else None for value, known in zip(coefficients, determined)]
+    return [exp(value) if known else None for value, known in zip(coefficients, determined)]

@@ -25,7 +25,9 @@ def team_strength(games: DataFrame, tolerance: float = 2e-5) -> DataFrame:
             F.expr("count_if(score < opponent_score) AS losses"),
         )
     )
-    records = meetings.groupBy(*keys).agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
+    records = meetings.groupBy(*keys).agg(
+        F.sum("wins").alias("wins"), F.sum("losses").alias("losses")
+    )
     # The unknowns are the distances from 0.5. Each diagonal entry outweighs the rest of its row by
     # the prior games, so an unknown's error is at most the largest residual divided by that.
     distances = solve_symmetric(

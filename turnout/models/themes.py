@@ -30,9 +30,13 @@ def title_themes(promotions: DataFrame) -> DataFrame:
     The basis is `similar_titles` for a label learnt from labelled promotions. Otherwise it is
     `keyword`, and there is no confidence.
     """
-    titles = promotions.dropna(subset="event").groupBy("event", as_label("short_desc").alias("label"))
     words = F.regexp_extract_all(F.lower("event"), F.lit(WORD_PATTERN), 0)
-    uses = stage(titles.count().withColumn("word", F.explode_outer(F.array_except(words, F.lit(FILLER_WORDS)))))
+    uses = stage(
+        promotions.dropna(subset="event")
+        .groupBy("event", as_label("short_desc").alias("label"))
+        .count()
+        .withColumn("word", F.explode_outer(F.array_except(words, F.lit(FILLER_WORDS))))
+    )
     vocabulary = _vocabulary(uses)
     telling = f"confidence >= {MIN_WORD_CONFIDENCE}"
     candidates = (
@@ -43,12 +47,12 @@ def title_themes(promotions: DataFrame) -> DataFrame:
         )
         .agg(
             # A high power lets one sure word outweigh several that only lean toward a label.
-            F.expr(f"sum(if({telling}, pow(confidence, 4), 0)) AS votes"),
+            F.expr(f"bround(sum(if({telling}, pow(confidence, 4), 0)), 9) AS votes"),
             F.expr(f"max(if({telling}, confidence, NULL)) AS confidence"),
             F.expr("max(if(label IS NULL, titles, 0)) AS shared_by"),
         )
     )
-    best = dedup_first(candidates, ["event"], [F.expr("-bround(votes, 9)"), F.negative("shared_by"), "theme"])
+    best = dedup_first(candidates, ["event"], [F.desc("votes"), F.desc("shared_by"), "theme"])
     return best.dropna(subset="theme").selectExpr(
         "event", "theme", "if(votes > 0, 'similar_titles', 'keyword') AS basis", "confidence"
     )
@@ -75,9 +79,13 @@ def theme_lift(promotions: DataFrame, games: DataFrame) -> DataFrame:
 def _vocabulary(uses: DataFrame) -> DataFrame:
     """Per word: the `titles` that use it, its commonest `label`, and the `confidence` in that."""
     # A title counts by the logarithm of its promotions, so one stock title cannot own a word.
-    by_label = uses.dropna(subset="word").groupBy("word", "label").agg(
-        F.count("*").alias("titles"),
-        F.expr("sum(if(label IS NULL, NULL, floor(log2(2 * count)))) AS weight"),
+    by_label = (
+        uses.dropna(subset="word")
+        .groupBy("word", "label")
+        .agg(
+            F.count("*").alias("titles"),
+            F.expr("sum(if(label IS NULL, NULL, floor(log2(2 * count)))) AS weight"),
+        )
     )
     return by_label.groupBy("word").agg(
         F.sum("titles").alias("titles"),

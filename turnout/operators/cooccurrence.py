@@ -7,9 +7,10 @@ only looked up for the pairs that the smaller baskets have proposed. This is the
 Chaudhuri, Ganti and Kaushik (2006). One giant basket therefore proposes no pair at all.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.operators.dedup import top_rows
 from turnout.operators.joins import attach
 from turnout.sources.scratch import stage
 
@@ -21,17 +22,12 @@ def frequent_pairs(members: DataFrame, min_shared: int) -> DataFrame:
     """
     frequent = members.groupBy("item").count().where(F.col("count") >= min_shared)
     members = attach(members, frequent, ["item"], "left_semi")
-    sized = stage(attach(members, members.groupBy("basket").count(), ["basket"]).where("count > 1"))
-
-    # Spark applies the rank limit in each task before the shuffle, so a common item is no burden.
-    by_size = Window.partitionBy("item").orderBy(F.desc("count"), "basket")
-    largest = (
-        sized.withColumn("place", F.row_number().over(by_size))
-        .where(F.col("place") < min_shared)
-        .selectExpr("basket", "item AS item_a")
-    )
-    firsts = sized.selectExpr("basket", "item AS item_a")
+    sizes = members.groupBy("basket").count().where("count > 1")
+    sized = stage(attach(members, sizes, ["basket"]))
+
+    firsts = sized.withColumnRenamed("item", "item_a")
     seconds = sized.selectExpr("basket", "item AS item_b")
+    largest = top_rows(firsts, ["item_a"], [F.desc("count"), "basket"], min_shared - 1, "place")
 
     proposed = stage(
         firsts.join(largest, ["basket", "item_a"], "left_anti")

@@ -1,31 +1,29 @@
-"""Keeping one definite row per key.
+"""Keeping each key's first or last rows.
 
-`dropDuplicates` keeps an arbitrary row. These keep the first or last by an explicit order, and do
-so as an aggregation: each task reduces its copies of a key to one before the shuffle.
+`dropDuplicates` keeps an arbitrary row; these keep a definite one by an explicit order. They filter
+on a row number, which Spark turns into a limit that every task applies *before* the shuffle. A key
+with a billion copies therefore sends one row per task, not a billion, to the task that decides.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dedup_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep each key's row with the lowest `order`. Null key parts equal one another."""
-    return _keep_one(rows, keys, order, F.min_by)
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str
+) -> DataFrame:
+    """Keep each key's first `count` rows, with their place from 1. Null key parts are equal."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, place).where(f"{name} <= {count}")
 
 
-def dedup_last(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep each key's row with the highest `order`. Null key parts equal one another."""
-    return _keep_one(rows, keys, order, F.max_by)
+def dedup_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Keep each key's row with the lowest `order`."""
+    return top_rows(rows, keys, order, 1, "_place").drop("_place")
 
 
-def _keep_one(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    pick: Callable[[Column, Column], Column],
-) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys]
-    kept = rows.groupBy(*keys).agg(pick(F.struct(*values), F.struct(*order)).alias("_kept"))
-    return kept.selectExpr(*(name if name in keys else f"_kept.{name}" for name in rows.columns))
+def dedup_last(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Keep each key's row with the highest `order`."""
+    return dedup_first(rows, keys, [F.desc(part) for part in order])

@@ -20,7 +20,7 @@ def close_pairs(wanted: DataFrame, known: DataFrame) -> DataFrame:
 
     Each input has one text column. An edit inserts, deletes or replaces one code point.
     """
-    wanted, known = wanted.toDF("text").distinct(), known.toDF("text").distinct()
+    wanted, known = _spread_out(wanted), _spread_out(known)
     length = F.length("text")
     wanted_keys = _deletion_keys(wanted.where(length <= LONGEST_BY_DELETION)).union(
         _piece_keys(wanted.where(length > LONGEST_BY_DELETION), slack=0)
@@ -40,6 +40,12 @@ def close_pairs(wanted: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _spread_out(texts: DataFrame) -> DataFrame:
+    """The distinct texts in a fixed number of tasks. Spark would merge tasks that look so small."""
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return texts.toDF("text").distinct().repartition(tasks, "text")
+
+
 def _without(text: str, place: str) -> Column:
     """The text without the character at a place from 1; a place past the end deletes nothing."""
     return F.overlay(text, F.lit(""), place, 1)
@@ -63,5 +69,6 @@ def _piece_keys(texts: DataFrame, slack: int) -> DataFrame:
         .withColumn("piece", F.expr(f"explode(sequence(0, {pieces - 1}))"))
         .withColumn("whole", F.expr("length(text) + growth"))
         .withColumn("width", F.expr(f"int(whole div {pieces})"))
-        .selectExpr("text", "xxhash64(whole, piece, substr(text, piece * width + shift + 1, width))")
+        .withColumn("letters", F.expr("substr(text, piece * width + shift + 1, width)"))
+        .select("text", F.xxhash64("whole", "piece", "letters"))
     )

@@ -21,7 +21,6 @@ from turnout.ingest.games import (
     scan_schedules,
 )
 from turnout.ingest.readers import read_dimensions, read_listed_teams, read_venue_lookup
-from turnout.operators.joins import attach
 from turnout.schemas import GAMES, TEAMS, VENUES
 from turnout.sources.inputs import read_input
 from turnout.sources.scratch import stage
@@ -98,7 +97,7 @@ def build_games(
         fail_on_any(faults, "schedule events are faulty")
         fail_on_any(unscheduled, "teams have no readable schedule")
 
-    games = attach(home_games(verdicts), teams.toDF("team_abbr", "position"), ["team_abbr"])
+    games = home_games(verdicts, "position")
     side_by_side(
         spark,
         lambda: warehouse.quarantine("faulty_events", faults),

@@ -70,10 +70,12 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = warehouse.read_tables()
     added = warehouse.table(GAMES.name).read("doc_id bigint").where("doc_id IS NOT NULL")
     promoted = tables["promotions"].dropna(subset=TEAM_DAY).groupBy(*TEAM_DAY).count()
+    venues = tables["venues"].selectExpr("venue_id", "name AS venue_name", "capacity")
+    teams = tables["teams"].selectExpr("team_id", "name AS team_name")
     return (
         attach(added.select("*", local_date()), promoted, TEAM_DAY, "left")
-        .join(tables["venues"].selectExpr("venue_id", "name AS venue_name", "capacity"), "venue_id", "left")
-        .join(tables["teams"].selectExpr("team_id", "name AS team_name"), "team_id", "left")
+        .join(venues, "venue_id", "left")
+        .join(teams, "team_id", "left")
         .join(tables["game_revenue"].drop("id"), "game_id", "left")
         .selectExpr(
             "id",
@@ -113,7 +115,7 @@ def replay_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sizes_over_time(name: str, seen: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
-    ids = (tables[name].selectExpr("id", f"'{moment}' AS moment") for moment, tables in seen.items())
+    ids = (seen[moment][name].selectExpr("id", f"'{moment}' AS moment") for moment in seen)
     return reduce(DataFrame.union, ids).select(
         F.lit(name).alias("table_name"),
         *(F.expr(f"count_if(moment = '{moment}') AS {moment}") for moment in seen),

@@ -72,10 +72,10 @@ def replay_refreshes(warehouse: Warehouse, data_dir: str) -> None:
 
     for (month,) in sorted(verdicts.select("run_month").distinct().collect()):
         run = verdicts.where(F.col("run_month") == month)
-        batch = Batch(GAMES, home_games(run).withColumn("run_month", F.lit(month)), EVENT_ORDER)
+        faults, batch = faulty_events(run), Batch(GAMES, home_games(run, "run_month"), EVENT_ORDER)
         with short_lived_stages():
             side_by_side(
                 spark,
-                partial(warehouse.quarantine, "replayed_events", faulty_events(run), f"{month:%Y%m}"),
+                partial(warehouse.quarantine, "replayed_events", faults, f"{month:%Y%m}"),
                 partial(append_new_rows, warehouse, batch),
             )

@@ -1 +1 @@
-"""Checks of the feeds, the hand-kept files and the stored tables. They report and change nothing."""
+"""Checks of the feeds, the hand-kept files and the stored tables. They change nothing."""

@@ -14,7 +14,9 @@ from turnout.sources.feeds import newest_documents, parse_responses, readable_do
 from turnout.sources.scratch import stage
 
 
-def check_feed_coverage(directory: DataFrame, details: DataFrame, schedules: DataFrame) -> DataFrame:
+def check_feed_coverage(
+    directory: DataFrame, details: DataFrame, schedules: DataFrame
+) -> DataFrame:
     """For each listed team, how many usable responses there are and whether one kind is lacking."""
     listed = (
         listed_teams(directory)
@@ -34,7 +36,9 @@ def check_feed_coverage(directory: DataFrame, details: DataFrame, schedules: Dat
         )
     )
     status = first_that_applies(
-        no_details=F.expr("detail_docs = 0"), no_schedule=F.expr("schedule_docs = 0"), ok=F.lit(True)
+        no_details=F.expr("detail_docs = 0"),
+        no_schedule=F.expr("schedule_docs = 0"),
+        ok=F.lit(True),
     )
     return listed.join(landed, "abbr", "left").fillna(0).withColumn("status", status)
 

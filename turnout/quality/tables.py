@@ -49,7 +49,8 @@ def audit_local_times(games: DataFrame, timezones: DataFrame) -> DataFrame:
         "game_id", "venue_id", "game_dt", "struct(game_dt_local, game_dt_dow) AS stored"
     )
     problem = first_that_applies(
-        no_zone=F.isnull("zone"), differs=differs("stored", F.struct("game_dt_local", "game_dt_dow"))
+        no_zone=F.isnull("zone"),
+        differs=differs("stored", F.struct("game_dt_local", "game_dt_dow")),
     )
     return (
         localize_game_time(resolve_timezone(dated, timezones))

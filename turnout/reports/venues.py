@@ -34,7 +34,10 @@ def min_max_attendance(games: DataFrame) -> DataFrame:
     return (
         filter_attended(games)
         .groupBy("venue_id")
-        .agg(F.min("attendance").alias("min_attendance"), F.max("attendance").alias("max_attendance"))
+        .agg(
+            F.min("attendance").alias("min_attendance"),
+            F.max("attendance").alias("max_attendance"),
+        )
     )
 
 

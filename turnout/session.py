@@ -1,6 +1,7 @@
 """Spark settings that the jobs are tuned for. No result depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +42,21 @@ def apply_defaults(spark: SparkSession) -> None:
     for key, value in RUNTIME_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+@contextmanager
+def state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, give a stream started in the block one state store per core.
+
+    Adaptive execution cannot merge state stores, so each batch would otherwise commit 200 of them.
+    A cluster, or a session that sets the number itself, is left alone.
+    """
+    key, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if spark.conf.get(key, None) or not context.master.startswith("local"):
+        yield
+        return
+    spark.conf.set(key, context.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.columns import evaluated_once, first_that_applies
 from turnout.functions.csv_text import split_fields, split_records
-from turnout.functions.parsing import PARSERS, parse_as
+from turnout.functions.parsing import PARSERS, convert
 from turnout.schemas import STORED_TABLES, TableSpec
 
 RECORD_ORDER = ("file_id", "record_no")
@@ -71,7 +71,7 @@ def load_typed_table(checked: DataFrame, spec: TableSpec) -> DataFrame:
         *(f"nullif(get(fields, {_place_of(name)}), '') AS {name}" for name in spec.columns),
     )
     return texts.withColumns(
-        {name: parse_as(F.col(name), sql_type) for name, sql_type in spec.columns.items()}
+        {name: convert(F.col(name), sql_type) for name, sql_type in spec.columns.items()}
     )
 
 
@@ -97,12 +97,12 @@ def _place_of(name: str) -> str:
 
 def _layout_case(spec: TableSpec) -> str:
     """SQL for a sound header's column types and the places of its required columns."""
-    types = "map({})".format(", ".join(f"'{name}', '{kind}'" for name, kind in spec.columns.items()))
+    types = ", ".join(f"'{name}', '{sql_type}'" for name, sql_type in spec.columns.items())
     required = ", ".join(map(_place_of, spec.required))
     return f"""
         WHEN '{spec.name}' THEN if(
-            array_intersect(header, map_keys({types})) = header,
-            struct(transform(header, name -> {types}[name]) AS types,
+            array_intersect(header, map_keys(map({types}))) = header,
+            struct(transform(header, name -> map({types})[name]) AS types,
                    cast(array({required}) AS array<int>) AS required),
             NULL)"""
 

@@ -32,7 +32,8 @@ BY_NAME = ("path",)
 
 def read_response_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """One row per landed JSON file, in the shape of `feed.response_schema`."""
-    files = _read_files(spark, [folder], "*.json", BY_ARRIVAL, f"{feed.subject} {feed.subject_type}")
+    subject = f"{feed.subject} {feed.subject_type}"
+    files = _read_files(spark, [folder], "*.json", BY_ARRIVAL, subject)
     return files.selectExpr(
         "file_id AS doc_id", feed.subject, "modificationTime AS fetched_at", "text AS body"
     )
@@ -73,5 +74,5 @@ def _read_files(
     files = spark.read.load(list(folders), "binaryFile", schema, pathGlobFilter=pattern)
     numbers = assign_row_ids(files.select(*order), order, name="file_id").select("path", "file_id")
     return files.join(numbers, "path").selectExpr(
-        "* EXCEPT (content)", r"trim(LEADING '﻿' FROM string(content)) AS text"
+        "* EXCEPT (content)", r"trim(LEADING '\uFEFF' FROM string(content)) AS text"
     )

@@ -66,6 +66,9 @@ class KeyedTable:
         self.key = list(key)
         self._changes = Table(spark, path, f"{schema}, step bigint, removed boolean")
 
+    def exists(self) -> bool:
+        return self._changes.exists()
+
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows.
 
@@ -90,9 +93,9 @@ class KeyedTable:
 
     def add(self, increments: DataFrame, step: int) -> None:
         """Add each row's values to those under its key, in a table of nothing but totals."""
-        amounts = [name for name in increments.columns if name not in self.key]
+        sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.key]
         parts = self.read(only=increments.select(*self.key)).unionByName(increments)
-        self.upsert(parts.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in amounts)), step)
+        self.upsert(parts.groupBy(*self.key).agg(*sums), step)
 
     def compact(self) -> None:
         """Rewrite the table without the rows that later changes have superseded."""

@@ -61,25 +61,29 @@ class VersionedFolder:
     def current(self) -> list[Version]:
         """The writes that make up the present content."""
         versions = self.committed()
-        start = max((at for at, version in enumerate(versions) if version.mode != APPEND), default=0)
-        return versions[start:]
+        fresh_starts = (at for at, version in enumerate(versions) if version.mode != APPEND)
+        return versions[max(fresh_starts, default=0) :]
 
     def current_paths(self) -> list[str]:
         """The paths to read for the present content."""
         return [self._data_path(version) for version in self.current()]
 
     def obsolete_folders(self) -> list[str]:
-        """Replaced and abandoned writes, which a retention policy may remove."""
-        current = self.current()
+        """Replaced and abandoned writes, which a retention policy may remove.
+
+        The last tagged write is never among them, as a retry may still look for it.
+        """
+        needed = self.current() + [version for version in self.committed() if version.tag][-1:]
         return [
             self.folder_of(version)
             for version in self._started()
-            if current and version < current[-1] and version not in current
+            if needed and version < max(needed) and version not in needed
         ]
 
     def next_version(self, mode: str, tag: str = "") -> Version:
         """A version that no earlier write has used, finished or not."""
-        return Version(max((version.number for version in self._started()), default=0) + 1, mode, tag)
+        highest = max((version.number for version in self._started()), default=0)
+        return Version(highest + 1, mode, tag)
 
     def commit(self, version: Version) -> None:
         Location(self.spark, f"{self.folder_of(version)}/{COMMIT_MARKER}").write_text("")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.operators.dedup import dedup_last
 from turnout.operators.joins import attach
 from turnout.operators.ordered import latest_before, running_sums
 from turnout.reports.games import join_promotions
@@ -65,7 +66,7 @@ class AttendanceRevisions(StreamJob):
         return drop_null_keys(stream, GAMES).select("row_no", "game_id", "landed_at", "attendance")
 
     def handle(self, batch: DataFrame, step: int) -> None:
-        latest = stage(batch.groupBy("game_id").agg(F.max_by("attendance", "row_no").alias("attendance")))
+        latest = stage(dedup_last(batch, ["game_id"], ["row_no"]).select("game_id", "attendance"))
         touched = latest.select("game_id")
         self.alerts.append(self._numbered(self._revisions(batch, touched), touched), f"step{step}")
         self.figures.upsert(latest, step)
@@ -93,8 +94,8 @@ class AttendanceRevisions(StreamJob):
         )
 
     def _numbered(self, revisions: DataFrame, touched: DataFrame) -> DataFrame:
-        earlier = self.alerts.read().join(touched, "game_id", "left_semi").groupBy("game_id").count()
+        earlier = self.alerts.read().join(touched, "game_id", "left_semi")
         counted = running_sums(revisions, ["game_id"], ["row_no"], in_batch=F.lit(1))
-        return attach(counted, earlier, ["game_id"], "left").selectExpr(
+        return attach(counted, earlier.groupBy("game_id").count(), ["game_id"], "left").selectExpr(
             *revisions.columns, "int(zeroifnull(count) + in_batch) AS revision_no"
         )

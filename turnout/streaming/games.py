@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from turnout.concurrency import side_by_side
 from turnout.ingest.dimensions import followed_teams
@@ -15,8 +14,9 @@ from turnout.ingest.games import (
     judge_events,
 )
 from turnout.ingest.readers import read_dimensions, read_venue_lookup
+from turnout.operators.joins import attach
 from turnout.schemas import GAMES, SCHEDULE_FEED
-from turnout.sources.feeds import parse_responses
+from turnout.sources.feeds import readable_documents, unreadable_responses
 from turnout.sources.inputs import use_all_cores
 from turnout.sources.scratch import stage
 from turnout.streaming.job import StreamJob
@@ -31,7 +31,8 @@ class AppendGames(StreamJob):
     source = "incoming_games"
 
     def handle(self, batch: DataFrame, step: int) -> None:
-        self.warehouse.quarantine("streamed_keyless_rows", null_key_rows(batch, GAMES), f"step{step}")
+        keyless = null_key_rows(batch, GAMES)
+        self.warehouse.quarantine("streamed_keyless_rows", keyless, f"step{step}")
         append_new_games(self.warehouse, batch)
 
     def result(self) -> DataFrame:
@@ -56,16 +57,19 @@ class FeedGames(StreamJob):
         self.lookup = read_venue_lookup(self.spark, data_dir, dimensions)
 
     def handle(self, batch: DataFrame, step: int) -> None:
-        parsed = parse_responses(use_all_cores(batch), SCHEDULE_FEED)
-        unreadable = parsed.where(F.isnull("events")).drop("events")
-        schedules = parsed.drop("body").join(self.teams, "abbr", "left_semi")
+        documents = readable_documents(use_all_cores(batch), SCHEDULE_FEED)
+        schedules = attach(documents, self.teams, ["abbr"], "left_semi")
         verdicts = stage(judge_events(check_competitions(schedules, self.lookup)))
+        games = Batch(GAMES, home_games(verdicts), EVENT_ORDER)
+        # A response that gave a verdict was readable, so only the others are parsed again.
+        silent = batch.join(verdicts.select("doc_id").distinct(), "doc_id", "left_anti")
+        unreadable = unreadable_responses(silent, SCHEDULE_FEED)
         quarantine = partial(self.warehouse.quarantine, run=f"step{step}")
         side_by_side(
             self.spark,
             lambda: quarantine("streamed_unreadable_schedules", unreadable),
             lambda: quarantine("streamed_faulty_events", faulty_events(verdicts)),
-            lambda: append_new_rows(self.warehouse, Batch(GAMES, home_games(verdicts), EVENT_ORDER)),
+            lambda: append_new_rows(self.warehouse, games),
         )
 
     def result(self) -> DataFrame:

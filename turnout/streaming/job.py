@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnout.schemas import GAMES
+from turnout.session import state_sized_to_machine
 from turnout.sources.inputs import stream_input
 from turnout.sources.scratch import short_lived_stages, stage
 from turnout.sources.tables import KeyedTable, Table
@@ -29,11 +30,14 @@ class StreamJob(ABC):
     name: str
     source: str
     output_mode = "append"
+    # Each step adds a small version to the job's tables. Merging them keeps reads from slowing.
+    steps_per_compaction = 100
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.data_dir = data_dir
+        self._tables: list[Table | KeyedTable] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job: what it does to rows before they are cut into batches."""
@@ -53,14 +57,15 @@ class StreamJob(ABC):
         """Look for new files every `interval`, or without one take what has landed and stop."""
         rows = stream_input(self.spark, self.data_dir, self.source, files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(rows)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.warehouse.stream_path(self.name, "checkpoint"))
             .trigger(**trigger)
             .foreachBatch(self._run_step)
-            .start()
         )
+        with state_sized_to_machine(self.spark):
+            return writer.start()
 
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
         """Process what has landed since the last run, and return the result."""
@@ -68,16 +73,26 @@ class StreamJob(ABC):
         return self.result()
 
     def table(self, name: str, schema: str) -> Table:
-        return Table(self.spark, self.warehouse.stream_path(self.name, name), schema)
+        """Declare a table of the job's own that it only appends to."""
+        table = Table(self.spark, self.warehouse.stream_path(self.name, name), schema)
+        self._tables.append(table)
+        return table
 
     def keyed_table(self, name: str, schema: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.warehouse.stream_path(self.name, name), schema, key)
+        """Declare a table of the job's own whose rows it updates."""
+        table = KeyedTable(self.spark, self.warehouse.stream_path(self.name, name), schema, key)
+        self._tables.append(table)
+        return table
 
     def _run_step(self, batch: DataFrame, batch_id: int) -> None:
+        step = batch_id + 1
         # Staging computes the batch once, gives it a known size, and moves it from the stream's
         # session, which has no adaptive execution and so no skew handling, to the caller's.
         with short_lived_stages():
-            self.handle(stage(batch, reader=self.spark), batch_id + 1)
+            self.handle(stage(batch, reader=self.spark), step)
+        if step % self.steps_per_compaction == 0:
+            for table in self._tables:
+                table.compact()
 
 
 class NewGamesJob(StreamJob):

@@ -116,7 +116,8 @@ class VenueFill(StreamJob):
             "min_attendance bigint, max_attendance bigint"
         )
         self.summary = self.keyed_table("summary", schema, "venue_id")
-        self.summary.upsert(self._summarise(self.stored), step=0)
+        if not self.summary.exists():
+            self.summary.upsert(self._summarise(self.stored), step=0)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return drop_null_keys(stream, GAMES).select("row_no", *self.columns)
@@ -165,7 +166,9 @@ class FeedHealth(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_responses(stream, SCHEDULE_FEED).select(
-            utc_date("fetched_at").alias("fetch_day"), "abbr", F.array_size("events").alias("events")
+            utc_date("fetched_at").alias("fetch_day"),
+            "abbr",
+            F.array_size("events").alias("events"),
         )
 
     def handle(self, batch: DataFrame, step: int) -> None:

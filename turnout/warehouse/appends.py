@@ -24,7 +24,8 @@ from turnout.warehouse.store import Warehouse
 class Batch(NamedTuple):
     """Rows offered to a table. `order` is unique and decides which row of a key is the first.
 
-    Columns beyond the table's own are stored with the rows as their provenance.
+    Columns beyond the table's own are stored with the rows as their provenance. `rows` is read
+    more than once, so anything costly behind it should be staged.
     """
 
     spec: TableSpec
@@ -67,15 +68,13 @@ def highest_id(stored: DataFrame) -> int:
 
 def new_rows(batch: Batch, stored: DataFrame | None = None) -> DataFrame:
     """What a table gains from a batch: each unseen key's first row, with the next free ids."""
-    key = batch.spec.key
-    firsts = dedup_first(drop_null_keys(batch.rows, batch.spec), key, batch.order)
-    if stored is None:
-        return assign_row_ids(firsts, batch.order)
-    # Ask which of the batch's keys are stored, not the reverse: a batch that proves small is then
-    # broadcast, and the much larger table is scanned for its keys without being shuffled.
-    firsts = stage(firsts)
-    known = attach(stored.select(*key), firsts.select(*key), key, "left_semi")
-    return assign_row_ids(attach(firsts, known, key, "left_anti"), batch.order, highest_id(stored))
+    rows, key, last_id = drop_null_keys(batch.rows, batch.spec), batch.spec.key, 0
+    if stored is not None:
+        # Ask which of the batch's keys are stored, not the reverse: keys that prove few are then
+        # broadcast, and the much larger table is scanned for them without being shuffled.
+        known = attach(stored.select(*key), rows.select(*key).distinct(), key, "left_semi")
+        rows, last_id = attach(rows, known, key, "left_anti"), highest_id(stored)
+    return assign_row_ids(dedup_first(rows, key, batch.order), batch.order, last_id)
 
 
 def append_new_rows(warehouse: Warehouse, batch: Batch) -> DataFrame:

@@ -20,8 +20,11 @@ def explain_skipped_rows(incoming: DataFrame, games: DataFrame) -> DataFrame:
     """
     loadable = drop_null_keys(incoming, GAMES).select("row_no", "game_id", _whole_game("offered"))
     firsts = dedup_first(loadable, ["game_id"], ["row_no"]).toDF("first_row_no", "game_id", "first")
-    stored = games.select("game_id", _whole_game("stored"))
-    changes = ", ".join(f"if(offered.{name} <=> kept.{name}, NULL, '{name}')" for name in GAMES.columns)
+    mentioned = games.join(loadable.select("game_id").distinct(), "game_id", "left_semi")
+    stored = mentioned.select("game_id", _whole_game("stored"))
+    changes = ", ".join(
+        f"if(offered.{name} <=> kept.{name}, NULL, '{name}')" for name in GAMES.columns
+    )
     kept = firsts.join(stored, "game_id", "left").selectExpr(
         "game_id",
         "if(stored IS NULL, first_row_no, NULL) AS kept_row_no",

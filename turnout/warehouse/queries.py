@@ -77,7 +77,8 @@ def append_new_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_skipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported rows that an append ignores, and the corrections that are lost with them."""
-    return corrections.explain_skipped_rows(*read_inputs(spark, data_dir, "incoming_games", "games"))
+    incoming, games = read_inputs(spark, data_dir, "incoming_games", "games")
+    return corrections.explain_skipped_rows(incoming, games)
 
 
 def merge_game_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def write_csv_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         snapshots.read_csv_snapshot(spark, GAMES, path)
         .select(F.posexplode(split_records("content")).alias("line", "csv_record"))
         .where("line > 0")
-        .selectExpr("try_cast(substring_index(csv_record, ',', 1) AS bigint) AS game_id", "csv_record")
+        .selectExpr("bigint(substring_index(csv_record, ',', 1)) AS game_id", "csv_record")
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.schemas import STORED_TABLES
+from turnout.sources.files import Location
 from turnout.sources.inputs import parquet_path, stored_table
 from turnout.sources.scratch import scratch_dir
 from turnout.sources.tables import Table
@@ -53,6 +54,21 @@ class Warehouse:
             if not table.exists():
                 table.replace(table.read())
 
+    def compact(self) -> None:
+        """Rewrite each table that has gathered appends as a single version."""
+        for name in STORED_TABLES:
+            self.table(name).compact()
+
+    def obsolete_folders(self) -> list[str]:
+        """Everything in the warehouse that later writes have superseded. Nothing removes it."""
+        patterns = (f"{self.root}/{{tables,snapshots,quarantine}}/*", self.stream_path("*", "*"))
+        return [
+            folder
+            for pattern in patterns
+            for path in Location(self.spark, pattern).matches()
+            for folder in VersionedFolder(self.spark, path).obsolete_folders()
+        ]
+
     def snapshot_path(self, name: str) -> str:
         return f"{self.root}/snapshots/{name}"
 
