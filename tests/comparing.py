@@ -14,7 +14,7 @@ from turnout.schemas import INPUT_SCHEMAS
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input in the data folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     connection.execute("SET TimeZone = 'UTC'")
     for name in INPUT_SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")

@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import tuples, write_inputs
-from tests.comparing import assert_matches_sql, assert_same_table
+from tests.comparing import assert_matches_sql, assert_same_table, run_sql
 from tests.stopping import Stopped, stop_before_commit
+from turnout.cli import main
 from turnout.errors import FaultyInput
 from turnout.ingest.queries import flatten_games, validate_schedules
 from turnout.plans.load import load_warehouse
 from turnout.schemas import STORED_TABLES
 from turnout.sources.inputs import read_input
+from turnout.sources.seasons import SeasonFolders
 from turnout.warehouse.appends import append_new_games, highest_id
 from turnout.warehouse.corrections import merge_game_corrections
 
@@ -100,3 +102,21 @@ def test_checks_of_the_schedules_quarantine_what_they_find(spark, warehouse, awk
     flattened = flatten_games(spark, awkward_dir, warehouse)
     set_aside = warehouse.read_quarantine("unreadable_team_schedules")
     assert not set_aside.isEmpty() and set_aside.join(flattened, "doc_id").isEmpty()
+
+
+def test_exports_can_be_appended_merged_and_archived_from_the_command_line(
+    spark, warehouse, awkward_dir, tmp_path, capsys
+):
+    games = warehouse.start_from(awkward_dir).table("games")
+    main(["stream", "append_games", awkward_dir, warehouse.root])
+    main(["append", awkward_dir, warehouse.root])
+    main(["compact", warehouse.root])
+    obsolete = [Path(line).name for line in capsys.readouterr().out.splitlines()]
+    assert obsolete == ["version=000001-link", "version=000002-append"]
+
+    main(["merge", awkward_dir, warehouse.root])
+    main(["archive", warehouse.root, str(tmp_path / "archive")])
+    merged = run_sql("merge_game_corrections", awkward_dir).drop_columns("merge_action")
+    assert_same_table(games.read().toArrow(), merged)
+    archived = SeasonFolders(spark, str(tmp_path / "archive")).read()
+    assert_same_table(archived.drop("season").toArrow(), merged)

@@ -46,7 +46,8 @@ def test_a_tagged_append_happens_once_even_after_compaction(spark, table):
     for tag in ("step1", "step2", "step2"):
         table.append(frame(spark, f"{SCHEMA}, source string", [("a", 1, tag)]), tag)
         table.compact()
-    assert sorted(tuples(table.read("source string"))) == [("a", 1, "step1"), ("a", 1, "step2")]
+    traced = table.read_traced(source="string")
+    assert sorted(tuples(traced)) == [("a", 1, "step1"), ("a", 1, "step2")]
     assert len(table.versions.current()) == 1
 
 

@@ -36,7 +36,8 @@ STAKE = 8.0
 TENFOLD_LEAD = 400.0
 RESULT = "if(score = opponent_score, 0.5D, double(score > opponent_score)) AS result"
 
-GAMES_PER_TASK = 2_000_000
+# A task streams through this many games in less time than the passes over blocks need at best.
+GAMES_PER_TASK = 10_000_000
 TURNS_PER_BLOCK = 500_000
 # A block replays its careers side by side, in stretches of at most this many turns.
 TURNS_PER_STRETCH = 2048

@@ -1,39 +1,17 @@
 """Loading the five stored tables."""
 
-from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from turnout.concurrency import side_by_side
 from turnout.reports.views import register_views
 from turnout.schemas import GAMES, STORED_TABLES, TEAMS, VENUES
 from turnout.sources.inputs import read_input
 from turnout.sources.snapshots import read_csv_snapshot
-from turnout.warehouse.appends import Batch, csv_batches, new_rows
+from turnout.warehouse.appends import csv_batches, load_batches
 from turnout.warehouse.store import Warehouse
 
 
-def load_batches(warehouse: Warehouse, batches: Sequence[Batch], *, reload: bool = False) -> None:
-    """Append each batch to its table, or with `reload` make it the table; then refresh the views.
-
-    The new rows of all tables are worked out together and then committed table by table. A stop in
-    between leaves whole tables, and running the load again completes it with the same ids.
-    """
-    tables = [warehouse.table(batch.spec.name) for batch in batches]
-    stored = [table.read() if table.exists() and not reload else None for table in tables]
-    additions = side_by_side(
-        warehouse.spark, *(partial(new_rows, batch, rows) for batch, rows in zip(batches, stored))
-    )
-    for table, rows, added in zip(tables, stored, additions):
-        if rows is None:
-            table.replace(added)
-        elif not added.isEmpty():
-            table.append(added)
-    warehouse.create_missing_tables()
-    register_views(warehouse.read_tables())
-
-
 def load_warehouse(
     warehouse: Warehouse,
     data_dir: str,
@@ -53,6 +31,8 @@ def load_warehouse(
         tables = tables[: tables.index(stop_after) + 1]
     files = read_input(warehouse.spark, data_dir, "csv_files")
     load_batches(warehouse, csv_batches(warehouse, files, tables, strict=strict), reload=reload)
+    warehouse.create_missing_tables()
+    register_views(warehouse.read_tables())
 
 
 def load_snapshots(warehouse: Warehouse, *, reload: bool = False) -> None:
@@ -63,3 +43,4 @@ def load_snapshots(warehouse: Warehouse, *, reload: bool = False) -> None:
     }
     batches = csv_batches(warehouse, reduce(DataFrame.union, files.values()), files.keys())
     load_batches(warehouse, batches, reload=reload)
+    register_views(warehouse.read_tables())

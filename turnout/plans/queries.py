@@ -35,8 +35,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     load.load_warehouse(warehouse, data_dir)
     added = (
         warehouse.table(name)
-        .read("file_id bigint, record_no bigint")
-        .where("file_id IS NOT NULL")
+        .read_traced(file_id="bigint", record_no="bigint")
         .selectExpr(
             f"'{name}' AS table_name", "id", f"{spec.required[0]} AS ref_id", "file_id", "record_no"
         )
@@ -68,7 +67,7 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.trial(spark).start_from(data_dir)
     refresh.refresh_all(warehouse, data_dir)
     tables = warehouse.read_tables()
-    added = warehouse.table(GAMES.name).read("doc_id bigint").where("doc_id IS NOT NULL")
+    added = warehouse.table(GAMES.name).read_traced(doc_id="bigint")
     promoted = tables["promotions"].dropna(subset=TEAM_DAY).groupBy(*TEAM_DAY).count()
     venues = tables["venues"].selectExpr("venue_id", "name AS venue_name", "capacity")
     teams = tables["teams"].selectExpr("team_id", "name AS team_name")
@@ -99,7 +98,7 @@ def replay_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.replay_refreshes(warehouse, data_dir)
     return (
         warehouse.table(GAMES.name)
-        .read("run_month date")
+        .read_traced(run_month="date")
         .select(
             "game_id",
             "id",

@@ -18,11 +18,11 @@ from turnout.ingest.games import (
 )
 from turnout.ingest.readers import read_dimensions, read_venue_lookup
 from turnout.plans.extract import build_dimensions, build_games, dimension_batches, games_batch
-from turnout.plans.load import load_batches
+from turnout.reports.views import register_views
 from turnout.schemas import GAME_REVENUE, GAMES, PROMOTIONS
 from turnout.sources.inputs import read_input
 from turnout.sources.scratch import short_lived_stages, stage
-from turnout.warehouse.appends import Batch, append_new_rows, csv_batches
+from turnout.warehouse.appends import Batch, append_new_rows, csv_batches, load_batches
 from turnout.warehouse.store import Warehouse
 
 # The tables that no feed supplies.
@@ -52,6 +52,7 @@ def refresh_all(
         *csv_batches(warehouse, hand_kept, HAND_KEPT_TABLES, strict=strict),
     ]
     load_batches(warehouse, batches, reload=reload)
+    register_views(warehouse.read_tables())
 
 
 def replay_refreshes(warehouse: Warehouse, data_dir: str) -> None:

@@ -21,6 +21,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A row can hold a whole feed document, so read fewer rows at a time than Spark's 4,096.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # A refresh or a stream's step needs more than the 100 generated classes that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from turnout.operators.dedup import dedup_last
 from turnout.operators.joins import attach
+from turnout.schemas import ddl
 from turnout.sources.versions import APPEND, REPLACE, VersionedFolder
 
 
@@ -24,7 +25,7 @@ class Table:
     """A table with a declared schema that can be appended to or replaced atomically.
 
     Written rows may carry further columns that say where they came from. They are stored alongside
-    but are not part of the table, and `read` returns them only on request.
+    but are not part of the table; only `read_traced` returns them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -35,10 +36,15 @@ class Table:
     def exists(self) -> bool:
         return bool(self.versions.committed())
 
-    def read(self, provenance: str = "") -> DataFrame:
-        """The current rows, with the provenance columns that the given schema string names."""
-        schema = f"{self.schema}, {provenance}" if provenance else self.schema
-        return read_parquet(self.spark, self.versions.current_paths(), schema)
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not change what this returns."""
+        return read_parquet(self.spark, self.versions.current_paths(), self.schema)
+
+    def read_traced(self, **provenance: str) -> DataFrame:
+        """The current rows that carry the given provenance columns, named with their SQL types."""
+        schema = f"{self.schema}, {ddl(provenance)}"
+        rows = read_parquet(self.spark, self.versions.current_paths(), schema)
+        return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in provenance))
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add rows and return them as read back. A second append with one tag adds nothing."""

@@ -85,19 +85,24 @@ class VersionedFolder:
         highest = max((version.number for version in self._started()), default=0)
         return Version(highest + 1, mode, tag)
 
+    def prepare(self, mode: str, save: Callable[[str], None], tag: str = "") -> Version:
+        """Let `save` fill the folder of a new version, which stays unseen until its commit."""
+        version = self.next_version(mode, tag)
+        save(self.folder_of(version))
+        return version
+
     def commit(self, version: Version) -> None:
         Location(self.spark, f"{self.folder_of(version)}/{COMMIT_MARKER}").write_text("")
 
     def write(self, mode: str, save: Callable[[str], None], tag: str = "") -> str:
-        """Let `save` fill a new folder, commit it and return it.
+        """Prepare and commit a version, and return its folder.
 
         If a write with this tag was committed before, return its folder and write nothing.
         """
         for version in self.committed() if tag else []:
             if version.tag == tag:
                 return self.folder_of(version)
-        version = self.next_version(mode, tag)
-        save(self.folder_of(version))
+        version = self.prepare(mode, save, tag)
         self.commit(version)
         return self.folder_of(version)
 

@@ -37,8 +37,8 @@ class AppendGames(StreamJob):
 
     def result(self) -> DataFrame:
         """The games that came from exports, with the row that brought each."""
-        games = self.warehouse.table(GAMES.name).read("row_no bigint, landed_at timestamp")
-        return games.where("row_no IS NOT NULL").drop("id")
+        games = self.warehouse.table(GAMES.name)
+        return games.read_traced(row_no="bigint", landed_at="timestamp").drop("id")
 
 
 class FeedGames(StreamJob):
@@ -74,5 +74,4 @@ class FeedGames(StreamJob):
 
     def result(self) -> DataFrame:
         """The games that came from schedules, with the document that brought each."""
-        games = self.warehouse.table(GAMES.name).read("doc_id bigint")
-        return games.where("doc_id IS NOT NULL").drop("id")
+        return self.warehouse.table(GAMES.name).read_traced(doc_id="bigint").drop("id")

@@ -1,11 +1,13 @@
 """Appending to a keyed table: the first row per key wins, and stored rows never change."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.concurrency import side_by_side
 from turnout.errors import fail_on_any
 from turnout.operators.dedup import dedup_first
 from turnout.operators.joins import attach
@@ -18,6 +20,8 @@ from turnout.sources.csv_files import (
     rejected_records,
 )
 from turnout.sources.scratch import stage
+from turnout.sources.tables import Table
+from turnout.sources.versions import APPEND, REPLACE, Version
 from turnout.warehouse.store import Warehouse
 
 
@@ -77,14 +81,31 @@ def new_rows(batch: Batch, stored: DataFrame | None = None) -> DataFrame:
     return assign_row_ids(dedup_first(rows, key, batch.order), batch.order, last_id)
 
 
-def append_new_rows(warehouse: Warehouse, batch: Batch) -> DataFrame:
-    """Append what is new in a batch to its table and return it. A rerun adds nothing."""
-    table = warehouse.table(batch.spec.name)
-    exists = table.exists()
-    added = new_rows(batch, table.read() if exists else None)
-    return added if exists and added.isEmpty() else table.append(added)
+def load_batches(warehouse: Warehouse, batches: Sequence[Batch], *, reload: bool = False) -> None:
+    """Append what is new in each batch to its table, or with `reload` make it the whole table.
+
+    The tables' files are written side by side and then committed in order. A stop leaves each table
+    whole, and a rerun completes the load with the same ids. Once complete, a rerun writes nothing.
+    """
+    tables = [warehouse.table(batch.spec.name) for batch in batches]
+    jobs = (partial(_prepare, table, batch, reload) for table, batch in zip(tables, batches))
+    for table, version in zip(tables, side_by_side(warehouse.spark, *jobs)):
+        if version:
+            table.versions.commit(version)
+
+
+def append_new_rows(warehouse: Warehouse, batch: Batch) -> None:
+    """Append what is new in one batch to its table."""
+    load_batches(warehouse, [batch])
+
+
+def append_new_games(warehouse: Warehouse, incoming: DataFrame) -> None:
+    """Append the exported games that are not stored yet, in their order of arrival."""
+    append_new_rows(warehouse, Batch(GAMES, incoming, ["row_no"]))
 
 
-def append_new_games(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
-    """Append exported game rows in their order of arrival, and return those that were new."""
-    return append_new_rows(warehouse, Batch(GAMES, incoming, ["row_no"]))
+def _prepare(table: Table, batch: Batch, reload: bool) -> Version | None:
+    if reload or not table.exists():
+        return table.versions.prepare(REPLACE, new_rows(batch).write.parquet)
+    added = new_rows(batch, table.read())
+    return None if added.isEmpty() else table.versions.prepare(APPEND, added.write.parquet)

@@ -71,8 +71,8 @@ def arrival_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_new_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that an append of the exported rows adds to the stored ones, with their ids."""
     warehouse = Warehouse.trial(spark).start_from(data_dir, [GAMES.name])
-    incoming = read_input(spark, data_dir, "incoming_games")
-    return appends.append_new_games(warehouse, incoming).select("id", *GAMES.columns)
+    appends.append_new_games(warehouse, read_input(spark, data_dir, "incoming_games"))
+    return warehouse.table(GAMES.name).read_traced(row_no="bigint").drop("row_no")
 
 
 def explain_skipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
