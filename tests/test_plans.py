@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.planning import physical_plan, written_plans
 from turnout.catalog import all_queries
 from turnout.operators.joins import attach
 from turnout.operators.ordered import running_sums
@@ -58,9 +59,10 @@ def test_a_report_reads_only_the_columns_and_rows_it_needs(spark, sample_dir, pl
 
 
 @pytest.mark.parametrize("name", ["top_crowds", "first_game_rows", "schedule_progress"])
-def test_first_rows_are_picked_before_the_shuffle(spark, sample_dir, plan_of, name):
-    plan = plan_of(all_queries()[name](spark, sample_dir), "simple")
-    assert re.search(r"WindowGroupLimit .* Partial", plan)
+def test_first_rows_are_picked_before_the_shuffle(spark, sample_dir, name):
+    with written_plans(spark) as plans:
+        plans.append(physical_plan(all_queries()[name](spark, sample_dir)))
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", "".join(plans))
 
 
 @pytest.mark.parametrize("name", ["pivot_competitors", "check_lookups", "mirror_mismatches"])

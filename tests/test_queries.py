@@ -1,11 +1,13 @@
 """Every query against its SQL statement, on sample data, on awkward data and on no data."""
 
+import re
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 
 import pytest
 
 from tests.comparing import assert_same_table, run_sql
+from tests.planning import physical_plan, written_plans
 from turnout.catalog import all_queries
 from turnout.equivalent_sql import statement_names
 
@@ -20,20 +22,35 @@ CASES = {
     "empty": ("spark", "empty_dir"),
 }
 
+# All-pairs joins, row-at-a-time Python, and a window whose definition starts with its order.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\([^,]* (ASC|DESC)"
+)
+
+
+@pytest.fixture(scope="module")
+def plans(hostile_spark) -> Iterator[list[str]]:
+    """The plans of all steps of the queries that run on the awkward data."""
+    with written_plans(hostile_spark) as gathered:
+        yield gathered
+
 
 @pytest.fixture(scope="module")
-def results(request) -> Iterator[dict[tuple[str, str], Future]]:
+def results(request, hostile_spark, plans) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected tests' results. They are computed several at a time, as each is tiny."""
 
     def compute(name, session, data_dir):
-        return QUERIES[name](session, data_dir).toArrow()
+        result = QUERIES[name](session, data_dir)
+        if session is hostile_spark:
+            plans.append(physical_plan(result))
+        return result.toArrow()
 
     selected = (
         (test.callspec.params["name"], test.callspec.params["case"])
         for test in request.session.items
-        if test.module is request.module
+        if test.module is request.module and "case" in test.fixturenames
     )
-    threads = ThreadPoolExecutor(max_workers=4)
+    threads = ThreadPoolExecutor(max_workers=6)
     yield {
         (name, case): threads.submit(compute, name, *map(request.getfixturevalue, CASES[case]))
         for name, case in selected
@@ -56,3 +73,8 @@ def test_estimating_query_has_rows_exactly_when_there_is_data(results, name, cas
     always_lists_its_terms = name == "promotion_effect_model"
     has_rows = results[name, case].result().num_rows > 0
     assert has_rows == (case == "awkward" or always_lists_its_terms)
+
+
+def test_no_step_of_the_queries_above_has_an_unscalable_plan(results, plans):
+    wait(results.values())
+    assert [plan for plan in plans if UNSCALABLE.search(plan)] == []

@@ -194,3 +194,8 @@ def test_the_command_line_reports_faulty_input_with_a_failing_status(warehouse,
     data_dir = land_league(landing, (SEASON[0]._replace(venue="Nowhere"),))
     assert main(["refresh", data_dir, warehouse.root, "--strict"]) == 1
     assert "Nowhere" in capsys.readouterr().err
+
+
+def test_a_mistyped_warehouse_does_not_pass_for_an_empty_one(warehouse, capsys):
+    assert main(["sql", warehouse.root, "SELECT * FROM games"]) == 1
+    assert "No warehouse" in capsys.readouterr().err

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import arrow_table, at, tuples
+from tests.builders import arrow_table, at, frame, tuples
 from tests.comparing import assert_matches_sql
 from tests.stopping import Stopped, stop_before_commit
 from turnout.catalog import STREAMS
@@ -58,7 +58,7 @@ def test_a_stream_ends_up_the_same_whatever_happens_on_the_way(
     landing = Landing(tmp_path / "landing", job.source, awkward_dir)
     rows = pq.read_table(f"{awkward_dir}/{job.source}.parquet")
     rows, quarter = rows.sort_by(rows.column_names[0]), len(rows) // 4
-    if name == "append_games":
+    if name != "feed_games":
         warehouse.start_from(awkward_dir)
     handle = job.handle
 
@@ -101,7 +101,7 @@ def test_a_late_game_joins_two_homestands(warehouse, empty_dir, tmp_path):
 def test_a_venue_whose_only_game_moves_away_leaves_the_summary(warehouse, empty_dir, tmp_path):
     landing = Landing(tmp_path / "landing", "incoming_games", empty_dir)
     venues = [{"venue_id": 1, "capacity": 100}, {"venue_id": 2, "capacity": 200}]
-    pq.write_table(arrow_table("venues", venues), f"{landing.data_dir}/venues.parquet")
+    warehouse.table("venues").replace(frame(warehouse.spark, "venues", venues))
     job = VenueFill(warehouse, landing.data_dir)
 
     landing.add(arrow_table("incoming_games", [export(1, 7, attendance=50)]))

@@ -80,15 +80,19 @@ def fill_by_conditions(games: DataFrame, venues: DataFrame) -> DataFrame:
 
 def top_crowds(games: DataFrame, promotions: DataFrame, places: int = 3) -> DataFrame:
     """Each venue's largest crowds per season, with the titles of the promotions on those days."""
+    crowds = dated_games(filter_attended(games))
     by_crowd = [F.desc("attendance"), "game_dt", "game_id"]
-    largest = top_rows(dated_games(filter_attended(games)), VENUE_SEASON, by_crowd, places, "place")
-    titles = F.array_join(F.sort_array(F.collect_set("event")), "; ")
-    return (
-        largest.select("*", local_date())
-        .join(promotions.select(*TEAM_DAY, "event"), TEAM_DAY, "left")
-        .groupBy(*VENUE_SEASON, "place", "game_id", "attendance", "opponent_team_abbr")
-        .agg(F.when(F.count("event") > 0, titles).alias("promotion_titles"))
+    shown = [*VENUE_SEASON, "place", "game_id", "attendance", "opponent_team_abbr"]
+    ranked = top_rows(crowds, VENUE_SEASON, by_crowd, places, "place")
+    largest = stage(ranked.select(*shown, "team_abbr", local_date()))
+    # Only the titles that appear in the result are gathered.
+    titles = (
+        promotions.where("event IS NOT NULL")
+        .join(largest, TEAM_DAY, "left_semi")
+        .groupBy(*TEAM_DAY)
+        .agg(F.array_join(F.sort_array(F.collect_set("event")), "; ").alias("promotion_titles"))
     )
+    return attach(largest, titles, TEAM_DAY, "left").drop(*TEAM_DAY)
 
 
 def attendance_outliers(games: DataFrame, min_games: int = 10, deviations: float = 5) -> DataFrame:

@@ -1,7 +1,6 @@
 """The command line: `python -m turnout --help`."""
 
 import argparse
-import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -82,6 +81,11 @@ def snapshots(spark: SparkSession, options: Options) -> None:
     load_snapshots(Warehouse(spark, options.warehouse), reload=options.reload)
 
 
+def adopt(spark: SparkSession, options: Options) -> None:
+    """Start a warehouse from the data folder's stored tables, without copying them."""
+    Warehouse(spark, options.warehouse).start_from(options.data)
+
+
 def replay(spark: SparkSession, options: Options) -> None:
     """Append the games of all landed schedules, month by month."""
     replay_refreshes(Warehouse(spark, options.warehouse), options.data)
@@ -101,13 +105,13 @@ def merge(spark: SparkSession, options: Options) -> None:
 
 def archive(spark: SparkSession, options: Options) -> None:
     """Export the stored games to one folder per season."""
-    stored = Warehouse(spark, options.warehouse).table(GAMES.name)
+    stored = Warehouse.existing(spark, options.warehouse).table(GAMES.name)
     SeasonFolders(spark, options.target).export(stored.read())
 
 
 def compact(spark: SparkSession, options: Options) -> None:
     """Merge each table's appends, and list the folders that are no longer needed."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse.existing(spark, options.warehouse)
     warehouse.compact()
     for folder in warehouse.obsolete_folders():
         print(folder)
@@ -121,7 +125,7 @@ def stream(spark: SparkSession, options: Options) -> None:
 
 def sql(spark: SparkSession, options: Options) -> None:
     """Run SQL over a warehouse."""
-    register_views(Warehouse(spark, options.warehouse).read_tables())
+    register_views(Warehouse.existing(spark, options.warehouse).read_tables())
     _deliver(spark.sql(options.statement), options)
 
 
@@ -136,6 +140,7 @@ COMMANDS: dict[Callable[[SparkSession, Options], None], tuple[str, ...]] = {
     games: ("data", "warehouse", "--strict", "--as-of"),
     load: ("data", "warehouse", "--reload", "--strict"),
     snapshots: ("warehouse", "--reload"),
+    adopt: ("data", "warehouse"),
     replay: ("data", "warehouse"),
     append: ("data", "warehouse"),
     merge: ("data", "warehouse"),
@@ -151,12 +156,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, function in all_queries().items():
-            print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
+        print("\n".join(f"{name:30}{query.__doc__}" for name, query in all_queries().items()))
         return 0
     try:
         options.run(SparkSession.getActiveSession() or build_session(), options)
-    except FaultyInput as fault:
+    except (FaultyInput, FileNotFoundError) as fault:
         print(fault, file=sys.stderr)
         return 1
     return 0

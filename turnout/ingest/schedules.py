@@ -130,5 +130,6 @@ def derive_outcome(games: DataFrame) -> DataFrame:
 
     The feed shows a canceled game as 0-0, which has no winner. Any other tie is simply not a win.
     """
+    # Unlike AND, the bitwise OR is null whenever either score is.
     scored = games.withColumn("canceled", F.expr("(score | opponent_score) = 0"))
     return scored.withColumn("winner", F.expr("if(canceled, NULL, score > opponent_score)"))

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from turnout.reports.views import register_views
 from turnout.schemas import GAMES, STORED_TABLES, TEAMS, VENUES
 from turnout.sources.inputs import read_input
+from turnout.sources.scratch import short_lived_stages
 from turnout.sources.snapshots import read_csv_snapshot
 from turnout.warehouse.appends import csv_batches, load_batches
 from turnout.warehouse.store import Warehouse
 
 
+@short_lived_stages()
 def load_warehouse(
     warehouse: Warehouse,
     data_dir: str,
@@ -35,6 +37,7 @@ def load_warehouse(
     register_views(warehouse.read_tables())
 
 
+@short_lived_stages()
 def load_snapshots(warehouse: Warehouse, *, reload: bool = False) -> None:
     """Load teams, venues and games from the snapshots that the last build left in the warehouse."""
     files = {

@@ -29,6 +29,7 @@ from turnout.warehouse.store import Warehouse
 HAND_KEPT_TABLES = (PROMOTIONS.name, GAME_REVENUE.name)
 
 
+@short_lived_stages()
 def refresh_all(
     warehouse: Warehouse,
     data_dir: str,
@@ -55,6 +56,7 @@ def refresh_all(
     register_views(warehouse.read_tables())
 
 
+@short_lived_stages()
 def replay_refreshes(warehouse: Warehouse, data_dir: str) -> None:
     """Fill the games table as if it had been refreshed at the end of every month with a fetch.
 
@@ -74,9 +76,8 @@ def replay_refreshes(warehouse: Warehouse, data_dir: str) -> None:
     for (month,) in sorted(verdicts.select("run_month").distinct().collect()):
         run = verdicts.where(F.col("run_month") == month)
         faults, batch = faulty_events(run), Batch(GAMES, home_games(run, "run_month"), EVENT_ORDER)
-        with short_lived_stages():
-            side_by_side(
-                spark,
-                partial(warehouse.quarantine, "replayed_events", faults, f"{month:%Y%m}"),
-                partial(append_new_rows, warehouse, batch),
-            )
+        side_by_side(
+            spark,
+            partial(warehouse.quarantine, "replayed_events", faults, f"{month:%Y%m}"),
+            partial(append_new_rows, warehouse, batch),
+        )

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Settings that can be given to a running session.
+# Settings that the jobs give to any session they run in.
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when a later step would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -16,13 +16,16 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-SESSION_DEFAULTS = {
-    **RUNTIME_DEFAULTS,
+# Settings for the sessions that Turnout starts itself.
+OWN_SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A row can hold a whole feed document, so read fewer rows at a time than Spark's 4,096.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+}
+STARTUP_SETTINGS = {
     # A refresh or a stream's step needs more than the 100 generated classes that Spark keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Both slow down every plan, for features that the jobs do not use.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -37,12 +40,14 @@ def build_session(
     builder = SparkSession.builder.appName("turnout")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_defaults(spark, RUNTIME_DEFAULTS | OWN_SESSION_DEFAULTS)
+    return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Give a caller's own session those runtime defaults that it has not set itself."""
-    for key, value in RUNTIME_DEFAULTS.items():
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> None:
+    """Give a session those defaults that neither its owner nor the cluster has set."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

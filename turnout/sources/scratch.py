@@ -50,7 +50,7 @@ def stage(
 
 @contextmanager
 def short_lived_stages() -> Iterator[None]:
-    """Remove what is staged inside the block when it ends, so that a stream does not pile up."""
+    """Remove what a block or function stages when it ends. Nothing it returns may read a stage."""
     folders: list[OwnFolder] = []
     token = _short_lived.set(folders)
     try:

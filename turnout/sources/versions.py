@@ -108,7 +108,10 @@ class VersionedFolder:
 
     def link(self, source: str) -> None:
         """Replace the content by the files at `source`, which are neither copied nor changed."""
-        address = Location(self.spark, source).absolute()
+        files = Location(self.spark, source)
+        if not files.exists():
+            raise FileNotFoundError(source)
+        address = files.absolute()
         self.write(LINK, lambda to: Location(self.spark, f"{to}/{LINK_FILE}").write_text(address))
 
     def _started(self) -> list[Version]:

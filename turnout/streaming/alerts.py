@@ -8,7 +8,6 @@ from turnout.operators.joins import attach
 from turnout.operators.ordered import latest_before, running_sums
 from turnout.reports.games import join_promotions
 from turnout.schemas import GAMES
-from turnout.sources.inputs import read_input, read_inputs
 from turnout.sources.scratch import stage
 from turnout.streaming.job import NewGamesJob, StreamJob
 from turnout.warehouse.appends import drop_null_keys
@@ -23,7 +22,8 @@ class PromotionResults(NewGamesJob):
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
         super().__init__(warehouse, data_dir)
-        self.promotions, self.venues = read_inputs(self.spark, data_dir, "promotions", "venues")
+        self.promotions = warehouse.table("promotions").read()
+        self.venues = warehouse.table("venues").read()
         schema = (
             "promotion_id bigint, game_id bigint, event string, attendance bigint, "
             "attendance_pct double, winner boolean, run_diff bigint"
@@ -54,7 +54,7 @@ class AttendanceRevisions(StreamJob):
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
         super().__init__(warehouse, data_dir)
-        self.stored = read_input(self.spark, data_dir, "games").select("game_id", "attendance")
+        self.stored = warehouse.table("games").read().select("game_id", "attendance")
         self.figures = self.keyed_table("figures", "game_id bigint, attendance bigint", "game_id")
         schema = (
             "row_no bigint, game_id bigint, landed_at timestamp, "

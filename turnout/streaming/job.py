@@ -24,7 +24,8 @@ class StreamJob(ABC):
     """Follows one input of a data folder and writes to a warehouse.
 
     Files must land in the order of their rows, or else be taken in one batch. The checkpoint lies
-    beside the job's tables, and the two only make sense together.
+    beside the job's tables, and the two only make sense together. Stored tables that a job merely
+    looks things up in are taken as they are when it is created.
     """
 
     name: str

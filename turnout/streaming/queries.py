@@ -30,7 +30,8 @@ def stream_daily_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_venue_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each venue's mean, lowest and highest crowd, corrections included."""
-    return VenueFill(Warehouse.trial(spark), data_dir).catch_up()
+    warehouse = Warehouse.trial(spark).start_from(data_dir, ["games", "venues"])
+    return VenueFill(warehouse, data_dir).catch_up()
 
 
 def stream_homestands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +46,11 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_promotion_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each promotion's crowd and result as its game arrives."""
-    return PromotionResults(Warehouse.trial(spark), data_dir).catch_up()
+    warehouse = Warehouse.trial(spark).start_from(data_dir, ["promotions", "venues"])
+    return PromotionResults(warehouse, data_dir).catch_up()
 
 
 def stream_attendance_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each arriving row that changes a game's crowd figure."""
-    return AttendanceRevisions(Warehouse.trial(spark), data_dir).catch_up()
+    warehouse = Warehouse.trial(spark).start_from(data_dir, ["games"])
+    return AttendanceRevisions(warehouse, data_dir).catch_up()

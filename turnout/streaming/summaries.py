@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from turnout.functions.games import counted_crowd, reported_crowd, share_of_seats
 from turnout.functions.times import MICROS_PER_HOUR, micros_between, utc_date
 from turnout.operators.dedup import dedup_last
-from turnout.operators.joins import attach
 from turnout.operators.spans import merge_spans
 from turnout.schemas import GAMES, SCHEDULE_FEED
 from turnout.sources.feeds import parse_responses
-from turnout.sources.inputs import read_input
 from turnout.sources.scratch import stage
 from turnout.streaming.job import NewGamesJob, StreamJob
 from turnout.warehouse.appends import drop_null_keys
@@ -106,8 +104,8 @@ class VenueFill(StreamJob):
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
         super().__init__(warehouse, data_dir)
-        self.stored = read_input(self.spark, data_dir, "games").select(*self.columns)
-        self.venues = read_input(self.spark, data_dir, "venues")
+        self.stored = warehouse.table("games").read().select(*self.columns)
+        self.venues = warehouse.table("venues").read()
         self.arrivals = self.keyed_table(
             "arrivals", "game_id bigint, venue_id bigint, attendance bigint", "game_id"
         )
@@ -124,16 +122,23 @@ class VenueFill(StreamJob):
 
     def handle(self, batch: DataFrame, step: int) -> None:
         latest = stage(dedup_last(batch, ["game_id"], ["row_no"]).drop("row_no"))
-        before = _overlay(self.stored, self.arrivals.read())
-        replaced = before.join(latest, "game_id", "left_semi")
-        touched = stage(replaced.unionByName(latest).select("venue_id").distinct())
-        affected = attach(_overlay(before, latest), touched, ["venue_id"], "left_semi")
+        touched = stage(self._venues_touched_by(latest))
+        exported = _overlay(self.arrivals.read(), latest)
+        stored = self.stored.join(touched, "venue_id", "left_semi")
+        affected = _overlay(stored, exported).join(touched, "venue_id", "left_semi")
         self.summary.upsert(self._summarise(affected), step, removed=touched)
         self.arrivals.upsert(latest, step)
 
     def result(self) -> DataFrame:
         return self.summary.read()
 
+    def _venues_touched_by(self, latest: DataFrame) -> DataFrame:
+        """Where the batch puts its games, and where they may have been before."""
+        game_ids = latest.select("game_id")
+        stored = self.stored.join(game_ids, "game_id", "left_semi")
+        everywhere = latest.unionByName(stored).unionByName(self.arrivals.read(only=game_ids))
+        return everywhere.select("venue_id").distinct()
+
     def _summarise(self, games: DataFrame) -> DataFrame:
         return (
             games.groupBy("venue_id")

@@ -19,7 +19,7 @@ from turnout.sources.csv_files import (
     load_typed_table,
     rejected_records,
 )
-from turnout.sources.scratch import stage
+from turnout.sources.scratch import short_lived_stages, stage
 from turnout.sources.tables import Table
 from turnout.sources.versions import APPEND, REPLACE, Version
 from turnout.warehouse.store import Warehouse
@@ -81,6 +81,7 @@ def new_rows(batch: Batch, stored: DataFrame | None = None) -> DataFrame:
     return assign_row_ids(dedup_first(rows, key, batch.order), batch.order, last_id)
 
 
+@short_lived_stages()
 def load_batches(warehouse: Warehouse, batches: Sequence[Batch], *, reload: bool = False) -> None:
     """Append what is new in each batch to its table, or with `reload` make it the whole table.
 

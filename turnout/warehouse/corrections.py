@@ -7,7 +7,7 @@ from turnout.operators.dedup import dedup_first
 from turnout.operators.joins import attach
 from turnout.operators.ordered import assign_row_ids
 from turnout.schemas import GAMES
-from turnout.sources.scratch import stage
+from turnout.sources.scratch import short_lived_stages, stage
 from turnout.warehouse.appends import drop_null_keys, highest_id, null_key_rows
 from turnout.warehouse.store import Warehouse
 
@@ -66,6 +66,7 @@ def merged_games(incoming: DataFrame, games: DataFrame) -> DataFrame:
     return revised.unionByName(inserted).select("id", "game.*", "merge_action")
 
 
+@short_lived_stages()
 def merge_game_corrections(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     """Replace the games table by its merged form. Until that is complete, the old one stands."""
     table = warehouse.table(GAMES.name)

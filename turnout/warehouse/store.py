@@ -25,6 +25,13 @@ class Warehouse:
         self.spark = spark
         self.root = root
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """Open a warehouse to read from, so that a mistyped path does not pass for an empty one."""
+        if not Location(spark, f"{root}/tables").exists():
+            raise FileNotFoundError(f"No warehouse at {root}")
+        return cls(spark, root)
+
     @classmethod
     def trial(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in scratch space, for seeing what a job would do."""
