@@ -165,12 +165,12 @@ def test_a_team_without_a_schedule_is_reported_or_stops_a_strict_build(warehouse
     assert tuples(warehouse.read_quarantine("teams_without_schedule")) == [("ML",)]
 
 
-def test_replaying_again_adds_nothing(warehouse, landing):
-    data_dir = land_league(landing, (SEASON[0]._replace(venue="Nowhere"), *SEASON[1:]))
-    for _ in range(2):
-        replay_refreshes(warehouse, data_dir)
+def test_replaying_again_adds_no_game_but_notices_new_faults(warehouse, landing):
+    for spoilt in (1, 2):
+        faulty = (game._replace(venue="Nowhere") for game in SEASON[:spoilt])
+        replay_refreshes(warehouse, land_league(landing, (*faulty, *SEASON[spoilt:])))
         assert warehouse.table("games").read().count() == 6
-        assert warehouse.read_quarantine("replayed_events").count() == 2
+        assert warehouse.read_quarantine("faulty_events_2023_07").count() == 2 * spoilt
 
 
 def test_the_stages_can_be_run_one_by_one_from_the_command_line(

@@ -17,8 +17,9 @@ from turnout.ingest.schedules import (
     pivot_competitors,
 )
 from turnout.operators.dedup import dedup_first
+from turnout.operators.joins import attach
 from turnout.schemas import GAMES, SCHEDULE_FEED
-from turnout.sources.feeds import newest_documents
+from turnout.sources.feeds import newest_documents, readable_documents
 
 EVENT_ORDER = ("doc_id", "event_pos")
 REQUIRED_FIELDS = ("attendance", "neutral_site", "own.homeAway", *SIDE_COLUMNS)
@@ -87,3 +88,12 @@ def home_games(verdicts: DataFrame, *keep: str) -> DataFrame:
     """The sound events as rows of the games table, with their place in the feed and `keep`."""
     sound = filter_home(verdicts.where("reason IS NULL"))
     return derive_outcome(localize_game_time(sound)).select(*GAMES.columns, *EVENT_ORDER, *keep)
+
+
+def teams_without_schedule(
+    teams: DataFrame, responses: DataFrame, verdicts: DataFrame
+) -> DataFrame:
+    """The teams with no readable schedule. Only those without a verdict are looked at again."""
+    silent = teams.select("abbr").join(verdicts.select("abbr").distinct(), "abbr", "left_anti")
+    readable = readable_documents(attach(responses, silent, ["abbr"], "left_semi"), SCHEDULE_FEED)
+    return silent.join(readable.select("abbr").distinct(), "abbr", "left_anti")

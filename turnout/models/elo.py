@@ -6,8 +6,11 @@ not affect each other. A connected group of modest size is therefore played thro
 A larger group is not. Its teams' careers are laid end to end and cut into blocks of equal size. In
 each pass every block replays its careers against the opponents' ratings from the pass before, and
 mails its own ratings to the blocks that need them. A rating depends only on earlier games, so the
-passes settle on the one sequential result: in about 35 passes for careers of some 400 games. Blocks
-and mail are packed arrays, so a pass shuffles a few large rows instead of one for every game.
+passes settle on the one sequential result. Blocks and mail are packed arrays, so a pass shuffles a
+few large rows instead of one for every game.
+
+About 35 passes suffice when every game has a team with a career of some 400 games, however busy its
+opponent is. Very long careers that face each other take a further pass per hundred games or so.
 """
 
 import sys

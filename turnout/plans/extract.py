@@ -19,6 +19,7 @@ from turnout.ingest.games import (
     home_games,
     judge_events,
     scan_schedules,
+    teams_without_schedule,
 )
 from turnout.ingest.readers import read_dimensions, read_listed_teams, read_venue_lookup
 from turnout.schemas import GAMES, TEAMS, VENUES
@@ -83,14 +84,12 @@ def build_games(
     if dimensions is None:
         dimensions = stage(read_dimensions(spark, data_dir))
     teams = followed_teams(dimensions)
-    schedules, lookup = side_by_side(
-        spark,
-        lambda: stage(scan_schedules(read_input(spark, data_dir, "team_schedules"), teams)),
-        lambda: read_venue_lookup(spark, data_dir, dimensions),
-    )
-    verdicts = stage(judge_events(check_competitions(schedules, lookup, as_of)))
+    responses = read_input(spark, data_dir, "team_schedules")
+    lookup = read_venue_lookup(spark, data_dir, dimensions)
+    checked = check_competitions(scan_schedules(responses, teams), lookup, as_of)
+    verdicts = stage(judge_events(checked))
     faults = faulty_events(verdicts)
-    unscheduled = teams.select("abbr").join(schedules, "abbr", "left_anti")
+    unscheduled = teams_without_schedule(teams, responses, verdicts)
     if strict:
         unknown_venues = faults.where("reason = 'unknown_venue'").select("venue_name").distinct()
         fail_on_any(unknown_venues, "venue names are unknown")

@@ -61,7 +61,8 @@ def replay_refreshes(warehouse: Warehouse, data_dir: str) -> None:
     """Fill the games table as if it had been refreshed at the end of every month with a fetch.
 
     Each run sees only its month's schedules and appends the games not yet stored, so first figures
-    stay and late games arrive with a later run. Rows carry their `run_month` as provenance.
+    stay and late games arrive with a later run. Rows carry their `run_month` as provenance, and
+    each run has a quarantine of its own, such as `faulty_events_2024_05`.
     """
     spark = warehouse.spark
     dimensions = stage(read_dimensions(spark, data_dir))
@@ -78,6 +79,6 @@ def replay_refreshes(warehouse: Warehouse, data_dir: str) -> None:
         faults, batch = faulty_events(run), Batch(GAMES, home_games(run, "run_month"), EVENT_ORDER)
         side_by_side(
             spark,
-            partial(warehouse.quarantine, "replayed_events", faults, f"{month:%Y%m}"),
+            partial(warehouse.quarantine, f"faulty_events_{month:%Y_%m}", faults),
             partial(append_new_rows, warehouse, batch),
         )

@@ -13,12 +13,7 @@ from turnout.operators.dedup import dedup_first
 from turnout.operators.joins import attach
 from turnout.operators.ordered import assign_row_ids
 from turnout.schemas import GAMES, STORED_TABLES, TableSpec
-from turnout.sources.csv_files import (
-    RECORD_ORDER,
-    check_records,
-    load_typed_table,
-    rejected_records,
-)
+from turnout.sources.csv_files import RECORD_ORDER, check_records, load_typed_table
 from turnout.sources.scratch import short_lived_stages, stage
 from turnout.sources.tables import Table
 from turnout.sources.versions import APPEND, REPLACE, Version
@@ -45,14 +40,18 @@ def csv_batches(
     With `strict`, a malformed record stops the job instead. A record that merely lacks a required
     column never does; it is skipped like a repeated key.
     """
-    checked = stage(check_records(files))
-    rejected = rejected_records(checked)
+    # Partitioned, so that each table's load and the quarantine read only their own records.
+    destination = F.expr("if(reason IS NULL, table_name, 'quarantine')")
+    checked = stage(check_records(files).withColumn("goes_to", destination), ["goes_to"])
+    rejected = checked.where("goes_to = 'quarantine'").drop("goes_to")
     if strict:
         malformed = rejected.where("reason != 'missing_key'").drop("header")
         fail_on_any(malformed, "CSV records are malformed")
     warehouse.quarantine("rejected_records", rejected)
-    specs = [STORED_TABLES[name] for name in tables]
-    return [Batch(spec, load_typed_table(checked, spec), RECORD_ORDER) for spec in specs]
+    return [
+        Batch(spec, load_typed_table(checked.where(f"goes_to = '{spec.name}'"), spec), RECORD_ORDER)
+        for spec in (STORED_TABLES[name] for name in tables)
+    ]
 
 
 def drop_null_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
