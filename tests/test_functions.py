@@ -1,6 +1,6 @@
 """Column expressions, in a session whose own time zone is far from UTC."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -77,6 +77,12 @@ def test_local_times_agree_with_python_across_clock_changes(hostile_spark):
     ]
 
 
+def test_local_time_minus_its_offset_is_the_instant_even_before_standard_time(spark):
+    start = at("1871-05-04T20:00")
+    rows = frame(spark, "game_dt timestamp, zone string", [(start, "America/Chicago")])
+    assert datetime.fromisoformat(localize_game_time(rows).first().game_dt_local) == start
+
+
 def test_notes_are_joined_untrimmed_unless_they_say_nothing(spark):
     headlines = [[" a", None, "b "], ["", "b"], [" ", "\xa0\u2003\t"], [None], [], None]
     lists = spark.createDataFrame(zip(headlines), "headlines array<string>")

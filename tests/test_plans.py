@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.planning import physical_plan, written_plans
+from tests.planning import UNSCALABLE, physical_plan, written_plans
 from turnout.catalog import all_queries
 from turnout.operators.joins import attach
 from turnout.operators.ordered import running_sums
@@ -44,6 +44,11 @@ def largest_share(result: DataFrame) -> float:
     return tasks.value_counts(normalize=True).max()
 
 
+def test_unscalable_plans_are_recognised(skewed):
+    assert UNSCALABLE.search(physical_plan(skewed.crossJoin(skewed)))
+    assert UNSCALABLE.search(physical_plan(skewed.selectExpr("rank() OVER (ORDER BY key)")))
+
+
 def test_attaching_a_summary_splits_a_hot_key(skewed):
     assert largest_share(attach(skewed, skewed.groupBy("key").count(), ["key"])) < 0.1
 

@@ -1,13 +1,12 @@
 """Every query against its SQL statement, on sample data, on awkward data and on no data."""
 
-import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 
 import pytest
 
 from tests.comparing import assert_same_table, run_sql
-from tests.planning import physical_plan, written_plans
+from tests.planning import UNSCALABLE, physical_plan, written_plans
 from turnout.catalog import all_queries
 from turnout.equivalent_sql import statement_names
 
@@ -22,11 +21,6 @@ CASES = {
     "empty": ("spark", "empty_dir"),
 }
 
-# All-pairs joins, row-at-a-time Python, and a window whose definition starts with its order.
-UNSCALABLE = re.compile(
-    r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\([^,]* (ASC|DESC)"
-)
-
 
 @pytest.fixture(scope="module")
 def plans(hostile_spark) -> Iterator[list[str]]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from turnout.analytics.selections import both_sides, dated_games, played_games, seated_games
 from turnout.functions.games import reported_crowd
 from turnout.operators.joins import attach
-from turnout.operators.ordered import running_sums
+from turnout.operators.trailing import trailing_sum
 from turnout.reports.venues import filter_attended
 
 TEAM_SEASON = ["team_id", "season"]
@@ -95,15 +95,9 @@ def attendance_by_form(games: DataFrame, venues: DataFrame, span: int = 10) -> D
         "if(at_home, attendance, NULL) AS attendance",
         "int(score > opponent_score) AS won",
     )
-    tallies = running_sums(
-        sides, TEAM_SEASON, ["game_dt", "game_id"], game_no=F.lit(1), wins=F.col("won")
-    )
-    # Recent wins are the wins before this game less those before the game `span` places earlier.
-    earlier = tallies.selectExpr(
-        *TEAM_SEASON, f"game_no + {span} AS game_no", "wins - won AS older_wins"
-    )
+    form = trailing_sum(sides, TEAM_SEASON, ["game_dt", "game_id"], "won", span, "recent_wins")
     return (
-        seated_games(tallies.join(earlier, [*TEAM_SEASON, "game_no"]), venues)
-        .groupBy(F.expr("int(wins - won - older_wins) AS recent_wins"))
+        seated_games(form.dropna(subset="recent_wins"), venues)
+        .groupBy(F.expr("int(recent_wins) AS recent_wins"))
         .agg(F.count("*").alias("game_count"), F.avg("fill").alias("avg_attendance_ratio"))
     )

@@ -47,11 +47,11 @@ def instant_text(instant: Column | str) -> Column:
     return F.concat(F.regexp_replace(utc_clock_text(instant), ":00$", ""), F.lit("Z"))
 
 
-def offset_text(minutes: Column) -> Column:
+def offset_text(minutes: Column | str) -> Column:
     """An offset from UTC like `-03:30`; zero is `+00:00`."""
     size = F.abs(minutes)
     return F.concat(
-        F.when(minutes < 0, "-").otherwise("+"),
+        F.when(F.sign(minutes) < 0, "-").otherwise("+"),
         F.lpad(F.floor(size / 60).cast("string"), 2, "0"),
         F.lit(":"),
         F.lpad((size % 60).cast("string"), 2, "0"),

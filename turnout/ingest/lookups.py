@@ -50,19 +50,17 @@ def localize_game_time(rows: DataFrame) -> DataFrame:
     Spark has no type for a time with an offset, so `game_dt_local` is ISO text. Without a zone or a
     start, the added columns are null.
     """
+    # Some zones were once off UTC by odd seconds. Whole minutes keep text and instant in step.
+    offset = F.expr(
+        "int(rint((unix_seconds(from_utc_timestamp(game_dt, zone)) - unix_seconds(game_dt)) / 60))"
+    )
     # Shifted so that the UTC clock shows what the venue's clock does.
-    shifted = F.from_utc_timestamp("game_dt", F.col("zone"))
-    offset = F.expr("int((unix_seconds(_shifted) - unix_seconds(game_dt)) div 60)")
-    date = utc_date("_shifted")
-    return (
-        rows.withColumn("_shifted", evaluated_once(shifted))
-        .withColumns(
-            {
-                "game_dt_local": F.concat(utc_clock_text("_shifted"), offset_text(offset)),
-                "offset_minutes": offset,
-                "game_date_local": date,
-                "game_dt_dow": weekday_name(date),
-            }
-        )
-        .drop("_shifted")
+    shifted = F.expr("timestamp_seconds(unix_seconds(game_dt) + 60 * offset_minutes)")
+    date = utc_date(shifted)
+    return rows.withColumn("offset_minutes", evaluated_once(offset)).withColumns(
+        {
+            "game_dt_local": F.concat(utc_clock_text(shifted), offset_text("offset_minutes")),
+            "game_date_local": date,
+            "game_dt_dow": weekday_name(date),
+        }
     )

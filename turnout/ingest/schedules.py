@@ -29,15 +29,19 @@ def is_settled(start: Column | str, clock: Column | str) -> Column:
     return F.coalesce(old_enough, F.lit(False))
 
 
-def explode_events(schedules: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def explode_events(
+    schedules: DataFrame, as_of: datetime | None = None, keep_empty: bool = False
+) -> DataFrame:
     """One row per event, with its `event_pos` from 0 and whether it is `settled`.
 
     An event is settled if it began at least five hours before its document was fetched, and before
-    `as_of` if that is given. One without a valid date is not.
+    `as_of` if that is given. One without a valid date is not. With `keep_empty`, a document without
+    events gives one row whose `event_pos` is null.
     """
+    explode = "posexplode_outer" if keep_empty else "posexplode"
     clock = F.col("fetched_at") if as_of is None else F.least("fetched_at", F.lit(as_of))
     return (
-        schedules.selectExpr("* EXCEPT (events)", "posexplode(events) AS (event_pos, event)")
+        schedules.selectExpr("* EXCEPT (events)", f"{explode}(events) AS (event_pos, event)")
         .withColumn("game_dt", evaluated_once(parse_instant(F.col("event.date"))))
         .withColumns(
             {

@@ -4,8 +4,8 @@ WITH starts AS MATERIALIZED (
     FROM schedule_competitions JOIN venue_lookup USING (venue_name)
     WHERE zone_ok AND game_id IS NOT NULL AND game_dt IS NOT NULL
 ), clocks AS (
-    SELECT *, timezone(timezone, game_dt) AS clock,
-           ((epoch(clock) - epoch(game_dt)) / 60)::INT AS ahead
+    SELECT *, ((epoch(timezone(timezone, game_dt)) - epoch(game_dt)) / 60)::INT AS ahead,
+           timezone('UTC', game_dt) + to_minutes(ahead) AS clock
     FROM starts
 )
 SELECT game_id, game_dt, venue_id, timezone,

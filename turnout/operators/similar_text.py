@@ -43,7 +43,7 @@ def close_pairs(wanted: DataFrame, known: DataFrame) -> DataFrame:
 def _spread_out(texts: DataFrame) -> DataFrame:
     """The distinct texts in a fixed number of tasks. Spark would merge tasks that look so small."""
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return texts.toDF("text").distinct().repartition(tasks, "text")
+    return texts.toDF("text").distinct().repartition(tasks)
 
 
 def _without(text: str, place: str) -> Column:

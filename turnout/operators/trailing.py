@@ -1,4 +1,4 @@
-"""Aggregates over the hours that precede each row."""
+"""Aggregates over the hours, or the rows, that precede each row."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from turnout.functions.times import MICROS_PER_HOUR, period_number
 from turnout.operators.joins import attach
+from turnout.operators.ordered import running_sums
+
+ROWS_PER_STRETCH = 1000
 
 
 def trailing_stats(
@@ -54,3 +57,23 @@ def trailing_stats(
         F.greatest(*both_parts("max", "_max")).alias("recent_max"),
     )
     return attach(rows, stats.where("_lag = 0").drop("_lag"), [*keys, time])
+
+
+def trailing_sum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, count: int, name: str
+) -> DataFrame:
+    """Add the sum of `value` over the group's previous `count` rows; null if there are fewer.
+
+    A group is numbered and cut into stretches. Each stretch is lent the rows just before it, so it
+    can be windowed on its own. `order` must be unique within a group.
+    """
+    own = f"_number div {ROWS_PER_STRETCH}"
+    needed_in = F.expr(f"explode(sequence({own}, (_number + {count}) div {ROWS_PER_STRETCH}))")
+    previous = Window.partitionBy(*keys, "_stretch").orderBy("_number").rowsBetween(-count, -1)
+    return (
+        running_sums(rows, keys, order, _number=F.lit(1))
+        .withColumn("_stretch", needed_in)
+        .withColumn(name, F.when(F.col("_number") > count, F.sum(value).over(previous)))
+        .where(f"_stretch = {own}")
+        .drop("_number", "_stretch")
+    )

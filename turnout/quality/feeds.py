@@ -118,9 +118,14 @@ def mirror_mismatches(schedules: DataFrame) -> DataFrame:
 
 def diff_schedule_fetches(schedules: DataFrame) -> DataFrame:
     """The games that each fetch of a team's schedule added, removed, settled or revised."""
-    documents = stage(readable_documents(schedules, SCHEDULE_FEED))
-    fetches = documents.select("doc_id", "abbr", "fetched_at")
-    # Only ids are put in order; the documents themselves stay where they are.
+    fetch = ["doc_id", "abbr", "fetched_at"]
+    events = stage(
+        explode_events(readable_documents(schedules, SCHEDULE_FEED), keep_empty=True)
+        .withColumn("attendance", F.get("competitions.attendance", 0))
+        .select(*fetch, "event_pos", "game_id", "settled", "attendance")
+    )
+    # Only one row per fetch is put in order, not all its events.
+    fetches = events.where("event_pos = 0 OR event_pos IS NULL").select(*fetch)
     pairs = latest_before(fetches, ["abbr"], ["fetched_at", "doc_id"], F.col("doc_id"), "previous")
     roles = pairs.dropna(subset="previous").selectExpr(
         "doc_id AS later_doc_id",
@@ -128,9 +133,7 @@ def diff_schedule_fetches(schedules: DataFrame) -> DataFrame:
     )
     entry = "struct(settled, attendance)"
     games = (
-        explode_events(documents)
-        .withColumn("attendance", F.expr("get(competitions.attendance, 0)"))
-        .join(roles, "doc_id")
+        events.join(roles, "doc_id")
         .dropna(subset="game_id")
         .groupBy(F.col("later_doc_id").alias("doc_id"), "game_id", "abbr")
         .agg(

@@ -1,7 +1,8 @@
 -- uses: current_timezones, zone_names
 WITH clocks AS (
     SELECT game_id, venue_id, timezone, game_dt_local, game_dt_dow,
-           timezone(z.name, game_dt) AS clock, ((epoch(clock) - epoch(game_dt)) / 60)::INT AS ahead
+           ((epoch(timezone(z.name, game_dt)) - epoch(game_dt)) / 60)::INT AS ahead,
+           timezone('UTC', game_dt) + to_minutes(ahead) AS clock
     FROM games LEFT JOIN current_timezones USING (venue_id)
     LEFT JOIN zone_names z ON z.name = timezone
     WHERE game_dt IS NOT NULL

@@ -19,6 +19,8 @@ RUNTIME_DEFAULTS = {
 # Settings for the sessions that Turnout starts itself.
 OWN_SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's legacy default, this type lets readers skip row groups by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A row can hold a whole feed document, so read fewer rows at a time than Spark's 4,096.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
