@@ -9,9 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import arrow_table, at, frame, tuples
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, run_sql
 from tests.stopping import Stopped, stop_before_commit
 from turnout.catalog import STREAMS
+from turnout.streaming.games import AppendGames, FeedGames
 from turnout.streaming.summaries import Homestands, VenueFill
 
 # The last table that each job writes in a step, so that a stop there leaves the step half done.
@@ -40,9 +41,11 @@ class Landing:
 
     def add(self, rows) -> None:
         number = len(list(self.folder.iterdir()))
-        file = self.folder / f"{number}.parquet"
-        pq.write_table(rows, file)
-        os.utime(file, (1_700_000_000 + number,) * 2)
+        # Spark ignores names that start with a dot, so the file appears only when it is whole.
+        hidden = self.folder / ".landing"
+        pq.write_table(rows, hidden)
+        os.utime(hidden, (1_700_000_000 + number,) * 2)
+        hidden.rename(self.folder / f"{number}.parquet")
 
 
 def export(row_no: int, game_id: int, **values) -> dict:
@@ -108,3 +111,25 @@ def test_a_venue_whose_only_game_moves_away_leaves_the_summary(warehouse, empty_
     assert tuples(job.catch_up()) == [(1, 1, 0.5, 50, 50)]
     landing.add(arrow_table("incoming_games", [export(2, 7, attendance=20, venue_id=2)]))
     assert tuples(job.catch_up()) == [(2, 1, 0.1, 20, 20)]
+
+
+def test_a_running_stream_takes_files_as_they_land(warehouse, empty_dir, tmp_path):
+    landing = Landing(tmp_path / "landing", "incoming_games", empty_dir)
+    stream = AppendGames(warehouse, landing.data_dir).start(interval="100 milliseconds")
+    try:
+        for rows in ([export(1, 7), export(2, None)], [export(3, 7), export(4, 8)]):
+            landing.add(arrow_table("incoming_games", rows))
+            # The first wait can end on a look at the folder from just before the file landed.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert sorted(tuples(warehouse.table("games").read(), "id", "game_id")) == [(1, 7), (2, 8)]
+    assert tuples(warehouse.read_quarantine("streamed_keyless_rows"), "row_no") == [(2,)]
+
+
+def test_the_feed_stream_quarantines_every_unreadable_response(warehouse, awkward_dir):
+    FeedGames(warehouse, awkward_dir).catch_up()
+    unreadable = sum(run_sql("stream_feed_health", awkward_dir)["unreadable_docs"].to_pylist())
+    assert warehouse.read_quarantine("streamed_unreadable_schedules").count() == unreadable > 0
+    assert not warehouse.read_quarantine("streamed_faulty_events").isEmpty()

@@ -38,9 +38,10 @@ def impute_missing_attendance(
     training = filter_attended(examples).select("*", log_fill(F.expr("attendance / seats")))
     missing = examples.where("played AND (attendance > 0) IS NOT TRUE")
     if model := AdditiveModel.fit(training, "log_fill", IMPUTATION_LAYERS):
-        missing = model.predict(missing, "expected")
+        heads = F.expr("greatest(1, bigint(rint(seats * exp(expected))))")
+        missing = model.predict(missing, "expected").withColumn("modelled", heads)
     else:
-        missing = missing.withColumn("expected", F.lit(None))
+        missing = missing.withColumn("modelled", F.lit(None))
     tickets = (
         link_doubleheaders(games)
         .where("single_ticket")
@@ -51,8 +52,8 @@ def impute_missing_attendance(
         "venue_id",
         "team_id",
         "attendance AS reported_attendance",
-        "coalesce(second_attendance, ceil(seats * exp(expected))) AS estimated_attendance",
-        "nvl2(second_attendance, 'same_ticket', nvl2(expected, 'model', NULL)) AS basis",
+        "coalesce(second_attendance, modelled) AS estimated_attendance",
+        "nvl2(second_attendance, 'same_ticket', nvl2(modelled, 'model', NULL)) AS basis",
     )
 
 
