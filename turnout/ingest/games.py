@@ -17,9 +17,9 @@ from turnout.ingest.schedules import (
     pivot_competitors,
 )
 from turnout.operators.dedup import dedup_first
-from turnout.operators.joins import attach
 from turnout.schemas import GAMES, SCHEDULE_FEED
 from turnout.sources.feeds import newest_documents, readable_documents
+from turnout.sources.scratch import stage
 
 EVENT_ORDER = ("doc_id", "event_pos")
 REQUIRED_FIELDS = ("attendance", "neutral_site", "own.homeAway", *SIDE_COLUMNS)
@@ -94,6 +94,8 @@ def teams_without_schedule(
     teams: DataFrame, responses: DataFrame, verdicts: DataFrame
 ) -> DataFrame:
     """The teams with no readable schedule. Only those without a verdict are looked at again."""
-    silent = teams.select("abbr").join(verdicts.select("abbr").distinct(), "abbr", "left_anti")
-    readable = readable_documents(attach(responses, silent, ["abbr"], "left_semi"), SCHEDULE_FEED)
+    heard = verdicts.select("abbr").distinct()
+    # Staged, so that Spark sees how few they are before it would shuffle all bodies to meet them.
+    silent = stage(teams.select("abbr").join(heard, "abbr", "left_anti"))
+    readable = readable_documents(responses.join(silent, "abbr", "left_semi"), SCHEDULE_FEED)
     return silent.join(readable.select("abbr").distinct(), "abbr", "left_anti")

@@ -74,7 +74,8 @@ def replay_refreshes(warehouse: Warehouse, data_dir: str) -> None:
     checked = check_competitions(schedules, read_venue_lookup(spark, data_dir, dimensions))
     verdicts = stage(judge_events(checked), partition_by=["run_month"])
 
-    for (month,) in sorted(verdicts.select("run_month").distinct().collect()):
+    months = sorted(month for (month,) in verdicts.select("run_month").distinct().collect())
+    for month in months:
         run = verdicts.where(F.col("run_month") == month)
         faults, batch = faulty_events(run), Batch(GAMES, home_games(run, "run_month"), EVENT_ORDER)
         side_by_side(

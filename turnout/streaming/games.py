@@ -61,13 +61,10 @@ class FeedGames(StreamJob):
         schedules = attach(documents, self.teams, ["abbr"], "left_semi")
         verdicts = stage(judge_events(check_competitions(schedules, self.lookup)))
         games = Batch(GAMES, home_games(verdicts), EVENT_ORDER)
-        # A response that gave a verdict was readable, so only the others are parsed again.
-        silent = batch.join(verdicts.select("doc_id").distinct(), "doc_id", "left_anti")
-        unreadable = unreadable_responses(silent, SCHEDULE_FEED)
         quarantine = partial(self.warehouse.quarantine, run=f"step{step}")
         side_by_side(
             self.spark,
-            lambda: quarantine("streamed_unreadable_schedules", unreadable),
+            lambda: quarantine("streamed_unreadable_schedules", _unreadable(batch, verdicts)),
             lambda: quarantine("streamed_faulty_events", faulty_events(verdicts)),
             lambda: append_new_rows(self.warehouse, games),
         )
@@ -75,3 +72,10 @@ class FeedGames(StreamJob):
     def result(self) -> DataFrame:
         """The games that came from schedules, with the document that brought each."""
         return self.warehouse.table(GAMES.name).read_traced(doc_id="bigint").drop("id")
+
+
+def _unreadable(responses: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """A response that gave a verdict was readable, so only the others are parsed again."""
+    heard = verdicts.select("doc_id").distinct()
+    silent = stage(responses.select("doc_id").join(heard, "doc_id", "left_anti"))
+    return unreadable_responses(responses.join(silent, "doc_id", "left_semi"), SCHEDULE_FEED)
