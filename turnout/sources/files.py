@@ -7,9 +7,9 @@ class Location:
     """A path on the Hadoop file system that the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
+        self._hadoop_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         settings = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = self._hadoop_path(path)
         self._system = self._path.getFileSystem(settings)
 
     def absolute(self) -> str:
@@ -25,6 +25,10 @@ class Location:
         """The existing paths that this one matches as a glob pattern."""
         return [found.getPath().toString() for found in self._system.globStatus(self._path) or []]
 
+    def rename(self, new_path: str) -> None:
+        if not self._system.rename(self._path, self._hadoop_path(new_path)):
+            raise OSError(f"Could not rename {self.absolute()} to {new_path}")
+
     def write_text(self, text: str) -> None:
         """Create a small file; fails if it exists."""
         stream = self._system.create(self._path, False)
