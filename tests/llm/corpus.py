@@ -27,8 +27,8 @@ SYLLABLES = {
 
 
 def words(count: int, seed: int, language: str = "lo") -> list[str]:
-    chance = random.Random(seed)
-    return ["".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(count)]
+    chance, syllables = random.Random(seed), SYLLABLES[language]
+    return ["".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(count)]
 
 
 def prose(count: int, seed: int, language: str = "lo") -> str:

@@ -33,8 +33,8 @@ FIRST_VERSION = [
 ]
 SECOND_VERSION = [
     record("filedesc://two.arc 0.0.0.0 20010101000000 text/plain 200 - - 0 two.arc", b"2 0 Test\n"),
-    record("http://b.example/é 192.0.2.2 20010325023000 text/html 302 abc /b 99 two.arc", HEAD + LARGE),
-    record("http://b.example/ 192.0.2.2 20010325023001 text/html 200 - - 9 two.arc", HEAD + LARGE[:999]),
+    record("http://b.example/é 192.0.2.2 20010325023000 text/html 302 abc /b 99 two", HEAD + LARGE),
+    record("http://b.example/ 192.0.2.2 20010325023001 a/b 200 - - 9 two", HEAD + LARGE[:999]),
 ]
 
 
@@ -81,7 +81,8 @@ def test_headers_are_read_by_their_version(hostile_spark, archives):
         *(len(FIRST_VERSION[0]), "1", "http://a.example/a page", "192.0.2.1", 847117263),
         *("text/html; charset=x", None, None, None, HEAD, LARGE, None),
     )
-    assert moved[2:10] == ("2", "http://b.example/é", "192.0.2.2", 985487400, "text/html", 302, "abc", "/b")
+    assert moved[2:6] == ("2", "http://b.example/é", "192.0.2.2", 985487400)
+    assert moved[6:10] == ("text/html", 302, "abc", "/b")
     assert (dns.date, dns.http_head, empty.date, empty.payload) == (847117260, None, None, b"")
 
 

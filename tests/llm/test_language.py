@@ -29,13 +29,15 @@ def test_backpropagation_agrees_with_finite_differences():
 
     for name, slope in gru.gradients(network, symbols, labels)._asdict().items():
         nudge = random.normal(0, 1e-6, slope.shape)
-        up, down = (network._replace(**{name: getattr(network, name) + by}) for by in (nudge, -nudge))
+        weights = getattr(network, name)
+        up, down = (network._replace(**{name: weights + by}) for by in (nudge, -nudge))
         assert (loss(up) - loss(down)) / 2 == pytest.approx((slope * nudge).sum(), rel=1e-4)
 
 
 def test_a_label_depends_on_the_bytes_before_and_after_it():
     network = gru.Network.untrained(2, 8, np.random.default_rng(0))
-    plain, before, after = gru.label_positions(network, np.array([[1, 9, 1], [2] * 3, [3, 3, 9]]))[1, 0]
+    symbols = np.array([[1, 2, 3], [9, 2, 3], [1, 2, 9]]).T
+    plain, before, after = gru.label_positions(network, symbols)[1, 0]
     assert plain != before and plain != after
 
 
@@ -71,7 +73,8 @@ def test_the_model_depends_on_nothing_but_texts_and_labels(hostile_spark, model)
 
 def test_without_labels_everything_is_undetermined(spark):
     unlabelled = documents(spark, [(1, prose(20, 1), None)])
-    assert by_id(identify_languages(unlabelled, fit_language_model(unlabelled)), "lang_pred") == ["und"]
+    found = identify_languages(unlabelled, fit_language_model(unlabelled))
+    assert by_id(found, "lang_pred") == ["und"]
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):

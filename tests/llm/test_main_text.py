@@ -63,7 +63,7 @@ def test_the_story_is_found_whole_and_alone(layout):
         ("<p> un<i>bro</i>ken \n\t words </p><p>apart</p>", "unbroken words apart"),
         ('<p>See <a href="/x">this page</a>, please.</p>', "See this page, please."),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>e</article>", "a b c d e"),
-        (f"<div>{NOISE[:90]}</div><article><h1>Tiny</h1><p>Tiny note.</p></article>", "Tiny Tiny note."),
+        (f"<div>{NOISE[:90]}</div><article><h1>Tiny</h1><p>Tiny note.", "Tiny Tiny note."),
     ],
 )
 def test_small_pages(page, expected):

@@ -1,6 +1,6 @@
 import math
 from collections import Counter
-from itertools import accumulate, count, pairwise
+from itertools import accumulate, count, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,16 +28,21 @@ def mixed(rows, **options) -> list:
 
 
 def test_the_distribution_is_inverted_at_any_mean(spark):
-    cases = [(p, mean) for p in (1e-9, 0.2, 0.5, 0.99, 1 - 1e-9) for mean in (0.01, 1.0, 7.5, 2000.0)]
+    cases = list(product((1e-9, 0.2, 0.5, 0.99, 1 - 1e-9), (0.01, 1.0, 7.5, 2000.0)))
     rows = spark.createDataFrame([*cases, (0.999, 0.0)], "p double, mean double")
     found = rows.select(poisson_quantile(F.col("p"), F.col("mean"))).collect()
     assert [copies for (copies,) in found] == [quantile(*case) for case in cases] + [0]
 
 
 def test_rates_bring_each_source_to_its_share(hostile_spark):
-    rows = documents(hostile_spark, [(1, "é" * 8, "lo", "a"), (2, "four", "lo", None), (3, None, "lo", "b")])
+    texts = {"a": "é" * 8, None: "four", "b": None}
+    rows = documents(hostile_spark, [(1, text, "lo", source) for source, text in texts.items()])
     rates = {row.source: row[1:] for row in source_rates(rows, epochs=3).collect()}
-    assert rates == {"a": pytest.approx((16, 2 / 3, 2.5)), None: pytest.approx((4, 1 / 3, 5)), "b": (0, 0, 0)}
+    assert rates == {
+        "a": pytest.approx((16, 2 / 3, 2.5)),
+        None: pytest.approx((4, 1 / 3, 5)),
+        "b": (0, 0, 0),
+    }
     assert mix_sources(rows, source_rates(rows, {})).isEmpty()
     with pytest.raises(ValueError):
         source_rates(rows, {"a": -1})
@@ -49,9 +54,11 @@ def test_the_mix_has_the_target_weights_poisson_counts_and_no_order(spark):
     assert sizes == pytest.approx({"hot": 4800, "rare": 4800, None: 2400}, rel=0.06)
 
     copies = Counter(row.doc_id for row in rows)
-    assert {(row.doc_id, row.copy) for row in rows} == {(it, at) for it in copies for at in range(copies[it])}
+    numbered = {(number, copy) for number in copies for copy in range(copies[number])}
+    assert {(row.doc_id, row.copy) for row in rows} == numbered
     times = Counter(copies[number] for number in range(9000))
-    assert all(times[it] / 9000 == pytest.approx(mass(it, 4800 / 9000), abs=0.02) for it in range(5))
+    expected = [mass(it, 4800 / 9000) for it in range(5)]
+    assert [times[it] / 9000 for it in range(5)] == pytest.approx(expected, abs=0.02)
 
     alike = sum(one.source == other.source for one, other in pairwise(rows))
     assert alike / len(rows) == pytest.approx(0.4**2 + 0.4**2 + 0.2**2, abs=0.02)

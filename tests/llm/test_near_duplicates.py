@@ -5,7 +5,16 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import bag, by_id, documents, numbered, prose, sample_column, similarity, words
+from tests.llm.corpus import (
+    bag,
+    by_id,
+    documents,
+    numbered,
+    prose,
+    sample_column,
+    similarity,
+    words,
+)
 from turnout.llm import near_duplicates
 from turnout.llm.bag_minhash import Bags
 from turnout.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes

@@ -38,7 +38,8 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, tokenizer):
     assert set(mixed) < set(masked) and len(set(mixed)) < len(mixed)
     decoded = tokenizer.decode(pa.array([row.token_ids for row in encoded])).to_pylist()
     assert sorted(decoded) == sorted(row.text.encode() for row in mixed)
-    assert [row.decoded_sha256 for row in encoded] == [hashlib.sha256(it).hexdigest() for it in decoded]
+    digests = [hashlib.sha256(text).hexdigest() for text in decoded]
+    assert [row.decoded_sha256 for row in encoded] == digests
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):

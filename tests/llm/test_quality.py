@@ -27,15 +27,18 @@ def counts_by_brute_force(text: str | None) -> tuple[int, ...]:
 
 
 def test_counts_are_those_of_brute_force(spark):
-    chance, pieces = random.Random(1), ["a ", "a ", "b ", "a\n", "\n", "\r\n", "é😀\xa0", "#|", "\x0b"]
+    chance = random.Random(1)
+    pieces = ["a ", "a ", "b ", "a\n", "\n", "\r\n", "é😀\xa0", "#|", "\x0b"]
     texts = ["".join(chance.choices(pieces, k=size % 60)) for size in range(300)]
     texts += [row[1] for row in ODD_ROWS] + ["a " * 5, "a " * 6, "again " * 100_000]
     found = by_id(numbered(spark, texts).select("doc_id", measure("text").alias("it")), "it")
-    assert [tuple(it[name] for name in COUNTS) for it in found] == list(map(counts_by_brute_force, texts))
+    expected = list(map(counts_by_brute_force, texts))
+    assert [tuple(it[name] for name in COUNTS) for it in found] == expected
 
 
 def test_further_counts_of_a_small_text(spark):
-    (found,) = numbered(spark, ['Él SAID: "no!!" \n\n42 -- x1 😀\nEnd.']).select(measure("text")).first()
+    text = 'Él SAID: "no!!" \n\n42 -- x1 😀\nEnd.'
+    (found,) = numbered(spark, [text]).select(measure("text")).first()
     assert (found.n_lines, found.n_finished_lines, found.n_emphasis_runs) == (3, 2, 1)
     assert (found.n_capitals, found.n_non_letters, found.n_letterless_words) == (6, 12, 3)
 

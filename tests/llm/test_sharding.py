@@ -51,7 +51,7 @@ def test_every_version_of_a_map_can_be_loaded(spark, tmp_path):
 
 
 def test_copies_and_null_keys_do_not_pile_up_and_shards_read_back(hostile_spark, tmp_path):
-    rows = [(at, "the same text") for at in range(900)] + [(None, f"text {at}") for at in range(900)]
+    rows = [row for at in range(900) for row in ((at, "the same text"), (None, f"text {at}"))]
     slotted = with_slots(documents(hostile_spark, rows + ODD_ROWS[:9]).coalesce(2))
     placed = place(slotted, SlotMap.first(slot_loads(slotted), 5))
     write_shards(placed, str(tmp_path / "shards"))
@@ -63,7 +63,8 @@ def test_copies_and_null_keys_do_not_pile_up_and_shards_read_back(hostile_spark,
 def test_shards_of_the_sample(spark, sample_dir):
     texts = [text.encode() for text in sample_column(sample_dir, "documents", "text")]
     rows = sorted(shard_assignments(spark, sample_dir).collect())
-    assert [(row.size, row.text_crc32) for row in rows] == [(len(it) + 16, zlib.crc32(it)) for it in texts]
+    expected = [(len(text) + 16, zlib.crc32(text)) for text in texts]
+    assert [(row.size, row.text_crc32) for row in rows] == expected
     shards = defaultdict(list)
     for row in rows:
         shards[row.shard].append(row)

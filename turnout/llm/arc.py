@@ -42,8 +42,8 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
 
     `fault` is null for a sound record. A record that ends before its declared length is `truncated`
     and keeps what there is. Lines that are no header give one `bad header` row, and reading goes on
-    at the next header. `bad gzip` ends a file. These two have no `payload`. A field that the version
-    lacks, a `-` and an impossible date are null.
+    at the next header. `bad gzip` ends a file. These two have no `payload`. A field that the
+    version lacks, a `-` and an impossible date are null.
     """
     date = F.concat(F.rpad(_field("date"), 14, "0"), F.lit("Z"))
     return read_frames(spark, path, _frames).select(

@@ -28,10 +28,10 @@ def convert_archives(
 ) -> DataFrame:
     """Write a WARC record for every ARC record to a new folder, and return the faults found.
 
-    Of whole HTTP responses with equal payloads of at least `min_revisit_bytes`, one stays a response
-    and the others become revisits of it. It is the first by `original_first`, a sort order over the
-    columns of `as_warc_records`, by default the earliest capture; file and offset break ties. With
-    `strict`, any fault raises `FaultyInput` before anything is written.
+    Of whole HTTP responses with equal payloads of at least `min_revisit_bytes`, one stays a
+    response and the others become revisits of it. It is the first by `original_first`, a sort order
+    over the columns of `as_warc_records`, by default the earliest capture; file and offset break
+    ties. With `strict`, any fault raises `FaultyInput` before anything is written.
 
     The archives are read twice, so that choosing the revisits moves digests and no payloads.
     """
@@ -49,9 +49,9 @@ def convert_archives(
 def as_warc_records(captures: DataFrame) -> DataFrame:
     """The WARC record that is equivalent to each row of `read_arc`.
 
-    A file's description becomes a `warcinfo` record, an HTTP or DNS answer a `response` and anything
-    else a `resource`. The id is a UUID made from file and offset, so converting the same files again
-    gives the same ids. WARC requires a date, so an impossible one becomes the start of 1970.
+    A file's description becomes a `warcinfo` record, an HTTP or DNS answer a `response` and the
+    rest a `resource`. The id is a UUID made from file and offset, so converting the same files
+    again gives the same ids. WARC requires a date, so an impossible one becomes the start of 1970.
     """
     url, is_http = F.col("url"), F.isnotnull("http_head")
     describes_file = url.startswith(DESCRIPTION_SCHEME) & ~is_http

@@ -37,7 +37,7 @@ class Bags(NamedTuple):
 
     @classmethod
     def of_texts(cls, texts: pa.Array, width: int) -> "Bags":
-        """Hash each run of `width` lower-cased words. A text with fewer, or none, is one shingle."""
+        """Hash each run of `width` lower-cased words. A shorter or empty text is one shingle."""
         words, word_counts = _word_hashes(texts)
         # Blank words after each text keep a shingle from reaching into the next text.
         text_starts = offsets_of(word_counts + width)

@@ -58,7 +58,8 @@ class Tokenizer:
             self._cache.get(piece) or self._merge_and_cache(piece)
             for piece in pieces.dictionary.to_numpy(zero_copy_only=False)
         ]
-        packed, packed_offsets = flat_bytes(pa.array(merged, pa.large_binary()).take(pieces.indices))
+        per_piece = pa.array(merged, pa.large_binary()).take(pieces.indices)
+        packed, packed_offsets = flat_bytes(per_piece)
         ids = packed.view(np.int32)
         firsts = packed_offsets[np.searchsorted(piece_offsets, text_offsets)] // ID_BYTES
         starts = offsets_of(self._token_sizes.take(ids))[:-1]
@@ -161,4 +162,4 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids")
 
 
 def _digests(values: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(value.as_buffer()).hexdigest() for value in values], pa.string())
+    return pa.array([hashlib.sha256(it.as_buffer()).hexdigest() for it in values], pa.string())

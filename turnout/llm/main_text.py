@@ -174,7 +174,8 @@ class _Page:
             return False
         # A form or a "sidebar-layout" may be wrapped around the whole page.
         has_article = self._landmarks[node.index] or self._titles[node.index] and not is_header
-        return node.tag == "aside" or not (has_article and 2 * self.chars[node.index] > self.chars[0])
+        wraps_page = has_article and 2 * self.chars[node.index] > self.chars[0]
+        return node.tag == "aside" or not wraps_page
 
     def _measure_densities(self) -> None:
         """Only blocks and links count as tags, so emphasis does not thin out a paragraph."""
@@ -227,9 +228,10 @@ class _Page:
 
     def _headings_before(self, part: Node) -> list[Node]:
         """The title, if it stands outside the article's container but directly before it."""
-        last = next((n for n in self.nodes[part.index :: -1] if n.text and self.chars[n.index]), None)
+        earlier = self.nodes[part.index :: -1]
+        last = next((node for node in earlier if node.text and self.chars[node.index]), None)
         around = last.path() if last else []
-        titles = [n for n in around if n.tag in HEADINGS and not n.contains(part)]
+        titles = [node for node in around if node.tag in HEADINGS and not node.contains(part)]
         return [title for title in titles[:1] if self._is_prose(title)]
 
     def _is_vouched_for(self, node: Node) -> bool:

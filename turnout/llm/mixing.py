@@ -27,9 +27,10 @@ def source_rates(
 ) -> DataFrame:
     """Each `source` with its `bytes` of text, its `target_weight` in the mix and its `rate`.
 
-    The mix is to have `epochs` times the bytes of the corpus. Weights are scaled to sum to 1 over the
-    sources that have any text; one that `weights` does not name gets 0. Without `weights`, a source
-    weighs its bytes to the power 1 / `temperature`, which flattens the mix. Null is a source too.
+    The mix is to have `epochs` times the bytes of the corpus. Weights are scaled to sum to 1 over
+    the sources that have any text; one that `weights` does not name gets 0. Without `weights`, a
+    source weighs its bytes to the power 1 / `temperature`, which flattens the mix. Null is a source
+    like any other.
     """
     if min([epochs, *(weights or {}).values()]) < 0 or temperature <= 0:
         raise ValueError("Weights and epochs cannot be negative, and temperature must be positive.")
@@ -100,4 +101,5 @@ def _look_up(weights: Mapping[str | None, float], source: Column) -> Column:
     table = F.map_from_arrays(
         F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())).cast("array<double>")
     )
-    return F.when(source.isNull(), float(weights.get(None, 0))).otherwise(F.zeroifnull(table[source]))
+    of_null = float(weights.get(None, 0))
+    return F.when(source.isNull(), of_null).otherwise(F.zeroifnull(table[source]))

@@ -214,7 +214,7 @@ def _pairs_across_classes(bags: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _prefix_entries(bags: DataFrame, likeness: Likeness) -> DataFrame:
-    """The tokens of each bag that can be the rarest it shares with a linked bag of another class."""
+    """Each bag's tokens that can be the rarest it shares with a linked bag of another class."""
     tokens = bags.select(
         "node",
         "component",

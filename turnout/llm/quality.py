@@ -125,8 +125,8 @@ def judge_quality(
 
 def _with_votes(documents: DataFrame, text: str, rules: Sequence[Rule]) -> DataFrame:
     measured = pack(documents, measures=evaluated_once(measure(text))).select("*", "measures.*")
-    votes = F.array(*(rule.vote() for rule in rules))
-    return measured.select("row", "measures", votes.alias("votes"), F.expr(HOPELESS).alias("hopeless"))
+    votes = F.array(*(rule.vote() for rule in rules)).alias("votes")
+    return measured.select("row", "measures", votes, F.expr(HOPELESS).alias("hopeless"))
 
 
 def _fit(voted: DataFrame, rules: Sequence[Rule]) -> LabelModel:

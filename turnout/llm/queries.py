@@ -66,14 +66,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as `kind:start:end`, with counts and a digest of the generic ones."""
+    """Every document's secrets as `kind:start:end`, with counts and a digest of generic ones."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def as_span(secret: Column) -> Column:
+        return F.concat_ws(":", secret["kind"], secret["start"], secret["end"])
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.transform(secrets, as_span), ",")
 
     documents = read_documents(spark, data_dir).select("doc_id", "text")
     scanned = SecretLedger(spark, scratch_dir(spark)).scan(documents)

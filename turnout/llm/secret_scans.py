@@ -113,10 +113,8 @@ class SecretLedger:
     def _secrets(self) -> DataFrame:
         """The blobs in which the present rules found something. Staged, so its size is known."""
         kind = F.element_at(F.lit([rule.kind for rule in self.rules]), F.col("rank"))
-        ordered = F.sort_array(F.collect_set(F.struct("start", "rank", "end", kind.alias("kind"))))
-        secrets = F.transform(
-            ordered, lambda one: F.struct(*(one[name].alias(name) for name in ("kind", "start", "end")))
-        )
+        secret = F.struct(kind.alias("kind"), "start", "end").alias("secret")
+        secrets = F.sort_array(F.collect_set(F.struct("start", "rank", secret)))["secret"]
         return stage(
             self._entries.read()
             .select("blob", F.inline("findings"))

@@ -106,7 +106,8 @@ def _line(name: str, value: Column) -> Column:
 
 
 def _iso_instant(instant: Column) -> Column:
-    in_utc = F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    in_utc = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
     return F.concat(F.replace(in_utc.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
@@ -131,7 +132,7 @@ def _rebased(digest: Column, given: tuple[int, int], wanted: tuple[int, int]) ->
 
     def convert(digits: Column) -> Column:
         quarters = (F.substring(digits, 1 + width * at, width) for at in range(4))
-        return F.concat(*(F.lpad(F.conv(part, base, new_base), new_width, "0") for part in quarters))
+        return F.concat(*(F.lpad(F.conv(it, base, new_base), new_width, "0") for it in quarters))
 
     return let(digest, convert)
 
