@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -51,6 +51,29 @@ def write_inputs(folder: Path, **inputs: list[dict]) -> str:
     return str(folder)
 
 
+def game(game_id: int, start: str | None, attendance: int | None, **values) -> dict:
+    """A stored game that team 1 won against team 2 at venue 1, whose clock shows UTC."""
+    instant = start and at(start)
+    return {
+        "id": game_id,
+        "game_id": game_id,
+        "game_dt": instant,
+        "game_dt_local": instant and instant.isoformat(),
+        "game_dt_dow": instant and f"{instant:%A}",
+        "attendance": attendance,
+        **{"venue_id": 1, "neutral_site": False, "winner": True, "canceled": False},
+        **{"team_id": 1, "team_abbr": "HAR", "score": 2},
+        **{"opponent_team_id": 2, "opponent_team_abbr": "ML", "opponent_score": 1},
+        **values,
+    }
+
+
+def promotion(day: str | None, title: str | None, label: str | None = None, **values) -> dict:
+    """A promotion of team 1 at venue 1."""
+    held = {"venue_id": 1, "team_abbr": "HAR", "game_date_local": day and date.fromisoformat(day)}
+    return {**held, "event": title, "short_desc": label, **values}
+
+
 def directory_body(*abbrs: str | None) -> str:
     teams = [{"team": {"abbreviation": abbr}} for abbr in abbrs]
     former = [{"team": {"abbreviation": "OLD"}}]

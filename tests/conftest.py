@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -65,3 +65,15 @@ def data_dir(request) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def answer(hostile_spark, tmp_path) -> Callable[..., list[tuple]]:
+    """Run a query over the given rows of its inputs, and return its rows sorted, nulls first."""
+
+    def run(query: Callable, **inputs: list) -> list[tuple]:
+        result = query(hostile_spark, write_inputs(tmp_path, **inputs))
+        rows = result.orderBy(*result.columns).toArrow().to_pylist()
+        return [tuple(row.values()) for row in rows]
+
+    return run

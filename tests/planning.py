@@ -1,8 +1,8 @@
 """Looking at physical plans, including those of the steps that a query stages on its way."""
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,16 +17,24 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+def written_plans(spark: SparkSession) -> AbstractContextManager[list[str]]:
     """Gather the plan of everything that the session writes inside the block."""
-    plans = []
+    return _at_each_write(lambda rows: [physical_plan(rows)] if rows.sparkSession is spark else [])
+
+
+def written_inputs() -> AbstractContextManager[list[str]]:
+    """Gather the files behind everything that is written inside the block."""
+    return _at_each_write(lambda rows: rows.inputFiles())
+
+
+@contextmanager
+def _at_each_write(describe: Callable[[DataFrame], list[str]]) -> Iterator[list[str]]:
+    gathered = []
     start_writer = DataFrameWriter.__init__
 
     def record(writer: DataFrameWriter, rows: DataFrame) -> None:
-        if rows.sparkSession is spark:
-            plans.append(physical_plan(rows))
+        gathered.extend(describe(rows))
         start_writer(writer, rows)
 
     with patch.object(DataFrameWriter, "__init__", record):
-        yield plans
+        yield gathered
