@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.builders import at, frame, tuples
+from tests.builders import at, frame, tuples, write_inputs
 from tests.comparing import game_facts
 from turnout.functions.times import WEEKDAYS
 from turnout.models import queries
@@ -27,13 +27,47 @@ def sequential_elo(games: pd.DataFrame) -> np.ndarray:
     return np.array(sorted(rows))
 
 
+def games_between(pairings: list[tuple[int, int]]) -> list[dict]:
+    """Two games at a time, every hour from May 2021 on."""
+    return [
+        {
+            "game_id": -number,
+            "game_dt": at("2021-05-01T00:00") + timedelta(hours=number // 2),
+            "venue_id": 1,
+            "attendance": 10 + 7 * number % 90,
+            "team_id": home,
+            "opponent_team_id": away,
+            "score": 1 + number % 5,
+            "opponent_score": 2,
+        }
+        for number, (home, away) in enumerate(pairings)
+    ]
+
+
+@pytest.fixture(scope="module")
+def lopsided_dir(tmp_path_factory) -> str:
+    """A chain of 1,200 teams, one team in a third of all games, and three very long careers."""
+    chain = [(team, team + 1) for team in range(1200)]
+    dominant = [(0, 3 + number % 50) for number in range(7000)]
+    careers = [(600, 601), (601, 602), (602, 600)] * 4000
+    pairings = np.random.default_rng(1).permutation(chain + dominant + careers).tolist()
+    venues = [{"venue_id": 1, "capacity": 100}]
+    folder = tmp_path_factory.mktemp("lopsided")
+    return write_inputs(folder, games=games_between(chain + pairings), venues=venues)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "lopsided_dir"])
+def league_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def indicators(values: pd.Series, categories) -> np.ndarray:
     return (values.to_numpy()[:, None] == np.array(categories)).astype(float)
 
 
-def test_colley_ratings_solve_each_seasons_equations(spark, data_dir):
-    ratings = queries.team_strength(spark, data_dir).toPandas().sort_values("team_id")
-    decided = game_facts(data_dir, "played AND score <> opponent_score")
+def test_colley_ratings_solve_each_seasons_equations(spark, league_dir):
+    ratings = queries.team_strength(spark, league_dir).toPandas().sort_values("team_id")
+    decided = game_facts(league_dir, "played AND score <> opponent_score")
     assert set(ratings.season) == set(decided.season)
     for season, games in decided.groupby("season"):
         teams = sorted({*games.team_id, *games.opponent_team_id})
@@ -48,9 +82,9 @@ def test_colley_ratings_solve_each_seasons_equations(spark, data_dir):
         np.testing.assert_allclose(rated.rating, exact, rtol=0, atol=2e-5)
 
 
-def test_crowd_effects_are_the_ridge_solution(spark, data_dir):
-    effects = queries.crowd_effects(spark, data_dir).toPandas().sort_values("team_id")
-    games = game_facts(data_dir, "fill > 0 AND opponent_team_id IS NOT NULL")
+def test_crowd_effects_are_the_ridge_solution(spark, league_dir):
+    effects = queries.crowd_effects(spark, league_dir).toPandas().sort_values("team_id")
+    games = game_facts(league_dir, "fill > 0 AND opponent_team_id IS NOT NULL")
     teams = sorted({*games.team_id, *games.opponent_team_id})
     roles = np.hstack([indicators(games.team_id, teams), indicators(games.opponent_team_id, teams)])
     centred = np.log(games.fill) - np.log(games.fill).mean()
@@ -62,28 +96,18 @@ def test_crowd_effects_are_the_ridge_solution(spark, data_dir):
     np.testing.assert_allclose(factors, np.exp(exact), rtol=5e-4)
 
 
-def test_elo_ratings_equal_playing_all_games_in_order(spark, data_dir):
-    ratings = sorted(tuples(queries.pregame_ratings(spark, data_dir)))
-    np.testing.assert_allclose(ratings, sequential_elo(game_facts(data_dir, "played")), rtol=1e-13)
+def test_elo_ratings_equal_playing_all_games_in_order(spark, league_dir):
+    ratings = sorted(tuples(queries.pregame_ratings(spark, league_dir)))
+    exact = sequential_elo(game_facts(league_dir, "played"))
+    np.testing.assert_allclose(ratings, exact, rtol=1e-13)
 
 
-def test_elo_ratings_of_a_group_too_large_for_one_task(hostile_spark):
-    # Team 0 plays two thirds of its group's games. Teams 8 and 9 form a group that does fit.
-    pairings = [(0, 1), (2, 0), (1, 2)] * 8 + [(8, 9)] * 4
-    rows = [
-        {
-            "game_id": -number,
-            "game_dt": at("2021-05-01T00:00") + timedelta(days=number // 2),
-            "team_id": home,
-            "opponent_team_id": away,
-            "score": 1 + number % 4,
-            "opponent_score": 2,
-        }
-        for number, (home, away) in enumerate(pairings)
-    ]
-    ratings = pregame_ratings(frame(hostile_spark, "games", rows), games_per_task=6)
+@pytest.mark.parametrize("periods", [1, 7])
+def test_elo_ratings_do_not_depend_on_the_periods(hostile_spark, periods):
+    rows = games_between([(0, 1), (2, 0), (1, 2)] * 8 + [(8, 9)] * 4)
+    ratings = pregame_ratings(frame(hostile_spark, "games", rows), periods)
     exact = sequential_elo(pd.DataFrame(rows))
-    np.testing.assert_allclose(sorted(tuples(ratings)), exact, rtol=1e-12)
+    np.testing.assert_allclose(sorted(tuples(ratings)), exact, rtol=1e-13)
 
 
 def test_promotion_effect_equals_least_squares_with_all_levels(spark, data_dir):

@@ -1,33 +1,24 @@
 """The Elo ratings that both teams took into every game.
 
-Ratings are defined one game after another, but games of teams that no chain of games connects do
-not affect each other. A connected group of modest size is therefore played through by one task.
+Ratings are defined one game after another, but within a period of time, teams that no chain of that
+period's games connects cannot affect each other. So the history is cut into periods, and a table of
+ratings is carried from each to the next. Within a period the connected groups are played apart,
+each streaming through a task in order. The result is exact, however the periods are cut.
 
-A larger group is not. Its teams' careers are laid end to end and cut into blocks of equal size. In
-each pass every block replays its careers against the opponents' ratings from the pass before, and
-mails its own ratings to the blocks that need them. A rating depends only on earlier games, so the
-passes settle on the one sequential result. Blocks and mail are packed arrays, so a pass shuffles a
-few large rows instead of one for every game.
-
-About 35 passes suffice when every game has a team with a career of some 400 games, however busy its
-opponent is. Very long careers that face each other take a further pass per hundred games or so.
+More periods give smaller groups. They cannot help a single team, whose games form one chain.
 """
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.analytics.selections import both_sides, played_games
+from turnout.analytics.selections import played_games
 from turnout.operators.components import connected_components
-from turnout.operators.joins import attach
-from turnout.operators.ordered import assign_row_ids
-from turnout.sources.scratch import IterationState, stage
+from turnout.sources.scratch import stage
 from turnout.sources.tables import no_rows
 
 # Tasks get this module's functions by value, so the package need not be installed on executors.
@@ -39,181 +30,86 @@ STAKE = 8.0
 TENFOLD_LEAD = 400.0
 RESULT = "if(score = opponent_score, 0.5D, double(score > opponent_score)) AS result"
 
-# A task streams through this many games in less time than the passes over blocks need at best.
-GAMES_PER_TASK = 10_000_000
-TURNS_PER_BLOCK = 500_000
-# A block replays its careers side by side, in stretches of at most this many turns.
-TURNS_PER_STRETCH = 2048
-SETTLED_CHANGE = 1e-10
-
-# A turn is one team's part in one game. `rival` is where the opponent's turn in it lies.
-TURN = np.dtype([("team_id", "i8"), ("result", "f4"), ("rival_block", "i4"), ("rival_slot", "i4")])
-# A letter gives a slot its opponent's rating, the rating it opens with, or its own last outcome.
-LETTER = np.dtype([("subject", "i1"), ("slot", "i4"), ("rating", "f8")])
-OPPONENT, OPENING, OUTCOME = SUBJECTS = range(3)
-MAIL_SCHEMA = "block bigint, letters binary, change double"
+PLAYED_SCHEMA = (
+    "game_id bigint, start bigint, home bigint, away bigint, "
+    "home_rating double, away_rating double, gain double"
+)
 
 
 def expected_result(rating, opponent_rating):
-    """The result from 0 to 1 that the ratings predict, for numbers, arrays or columns."""
+    """The result from 0 to 1 that the ratings predict, for numbers or columns."""
     return 1 / (1 + 10 ** ((opponent_rating - rating) / TENFOLD_LEAD))
 
 
-def pregame_ratings(games: DataFrame, games_per_task: int = GAMES_PER_TASK) -> DataFrame:
+def pregame_ratings(games: DataFrame, periods: int = 4) -> DataFrame:
     """Both teams' ratings just before each played game, and the host's expected result.
 
     Games take effect by start time, then id, and ratings carry over from season to season.
     """
-    played = played_games(games).select(
-        "game_id", "game_dt", "team_id", "score", "opponent_team_id", "opponent_score"
+    schedule = _in_periods(played_games(games), periods)
+    groups = stage(connected_components(schedule, "node", "away_node"))
+    rated = no_rows(games.sparkSession, PLAYED_SCHEMA)
+    ratings = _ratings_after(rated)
+    for period in range(periods):
+        due = schedule.where(F.col("period") == period).join(groups, "node")
+        played = stage(_play_groups(due, ratings))
+        rated = rated.union(played)
+        if period + 1 < periods:
+            ratings = stage(_latest(ratings.union(_ratings_after(played))))
+    expected = expected_result(F.col("home_rating"), F.col("away_rating"))
+    return rated.select("game_id", "home_rating", "away_rating", expected.alias("home_expected"))
+
+
+def _in_periods(played: DataFrame, periods: int) -> DataFrame:
+    """The games in periods of about equally many, with a graph node for each team and period."""
+    schedule = played.selectExpr(
+        "game_id",
+        "unix_micros(game_dt) AS start",
+        "team_id AS home",
+        "opponent_team_id AS away",
+        RESULT,
     )
-    hosts = _host_groups(played)
-    fits = F.col("group_games") <= games_per_task
-    ratings = _play_groups(played.join(hosts.where(fits), "team_id"))
-    if not hosts.where(~fits).isEmpty():
-        oversized = played.join(hosts.where(~fits), "team_id", "left_semi")
-        block_size = min(games_per_task, TURNS_PER_BLOCK)
-        ratings = ratings.unionByName(_settle_in_blocks(oversized, block_size))
-    return ratings.withColumn(
-        "home_expected", expected_result(F.col("home_rating"), F.col("away_rating"))
+    cuts = schedule.approxQuantile("start", [at / periods for at in range(periods)], 0.001)[1:]
+    period = sum(((F.col("start") > cut).cast("int") for cut in cuts), F.lit(0))
+    # If two nodes share a hash, two groups are played as one, which does no harm.
+    return schedule.withColumn("period", period).withColumns(
+        {"node": F.xxhash64("period", "home"), "away_node": F.xxhash64("period", "away")}
     )
 
 
-def _host_groups(played: DataFrame) -> DataFrame:
-    """Each host's `component`, and the number of games in it."""
-    pairings = stage(played.groupBy("team_id", "opponent_team_id").count())
-    components = connected_components(pairings, "team_id", "opponent_team_id")
-    hosts = (
-        pairings.groupBy("team_id")
-        .agg(F.sum("count").alias("games"))
-        .join(components.toDF("team_id", "component"), "team_id")
-    )
-    sizes = hosts.groupBy("component").agg(F.sum("games").alias("group_games"))
-    return stage(attach(hosts.drop("games"), sizes, ["component"]))
-
-
-def _play_groups(games: DataFrame) -> DataFrame:
-    def play(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ratings = defaultdict(lambda: START_RATING)
-        for batch in batches:
-            rows = []
-            for game_id, home, away, result in batch.itertuples(index=False, name=None):
-                rows.append((game_id, ratings[home], ratings[away]))
-                gain = STAKE * (result - expected_result(ratings[home], ratings[away]))
-                ratings[home] += gain
-                ratings[away] -= gain
-            yield pd.DataFrame(rows, columns=["game_id", "home_rating", "away_rating"])
-
+def _play_groups(games: DataFrame, ratings: DataFrame) -> DataFrame:
+    for side in ("home", "away"):
+        openings = ratings.selectExpr(f"team AS {side}", f"rating AS {side}_opening")
+        games = games.join(openings, side, "left").fillna(START_RATING, f"{side}_opening")
     return (
         games.repartition("component")
-        .sortWithinPartitions("game_dt", "game_id")
-        .selectExpr("game_id", "team_id", "opponent_team_id", RESULT)
-        .mapInPandas(play, "game_id bigint, home_rating double, away_rating double")
+        .sortWithinPartitions("start", "game_id")
+        .select("game_id", "start", "home", "away", "home_opening", "away_opening", "result")
+        .mapInArrow(_play, PLAYED_SCHEMA)
     )
 
 
-def _settle_in_blocks(games: DataFrame, block_size: int) -> DataFrame:
-    sides = both_sides(games).selectExpr("team_id", "game_dt", "game_id", "at_home", RESULT)
-    turns = assign_row_ids(sides, ["team_id", "game_dt", "game_id"], after=-1).selectExpr(
-        "*", f"id div {block_size} AS block", f"id % {block_size} AS slot"
-    )
-    blocks = stage(_packed_blocks(turns))
-
-    state = IterationState()
-    mail, totals = no_rows(games.sparkSession, MAIL_SCHEMA), {"change": float("inf")}
-    while totals["change"] > SETTLED_CHANGE:
-        delivered = blocks.groupBy("block").cogroup(mail.groupBy("block"))
-        mail, totals = state.advance(
-            delivered.applyInPandas(_replay_block, MAIL_SCHEMA), change=F.max("change")
-        )
-
-    opponents = mail.groupBy("block").applyInPandas(
-        _opponent_ratings, "block bigint, slot bigint, opponent double"
-    )
-    return (
-        turns.join(opponents, ["block", "slot"])
-        .groupBy("game_id")
-        .agg(
-            F.expr("max(if(at_home, NULL, opponent)) AS home_rating"),
-            F.expr("max(if(at_home, opponent, NULL)) AS away_rating"),
-        )
-    )
+def _play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Each game needs the outcome of the one before, so array operations have nothing to work on.
+    ratings: dict[int, float] = {}
+    for batch in batches:
+        outcomes = []
+        columns = (column.to_numpy().tolist() for column in batch.columns[2:])
+        for home, away, home_opening, away_opening, result in zip(*columns):
+            before = ratings.get(home, home_opening), ratings.get(away, away_opening)
+            gain = STAKE * (result - expected_result(*before))
+            ratings[home], ratings[away] = before[0] + gain, before[1] - gain
+            outcomes.append((*before, gain))
+        names = [*batch.column_names[:4], "home_rating", "away_rating", "gain"]
+        yield pa.record_batch([*batch.columns[:4], *zip(*outcomes)], names)
 
 
-def _packed_blocks(turns: DataFrame) -> DataFrame:
-    """One row per block: its `turns`, and whether its last career `continues` in the next."""
+def _ratings_after(played: DataFrame) -> DataFrame:
+    sides = "stack(2, home, home_rating + gain, away, away_rating - gain) AS (team, rating)"
+    return played.selectExpr(sides, "(start, game_id) AS moment")
 
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("slot")
-        packed = rows[list(TURN.names)].to_records(index=False).astype(TURN).tobytes()
-        return rows.tail(1)[["block", "team_id"]].assign(turns=[packed])
 
-    rivals = turns.selectExpr(
-        "game_id", "NOT at_home AS at_home", "block AS rival_block", "slot AS rival_slot"
-    )
-    successors = turns.where("slot = 0").selectExpr("block - 1 AS block", "team_id AS next_team")
-    return (
-        turns.join(rivals, ["game_id", "at_home"])
-        .select("block", "slot", *TURN.names)
-        .groupBy("block")
-        .applyInPandas(pack, "block bigint, team_id bigint, turns binary")
-        .join(successors, "block", "left")
-        .selectExpr("block", "turns", "team_id <=> next_team AS continues")
+def _latest(ratings: DataFrame) -> DataFrame:
+    return ratings.groupBy("team").agg(
+        F.max_by("rating", "moment").alias("rating"), F.max("moment").alias("moment")
     )
-
-
-def _replay_block(blocks: pd.DataFrame, mail: pd.DataFrame) -> pd.DataFrame:
-    """Replay one block against its mail, and return what it mails in turn."""
-    (block,) = blocks.itertuples()
-    turns, letters = np.frombuffer(block.turns, TURN), _opened(mail)
-    told = np.full((len(SUBJECTS), len(turns)), START_RATING)
-    told[letters["subject"], letters["slot"]] = letters["rating"]
-
-    slots = np.arange(len(turns))
-    debuts = np.r_[True, turns["team_id"][1:] != turns["team_id"][:-1]]
-    resumes = (slots % TURNS_PER_STRETCH == 0) & ~debuts
-    starts = debuts | resumes
-    before, after = _replay_stretches(starts, told[OPENING], told[OPPONENT], turns["result"])
-
-    def addressed(to, subject, slot, rating) -> pd.DataFrame:
-        return pd.DataFrame({"to": to, "subject": subject, "slot": slot, "rating": rating})
-
-    outbox = [
-        addressed(turns["rival_block"], OPPONENT, turns["rival_slot"], before),
-        addressed(block.block, OUTCOME, slots, after),
-        addressed(block.block, OPENING, slots[resumes], after[slots[resumes] - 1]),
-    ]
-    if block.continues:
-        outbox.append(addressed(block.block + 1, OPENING, 0, after[-1:]))
-    change = np.abs(after - told[OUTCOME]).max()
-    return pd.DataFrame(
-        (to, bundle[list(LETTER.names)].to_records(index=False).astype(LETTER).tobytes(), change)
-        for to, bundle in pd.concat(outbox).groupby("to")
-    )
-
-
-def _replay_stretches(
-    starts: np.ndarray, openings: np.ndarray, opponents: np.ndarray, results: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ratings before and after each turn, advancing all stretches one turn at a time."""
-    before, after = np.empty((2, len(starts)))
-    goes_on = np.r_[~starts[1:], False]
-    slots, ratings = np.flatnonzero(starts), openings[starts]
-    while slots.size:
-        before[slots] = ratings
-        surprise = results[slots] - expected_result(ratings, opponents[slots])
-        after[slots] = ratings + STAKE * surprise
-        slots = slots[goes_on[slots]]
-        slots, ratings = slots + 1, after[slots]
-    return before, after
-
-
-def _opened(mail: pd.DataFrame) -> np.ndarray:
-    return np.frombuffer(b"".join(mail["letters"]), LETTER)
-
-
-def _opponent_ratings(mail: pd.DataFrame) -> pd.DataFrame:
-    letters = _opened(mail)
-    letters = letters[letters["subject"] == OPPONENT]
-    block = mail["block"].iloc[0]
-    return pd.DataFrame({"block": block, "slot": letters["slot"], "opponent": letters["rating"]})

@@ -1,35 +1,22 @@
 """Solving a large sparse linear system whose matrix and vectors are tables.
 
-Unknowns that no chain of couplings connects are independent, so the system falls apart into its
-connected components. A small component is solved directly by one task.
-
-The large ones are solved together by conjugate gradients, scaled by the diagonal, in the form of
-Chronopoulos and Gear (1989). That takes one join per step, and only three sums leave the cluster.
+The method is conjugate gradients, scaled by the diagonal, in the form of Chronopoulos and Gear
+(1989). That takes one join per step, and only three sums leave the cluster.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.operators.components import connected_components
-from turnout.operators.joins import attach
-from turnout.sources.scratch import IterationState, stage
+from turnout.sources.scratch import IterationState
 
-# A dense matrix of this order takes 8 MB.
-UNKNOWNS_PER_TASK = 1000
 MAX_STEPS = 10_000
 STATE_COLUMNS = ("diagonal", "solution", "residual", "direction", "direction_image")
 
 
 def solve_symmetric(
-    equations: DataFrame,
-    couplings: DataFrame,
-    keys: Sequence[str],
-    max_residual: float,
-    unknowns_per_task: int = UNKNOWNS_PER_TASK,
+    equations: DataFrame, couplings: DataFrame, keys: Sequence[str], max_residual: float
 ) -> DataFrame:
     """Solve a symmetric positive definite system, and return `keys` and `solution` per unknown.
 
@@ -39,54 +26,6 @@ def solve_symmetric(
     Every equation holds to within `max_residual` at the end.
     """
     keys = list(keys)
-    equations = stage(_with_components(equations, couplings, keys))
-    fits = F.col("unknowns") <= unknowns_per_task
-    solutions = _solve_directly(equations.where(fits), couplings, keys)
-    large = equations.where(~fits)
-    if large.isEmpty():
-        return solutions
-    large_couplings = stage(couplings.join(large, keys, "left_semi"))
-    return solutions.union(_solve_in_steps(large, large_couplings, keys, max_residual))
-
-
-def _others(keys: list[str]) -> list[str]:
-    return [f"other_{key}" for key in keys]
-
-
-def _with_components(equations: DataFrame, couplings: DataFrame, keys: list[str]) -> DataFrame:
-    """Add each unknown's `component` and the number of `unknowns` in it."""
-    # If two unknowns share a hash, two components are solved as one, which does no harm.
-    links = couplings.select(F.xxhash64(*keys), F.xxhash64(*_others(keys))).toDF("one", "other")
-    placed = (
-        equations.withColumn("node", F.xxhash64(*keys))
-        .join(connected_components(links, "one", "other"), "node", "left")
-        .selectExpr(*keys, "diagonal", "target", "coalesce(component, node) AS component")
-    )
-    sizes = placed.groupBy("component").agg(F.count("*").alias("unknowns"))
-    return attach(placed, sizes, ["component"])
-
-
-def _solve_directly(equations: DataFrame, couplings: DataFrame, keys: list[str]) -> DataFrame:
-    others = _others(keys)
-
-    def solve(unknowns: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-        places = {key: at for at, key in enumerate(zip(*(unknowns[name] for name in keys)))}
-        rows, columns = (
-            [places[key] for key in zip(*(entries[name] for name in names))]
-            for names in (keys, others)
-        )
-        matrix = np.diag(unknowns["diagonal"].astype(float))
-        np.add.at(matrix, (rows, columns), entries["weight"])
-        return unknowns[keys].assign(solution=np.linalg.solve(matrix, unknowns["target"]))
-
-    entries = couplings.join(equations.selectExpr(*keys, "component AS part"), keys)
-    systems = equations.groupBy("component").cogroup(entries.groupBy("part"))
-    return systems.applyInPandas(solve, equations.selectExpr(*keys, "0D AS solution").schema)
-
-
-def _solve_in_steps(
-    equations: DataFrame, couplings: DataFrame, keys: list[str], max_residual: float
-) -> DataFrame:
     rows = equations.selectExpr(
         *keys,
         "double(diagonal) AS diagonal",
@@ -104,7 +43,7 @@ def _solve_in_steps(
             curvature=F.expr("sum(residual_image * residual / diagonal)"),
             worst=F.expr("max(abs(residual))"),
         )
-        if sums["worst"] <= max_residual:
+        if (sums["worst"] or 0) <= max_residual:
             return rows.select(*keys, "solution")
         momentum = sums["energy"] / last_energy
         stride = sums["energy"] / (sums["curvature"] - momentum * sums["energy"] / stride)
@@ -115,8 +54,9 @@ def _solve_in_steps(
 
 def _with_residual_image(rows: DataFrame, couplings: DataFrame, keys: list[str]) -> DataFrame:
     """Add `residual_image`: the matrix times the residual scaled by the diagonal."""
-    scaled = rows.selectExpr(*keys, "residual / diagonal").toDF(*_others(keys), "scaled")
-    off_diagonal = couplings.join(scaled, _others(keys)).selectExpr(
+    others = [f"other_{key}" for key in keys]
+    scaled = rows.selectExpr(*keys, "residual / diagonal").toDF(*others, "scaled")
+    off_diagonal = couplings.join(scaled, others).selectExpr(
         *keys, "weight * scaled AS residual_image"
     )
     on_diagonal = rows.selectExpr(*keys, *STATE_COLUMNS, "residual AS residual_image")
