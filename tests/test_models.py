@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, tuples
+from tests.builders import at, frame, game, tuples
 from tests.comparing import assert_same_table, game_facts
 from turnout.functions.times import WEEKDAYS
 from turnout.models import forecasts, queries
@@ -97,12 +97,20 @@ def test_hidden_crowds_are_recovered_better_than_by_venue_means(spark, sample_di
     assert error < 0.6 * mean_error(venue_means, hidden.crowd)
 
 
-def test_unreported_games_stop_lowering_a_venues_average(spark):
-    def game(game_id, start, attendance, canceled=False):
-        pairing = {"venue_id": 1, "team_id": 1, "opponent_team_id": 2, "canceled": canceled}
-        times = {"game_dt": at(start), "game_dt_local": start}
-        return {"game_id": game_id, "attendance": attendance, **pairing, **times}
+def test_estimates_at_a_venue_without_a_capacity_are_not_biased(spark):
+    # Weekends draw three times the crowd, so nearly twice the venue's mean.
+    crowds = {day: 3000 if day % 7 in (1, 2) else 1000 for day in range(1, 29)}
+    rows = [
+        game(100 * hour + day, f"2021-05-{day:02}T{hour}:00", crowd if hour > 10 else None)
+        for day, crowd in crowds.items()
+        for hour in range(10, 20)
+    ]
+    venues, promotions = frame(spark, "venues", [{"venue_id": 1}]), frame(spark, "promotions", [])
+    estimates = impute_missing_attendance(frame(spark, "games", rows), venues, promotions)
+    assert list(by_game(estimates).estimated_attendance) == pytest.approx([*crowds.values()], 0.02)
 
+
+def test_unreported_games_stop_lowering_a_venues_average(spark):
     rows = [
         game(1, "2021-05-01T13:00", 0),
         game(2, "2021-05-01T18:00", 50),
@@ -133,6 +141,13 @@ def test_venue_clusters_are_settled_and_tight(spark, sample_dir):
     assert distances.min(axis=1).sum() < 0.5 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_clusters_that_have_not_settled_are_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("turnout.models.clusters.MAX_ITERATIONS", 1)
+    monkeypatch.setattr("turnout.models.clusters.MAX_ATTEMPTS", 1)
+    with pytest.raises(ArithmeticError, match="settled"):
+        queries.cluster_venues(spark, sample_dir)
+
+
 @pytest.mark.parametrize("shapes", [1, 3, 4])
 def test_few_distinct_profiles_get_a_cluster_each(spark, shapes):
     # Most venues share the first shape, and the others differ from it only slightly.

@@ -54,7 +54,10 @@ def _best_model(points: DataFrame, clusters: int) -> KMeansModel:
         seeds = range(attempt * STARTS_PER_ATTEMPT, (attempt + 1) * STARTS_PER_ATTEMPT)
         runs = [KMeans(seed=seed, predictionCol="cluster_id", **settings) for seed in seeds]
         models = side_by_side(points.sparkSession, *(partial(run.fit, weighted) for run in runs))
-        complete = [model for model in models if all(model.summary.clusterSizes)]
-        if complete:
-            return min(complete, key=lambda model: model.summary.trainingCost)
-    raise ArithmeticError(f"k-means left one of {clusters} clusters empty in every run.")
+        if sound := list(filter(_is_sound, models)):
+            return min(sound, key=lambda model: model.summary.trainingCost)
+    raise ArithmeticError(f"No run of k-means settled on {clusters} clusters that all have venues.")
+
+
+def _is_sound(model: KMeansModel) -> bool:
+    return model.summary.numIter < MAX_ITERATIONS and all(model.summary.clusterSizes)

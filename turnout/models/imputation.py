@@ -30,12 +30,16 @@ def impute_missing_attendance(
             "venue_id",
             season(),
             *PREGAME_FEATURES,
+            "capacity",
             "seats",
             "attendance",
             F.expr("NOT coalesce(canceled, score = 0 AND opponent_score = 0) AS played"),
         )
     )
-    training = filter_attended(examples).select("*", log_fill(F.expr("attendance / seats")))
+    # Only a real capacity shows that a crowd is too large to be true.
+    fill = F.expr("attendance / seats")
+    target = F.when(F.isnull("capacity"), F.ln(fill)).otherwise(log_fill(fill))
+    training = filter_attended(examples).withColumn("log_fill", target)
     missing = examples.where("played AND (attendance > 0) IS NOT TRUE")
     if model := AdditiveModel.fit(training, "log_fill", IMPUTATION_LAYERS):
         heads = F.expr("greatest(1, bigint(rint(seats * exp(expected))))")
@@ -83,12 +87,15 @@ def adjusted_venue_fill(games: DataFrame, venues: DataFrame, estimates: DataFram
 
 
 def _with_seats(games: DataFrame, venues: DataFrame) -> DataFrame:
-    """Add the size of each game's venue: its capacity, else its mean crowd, else that of all."""
-    mean_crowds = filter_attended(games).groupBy("venue_id").agg(F.avg("attendance").alias("mean"))
-    sizes = stage(
-        mean_crowds.join(seated_venues(venues), "venue_id", "full").selectExpr(
-            "venue_id", "coalesce(capacity, mean) AS seats"
-        )
-    )
+    """Add the `capacity` of each game's venue, and its size as `seats`.
+
+    That is the capacity, else what its crowds suggest if it is as full as others, else the mean.
+    """
+    usual_crowd = F.exp(F.avg(F.ln("attendance"))).alias("crowd")
+    crowds = filter_attended(games).groupBy("venue_id").agg(usual_crowd)
+    known = stage(crowds.join(seated_venues(venues), "venue_id", "full"))
+    usual_fill = known.selectExpr("nvl(exp(avg(ln(crowd / capacity))), 1)").scalar()
+    seats = F.coalesce("capacity", F.col("crowd") / usual_fill)
+    sizes = known.select("venue_id", "capacity", seats.alias("seats"))
     typical = sizes.agg(F.avg("seats")).scalar()
     return games.join(sizes, "venue_id", "left").withColumn("seats", F.coalesce("seats", typical))
