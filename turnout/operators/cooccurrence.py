@@ -1,10 +1,13 @@
-"""Counting the pairs of items that share several baskets.
+"""Counting the pairs of items that share at least `n` baskets.
 
-Pairing up everything in a basket is quadratic in its size. Two exact shortcuts avoid that. An item
-in fewer than `n` baskets cannot share `n`, so it is left out. And a pair that shares `n` baskets
-shares one besides the `n - 1` largest of its first item, so those are never paired up: they are
-only looked up for the pairs that the smaller baskets have proposed. This is the prefix filter of
-Chaudhuri, Ganti and Kaushik (2006). One giant basket therefore proposes no pair at all.
+Pairing up everything in a basket is quadratic in its size. Exact shortcuts avoid that, after Deng,
+Tao and Li, "Overlap set similarity joins with theoretical guarantees" (2018):
+
+- An item in fewer than `n` baskets is left out.
+- Rare items, the long tail, meet on each `n` of their baskets. Only those that do share so many
+  meet at all, however large the baskets are.
+- A common item is paired with the others of its baskets, except in its `n - 1` largest. Those are
+  only looked up for the pairs that the smaller ones have proposed.
 """
 
 from pyspark.sql import DataFrame
@@ -14,36 +17,80 @@ from turnout.operators.dedup import top_rows
 from turnout.operators.joins import attach
 from turnout.sources.scratch import stage
 
+# An item in up to this many baskets is rare. It then has at most 252 combinations of them.
+MOST_BASKETS_OF_RARE = 10
+# No task pairs more than about this many items of one group with the others.
+ITEMS_PER_LANE = 500
+
 
 def frequent_pairs(members: DataFrame, min_shared: int) -> DataFrame:
     """Pairs `item_a < item_b` that are together in at least `min_shared` baskets, with `shared`.
 
     `members` has distinct rows of `basket` and `item`, neither null. It is read several times.
     """
-    frequent = members.groupBy("item").count().where(F.col("count") >= min_shared)
-    members = attach(members, frequent, ["item"], "left_semi")
+    return candidate_pairs(members, min_shared).where(F.col("shared") >= min_shared)
+
+
+def candidate_pairs(members: DataFrame, min_shared: int) -> DataFrame:
+    """All pairs that `frequent_pairs` has to count, with their counts."""
+    baskets = members.groupBy("item").agg(F.count("*").alias("baskets"))
+    kinds = baskets.where(F.col("baskets") >= min_shared).select(
+        "item", (F.col("baskets") <= MOST_BASKETS_OF_RARE).alias("rare")
+    )
+    members = attach(members, kinds, ["item"])
     sizes = members.groupBy("basket").count().where("count > 1")
-    sized = stage(attach(members, sizes, ["basket"]))
+    members = stage(attach(members, sizes, ["basket"]))
+    pairs = _rare_pairs(members.where("rare"), min_shared).union(_common_pairs(members, min_shared))
+    return pairs.selectExpr(
+        "least(item, other) AS item_a", "greatest(item, other) AS item_b", "shared"
+    )
+
 
-    firsts = sized.withColumnRenamed("item", "item_a")
-    seconds = sized.selectExpr("basket", "item AS item_b")
-    largest = top_rows(firsts, ["item_a"], [F.desc("count"), "basket"], min_shared - 1, "place")
+def _rare_pairs(members: DataFrame, min_shared: int) -> DataFrame:
+    signed = members.groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("baskets"))
+    signed = signed.withColumns({"group": F.lit(0).cast("bigint"), "rest": F.col("baskets")})
+    for _ in range(min(min_shared, MOST_BASKETS_OF_RARE)):
+        signed = signed.selectExpr("*", "posexplode(rest) AS (at, chosen)").selectExpr(
+            "item",
+            "baskets",
+            "xxhash64(group, chosen) AS group",
+            "slice(rest, at + 2, size(rest)) AS rest",
+        )
+    signed = signed.drop("rest")
+    sizes = signed.groupBy("group").count().where("count > 1")
+    signed = stage(attach(signed, sizes, ["group"]))
+    others = signed.selectExpr("group", "count", "item AS other", "baskets AS other_baskets")
+    shared = "bigint(size(array_intersect(baskets, other_baskets))) AS shared"
+    pairs = _pair_up(signed, others, "group").where("item < other")
+    return pairs.selectExpr("item", "other", shared).distinct()
 
+
+def _common_pairs(members: DataFrame, min_shared: int) -> DataFrame:
+    common = members.where("NOT rare").drop("rare")
+    others = members.withColumnRenamed("item", "other")
+    largest = top_rows(common, ["item"], [F.desc("count"), "basket"], min_shared - 1, "place")
     proposed = stage(
-        firsts.join(largest, ["basket", "item_a"], "left_anti")
-        .join(seconds, "basket")
-        .where("item_a < item_b")
-        .groupBy("item_a", "item_b")
+        _pair_up(common.join(largest, ["basket", "item"], "left_anti"), others, "basket")
+        .where("rare OR item < other")
+        .groupBy("item", "other")
         .agg(F.count("*").alias("shared"))
     )
     also_in_largest = (
-        attach(proposed, largest, ["item_a"])
-        .join(seconds, ["basket", "item_b"], "left_semi")
-        .selectExpr("item_a", "item_b", "1L AS shared")
-    )
-    return (
-        proposed.unionByName(also_in_largest)
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= min_shared)
+        attach(proposed, largest, ["item"])
+        .join(others, ["basket", "other"], "left_semi")
+        .selectExpr("item", "other", "1L AS shared")
     )
+    pairs = proposed.unionByName(also_in_largest).groupBy("item", "other")
+    return pairs.agg(F.sum("shared").alias("shared"))
+
+
+def _pair_up(items: DataFrame, others: DataFrame, group: str) -> DataFrame:
+    """Join on `group`, which has `count` members, spreading a large group over several tasks.
+
+    Spark would not: it sizes tasks by what they read, and here they read little and make much.
+    """
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes, keys = F.ceil(F.col("count") / ITEMS_PER_LANE), [group, "lane"]
+    in_one = items.withColumn("lane", F.pmod(F.xxhash64("item"), lanes))
+    in_all = others.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return in_one.repartition(tasks, *keys).join(in_all.drop("count"), keys)

@@ -1,74 +1,80 @@
 """Finding all texts within two edits of each other without comparing all pairs.
 
-Two texts are within two edits only if deleting up to two characters from each makes them equal. So
-texts are joined on their deletion variants, and only pairs that are already nearly equal meet,
-however many names share an ending such as "Memorial Ground".
-
-A text has about half its squared length in variants. Long texts therefore meet on pieces instead:
-two edits leave one of a text's three thirds intact, at most two places from where it was.
+Two texts are within two edits only if deleting up to two characters from each makes them equal.
+The same holds for any window, taken at the same place in both. So texts are cut into windows, each
+window gives its deletion variants as keys, and a text meets others only on the one of its windows
+that matches fewest. A beginning or an ending that many names share therefore brings none together.
+The number of keys is linear in a text's length, and they carry its id rather than the text.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.operators.dedup import dedup_first
+from turnout.operators.joins import attach
+from turnout.sources.scratch import stage
+
 MAX_EDITS = 2
-LONGEST_BY_DELETION = 96
+WINDOW = 24
 
 
 def close_pairs(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """All pairs of a `wanted` and a `known` text within two edits, with their `distance`.
 
-    Each input has one text column. An edit inserts, deletes or replaces one code point.
+    Each input has one text column and is read several times. An edit inserts, deletes or replaces
+    one code point.
     """
-    wanted, known = _spread_out(wanted), _spread_out(known)
-    length = F.length("text")
-    wanted_keys = _deletion_keys(wanted.where(length <= LONGEST_BY_DELETION)).union(
-        _piece_keys(wanted.where(length > LONGEST_BY_DELETION), slack=0)
-    )
-    known_keys = _deletion_keys(known.where(length <= LONGEST_BY_DELETION + MAX_EDITS)).union(
-        _piece_keys(known.where(length > LONGEST_BY_DELETION - MAX_EDITS), slack=MAX_EDITS)
-    )
+    distance = F.levenshtein("wanted", "known", MAX_EDITS)
+    return candidate_pairs(wanted, known).withColumn("distance", distance).where("distance >= 0")
+
+
+def candidate_pairs(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs of a `wanted` and a `known` text that `close_pairs` has to measure."""
+    wanted, known = _with_ids(wanted), _with_ids(known)
+    known_keys = stage(_keys(known, reach=MAX_EDITS).select("id", "key"))
     # Spark sizes a side by its texts, not by their many keys, and must not broadcast on that guess.
-    candidates = wanted_keys.toDF("wanted", "key").join(
-        known_keys.toDF("known", "key").hint("merge"), "key"
-    )
+    counts = known_keys.groupBy("key").count().hint("merge")
+    matches = stage(attach(_keys(wanted, reach=0), counts, ["key"]))
+    # A window without any match rules a text out, and the cheapest choice covers that case too.
+    costs = _windows(wanted, reach=0).select("id", "window").join(matches, ["id", "window"], "left")
+    costs = costs.groupBy("id", "window").agg(F.zeroifnull(F.sum("count")).alias("cost"))
+    rarest = matches.join(dedup_first(costs, ["id"], ["cost", "window"]), ["id", "window"])
     return (
-        candidates.select("wanted", "known")
+        rarest.select("id", "key")
+        .join(known_keys.toDF("known_id", "key"), "key")
+        .select("id", "known_id")
         .distinct()
-        .withColumn("distance", F.levenshtein("wanted", "known", MAX_EDITS))
-        .where("distance >= 0")
+        .join(wanted.toDF("wanted", "id"), "id")
+        .join(known.toDF("known", "known_id"), "known_id")
+        .select("wanted", "known")
     )
 
 
-def _spread_out(texts: DataFrame) -> DataFrame:
-    """The distinct texts in a fixed number of tasks. Spark would merge tasks that look so small."""
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return texts.toDF("text").distinct().repartition(tasks)
+def _with_ids(texts: DataFrame) -> DataFrame:
+    return texts.toDF("text").distinct().withColumn("id", F.xxhash64("text"))
 
 
-def _without(text: str, place: str) -> Column:
-    """The text without the character at a place from 1; a place past the end deletes nothing."""
-    return F.overlay(text, F.lit(""), place, 1)
+def _windows(texts: DataFrame, reach: int) -> DataFrame:
+    """Each text's windows, and the empty one that a text `reach` characters longer might add."""
+    last = f"int(greatest(length(text) + {reach} - 1, 0) div {WINDOW})"
+    return texts.selectExpr("*", f"explode(sequence(0, {last})) AS window").selectExpr(
+        "id", "window", f"substr(text, window * {WINDOW} + 1, {WINDOW}) AS letters"
+    )
 
 
-def _deletion_keys(texts: DataFrame) -> DataFrame:
+def _keys(texts: DataFrame, reach: int) -> DataFrame:
+    # A fixed number of tasks, as Spark would merge tasks that read so little.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.withColumn("first", F.expr("explode(sequence(1, length(text) + 1))"))
-        .withColumn("shorter", _without("text", "first"))
+        _windows(texts, reach)
+        .repartition(tasks, "id", "window")
+        .withColumn("first", F.expr("explode(sequence(1, length(letters) + 1))"))
+        .withColumn("shorter", _without("letters", "first"))
         .withColumn("second", F.expr("explode(sequence(first, length(shorter) + 1))"))
-        .select("text", F.xxhash64(_without("shorter", "second")))
+        .select("id", "window", F.xxhash64("window", _without("shorter", "second")).alias("key"))
     )
 
 
-def _piece_keys(texts: DataFrame, slack: int) -> DataFrame:
-    """Keys for the thirds of each text, or with `slack`, for those a near text might have left."""
-    pieces = MAX_EDITS + 1
-    return (
-        texts.withColumn("growth", F.expr(f"explode(sequence(-{slack}, {slack}))"))
-        .withColumn("shift", F.expr(f"explode(sequence(-{slack}, {slack}))"))
-        .withColumn("piece", F.expr(f"explode(sequence(0, {pieces - 1}))"))
-        .withColumn("whole", F.expr("length(text) + growth"))
-        .withColumn("width", F.expr(f"int(whole div {pieces})"))
-        .withColumn("letters", F.expr("substr(text, piece * width + shift + 1, width)"))
-        .select("text", F.xxhash64("whole", "piece", "letters"))
-    )
+def _without(text: str, place: str) -> Column:
+    """The text without the character at a place from 1; a place past the end deletes nothing."""
+    return F.overlay(text, F.lit(""), place, 1)
