@@ -39,7 +39,7 @@ def test_a_stopped_write_is_never_seen(spark, table):
     table.append(frame(spark, SCHEMA, [("b", 2)]))
     assert sorted(tuples(table.read())) == [("a", 1), ("b", 2)]
     (abandoned,) = table.versions.obsolete_folders()
-    assert abandoned.endswith("version=000002-replace")
+    assert abandoned.endswith("version-000002-replace")
 
 
 def test_a_tagged_append_happens_once_even_after_compaction(spark, table):
@@ -51,6 +51,17 @@ def test_a_tagged_append_happens_once_even_after_compaction(spark, table):
     assert len(table.versions.current()) == 1
 
 
+def test_merged_appends_stay_few_and_leave_the_base_alone(spark, table):
+    table.replace(frame(spark, SCHEMA, [("base", -1)]))
+    base, live = table.versions.current(), []
+    for number in range(16):
+        table.append(frame(spark, SCHEMA, [("a", number)]).coalesce(1), f"step{number}")
+        table.versions.merge_appends()
+        live.append(len(table.versions.current()))
+    assert table.versions.current()[:1] == base and 2 < max(live) <= 5
+    assert sorted(tuples(table.read(), "value")) == list(zip(range(-1, 16)))
+
+
 def test_a_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path):
     totals = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     totals.upsert(frame(spark, SCHEMA, [("a", 1), ("b", 2), ("c", 3)]), step=1)
@@ -68,17 +79,28 @@ def test_rewriting_one_season_leaves_the_others_untouched(hostile_spark, tmp_pat
     games = frame(hostile_spark, "games", rows)
     archive = SeasonFolders(hostile_spark, str(tmp_path))
     archive.export(games)
-    archive.export(games)
-    assert archive.read().count() == 4
+    folder = archive.export(games)
+    assert archive.read().count() == hostile_spark.read.parquet(folder).count() == 4
 
-    before = files_under(tmp_path / "season=2020")
-    archive.export(games.where("game_id = 2"))
-    assert files_under(tmp_path / "season=2020") == before
+    before, folders = files_under(tmp_path), archive.folders()
+    rewritten = archive.rewrite_season(games.where("game_id != 1"), 2021)
+    assert before.items() < files_under(tmp_path).items()
+    assert archive.folders() == folders | {2021: f"file:{rewritten}"}
     assert sorted(tuples(archive.read(), "game_id", "season")) == [(0, 2020), (2, 2021), (3, None)]
     assert tuples(archive.read_season(None), "game_id") == [(3,)]
     assert all("season=2021" in file for file in archive.read_season(2021).inputFiles())
 
 
+def test_a_season_that_has_emptied_is_gone(spark, tmp_path):
+    archive = SeasonFolders(spark, str(tmp_path))
+    for start in (None, at("2021-06-01T00:00")):
+        archive.export(frame(spark, "games", [{"game_id": 1, "game_dt": start}]))
+    assert tuples(archive.read(), "game_id", "season") == [(1, 2021)]
+    assert list(archive.folders()) == [2021] and archive.read_season(None).isEmpty()
+    archive.rewrite_season(frame(spark, "games", []), 2021)
+    assert archive.read().isEmpty()
+
+
 def test_stages_lie_in_the_checkpoint_folder_and_short_lived_ones_are_removed(spark):
     with short_lived_stages():
         (file,) = stage(spark.range(1, numPartitions=1)).inputFiles()

@@ -1,4 +1,9 @@
-"""An archive of games with one folder per season, each of which can be read or rewritten alone."""
+"""An archive of games with one folder per season, each of which can be read or rewritten alone.
+
+    version-000001-replace/season=2020/     a full export, which is plain partitioned Parquet
+    version-000001-replace/season=2021/
+    version-000002-append/season=2021/      one season rewritten since
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,46 +12,47 @@ from turnout.functions.games import season
 from turnout.schemas import GAMES
 from turnout.sources.files import Location
 from turnout.sources.tables import read_parquet
-from turnout.sources.versions import REPLACE, Version, VersionedFolder
+from turnout.sources.versions import APPEND, REPLACE, VersionedFolder
 
 # What Spark calls the partition of rows whose partition column is null.
 NO_SEASON = "__HIVE_DEFAULT_PARTITION__"
 
 
 class SeasonFolders:
-    """The folders `season=<year>` under `root`; each is a versioned folder of its own."""
+    """The archive at `root`. Games without a start time are the season None."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
+        self._versions = VersionedFolder(spark, root)
 
-    def export(self, games: DataFrame) -> None:
-        """Replace the seasons that occur in `games`, in one pass, and leave the others alone."""
-        version = self._folder("*").next_version(REPLACE)
-        rows = games.select("*", season(), F.lit(str(version)).alias("version"))
+    def export(self, games: DataFrame) -> str:
+        """Replace the whole archive at once, and return the folder that holds the seasons."""
         # Rebalancing splits a large season over many tasks without scattering a small one.
-        rows.hint("rebalance", "season").write.parquet(
-            self.root, mode="append", partitionBy=["season", "version"]
-        )
-        for folder in self._folders_with(version):
-            folder.commit(version)
+        rows = games.select("*", season()).hint("rebalance", "season")
+        return self._versions.write(REPLACE, rows.write.partitionBy("season").parquet)
+
+    def rewrite_season(self, games: DataFrame, year: int | None) -> str:
+        """Replace one season by those of `games` that are in it, if any, and return its folder."""
+        name = f"season={NO_SEASON if year is None else year}"
+        rows = games.where(F.equal_null(season(), F.lit(year)))
+        version = self._versions.write(APPEND, lambda to: rows.write.parquet(f"{to}/{name}"))
+        return f"{version}/{name}"
+
+    def folders(self) -> dict[int | None, str]:
+        """The folder that now holds each season, for any tool that reads Parquet."""
+        return {
+            None if folder.endswith(NO_SEASON) else int(folder.rpartition("=")[2]): folder
+            for version in self._versions.current_paths()
+            for folder in Location(self.spark, f"{version}/season=*").matches()
+        }
 
     def read(self) -> DataFrame:
         """The games of all seasons."""
-        seasons = Location(self.spark, self._folder("*").path).matches()
-        return self._read([VersionedFolder(self.spark, path) for path in seasons])
+        return self._read(list(self.folders().values()))
 
     def read_season(self, year: int | None) -> DataFrame:
-        """The games of one season, or with None those that have no start time."""
-        return self._read([self._folder(NO_SEASON if year is None else year)])
-
-    def _folder(self, name: int | str) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.root}/season={name}")
-
-    def _folders_with(self, version: Version) -> list[VersionedFolder]:
-        written = Location(self.spark, self._folder("*").folder_of(version)).matches()
-        return [VersionedFolder(self.spark, path.rpartition("/")[0]) for path in written]
+        """The games of one season."""
+        return self._read([folder for held, folder in self.folders().items() if held == year])
 
-    def _read(self, folders: list[VersionedFolder]) -> DataFrame:
-        paths = [path for folder in folders for path in folder.current_paths()]
-        return read_parquet(self.spark, paths, GAMES.stored_schema).select("*", season())
+    def _read(self, folders: list[str]) -> DataFrame:
+        return read_parquet(self.spark, folders, GAMES.stored_schema).select("*", season())

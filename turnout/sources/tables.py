@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.operators.dedup import dedup_last
@@ -34,7 +34,7 @@ class Table:
         self.versions = VersionedFolder(spark, path)
 
     def exists(self) -> bool:
-        return bool(self.versions.committed())
+        return bool(self.versions.current())
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change what this returns."""
@@ -75,13 +75,14 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._changes.exists()
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
+    def read(self, only: DataFrame | None = None, within: Column | str = "true") -> DataFrame:
         """The current rows.
 
         `only` holds values of some or all key columns. It narrows the changes before they are
-        shuffled, so that looking up a few keys does not resolve the whole table.
+        shuffled, so that looking up a few keys does not resolve the whole table. `within` is a
+        condition on the key, which narrows the scan as well.
         """
-        changes = self._changes.read()
+        changes = self._changes.read().where(within)
         if only is not None:
             changes = attach(changes, only.distinct(), only.columns, "left_semi")
         return self._newest(changes).drop("step", "removed")

@@ -2,13 +2,14 @@
 
 Each write goes to a new numbered subfolder and counts once a marker file has been put there:
 
-    games/version=000001-replace/_COMMITTED
-    games/version=000002-append/_COMMITTED
-    games/version=000003-append/              a stopped write, ignored
+    games/version-000001-replace/_COMMITTED
+    games/version-000002-append/_COMMITTED
+    games/version-000003-append/              a stopped write, ignored
 
 The content of the folder is its last `replace` and the appends after it. Nothing is overwritten or
-removed, so a stopped job loses nothing and a running reader is never cut off. There is no locking:
-a folder must have one writer at a time.
+removed, so a stopped job loses nothing and a running reader is never cut off. The subfolders are
+not named like partitions, so other tools do not add them up; give those the current subfolder.
+There is no locking: a folder must have one writer at a time.
 """
 
 from collections.abc import Callable
@@ -22,7 +23,10 @@ APPEND = "append"
 REPLACE = "replace"
 # A replacement whose rows stay where they are; the folder only holds their address.
 LINK = "link"
+# The rows of several appends in one. Its tag is the number of the first of them.
+MERGE = "merge"
 
+PREFIX = "version-"
 COMMIT_MARKER = "_COMMITTED"
 LINK_FILE = "_SOURCE"
 
@@ -36,11 +40,18 @@ class Version(NamedTuple):
 
     @classmethod
     def of_folder(cls, folder: str) -> "Version":
-        number, *rest = folder.rpartition("/version=")[2].split("-", 2)
+        number, *rest = folder.rpartition(f"/{PREFIX}")[2].split("-", 2)
         return cls(int(number), *rest)
 
+    @property
+    def first_covered(self) -> int:
+        """This write takes the place of all from that number on."""
+        if self.mode == MERGE:
+            return int(self.tag)
+        return self.number if self.mode == APPEND else 0
+
     def __str__(self) -> str:
-        return f"{self.number:06d}-{self.mode}" + (f"-{self.tag}" if self.tag else "")
+        return f"{PREFIX}{self.number:06d}-{self.mode}" + (f"-{self.tag}" if self.tag else "")
 
 
 class VersionedFolder:
@@ -51,18 +62,19 @@ class VersionedFolder:
         self.path = path
 
     def folder_of(self, version: Version) -> str:
-        return f"{self.path}/version={version}"
-
-    def committed(self) -> list[Version]:
-        """All finished writes, oldest first."""
-        markers = Location(self.spark, f"{self.path}/version=*/{COMMIT_MARKER}").matches()
-        return sorted(Version.of_folder(marker.rpartition("/")[0]) for marker in markers)
+        return f"{self.path}/{version}"
 
     def current(self) -> list[Version]:
-        """The writes that make up the present content."""
-        versions = self.committed()
-        fresh_starts = (at for at, version in enumerate(versions) if version.mode != APPEND)
-        return versions[max(fresh_starts, default=0) :]
+        """The writes that make up the present content, oldest first.
+
+        This takes one listing, and a look into no folder that a later write has superseded.
+        """
+        live: list[Version] = []
+        for version in reversed(self._started()):
+            superseded = live and version.number >= live[-1].first_covered
+            if not superseded and self._is_committed(version):
+                live.append(version)
+        return live[::-1]
 
     def current_paths(self) -> list[str]:
         """The paths to read for the present content."""
@@ -71,36 +83,34 @@ class VersionedFolder:
     def obsolete_folders(self) -> list[str]:
         """Replaced and abandoned writes, which a retention policy may remove.
 
-        The last tagged write is never among them, as a retry may still look for it.
+        The last tagged append is never among them, as a retry may still look for it.
         """
-        needed = self.current() + [version for version in self.committed() if version.tag][-1:]
+        started, needed = self._started(), self.current()
+        tagged = (it for it in reversed(started) if it.tag and it.mode == APPEND)
+        retried = next(filter(self._is_committed, tagged), None)
         return [
             self.folder_of(version)
-            for version in self._started()
-            if needed and version < max(needed) and version not in needed
+            for version in started
+            if needed and version < needed[-1] and version not in (*needed, retried)
         ]
 
-    def next_version(self, mode: str, tag: str = "") -> Version:
-        """A version that no earlier write has used, finished or not."""
-        highest = max((version.number for version in self._started()), default=0)
-        return Version(highest + 1, mode, tag)
-
     def prepare(self, mode: str, save: Callable[[str], None], tag: str = "") -> Version:
         """Let `save` fill the folder of a new version, which stays unseen until its commit."""
-        version = self.next_version(mode, tag)
+        highest = max((version.number for version in self._started()), default=0)
+        version = Version(highest + 1, mode, tag)
         save(self.folder_of(version))
         return version
 
     def commit(self, version: Version) -> None:
-        Location(self.spark, f"{self.folder_of(version)}/{COMMIT_MARKER}").write_text("")
+        self._marker(version).write_text("")
 
     def write(self, mode: str, save: Callable[[str], None], tag: str = "") -> str:
         """Prepare and commit a version, and return its folder.
 
-        If a write with this tag was committed before, return its folder and write nothing.
+        If such a write with this tag was committed before, return its folder and write nothing.
         """
-        for version in self.committed() if tag else []:
-            if version.tag == tag:
+        for version in self._started() if tag else []:
+            if (version.mode, version.tag) == (mode, tag) and self._is_committed(version):
                 return self.folder_of(version)
         version = self.prepare(mode, save, tag)
         self.commit(version)
@@ -114,10 +124,32 @@ class VersionedFolder:
         address = files.absolute()
         self.write(LINK, lambda to: Location(self.spark, f"{to}/{LINK_FILE}").write_text(address))
 
+    def merge_appends(self) -> None:
+        """Rewrite the recent Parquet appends as one, leaving what they were appended to alone.
+
+        An earlier merge is taken in only once as much again has come after it. So n appends leave
+        about log n folders, and no row is rewritten more often than that.
+        """
+        recent: list[Version] = []
+        for version in reversed(self.current()):
+            later = recent[0].number - version.number if recent else 0
+            if version.mode in (REPLACE, LINK) or version.number - version.first_covered > later:
+                break
+            recent.append(version)
+        if len(recent) > 1:
+            rows = self.spark.read.parquet(*map(self.folder_of, recent), mergeSchema=True)
+            self.commit(self.prepare(MERGE, rows.write.parquet, str(recent[-1].first_covered)))
+
     def _started(self) -> list[Version]:
-        folders = Location(self.spark, f"{self.path}/version=*").matches()
+        folders = Location(self.spark, f"{self.path}/{PREFIX}*").matches()
         return sorted(map(Version.of_folder, folders))
 
+    def _marker(self, version: Version) -> Location:
+        return Location(self.spark, f"{self.folder_of(version)}/{COMMIT_MARKER}")
+
+    def _is_committed(self, version: Version) -> bool:
+        return self._marker(version).exists()
+
     def _data_path(self, version: Version) -> str:
         folder = self.folder_of(version)
         if version.mode == LINK:
