@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,14 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether any file below this folder has such a name. Listing ends at the first."""
+        files = self._system.listFiles(self._path, True)
+        while files.hasNext():
+            if fnmatchcase(files.next().getPath().getName(), pattern):
+                return True
+        return False
+
     def matches(self) -> list[str]:
         """The existing paths that this one matches as a glob pattern."""
         return [found.getPath().toString() for found in self._system.globStatus(self._path) or []]

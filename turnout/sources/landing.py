@@ -12,8 +12,10 @@ Each file is read whole by one task, so parallelism comes from the number of fil
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnout.errors import fail_on_any
 from turnout.operators.ordered import assign_row_ids
@@ -24,16 +26,21 @@ from turnout.sources.csv_files import (
     load_typed_table,
     rejected_records,
 )
+from turnout.sources.files import Location
+from turnout.sources.tables import no_rows
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 BY_ARRIVAL = ("modificationTime", "path")
 BY_NAME = ("path",)
+# The task that wrote a file, and which of its files that is.
+PART_NAME = r"part-(\d+)-[^/]*c(\d+)\.csv$"
+FILES_PER_BROADCAST = 200_000
 
 
 def read_response_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """One row per landed JSON file, in the shape of `feed.response_schema`."""
     subject = f"{feed.subject} {feed.subject_type}"
-    files = _read_files(spark, [folder], "*.json", BY_ARRIVAL, subject)
+    files = _numbered(_scan(spark, folder, "*.json", subject), BY_ARRIVAL)
     return files.selectExpr(
         "file_id AS doc_id", feed.subject, "modificationTime AS fetched_at", "text AS body"
     )
@@ -41,14 +48,18 @@ def read_response_files(spark: SparkSession, folder: str, feed: Feed) -> DataFra
 
 def read_csv_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """One row per CSV file in the `table_name=...` subfolders."""
-    files = _read_files(spark, [folder], "*.csv", BY_ARRIVAL, "table_name string")
+    files = _numbered(_scan(spark, folder, "*.csv", "table_name string"), BY_ARRIVAL)
     return files.selectExpr("file_id", "table_name", "text AS content")
 
 
-def read_csv_folders(spark: SparkSession, folders: Sequence[str], table_name: str) -> DataFrame:
-    """One row per CSV file of a single table, in the order of the files' names."""
-    files = _read_files(spark, folders, "*.csv", BY_NAME)
-    return files.selectExpr("file_id", f"'{table_name}' AS table_name", "text AS content")
+def read_part_files(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
+    """One row per CSV file that Spark wrote to a folder, in the order of their rows."""
+    task, file = (f"bigint(regexp_extract(path, r'{PART_NAME}', {group}))" for group in (1, 2))
+    return _scan(spark, folder, "part-*.csv").selectExpr(
+        f"shiftleft({task}, 20) + {file} AS file_id",
+        f"'{table_name}' AS table_name",
+        "text AS content",
+    )
 
 
 def read_lookup_files(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -56,23 +67,42 @@ def read_lookup_files(spark: SparkSession, folder: str, spec: TableSpec) -> Data
 
     A malformed line stops the job, since skipping it could revive the line it was meant to correct.
     """
-    checked = check_records(read_csv_folders(spark, [folder], spec.name), {spec.name: spec})
+    files = _numbered(_scan(spark, folder, "*.csv"), BY_NAME).selectExpr(
+        "file_id", f"'{spec.name}' AS table_name", "text AS content"
+    )
+    checked = check_records(files, {spec.name: spec})
     fail_on_any(rejected_records(checked).drop("header"), f"malformed lines in {folder}")
     lines = assign_row_ids(load_typed_table(checked, spec), RECORD_ORDER, name="line_no")
     return lines.drop(*RECORD_ORDER)
 
 
-def _read_files(
-    spark: SparkSession,
-    folders: Sequence[str],
-    pattern: str,
-    order: Sequence[str],
-    partition: str = "",
-) -> DataFrame:
-    """The files' UTF-8 `text` without a byte order mark, with a `file_id` from 1 in `order`."""
+def _scan(spark: SparkSession, folder: str, pattern: str, partition: str = "") -> DataFrame:
+    """The files' UTF-8 `text` without a byte order mark."""
     schema = f"{FILE_SCHEMA}, {partition}" if partition else FILE_SCHEMA
-    files = spark.read.load(list(folders), "binaryFile", schema, pathGlobFilter=pattern)
-    numbers = assign_row_ids(files.select(*order), order, name="file_id").select("path", "file_id")
-    return files.join(numbers, "path").selectExpr(
+    files = spark.read.load(folder, "binaryFile", schema, pathGlobFilter=pattern)
+    if partition and not Location(spark, folder).holds(pattern):
+        # Without a file, Spark takes the partition column for a column of the files.
+        files = no_rows(spark, schema)
+    return files.selectExpr(
         "* EXCEPT (content)", r"trim(LEADING '\uFEFF' FROM string(content)) AS text"
     )
+
+
+def _numbered(files: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a `file_id` from 1 in `order`, without moving the files' contents.
+
+    The numbers come from the listing alone and go to the files in lots of bounded size. Each lot
+    scans only the span of time in which its files landed.
+    """
+    listing = files.select("path", "modificationTime")
+    numbers = assign_row_ids(listing, order, name="file_id").selectExpr(
+        "*", f"file_id div {FILES_PER_BROADCAST} AS lot", "unix_micros(modificationTime) AS landed"
+    )
+
+    def one_lot(lot: int, *span: int) -> DataFrame:
+        in_span = F.col("modificationTime").between(*(F.timestamp_micros(F.lit(it)) for it in span))
+        own_numbers = numbers.where(F.col("lot") == lot).select("path", "file_id")
+        return files.where(in_span).join(F.broadcast(own_numbers), "path")
+
+    lots = numbers.groupBy("lot").agg(F.min("landed"), F.max("landed")).collect()
+    return reduce(DataFrame.union, (one_lot(*lot) for lot in lots or [(0, 0, 0)]))

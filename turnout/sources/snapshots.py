@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.times import instant_text
 from turnout.schemas import TableSpec
-from turnout.sources.landing import read_csv_folders
+from turnout.sources.landing import read_part_files
 from turnout.sources.versions import REPLACE, VersionedFolder
 
 CSV_OPTIONS = {
@@ -27,17 +27,33 @@ def write_csv_snapshot(rows: DataFrame, spec: TableSpec, path: str) -> str:
     return snapshot.write(REPLACE, fields.write.options(**CSV_OPTIONS).csv)
 
 
-def read_csv_snapshot(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
-    """The files of the current snapshot, in the shape that a load takes."""
+def snapshot_folder(spark: SparkSession, path: str) -> str:
+    """The folder with the files of the current snapshot and no others, for any tool to read."""
     folders = VersionedFolder(spark, path).current_paths()
     if not folders:
         raise FileNotFoundError(f"No snapshot at {path}")
-    return read_csv_folders(spark, folders, spec.name)
+    return folders[-1]
+
+
+def read_csv_snapshot(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
+    """The files of the current snapshot, in the shape that a load takes."""
+    return read_part_files(spark, snapshot_folder(spark, path), spec.name)
+
+
+def csv_record(spec: TableSpec) -> Column:
+    """A row of the table as a snapshot has it, without the line ending."""
+
+    def quoted_if_needed(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
+
+    fields = (_field(name, sql_type).cast("string") for name, sql_type in spec.columns.items())
+    return F.array_join(F.transform(F.array(*fields), quoted_if_needed), ",", "")
 
 
-def _field(name: str, sql_type: str) -> Column | str:
+def _field(name: str, sql_type: str) -> Column:
     if sql_type == "timestamp":
         return instant_text(name).alias(name)
     if sql_type == "boolean":
         return F.col(name).cast("int")
-    return name
+    return F.col(name)
