@@ -6,21 +6,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import tuples, write_inputs
-from tests.comparing import assert_matches_sql, assert_same_table, run_sql
+from tests.comparing import assert_matches_sql, assert_same_table, duckdb_over, run_sql
 from tests.stopping import Stopped, stop_before_commit
 from turnout.cli import main
+from turnout.equivalent_sql import equivalent_sql
 from turnout.errors import FaultyInput
 from turnout.ingest.queries import flatten_games, validate_schedules
-from turnout.plans.load import load_warehouse
+from turnout.plans.load import load_snapshots, load_warehouse
+from turnout.plans.queries import REPORT_RATIOS, keep_reports_current
+from turnout.plans.refresh import refresh_all
 from turnout.schemas import STORED_TABLES
 from turnout.sources.inputs import read_input
 from turnout.sources.seasons import SeasonFolders
 from turnout.warehouse.appends import append_new_games, highest_id
 from turnout.warehouse.corrections import merge_game_corrections
+from turnout.warehouse.store import Warehouse
 
 
 def versions(warehouse) -> dict:
-    return {name: warehouse.table(name).versions.committed() for name in STORED_TABLES}
+    return {name: warehouse.table(name).versions.current() for name in STORED_TABLES}
 
 
 def revenue_file(folder: Path, content: str) -> str:
@@ -93,6 +97,51 @@ def test_a_stopped_merge_loses_nothing_and_a_repeated_one_changes_nothing(wareho
     assert_same_table(again.toArrow(), unchanged.toArrow())
 
 
+def test_loading_the_snapshots_gives_the_tables_of_a_refresh(spark, warehouse, awkward_dir):
+    def tables() -> list:
+        return [rows.replace("", None).toArrow() for rows in warehouse.read_tables().values()]
+
+    refresh_all(warehouse, awkward_dir)
+    refreshed, written = tables(), versions(warehouse)
+    load_snapshots(warehouse, awkward_dir)
+    assert versions(warehouse) == written
+
+    load_snapshots(warehouse, awkward_dir, reload=True)
+    for loaded, expected in zip(tables(), refreshed):
+        assert_same_table(loaded, expected)
+    assert not warehouse.table("games").read_traced(file_id="bigint").isEmpty()
+    with pytest.raises(FaultyInput, match="malformed"):
+        load_snapshots(warehouse, awkward_dir, strict=True)
+
+    later = spark.newSession()
+    Warehouse.existing(later, warehouse.root).register_views()
+    assert later.table("events_and_scores").count() == spark.table("events_and_scores").count()
+    assert not later.table("attendance_ratio_avg").isEmpty()
+
+
+def test_the_named_reports_follow_a_load_an_append_a_merge_and_a_stream(spark, sample_dir):
+    loaded = Warehouse.trial(spark).start_from(sample_dir)
+    load_warehouse(loaded, sample_dir)
+    # Ids do not matter to the reports' sizes and ratios.
+    games_after = {
+        "load": "FROM games",
+        "append": f"FROM games UNION ALL BY NAME ({equivalent_sql('append_new_games')})",
+        "merge": f"SELECT * EXCLUDE merge_action FROM ({equivalent_sql('merge_game_corrections')})",
+        "stream": f"""FROM games UNION ALL BY NAME SELECT * EXCLUDE doc_id
+            FROM ({equivalent_sql("stream_feed_games")}) ANTI JOIN games USING (game_id)""",
+    }
+    expected = {}
+    with duckdb_over(sample_dir) as database:
+        for name, rows in loaded.read_tables().items():
+            database.from_arrow(rows.toArrow()).create_view(name)
+        for stage, statement in games_after.items():
+            database.from_arrow(database.sql(statement).to_arrow_table()).create_view("games")
+            for report, ratio in (REPORT_RATIOS | {"missing_attendance_data": "NULL"}).items():
+                summary = f"SELECT count(*), avg({ratio}) FROM ({equivalent_sql(report)})"
+                expected[stage, report] = pytest.approx(database.sql(summary).fetchall()[0])
+    assert {row[:2]: row[2:] for row in tuples(keep_reports_current(spark, sample_dir))} == expected
+
+
 def test_checks_of_the_schedules_quarantine_what_they_find(spark, warehouse, awkward_dir):
     with pytest.raises(FaultyInput, match="schedule events are faulty"):
         validate_schedules(spark, awkward_dir, warehouse, strict=True)
@@ -112,7 +161,7 @@ def test_exports_can_be_appended_merged_and_archived_from_the_command_line(
     main(["append", awkward_dir, warehouse.root])
     main(["compact", warehouse.root])
     obsolete = [Path(line).name for line in capsys.readouterr().out.splitlines()]
-    assert obsolete == ["version=000001-link", "version=000002-append"]
+    assert obsolete == ["version-000001-link", "version-000002-append"]
 
     main(["merge", awkward_dir, warehouse.root])
     main(["archive", warehouse.root, str(tmp_path / "archive")])

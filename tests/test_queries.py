@@ -64,7 +64,7 @@ def test_query_matches_its_statement(request, results, name, case):
 @pytest.mark.parametrize("case", ["awkward", "empty"])
 @pytest.mark.parametrize("name", UNSTATED)
 def test_estimating_query_has_rows_exactly_when_there_is_data(results, name, case):
-    always_lists_its_terms = name == "promotion_effect_model"
+    always_lists_its_terms = name in ("promotion_effect_model", "keep_reports_current")
     has_rows = results[name, case].result().num_rows > 0
     assert has_rows == (case == "awkward" or always_lists_its_terms)
 

@@ -127,6 +127,8 @@ def test_games_can_be_built_as_of_an_earlier_time(warehouse, landing):
     [
         ({"venue": "Harbour Park"}, "unknown_venue", "Harbour Park"),
         ({"scores": (5, None)}, "missing_field", "missing_field"),
+        ({"scores": ("five", 3)}, "missing_field", "missing_field"),
+        ({"attendance": {"paid": 5}}, "missing_field", "missing_field"),
         ({"away": "HAR"}, "competitors", "competitors"),
     ],
 )
@@ -165,11 +167,27 @@ def test_a_team_without_a_schedule_is_reported_or_stops_a_strict_build(warehouse
     assert tuples(warehouse.read_quarantine("teams_without_schedule")) == [("ML",)]
 
 
+def test_numbers_may_come_as_text_or_as_floats(warehouse, landing):
+    loose = SEASON[0]._replace(attendance=100.0, scores=("3", 2.9))
+    games = build_games(warehouse, land_league(landing, (loose,)), strict=True)
+    assert tuples(games, "attendance", "score", "opponent_score") == [(100, 3, 2)]
+
+
+def test_a_build_reports_the_newest_fetch_that_it_passed_over(warehouse, landing):
+    data_dir = land_league(landing)
+    # Made-up error pages, one that lands before the document and one after it.
+    for name in ("earlier", "then"):
+        land(landing, f"team_schedules/abbr=ML/{name}.json", f"<html>{name}</html>")
+    assert build_games(warehouse, data_dir, strict=True).count() == 7
+    passed_over = warehouse.read_quarantine("passed_over_schedules")
+    assert tuples(passed_over, "abbr", "body") == [("ML", "<html>then</html>")]
+
+
 def test_replaying_again_adds_no_game_but_notices_new_faults(warehouse, landing):
     for spoilt in (1, 2):
         faulty = (game._replace(venue="Nowhere") for game in SEASON[:spoilt])
         replay_refreshes(warehouse, land_league(landing, (*faulty, *SEASON[spoilt:])))
-        assert warehouse.table("games").read().count() == 6
+        assert warehouse.spark.sql("SELECT * FROM games").count() == 6
         assert warehouse.read_quarantine("faulty_events_2023_07").count() == 2 * spoilt
 
 
@@ -179,8 +197,8 @@ def test_the_stages_can_be_run_one_by_one_from_the_command_line(
     data_dir = land_league(landing)
     assert main(["dimensions", data_dir, warehouse.root, "--strict"]) == 0
     assert main(["games", data_dir, warehouse.root, "--as-of", "2023-08-01T00:00Z"]) == 0
-    assert main(["snapshots", warehouse.root]) == 0
-    assert main(["load", data_dir, warehouse.root]) == 0
+    assert warehouse.spark.read.csv(capsys.readouterr().out.split()[0], header=True).count() == 3
+    assert main(["snapshots", data_dir, warehouse.root, "--strict"]) == 0
     assert contents(warehouse) == contents(refreshed)
 
     main(["sql", warehouse.root, "SELECT game_id FROM missing_attendance_data"])

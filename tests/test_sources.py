@@ -2,16 +2,20 @@
 
 import csv
 import io
+import os
 from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.builders import at, frame, tuples
+from tests.planning import physical_plan
 from turnout.errors import FaultyInput
 from turnout.schemas import GAMES, SCHEDULE_FEED, VENUES
+from turnout.sources import feeds
 from turnout.sources.csv_files import check_records, load_typed_table, read_records
-from turnout.sources.feeds import newest_documents, readable_documents, unreadable_responses
+from turnout.sources.feeds import Reading, newest_documents, newest_fetches, parse_outcomes
 from turnout.sources.inputs import read_input
 from turnout.sources.snapshots import read_csv_snapshot, write_csv_snapshot
 
@@ -33,6 +37,10 @@ UNREADABLE = [
     '{"events": [], "next": tru}',
     '{"events": [], "ratio": NaN}',
     '{"events": [],}',
+    '{"events":[]}],"x":[1',
+    '{"events":[]}],"complete":true} <html>',
+    '{"events":[]},{"seal":0}]} <html>',
+    '{}],"parts":[{"seal":0},{"events":[]}',
 ]
 
 
@@ -46,9 +54,10 @@ def csv_files(spark, table, *contents):
 
 
 def test_only_wholly_valid_json_with_its_top_key_is_readable(spark):
-    landed = responses(spark, READABLE + UNREADABLE)
-    assert tuples(readable_documents(landed, SCHEDULE_FEED), "doc_id") == [(0,), (1,)]
-    assert tuples(unreadable_responses(landed, SCHEDULE_FEED), "body") == list(zip(UNREADABLE))
+    outcomes = parse_outcomes(responses(spark, READABLE + UNREADABLE), SCHEDULE_FEED)
+    documents, unreadable = Reading.of(outcomes, SCHEDULE_FEED)
+    assert tuples(documents, "doc_id") == [(0,), (1,)]
+    assert tuples(unreadable, "body") == list(zip(UNREADABLE))
 
 
 def test_a_failed_fetch_does_not_hide_the_last_good_one(spark):
@@ -56,6 +65,44 @@ def test_a_failed_fetch_does_not_hide_the_last_good_one(spark):
     assert tuples(newest, "doc_id") == [(1,)]
 
 
+def test_older_fetches_are_parsed_only_where_the_newest_failed(hostile_spark, monkeypatch):
+    good, bad, parsed = READABLE[0], UNREADABLE[3], set()
+    history = {"FINE": [bad, good, good], "DEEP": [bad, good, good, bad, bad, bad], "NONE": [bad]}
+    fetches = [(abbr, body) for abbr in history for body in history[abbr]]
+    rows = [(-n, abbr, at(f"2024-05-01T0{n}:00"), body) for n, (abbr, body) in enumerate(fetches)]
+
+    def recording(landed, feed):
+        parsed.update(-row.doc_id for row in landed.collect())
+        return parse_outcomes(landed, feed)
+
+    monkeypatch.setattr(feeds, "parse_outcomes", recording)
+    landed = frame(hostile_spark, "team_schedules", rows)
+    documents, passed_over = newest_fetches(landed, SCHEDULE_FEED)
+    assert sorted(tuples(documents, "abbr", "doc_id")) == [("DEEP", -5), ("FINE", -2)]
+    assert sorted(tuples(passed_over, "doc_id", "body")) == [(-n, bad) for n in (9, 8, 7, 6)]
+    assert parsed == set(range(2, 10))
+
+
+def test_landed_files_are_numbered_without_a_shuffle(hostile_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("turnout.sources.landing.FILES_PER_BROADCAST", 2)
+    folder = tmp_path / "team_schedules" / "abbr=HAR"
+    folder.mkdir(parents=True)
+    assert read_input(hostile_spark, str(tmp_path), "team_schedules").isEmpty()
+    for name, second in zip("abcde", (9, 5, 5, 5, 1)):
+        (folder / f"{name}.json").write_text(name)
+        os.utime(folder / f"{name}.json", (second, second))
+    landed = read_input(hostile_spark, str(tmp_path), "team_schedules")
+    assert sorted(tuples(landed, "doc_id", "body")) == list(enumerate("ebcda", 1))
+    assert " Exchange " not in physical_plan(landed)
+
+
+def test_reading_leaves_the_session_as_it_was(spark, sample_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_input(session, sample_dir, "games")
+    assert session.conf.getAll == before
+
+
 def test_random_text_splits_as_the_standard_library_splits_it(spark):
     random = Random(1)
     pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "a", " ", "\\", "é🎬"]
@@ -118,6 +165,16 @@ def test_an_empty_snapshot_replaces_a_full_one(spark, tmp_path):
     assert tuples(files, "content") == [(",".join(VENUES.columns) + "\n",)]
 
 
+def test_other_tools_never_see_two_snapshots_at_once(hostile_spark, tmp_path):
+    venues = frame(hostile_spark, "venues", [{"venue_id": 1}])
+    for _ in range(2):
+        folder = write_csv_snapshot(venues, VENUES, str(tmp_path))
+    assert hostile_spark.read.csv(folder, header=True).count() == 1
+    with pytest.raises(AnalysisException):
+        hostile_spark.read.csv(str(tmp_path), header=True)
+    assert "Exchange" not in physical_plan(read_csv_snapshot(hostile_spark, VENUES, str(tmp_path)))
+
+
 def test_a_lookup_file_is_numbered_and_a_malformed_line_stops_the_job(spark, tmp_path):
     file = tmp_path / "venue_timezones" / "zones.csv"
     file.parent.mkdir()

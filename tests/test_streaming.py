@@ -1,6 +1,7 @@
 """Batch boundaries, restarts and crashes do not change what a stream produces."""
 
 import os
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import arrow_table, at, frame, tuples
 from tests.comparing import assert_matches_sql, run_sql
+from tests.planning import written_inputs
 from tests.stopping import Stopped, stop_before_commit
 from turnout.catalog import STREAMS
 from turnout.streaming.games import AppendGames, FeedGames
@@ -20,7 +22,7 @@ LAST_WRITES = {
     "feed_games": "tables/games",
     "append_games": "tables/games",
     "daily_attendance": "totals",
-    "venue_fill": "arrivals",
+    "venue_fill": "venue_fill/games",
     "homestands": "homestands/homestands",
     "feed_health": "heard",
     "promotion_results": "promotion_results/results",
@@ -88,12 +90,58 @@ def test_a_stream_ends_up_the_same_whatever_happens_on_the_way(
     assert_matches_sql(run(), f"stream_{name}", awkward_dir)
 
 
+@pytest.mark.parametrize("name", [name for name, job in STREAMS.items() if job.order])
+def test_a_file_out_of_order_stops_a_stream_unless_any_order_will_do(
+    warehouse, empty_dir, tmp_path, name
+):
+    job = STREAMS[name]
+    landing = Landing(tmp_path / "landing", job.source, empty_dir)
+    fetch = {"abbr": "HAR", "fetched_at": at("2023-06-01T00:00")}
+    for numbers in ([5], [], [3]):
+        rows = [export(n, 7, doc_id=n, game_dt=fetch["fetched_at"], **fetch) for n in numbers]
+        landing.add(arrow_table(job.source, rows))
+    settings, started = warehouse.spark.conf.getAll, job(warehouse, landing.data_dir)
+    with pytest.raises(StreamingQueryException, match=f"{job.order} 3 came after 5"):
+        started.catch_up(files_per_batch=1)
+    assert warehouse.spark.conf.getAll == settings
+
+    before, started.order = tuples(started.result()), None
+    assert tuples(started.catch_up()) == before
+
+
+def test_many_batches_leave_few_live_folders_and_current_views(warehouse, empty_dir, tmp_path):
+    landing = Landing(tmp_path / "landing", "incoming_games", empty_dir)
+    for number in range(12):
+        landing.add(arrow_table("incoming_games", [export(number, number, attendance=0)]))
+    job = AppendGames(warehouse, landing.data_dir)
+    job.steps_per_compaction = 2
+    job.catch_up(files_per_batch=1)
+    assert warehouse.spark.sql("SELECT * FROM games").count() == 12
+    assert len(warehouse.table("games").versions.current()) <= 4
+    assert len(warehouse.quarantine_folder("streamed_keyless_rows").current()) <= 4
+
+
+def test_venue_fill_reads_the_stored_games_only_at_its_first_start(warehouse, empty_dir, tmp_path):
+    landing = Landing(tmp_path / "landing", "incoming_games", empty_dir)
+    stored = [export(0, number, attendance=10 * number) for number in (1, 2, 3)]
+    warehouse.table("venues").replace(frame(warehouse.spark, "venues", [(1, 1, "Park", 100)]))
+    warehouse.table("games").replace(frame(warehouse.spark, "games", stored))
+    job = VenueFill(warehouse, landing.data_dir)
+    landing.add(arrow_table("incoming_games", [export(1, 1, attendance=25)]))
+    with written_inputs() as files:
+        assert tuples(job.catch_up()) == [(1, 3, 0.25, 20, 30)]
+    assert files and not [file for file in files if "/tables/games/" in file]
+
+
 def test_a_late_game_joins_two_homestands(warehouse, empty_dir, tmp_path):
     landing = Landing(tmp_path / "landing", "incoming_games", empty_dir)
-    job = Homestands(warehouse, landing.data_dir)
+    job, row_numbers = Homestands(warehouse, landing.data_dir), count()
 
     def arrive(*days: int) -> list[tuple]:
-        games = [export(n, n, game_dt=at(f"2023-05-{n}T00:00"), attendance=n) for n in days]
+        games = [
+            export(next(row_numbers), day, game_dt=at(f"2023-05-{day}T00:00"), attendance=day)
+            for day in days
+        ]
         landing.add(arrow_table("incoming_games", games))
         return tuples(job.catch_up().orderBy("first_game_dt"), "game_count", "total_attendance")
 

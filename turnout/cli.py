@@ -12,11 +12,11 @@ from turnout.errors import FaultyInput
 from turnout.plans.extract import build_dimensions, build_games
 from turnout.plans.load import load_snapshots, load_warehouse
 from turnout.plans.refresh import refresh_all, replay_refreshes
-from turnout.reports.views import register_views
-from turnout.schemas import GAMES
+from turnout.schemas import GAMES, TEAMS, VENUES
 from turnout.session import build_session
 from turnout.sources.inputs import read_input
 from turnout.sources.seasons import SeasonFolders
+from turnout.sources.snapshots import snapshot_folder
 from turnout.warehouse.appends import append_new_games
 from turnout.warehouse.corrections import merge_game_corrections
 from turnout.warehouse.store import Warehouse
@@ -41,6 +41,8 @@ ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "stop on faulty input, don't quarantine it"},
     "--reload": {"action": "store_true", "help": "rebuild the tables instead of appending"},
     "--as-of": {"type": instant, "help": "leave out games that had not finished by this instant"},
+    "--season": {"type": int, "help": "rewrite only this season"},
+    "--any-order": {"action": "store_true", "help": "take rows that land late as they come"},
     "--every": {"help": "keep running and look for files this often, like '1 minute'"},
     "--files-per-batch": {"type": int, "help": "take at most this many files at a time"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
@@ -49,25 +51,26 @@ ARGUMENTS = {
 
 
 def refresh(spark: SparkSession, options: Options) -> None:
-    """Turn the feeds and hand-kept files into snapshots and load them."""
+    """Turn the feeds and hand-kept files into snapshots, load them, and print their folders."""
+    warehouse = Warehouse(spark, options.warehouse)
     refresh_all(
-        Warehouse(spark, options.warehouse),
-        options.data,
-        reload=options.reload,
-        strict=options.strict,
-        as_of=options.as_of,
+        warehouse, options.data, reload=options.reload, strict=options.strict, as_of=options.as_of
     )
+    _print_snapshots(warehouse, TEAMS.name, VENUES.name, GAMES.name)
 
 
 def dimensions(spark: SparkSession, options: Options) -> None:
-    """Only replace the teams and venues snapshots."""
-    build_dimensions(Warehouse(spark, options.warehouse), options.data, strict=options.strict)
+    """Only replace the teams and venues snapshots, and print their folders."""
+    warehouse = Warehouse(spark, options.warehouse)
+    build_dimensions(warehouse, options.data, strict=options.strict)
+    _print_snapshots(warehouse, TEAMS.name, VENUES.name)
 
 
 def games(spark: SparkSession, options: Options) -> None:
-    """Only replace the games snapshot."""
+    """Only replace the games snapshot, and print its folder."""
     warehouse = Warehouse(spark, options.warehouse)
     build_games(warehouse, options.data, strict=options.strict, as_of=options.as_of)
+    _print_snapshots(warehouse, GAMES.name)
 
 
 def load(spark: SparkSession, options: Options) -> None:
@@ -77,8 +80,9 @@ def load(spark: SparkSession, options: Options) -> None:
 
 
 def snapshots(spark: SparkSession, options: Options) -> None:
-    """Only load the warehouse's own snapshots."""
-    load_snapshots(Warehouse(spark, options.warehouse), reload=options.reload)
+    """Only load the warehouse's own snapshots and the data folder's hand-kept files."""
+    warehouse = Warehouse(spark, options.warehouse)
+    load_snapshots(warehouse, options.data, reload=options.reload, strict=options.strict)
 
 
 def adopt(spark: SparkSession, options: Options) -> None:
@@ -104,9 +108,14 @@ def merge(spark: SparkSession, options: Options) -> None:
 
 
 def archive(spark: SparkSession, options: Options) -> None:
-    """Export the stored games to one folder per season."""
+    """Export the stored games to one folder per season, and print each season's folder."""
     stored = Warehouse.existing(spark, options.warehouse).table(GAMES.name)
-    SeasonFolders(spark, options.target).export(stored.read())
+    seasons = SeasonFolders(spark, options.target)
+    if options.season is None:
+        seasons.export(stored.read())
+    else:
+        seasons.rewrite_season(stored.read(), options.season)
+    print(*seasons.folders().values(), sep="\n")
 
 
 def compact(spark: SparkSession, options: Options) -> None:
@@ -120,12 +129,14 @@ def compact(spark: SparkSession, options: Options) -> None:
 def stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job from where it last stopped."""
     job = STREAMS[options.stream](Warehouse(spark, options.warehouse), options.data)
+    if options.any_order:
+        job.order = None
     job.start(options.every, options.files_per_batch).awaitTermination()
 
 
 def sql(spark: SparkSession, options: Options) -> None:
     """Run SQL over a warehouse."""
-    register_views(Warehouse.existing(spark, options.warehouse).read_tables())
+    Warehouse.existing(spark, options.warehouse).register_views()
     _deliver(spark.sql(options.statement), options)
 
 
@@ -139,14 +150,14 @@ COMMANDS: dict[Callable[[SparkSession, Options], None], tuple[str, ...]] = {
     dimensions: ("data", "warehouse", "--strict"),
     games: ("data", "warehouse", "--strict", "--as-of"),
     load: ("data", "warehouse", "--reload", "--strict"),
-    snapshots: ("warehouse", "--reload"),
+    snapshots: ("data", "warehouse", "--reload", "--strict"),
     adopt: ("data", "warehouse"),
     replay: ("data", "warehouse"),
     append: ("data", "warehouse"),
     merge: ("data", "warehouse"),
-    archive: ("warehouse", "target"),
+    archive: ("warehouse", "target", "--season"),
     compact: ("warehouse",),
-    stream: ("stream", "data", "warehouse", "--every", "--files-per-batch"),
+    stream: ("stream", "data", "warehouse", "--every", "--files-per-batch", "--any-order"),
     sql: ("warehouse", "statement", "--output", "--show"),
     query: ("query", "data", "--output", "--show"),
 }
@@ -178,6 +189,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_snapshots(warehouse: Warehouse, *names: str) -> None:
+    for name in names:
+        print(snapshot_folder(warehouse.spark, warehouse.snapshot_path(name)))
+
+
 def _deliver(result: DataFrame, options: Options) -> None:
     if options.output:
         result.write.parquet(options.output)

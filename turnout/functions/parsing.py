@@ -30,6 +30,16 @@ def parse_boolean(text: Column) -> Column:
     return convert(F.when(text.isin(*BOOLEAN_SPELLINGS), text), "boolean")
 
 
+def parse_count(text: Column) -> Column:
+    """A number from a feed, such as `3`, `100.0` or `1e3`, without its fraction."""
+    return F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint"))
+
+
+def parse_flag(text: Column) -> Column:
+    """A yes or no from a feed: `true` or `false` in any case, `1` or `0`."""
+    return convert(F.when(F.lower(text).isin("true", "false", "1", "0"), text), "boolean")
+
+
 def parse_date(text: Column) -> Column:
     """A real calendar date written `yyyy-MM-dd`."""
     # This runs on every game in many joins, and a pattern would cost several times the cast. With

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.functions.parsing import parse_integer
+from turnout.functions.parsing import parse_count, parse_flag, parse_integer
 from turnout.operators.joins import attach
 from turnout.schemas import DETAILS_FEED, DIRECTORY_FEED, TEAMS, VENUES
 from turnout.sources.feeds import newest_documents
@@ -69,9 +69,9 @@ def extract_venues(documents: DataFrame) -> DataFrame:
         {
             "venue_id": parse_integer(_venue_field("id")),
             "venue_name": _venue_field("fullName"),
-            "capacity": _venue_field("capacity"),
-            "indoor": _venue_field("indoor"),
-            "grass": _venue_field("grass"),
+            "capacity": parse_count(_venue_field("capacity")),
+            "indoor": parse_flag(_venue_field("indoor")),
+            "grass": parse_flag(_venue_field("grass")),
             "city": _venue_field("address.city"),
             "state": _venue_field("address.state"),
             "zipcode": _venue_field("address.zipCode"),

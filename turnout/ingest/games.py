@@ -18,8 +18,7 @@ from turnout.ingest.schedules import (
 )
 from turnout.operators.dedup import dedup_first
 from turnout.schemas import GAMES, SCHEDULE_FEED
-from turnout.sources.feeds import newest_documents, readable_documents
-from turnout.sources.scratch import stage
+from turnout.sources.feeds import Reading, newest_fetches
 
 EVENT_ORDER = ("doc_id", "event_pos")
 REQUIRED_FIELDS = ("attendance", "neutral_site", "own.homeAway", *SIDE_COLUMNS)
@@ -37,9 +36,13 @@ FAULTS = {
 }
 
 
-def scan_schedules(responses: DataFrame, teams: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Each of `teams`, one row per `abbr`, with its newest readable schedule for each `per`."""
-    return newest_documents(responses, SCHEDULE_FEED, per).join(teams, "abbr")
+def scan_schedules(responses: DataFrame, teams: DataFrame, per: Sequence[str] = ()) -> Reading:
+    """Each of `teams`, one row per `abbr`, with its newest readable schedule for each `per`.
+
+    The unreadable side has the newer fetches that were passed over.
+    """
+    newest = newest_fetches(responses, SCHEDULE_FEED, teams, per)
+    return newest._replace(documents=newest.documents.join(teams, "abbr"))
 
 
 def check_competitions(
@@ -90,12 +93,6 @@ def home_games(verdicts: DataFrame, *keep: str) -> DataFrame:
     return derive_outcome(localize_game_time(sound)).select(*GAMES.columns, *EVENT_ORDER, *keep)
 
 
-def teams_without_schedule(
-    teams: DataFrame, responses: DataFrame, verdicts: DataFrame
-) -> DataFrame:
-    """The teams with no readable schedule. Only those without a verdict are looked at again."""
-    heard = verdicts.select("abbr").distinct()
-    # Staged, so that Spark sees how few they are before it would shuffle all bodies to meet them.
-    silent = stage(teams.select("abbr").join(heard, "abbr", "left_anti"))
-    readable = readable_documents(responses.join(silent, "abbr", "left_semi"), SCHEDULE_FEED)
-    return silent.join(readable.select("abbr").distinct(), "abbr", "left_anti")
+def teams_without_schedule(teams: DataFrame, schedules: DataFrame) -> DataFrame:
+    """The teams for which `scan_schedules` found no document."""
+    return teams.select("abbr").join(schedules, "abbr", "left_anti")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from turnout.errors import fail_on_any
 from turnout.ingest import dimensions, games, history, lookups, readers, schedules
 from turnout.schemas import DETAILS_FEED, DIRECTORY_FEED, SCHEDULE_FEED, VENUES, Feed
-from turnout.sources.feeds import readable_documents, unreadable_responses
+from turnout.sources.feeds import Reading, parse_outcomes, readable_documents
 from turnout.sources.inputs import read_input
 from turnout.sources.scratch import stage
 from turnout.warehouse.store import Warehouse
@@ -69,7 +69,7 @@ def venue_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schedule document that a refresh uses for each team, and the length of its list."""
     teams = dimensions.followed_teams(readers.read_dimensions(spark, data_dir))
-    newest = games.scan_schedules(read_input(spark, data_dir, "team_schedules"), teams)
+    newest = games.scan_schedules(read_input(spark, data_dir, "team_schedules"), teams).documents
     return newest.selectExpr("abbr", "doc_id", "fetched_at", "size(events) AS event_count")
 
 
@@ -174,8 +174,9 @@ def fill_at_game_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _set_unreadable_aside(warehouse: Warehouse, data_dir: str, feed: Feed) -> DataFrame:
     responses = read_input(warehouse.spark, data_dir, feed.name)
-    warehouse.quarantine(f"unreadable_{feed.name}", unreadable_responses(responses, feed))
-    return readable_documents(responses, feed)
+    reading = Reading.of(stage(parse_outcomes(responses, feed)), feed)
+    warehouse.quarantine(f"unreadable_{feed.name}", reading.unreadable)
+    return reading.documents
 
 
 def _read_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,6 @@ def read_feed_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound, finished home games in the listed teams' newest schedules."""
     dimensions = stage(read_dimensions(spark, data_dir))
     responses = read_input(spark, data_dir, "team_schedules")
-    schedules = scan_schedules(responses, followed_teams(dimensions))
+    schedules = scan_schedules(responses, followed_teams(dimensions)).documents
     lookup = read_venue_lookup(spark, data_dir, dimensions)
     return home_games(judge_events(check_competitions(schedules, lookup)))

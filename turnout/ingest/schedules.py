@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.columns import evaluated_once
-from turnout.functions.parsing import parse_instant, parse_integer
+from turnout.functions.parsing import parse_count, parse_flag, parse_instant, parse_integer
 from turnout.functions.text import join_notes
 from turnout.functions.times import MICROS_PER_HOUR, micros_between
 
@@ -70,14 +70,16 @@ def explode_competitions(events: DataFrame, keep_empty: bool = False) -> DataFra
         events.selectExpr(
             "* EXCEPT (competitions)", f"{explode}(competitions) AS (comp_pos, competition)"
         )
-        .withColumn("notes", join_notes("competition.notes.headline"))
-        .selectExpr(
-            "* EXCEPT (competition)",
-            "competition.venue.fullName AS venue_name",
-            "competition.attendance",
-            "competition.neutralSite AS neutral_site",
-            "competition.competitors",
+        .withColumns(
+            {
+                "notes": join_notes("competition.notes.headline"),
+                "venue_name": F.col("competition.venue.fullName"),
+                "attendance": parse_count(F.col("competition.attendance")),
+                "neutral_site": parse_flag(F.col("competition.neutralSite")),
+                "competitors": F.col("competition.competitors"),
+            }
         )
+        .drop("competition")
     )
 
 
@@ -105,15 +107,15 @@ def pivot_competitors(competitions: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             "own.team.abbreviation AS team_abbr",
-            "try_cast(own.score.value AS bigint) AS score",
             "opponent.team.abbreviation AS opponent_team_abbr",
-            "try_cast(opponent.score.value AS bigint) AS opponent_score",
             "own.homeAway <=> 'home' AS home",
         )
         .withColumns(
             {
                 "team_id": parse_integer(F.col("own.id")),
+                "score": parse_count(F.col("own.score.value")),
                 "opponent_team_id": parse_integer(F.col("opponent.id")),
+                "opponent_score": parse_count(F.col("opponent.score.value")),
             }
         )
     )

@@ -77,19 +77,23 @@ def build_games(
     """Replace the games snapshot by the finished home games in the newest schedules; return them.
 
     Faulty events and teams without a readable schedule are quarantined, or with `strict` stop the
-    job before it writes anything. `as_of` leaves out games that had not finished by then. Pass the
-    result of `build_dimensions` to spare deriving it again.
+    job before it writes anything. Unreadable fetches that an older one stands in for are always
+    quarantined. `as_of` leaves out games that had not finished by then. Pass the result of
+    `build_dimensions` to spare deriving it again.
     """
     spark = warehouse.spark
     if dimensions is None:
         dimensions = stage(read_dimensions(spark, data_dir))
     teams = followed_teams(dimensions)
     responses = read_input(spark, data_dir, "team_schedules")
-    lookup = read_venue_lookup(spark, data_dir, dimensions)
-    checked = check_competitions(scan_schedules(responses, teams), lookup, as_of)
-    verdicts = stage(judge_events(checked))
+    lookup, schedules = side_by_side(
+        spark,
+        lambda: read_venue_lookup(spark, data_dir, dimensions),
+        lambda: scan_schedules(responses, teams),
+    )
+    verdicts = stage(judge_events(check_competitions(schedules.documents, lookup, as_of)))
     faults = faulty_events(verdicts)
-    unscheduled = teams_without_schedule(teams, responses, verdicts)
+    unscheduled = teams_without_schedule(teams, schedules.documents)
     if strict:
         unknown_venues = faults.where("reason = 'unknown_venue'").select("venue_name").distinct()
         fail_on_any(unknown_venues, "venue names are unknown")
@@ -101,6 +105,7 @@ def build_games(
         spark,
         lambda: warehouse.quarantine("faulty_events", faults),
         lambda: warehouse.quarantine("teams_without_schedule", unscheduled),
+        lambda: warehouse.quarantine("passed_over_schedules", schedules.unreadable),
         lambda: _write_snapshot(warehouse, games_batch(games)),
     )
     return games

@@ -2,16 +2,19 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from turnout.reports.views import register_views
-from turnout.schemas import GAMES, STORED_TABLES, TEAMS, VENUES
+from turnout.schemas import GAME_REVENUE, GAMES, PROMOTIONS, STORED_TABLES, TEAMS, VENUES
 from turnout.sources.inputs import read_input
 from turnout.sources.scratch import short_lived_stages
 from turnout.sources.snapshots import read_csv_snapshot
 from turnout.warehouse.appends import csv_batches, load_batches
 from turnout.warehouse.store import Warehouse
 
+# The tables that no feed supplies.
+HAND_KEPT_TABLES = (PROMOTIONS.name, GAME_REVENUE.name)
+
 
 @short_lived_stages()
 def load_warehouse(
@@ -34,16 +37,26 @@ def load_warehouse(
     files = read_input(warehouse.spark, data_dir, "csv_files")
     load_batches(warehouse, csv_batches(warehouse, files, tables, strict=strict), reload=reload)
     warehouse.create_missing_tables()
-    register_views(warehouse.read_tables())
 
 
 @short_lived_stages()
-def load_snapshots(warehouse: Warehouse, *, reload: bool = False) -> None:
-    """Load teams, venues and games from the snapshots that the last build left in the warehouse."""
-    files = {
-        spec.name: read_csv_snapshot(warehouse.spark, spec, warehouse.snapshot_path(spec.name))
+def load_snapshots(
+    warehouse: Warehouse, data_dir: str, *, reload: bool = False, strict: bool = False
+) -> None:
+    """Load all five tables from the last build's snapshots and the data folder's hand-kept files.
+
+    No feed is read. The tables end as those of a refresh, but CSV cannot tell empty text from null.
+    """
+    snapshots = (
+        read_csv_snapshot(warehouse.spark, spec, warehouse.snapshot_path(spec.name))
         for spec in (TEAMS, VENUES, GAMES)
-    }
-    batches = csv_batches(warehouse, reduce(DataFrame.union, files.values()), files.keys())
+    )
+    files = reduce(DataFrame.union, snapshots, hand_kept_files(warehouse.spark, data_dir))
+    batches = csv_batches(warehouse, files, STORED_TABLES, strict=strict)
     load_batches(warehouse, batches, reload=reload)
-    register_views(warehouse.read_tables())
+
+
+def hand_kept_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's CSV files for the tables that no feed supplies."""
+    files = read_input(spark, data_dir, "csv_files")
+    return files.where(F.col("table_name").isin(*HAND_KEPT_TABLES))

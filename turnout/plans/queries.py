@@ -15,8 +15,23 @@ from turnout.operators.joins import attach
 from turnout.operators.ordered import assign_row_ids
 from turnout.plans import extract, load, refresh
 from turnout.schemas import GAMES, STORED_TABLES, VENUES
+from turnout.sources.inputs import read_input
+from turnout.sources.snapshots import csv_record
+from turnout.streaming.games import FeedGames
+from turnout.warehouse.appends import append_new_games
+from turnout.warehouse.corrections import merge_game_corrections
 from turnout.warehouse.store import Warehouse
 
+# The ratio that sums up each report.
+REPORT_RATIOS = {
+    "attendance_ratio_daily": "attendance_ratio",
+    "attendance_ratio_avg": "attendance_ratio",
+    "min_max_attendance_ratio": "min_attendance_ratio",
+    "missing_attendance_data": "double(NULL)",
+    "events_and_scores": "attendance_pct",
+    "revenue_with_attendance": "avg_revenue_per_seat",
+}
+
 
 def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the teams and venues snapshots, numbered in order."""
@@ -92,6 +107,44 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a load of freshly built snapshots and the hand-kept files adds, as CSV."""
+    warehouse = Warehouse.trial(spark).start_from(data_dir)
+    dimensions = extract.build_dimensions(warehouse, data_dir)
+    extract.build_games(warehouse, data_dir, dimensions=dimensions)
+    load.load_snapshots(warehouse, data_dir)
+    added = (
+        warehouse.table(name)
+        .read_traced(file_id="bigint")
+        .select(F.lit(name).alias("table_name"), "id", csv_record(spec).alias("csv_record"))
+        for name, spec in STORED_TABLES.items()
+    )
+    return reduce(DataFrame.union, added)
+
+
+def keep_reports_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the named reports show after a load, an append, a merge and a stream in turn."""
+    warehouse = Warehouse.trial(spark).start_from(data_dir)
+    incoming = read_input(spark, data_dir, "incoming_games")
+    stages = {
+        "load": lambda: load.load_warehouse(warehouse, data_dir),
+        "append": lambda: append_new_games(warehouse, incoming),
+        "merge": lambda: merge_game_corrections(warehouse, incoming),
+        "stream": lambda: FeedGames(warehouse, data_dir).catch_up(),
+    }
+    summaries = []
+    for stage, change_tables in stages.items():
+        change_tables()
+        summaries += [
+            spark.sql(f"""
+                SELECT '{stage}' AS stage, '{report}' AS report_name,
+                       count(*) AS row_count, avg({ratio}) AS mean_ratio
+                FROM {report}""")
+            for report, ratio in REPORT_RATIOS.items()
+        ]
+    return reduce(DataFrame.union, summaries)
+
+
 def replay_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games table that monthly refreshes would have built, and the run that added each game."""
     warehouse = Warehouse.trial(spark)

@@ -18,16 +18,13 @@ from turnout.ingest.games import (
 )
 from turnout.ingest.readers import read_dimensions, read_venue_lookup
 from turnout.plans.extract import build_dimensions, build_games, dimension_batches, games_batch
-from turnout.reports.views import register_views
-from turnout.schemas import GAME_REVENUE, GAMES, PROMOTIONS
+from turnout.plans.load import HAND_KEPT_TABLES, hand_kept_files
+from turnout.schemas import GAMES
 from turnout.sources.inputs import read_input
 from turnout.sources.scratch import short_lived_stages, stage
 from turnout.warehouse.appends import Batch, append_new_rows, csv_batches, load_batches
 from turnout.warehouse.store import Warehouse
 
-# The tables that no feed supplies.
-HAND_KEPT_TABLES = (PROMOTIONS.name, GAME_REVENUE.name)
-
 
 @short_lived_stages()
 def refresh_all(
@@ -45,15 +42,13 @@ def refresh_all(
     """
     dimensions = build_dimensions(warehouse, data_dir, strict=strict)
     games = build_games(warehouse, data_dir, strict=strict, as_of=as_of, dimensions=dimensions)
-    files = read_input(warehouse.spark, data_dir, "csv_files")
-    hand_kept = files.where(F.col("table_name").isin(*HAND_KEPT_TABLES))
+    hand_kept = hand_kept_files(warehouse.spark, data_dir)
     batches = [
         *dimension_batches(dimensions),
         games_batch(games),
         *csv_batches(warehouse, hand_kept, HAND_KEPT_TABLES, strict=strict),
     ]
     load_batches(warehouse, batches, reload=reload)
-    register_views(warehouse.read_tables())
 
 
 @short_lived_stages()
@@ -70,7 +65,7 @@ def replay_refreshes(warehouse: Warehouse, data_dir: str) -> None:
         "run_month", F.trunc(utc_date("fetched_at"), "month")
     )
     # The documents are parsed once for all runs, and each run reads only its own partition.
-    schedules = scan_schedules(responses, followed_teams(dimensions), per=["run_month"])
+    schedules = scan_schedules(responses, followed_teams(dimensions), per=["run_month"]).documents
     checked = check_competitions(schedules, read_venue_lookup(spark, data_dir, dimensions))
     verdicts = stage(judge_events(checked), partition_by=["run_month"])
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.columns import differs, evaluated_once, first_that_applies
-from turnout.functions.parsing import parse_instant
+from turnout.functions.parsing import parse_count, parse_instant
 from turnout.ingest.dimensions import listed_teams
 from turnout.ingest.schedules import explode_events, is_settled, pivot_competitors
 from turnout.operators.dedup import dedup_last
 from turnout.operators.ordered import latest_before
 from turnout.schemas import DETAILS_FEED, SCHEDULE_FEED, Feed
-from turnout.sources.feeds import newest_documents, parse_responses, readable_documents
+from turnout.sources.feeds import newest_fetches, parse_responses, readable_documents
 from turnout.sources.scratch import stage
 
 
@@ -73,17 +73,15 @@ def mirror_mismatches(schedules: DataFrame) -> DataFrame:
     Only the home copy is ever stored, so these are the games that get lost or may be wrong.
     """
     events = (
-        explode_events(newest_documents(schedules, SCHEDULE_FEED))
+        explode_events(newest_fetches(schedules, SCHEDULE_FEED).documents)
         .where("settled AND game_id IS NOT NULL")
-        .selectExpr(
-            "*",
-            "get(competitions, 0).attendance AS attendance",
-            "get(competitions, 0).competitors AS competitors",
-        )
+        .withColumn("attendance", parse_count(F.get("competitions.attendance", 0)))
+        .withColumn("competitors", F.get("competitions.competitors", 0))
     )
     copy = (
         "struct(abbr, game_dt, attendance, "
-        "own.score.value AS own_score, opponent.score.value AS opponent_score)"
+        "try_cast(own.score.value AS double) AS own_score, "
+        "try_cast(opponent.score.value AS double) AS opponent_score)"
     )
     games = (
         pivot_competitors(events)
@@ -121,7 +119,7 @@ def diff_schedule_fetches(schedules: DataFrame) -> DataFrame:
     fetch = ["doc_id", "abbr", "fetched_at"]
     events = stage(
         explode_events(readable_documents(schedules, SCHEDULE_FEED), keep_empty=True)
-        .withColumn("attendance", F.get("competitions.attendance", 0))
+        .withColumn("attendance", parse_count(F.get("competitions.attendance", 0)))
         .select(*fetch, "event_pos", "game_id", "settled", "attendance")
     )
     # Only one row per fetch is put in order, not all its events.

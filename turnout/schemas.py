@@ -140,7 +140,8 @@ FOREIGN_KEYS = (
 class Feed:
     """A JSON feed: what a request asks for, and the type found under the body's top key.
 
-    Ids are declared as text because the feeds send them as either strings or integers.
+    All leaves are declared as text and converted one by one. The feeds send numbers as integers,
+    floats or strings, and one value of a wrong type must not cost the whole document.
     """
 
     name: str
@@ -174,7 +175,7 @@ DETAILS_FEED = Feed(
     top_type="""struct<
         id: string, name: string, abbreviation: string, displayName: string, location: string,
         franchise: struct<venue: struct<
-            id: string, fullName: string, capacity: bigint, indoor: boolean, grass: boolean,
+            id: string, fullName: string, capacity: string, indoor: string, grass: string,
             address: struct<city: string, state: string, zipCode: string>>>>""",
 )
 
@@ -186,13 +187,13 @@ SCHEDULE_FEED = Feed(
     top_type="""array<struct<
         id: string, date: string, shortName: string,
         competitions: array<struct<
-            attendance: bigint, neutralSite: boolean,
+            attendance: string, neutralSite: string,
             venue: struct<fullName: string>,
             notes: array<struct<headline: string>>,
             competitors: array<struct<
                 id: string, homeAway: string,
                 team: struct<abbreviation: string>,
-                score: struct<value: double>>>>>>>""",
+                score: struct<value: string>>>>>>>""",
 )
 
 FEEDS = {feed.name: feed for feed in (DIRECTORY_FEED, DETAILS_FEED, SCHEDULE_FEED)}

@@ -2,13 +2,12 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
-# Settings that the jobs give to any session they run in.
-RUNTIME_DEFAULTS = {
-    # Split a hot join key even when a later step would have reused the join's partitioning.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# Settings for a stream, in any session. They are in force only while it starts.
+STREAM_DEFAULTS = {
     # Streams remember every game id for good, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,7 +16,9 @@ RUNTIME_DEFAULTS = {
 }
 
 # Settings for the sessions that Turnout starts itself.
-OWN_SESSION_DEFAULTS = {
+SESSION_DEFAULTS = {
+    # Split a hot join key even when a later step would have reused the join's partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     # Unlike Spark's legacy default, this type lets readers skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -34,6 +35,8 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_STARTING_A_STREAM = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,30 +46,32 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    apply_defaults(spark, RUNTIME_DEFAULTS | OWN_SESSION_DEFAULTS)
+    _apply_defaults(spark, SESSION_DEFAULTS)
     return spark
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> None:
-    """Give a session those defaults that neither its owner nor the cluster has set."""
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 @contextmanager
-def state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, give a stream started in the block one state store per core.
+def stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts in the block its settings, and leave the session as it was.
 
-    Adaptive execution cannot merge state stores, so each batch would otherwise commit 200 of them.
-    A cluster, or a session that sets the number itself, is left alone.
+    On a single machine the stream gets one state store per core. Adaptive execution cannot merge
+    state stores, so each batch would otherwise commit 200 of them.
     """
-    key, context = "spark.sql.shuffle.partitions", spark.sparkContext
-    if spark.conf.get(key, None) or not context.master.startswith("local"):
-        yield
-        return
-    spark.conf.set(key, context.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
+    context, defaults = spark.sparkContext, dict(STREAM_DEFAULTS)
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    with _STARTING_A_STREAM:
+        applied = _apply_defaults(spark, defaults)
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)
+
+
+def _apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set those defaults that neither the session's owner nor the cluster has set; return them."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

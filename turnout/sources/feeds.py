@@ -5,51 +5,102 @@ there and not null. Error pages, error objects and cut-off downloads are not.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.columns import evaluated_once
 from turnout.operators.dedup import dedup_last
+from turnout.operators.joins import attach
 from turnout.schemas import Feed
+from turnout.sources.scratch import stage, stage_observed
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+FETCH_ORDER = ("fetched_at", "doc_id")
+
+
+class Reading(NamedTuple):
+    """Parsed `documents`, with the top key in place of the body, and `unreadable` responses."""
+
+    documents: DataFrame
+    unreadable: DataFrame
+
+    @classmethod
+    def of(cls, outcomes: DataFrame, feed: Feed) -> "Reading":
+        """Split the result of `parse_outcomes`, which should be staged if both sides are used."""
+        readable = F.isnotnull(feed.top_key)
+        return cls(
+            outcomes.where(readable).drop("body"), outcomes.where(~readable).drop(feed.top_key)
+        )
 
 
 def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """Add the value of the feed's top key as a column, null where the body is not readable."""
     # Spark stops at the end of the first JSON value. Inside an envelope, text after it is an error.
-    enveloped = F.concat(F.lit('{"documents":['), "body", F.lit('],"complete":true}'))
-    schema = (
-        f"documents array<struct<{feed.top_key}: {feed.top_type}>>, "
-        "complete boolean, corrupt string"
-    )
+    # The body lies between two copies of its own hash, so it cannot forge either end.
+    seal = F.xxhash64("body")
+    enveloped = F.format_string('{"parts":[{"seal":%1$s},%2$s,{"seal":%1$s}]}', seal, "body")
+    schema = f"parts array<struct<seal: bigint, {feed.top_key}: {feed.top_type}>>, corrupt string"
     parsed = responses.withColumn(
         "_parsed", evaluated_once(F.from_json(enveloped, schema, STRICT_JSON))
     )
-    whole = "_parsed.complete AND _parsed.corrupt IS NULL AND array_size(_parsed.documents) = 1"
-    content = F.expr(f"if({whole}, get(_parsed.documents, 0).{feed.top_key}, NULL)")
+    opening, document, closing = (F.get("_parsed.parts", place) for place in range(3))
+    whole = F.expr("_parsed.corrupt IS NULL AND array_size(_parsed.parts) = 3")
+    sealed = (opening["seal"] == seal) & (closing["seal"] == seal)
+    content = F.when(whole & sealed, document[feed.top_key])
     return parsed.withColumn(feed.top_key, content).drop("_parsed")
 
 
+def parse_outcomes(responses: DataFrame, feed: Feed) -> DataFrame:
+    """Each response with either its parsed top key or, if it is unreadable, its body."""
+    body = F.when(F.isnull(feed.top_key), F.col("body"))
+    return parse_responses(responses, feed).withColumn("body", body)
+
+
 def readable_documents(responses: DataFrame, feed: Feed) -> DataFrame:
     """The readable responses, with the parsed top key in place of the body."""
     return parse_responses(responses, feed).where(F.isnotnull(feed.top_key)).drop("body")
 
 
-def unreadable_responses(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The other responses, as they landed."""
-    return parse_responses(responses, feed).where(F.isnull(feed.top_key)).drop(feed.top_key)
+def newest_documents(responses: DataFrame, feed: Feed) -> DataFrame:
+    """Each league's or team's newest readable document, in one pass that parses every fetch.
+
+    A failed fetch therefore never hides the last good one. For large bodies, use `newest_fetches`.
+    """
+    return dedup_last(readable_documents(responses, feed), [feed.subject], FETCH_ORDER)
 
 
-def newest_documents(responses: DataFrame, feed: Feed, per: Sequence[str] = ()) -> DataFrame:
-    """Each league's or team's newest readable document, separately for each value of `per`.
+def newest_fetches(
+    responses: DataFrame, feed: Feed, subjects: DataFrame | None = None, per: Sequence[str] = ()
+) -> Reading:
+    """The newest readable document of each of `subjects`, for each value of `per`, and the
+    unreadable fetches after it that were passed over.
 
-    A failed fetch therefore never hides the last good one.
+    Fetches are ranked without their bodies, and only the newest are parsed. Older ones are parsed,
+    to any depth, only where the newest is unreadable.
     """
-    documents = readable_documents(responses, feed)
-    return dedup_last(documents, [feed.subject, *per], ["fetched_at", "doc_id"])
+    keys = [feed.subject, *per]
+    fetches = responses.select(*keys, *FETCH_ORDER)
+    if subjects is not None:
+        fetches = attach(fetches, subjects, [feed.subject], "left_semi")
+    newest, seen = stage_observed(
+        dedup_last(fetches, keys, FETCH_ORDER), since=F.min(F.unix_micros("fetched_at"))
+    )
+    # This reaches the scan, which then skips all history before the oldest fetch that is wanted.
+    recent = responses.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(seen["since"] or 0)))
+    winners = recent.join(newest, "doc_id", "left_semi")
+    first = Reading.of(stage(parse_outcomes(winners, feed)), feed)
+
+    failed = stage(first.unreadable.select(*keys))
+    retried = Reading.of(stage(parse_outcomes(responses.join(failed, keys), feed)), feed)
+    stand_ins = dedup_last(retried.documents, keys, FETCH_ORDER)
+    used = stand_ins.select(*keys, F.struct(*FETCH_ORDER).alias("used"))
+    passed_over = retried.unreadable.join(used, keys, "left").where(
+        F.isnull("used") | (F.struct(*FETCH_ORDER) > F.col("used"))
+    )
+    return Reading(first.documents.unionByName(stand_ins), passed_over.select(*responses.columns))

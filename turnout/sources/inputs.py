@@ -8,7 +8,6 @@ The stored tables may instead be those of a warehouse, so a warehouse is a data
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.schemas import FEEDS, INPUT_SCHEMAS, LOOKUP_FILES, STORED_TABLES
-from turnout.session import apply_defaults
 from turnout.sources import landing
 from turnout.sources.files import Location
 from turnout.sources.tables import Table
@@ -27,7 +26,6 @@ def stored_table(spark: SparkSession, warehouse_dir: str, name: str) -> Table:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input with its declared schema, in whichever form the folder has it."""
-    apply_defaults(spark)
     path, folder = parquet_path(data_dir, name), f"{data_dir}/{name}"
     if Location(spark, path).exists():
         rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
@@ -52,7 +50,6 @@ def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read one Parquet input as a stream of the files that are added to it, oldest first."""
-    apply_defaults(spark)
     # By default Spark silently ignores a file that is a week older than the newest it has seen.
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:

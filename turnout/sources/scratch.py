@@ -48,6 +48,15 @@ def stage(
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
+def stage_observed(
+    rows: DataFrame, reader: SparkSession | None = None, **totals: Column
+) -> tuple[DataFrame, dict]:
+    """Stage `rows`, and return them with aggregates that were taken during the write."""
+    observation = Observation()
+    observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    return stage(observed, reader=reader), observation.get
+
+
 @contextmanager
 def short_lived_stages() -> Iterator[None]:
     """Remove what a block or function stages when it ends. Nothing it returns may read a stage."""

@@ -9,7 +9,7 @@ from turnout.operators.ordered import latest_before, running_sums
 from turnout.reports.games import join_promotions
 from turnout.schemas import GAMES
 from turnout.sources.scratch import stage
-from turnout.streaming.job import NewGamesJob, StreamJob
+from turnout.streaming.job import NewGamesJob, StreamJob, id_span
 from turnout.warehouse.appends import drop_null_keys
 from turnout.warehouse.store import Warehouse
 
@@ -55,7 +55,9 @@ class AttendanceRevisions(StreamJob):
     def __init__(self, warehouse: Warehouse, data_dir: str):
         super().__init__(warehouse, data_dir)
         self.stored = warehouse.table("games").read().select("game_id", "attendance")
-        self.figures = self.keyed_table("figures", "game_id bigint, attendance bigint", "game_id")
+        self.figures = self.keyed_table(
+            "figures", "game_id bigint, attendance bigint, alerts bigint", "game_id"
+        )
         schema = (
             "row_no bigint, game_id bigint, landed_at timestamp, "
             "old_attendance bigint, new_attendance bigint, revision_no int"
@@ -67,35 +69,37 @@ class AttendanceRevisions(StreamJob):
 
     def handle(self, batch: DataFrame, step: int) -> None:
         latest = stage(dedup_last(batch, ["game_id"], ["row_no"]).select("game_id", "attendance"))
-        touched = latest.select("game_id")
-        self.alerts.append(self._numbered(self._revisions(batch, touched), touched), f"step{step}")
-        self.figures.upsert(latest, step)
+        known = stage(self._last_known(latest))
+        alerts = self.alerts.append(_revisions(batch, known), f"step{step}")
+        counts = known.select("game_id", "alerts").union(alerts.select("game_id", "revision_no"))
+        so_far = counts.groupBy("game_id").agg(F.max("alerts").alias("alerts"))
+        self.figures.upsert(latest.join(so_far, "game_id", "left"), step)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _revisions(self, batch: DataFrame, touched: DataFrame) -> DataFrame:
-        """Line up each game's stored figure, its last exported one and the batch's, and compare."""
-        stored = self.stored.join(touched, "game_id", "left_semi").withColumn("era", F.lit(0))
-        exported = self.figures.read(only=touched).withColumn("era", F.lit(1))
-        figures = batch.withColumn("era", F.lit(2)).unionByName(
-            stored.unionByName(exported), allowMissingColumns=True
-        )
-        return (
-            latest_before(figures, ["game_id"], ["era", "row_no"], F.struct("attendance"), "old")
-            .where("era = 2 AND old IS NOT NULL AND NOT old.attendance <=> attendance")
-            .selectExpr(
-                "row_no",
-                "game_id",
-                "landed_at",
-                "old.attendance AS old_attendance",
-                "attendance AS new_attendance",
-            )
+    def _last_known(self, games: DataFrame) -> DataFrame:
+        """Each game's last exported figure and number of alerts or, before any, its stored one."""
+        ids, span = games.select("game_id"), id_span(games)
+        exported = self.figures.read(only=ids, within=span)
+        stored = self.stored.where(span).join(ids, "game_id", "left_semi")
+        return exported.unionByName(
+            stored.join(exported, "game_id", "left_anti"), allowMissingColumns=True
         )
 
-    def _numbered(self, revisions: DataFrame, touched: DataFrame) -> DataFrame:
-        earlier = self.alerts.read().join(touched, "game_id", "left_semi")
-        counted = running_sums(revisions, ["game_id"], ["row_no"], in_batch=F.lit(1))
-        return attach(counted, earlier.groupBy("game_id").count(), ["game_id"], "left").selectExpr(
-            *revisions.columns, "int(zeroifnull(count) + in_batch) AS revision_no"
-        )
+
+def _revisions(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """Line up each game's known figure, whose null `row_no` sorts first, and the batch's."""
+    figures = batch.unionByName(known.drop("alerts"), allowMissingColumns=True)
+    changes = latest_before(figures, ["game_id"], ["row_no"], F.struct("attendance"), "old").where(
+        "old IS NOT NULL AND NOT old.attendance <=> attendance"
+    )
+    counted = running_sums(changes, ["game_id"], ["row_no"], in_batch=F.lit(1))
+    return attach(counted, known.drop("attendance"), ["game_id"], "left").selectExpr(
+        "row_no",
+        "game_id",
+        "landed_at",
+        "old.attendance AS old_attendance",
+        "attendance AS new_attendance",
+        "int(zeroifnull(alerts) + in_batch) AS revision_no",
+    )

@@ -16,13 +16,18 @@ from turnout.ingest.games import (
 from turnout.ingest.readers import read_dimensions, read_venue_lookup
 from turnout.operators.joins import attach
 from turnout.schemas import GAMES, SCHEDULE_FEED
-from turnout.sources.feeds import readable_documents, unreadable_responses
+from turnout.sources.feeds import Reading, parse_outcomes
 from turnout.sources.inputs import use_all_cores
 from turnout.sources.scratch import stage
 from turnout.streaming.job import StreamJob
 from turnout.warehouse.appends import Batch, append_new_games, append_new_rows, null_key_rows
 from turnout.warehouse.store import Warehouse
 
+# The streams' quarantines.
+KEYLESS = "streamed_keyless_rows"
+UNREADABLE = "streamed_unreadable_schedules"
+FAULTY = "streamed_faulty_events"
+
 
 class AppendGames(StreamJob):
     """Appends each exported game once. The table itself is the memory of what has been seen."""
@@ -30,9 +35,12 @@ class AppendGames(StreamJob):
     name = "append_games"
     source = "incoming_games"
 
+    def __init__(self, warehouse: Warehouse, data_dir: str):
+        super().__init__(warehouse, data_dir)
+        self.appends_to(warehouse.table(GAMES.name).versions, warehouse.quarantine_folder(KEYLESS))
+
     def handle(self, batch: DataFrame, step: int) -> None:
-        keyless = null_key_rows(batch, GAMES)
-        self.warehouse.quarantine("streamed_keyless_rows", keyless, f"step{step}")
+        self.warehouse.quarantine(KEYLESS, null_key_rows(batch, GAMES), f"step{step}")
         append_new_games(self.warehouse, batch)
 
     def result(self) -> DataFrame:
@@ -49,33 +57,32 @@ class FeedGames(StreamJob):
 
     name = "feed_games"
     source = "team_schedules"
+    order = "doc_id"
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
         super().__init__(warehouse, data_dir)
         dimensions = stage(read_dimensions(self.spark, data_dir))
         self.teams = followed_teams(dimensions)
         self.lookup = read_venue_lookup(self.spark, data_dir, dimensions)
+        quarantines = map(warehouse.quarantine_folder, (UNREADABLE, FAULTY))
+        self.appends_to(warehouse.table(GAMES.name).versions, *quarantines)
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return parse_outcomes(use_all_cores(batch), SCHEDULE_FEED)
 
     def handle(self, batch: DataFrame, step: int) -> None:
-        documents = readable_documents(use_all_cores(batch), SCHEDULE_FEED)
+        documents, unreadable = Reading.of(batch, SCHEDULE_FEED)
         schedules = attach(documents, self.teams, ["abbr"], "left_semi")
         verdicts = stage(judge_events(check_competitions(schedules, self.lookup)))
         games = Batch(GAMES, home_games(verdicts), EVENT_ORDER)
         quarantine = partial(self.warehouse.quarantine, run=f"step{step}")
         side_by_side(
             self.spark,
-            lambda: quarantine("streamed_unreadable_schedules", _unreadable(batch, verdicts)),
-            lambda: quarantine("streamed_faulty_events", faulty_events(verdicts)),
+            lambda: quarantine(UNREADABLE, unreadable),
+            lambda: quarantine(FAULTY, faulty_events(verdicts)),
             lambda: append_new_rows(self.warehouse, games),
         )
 
     def result(self) -> DataFrame:
         """The games that came from schedules, with the document that brought each."""
         return self.warehouse.table(GAMES.name).read_traced(doc_id="bigint").drop("id")
-
-
-def _unreadable(responses: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """A response that gave a verdict was readable, so only the others are parsed again."""
-    heard = verdicts.select("doc_id").distinct()
-    silent = stage(responses.select("doc_id").join(heard, "doc_id", "left_anti"))
-    return unreadable_responses(responses.join(silent, "doc_id", "left_semi"), SCHEDULE_FEED)

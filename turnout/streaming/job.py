@@ -6,16 +6,20 @@ step, and the table that a step reads its past from is the last one it writes.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from turnout.errors import FaultyInput
 from turnout.schemas import GAMES
-from turnout.session import state_sized_to_machine
+from turnout.session import stream_settings
+from turnout.sources.files import Location
 from turnout.sources.inputs import stream_input
-from turnout.sources.scratch import short_lived_stages, stage
+from turnout.sources.scratch import short_lived_stages, stage, stage_observed
 from turnout.sources.tables import KeyedTable, Table
+from turnout.sources.versions import VersionedFolder
 from turnout.warehouse.appends import drop_null_keys
 from turnout.warehouse.store import Warehouse
 
@@ -23,13 +27,16 @@ from turnout.warehouse.store import Warehouse
 class StreamJob(ABC):
     """Follows one input of a data folder and writes to a warehouse.
 
-    Files must land in the order of their rows, or else be taken in one batch. The checkpoint lies
-    beside the job's tables, and the two only make sense together. Stored tables that a job merely
-    looks things up in are taken as they are when it is created.
+    Files must land in the order of their rows, or else be taken in one batch. A batch that goes
+    back in that `order` stops the job with `FaultyInput` before it writes anything; set `order` to
+    None to take such rows as they come. The checkpoint lies beside the job's tables, and the two
+    only make sense together. Stored tables that a job merely looks things up in are taken as they
+    are when it is created.
     """
 
     name: str
     source: str
+    order: str | None = "row_no"
     output_mode = "append"
     # Each step adds a small version to the job's tables. Merging them keeps reads from slowing.
     steps_per_compaction = 100
@@ -38,12 +45,16 @@ class StreamJob(ABC):
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.data_dir = data_dir
-        self._tables: list[Table | KeyedTable] = []
+        self._compactions: list[Callable[[], None]] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job: what it does to rows before they are cut into batches."""
         return stream
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """What is staged of a batch and handed to `handle`."""
+        return batch
+
     @abstractmethod
     def handle(self, batch: DataFrame, step: int) -> None:
         """Apply one batch to the job's tables. Steps count from 1; a step may be repeated."""
@@ -65,7 +76,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._run_step)
         )
-        with state_sized_to_machine(self.spark):
+        with stream_settings(self.spark):
             return writer.start()
 
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
@@ -76,24 +87,50 @@ class StreamJob(ABC):
     def table(self, name: str, schema: str) -> Table:
         """Declare a table of the job's own that it only appends to."""
         table = Table(self.spark, self.warehouse.stream_path(self.name, name), schema)
-        self._tables.append(table)
+        self._compactions.append(table.versions.merge_appends)
         return table
 
     def keyed_table(self, name: str, schema: str, *key: str) -> KeyedTable:
         """Declare a table of the job's own whose rows it updates."""
         table = KeyedTable(self.spark, self.warehouse.stream_path(self.name, name), schema, key)
-        self._tables.append(table)
+        self._compactions.append(table.compact)
         return table
 
+    def appends_to(self, *folders: VersionedFolder) -> None:
+        """Declare tables and quarantines of the warehouse that gain a version with each step."""
+        self._compactions += [folder.merge_appends for folder in folders]
+
     def _run_step(self, batch: DataFrame, batch_id: int) -> None:
         step = batch_id + 1
-        # Staging computes the batch once, gives it a known size, and moves it from the stream's
-        # session, which has no adaptive execution and so no skew handling, to the caller's.
         with short_lived_stages():
-            self.handle(stage(batch, reader=self.spark), step)
+            self.handle(self._admit(self.condense(batch), step), step)
         if step % self.steps_per_compaction == 0:
-            for table in self._tables:
-                table.compact()
+            for compact in self._compactions:
+                compact()
+
+    def _admit(self, batch: DataFrame, step: int) -> DataFrame:
+        # Staging computes the batch once, gives it a known size, and moves it from the stream's
+        # session, which has no adaptive execution and so no skew handling, to the caller's.
+        if not self.order:
+            return stage(batch, reader=self.spark)
+        span = {"lowest": F.min(self.order), "highest": F.max(self.order)}
+        batch, span = stage_observed(batch, self.spark, **span)
+        reached = [int(it.rpartition("/")[2]) for it in self._progress(step - 1, "*").matches()]
+        if span["lowest"] is not None:
+            if reached and span["lowest"] < max(reached):
+                raise FaultyInput(
+                    f"{self.source} landed out of order: {self.order} {span['lowest']} came after "
+                    f"{max(reached)}. Start the stream afresh, or let it take rows in any order."
+                )
+            reached.append(span["highest"])
+        if reached and not (mark := self._progress(step, max(reached))).exists():
+            mark.write_text("")
+        return batch
+
+    def _progress(self, step: int, reached: int | str) -> Location:
+        """An empty file whose name says how far the order had come by the end of a step."""
+        folder = self.warehouse.stream_path(self.name, "checkpoint")
+        return Location(self.spark, f"{folder}/reached/{step}/{reached}")
 
 
 class NewGamesJob(StreamJob):
@@ -107,15 +144,25 @@ class NewGamesJob(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         # `dropDuplicates` would keep any one of a batch's rows. An aggregate keeps the first, but
         # reports a game again whenever it is re-sent. The clock stands still during a batch, so a
-        # game is new exactly when all its rows bear the same time.
+        # game is new exactly when all its rows bear the same time. A known game gets through only
+        # if this batch has an even earlier row of it, so that the check of the order sees that.
         return (
             drop_null_keys(stream, GAMES)
             .withColumn("batch_time", F.current_timestamp())
             .groupBy("game_id")
             .agg(
-                F.min_by(F.struct(*self.columns), "row_no").alias("first"),
+                F.min_by(F.struct("row_no", *self.columns), "row_no").alias("first"),
                 F.expr("min(batch_time) = max(batch_time) AS is_new"),
+                F.expr("min_by(batch_time, row_no) = max(batch_time) AS first_is_new"),
             )
-            .where("is_new")
-            .select("game_id", "first.*")
+            .where("first_is_new")
+            .select("game_id", "first.*", "is_new")
         )
+
+    def _admit(self, batch: DataFrame, step: int) -> DataFrame:
+        return super()._admit(batch, step).where("is_new").drop("is_new", "row_no")
+
+
+def id_span(games: DataFrame) -> Column:
+    """A condition that these games meet, by which a scan can skip files of older and newer ones."""
+    return F.col("game_id").between(*games.agg(F.min("game_id"), F.max("game_id")).first())

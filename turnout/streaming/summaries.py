@@ -10,7 +10,7 @@ from turnout.operators.spans import merge_spans
 from turnout.schemas import GAMES, SCHEDULE_FEED
 from turnout.sources.feeds import parse_responses
 from turnout.sources.scratch import stage
-from turnout.streaming.job import NewGamesJob, StreamJob
+from turnout.streaming.job import NewGamesJob, StreamJob, id_span
 from turnout.warehouse.appends import drop_null_keys
 from turnout.warehouse.store import Warehouse
 
@@ -94,8 +94,9 @@ class Homestands(NewGamesJob):
 class VenueFill(StreamJob):
     """Each venue's mean, lowest and highest crowd over the stored games as corrected by exports.
 
-    A correction can take back a venue's lowest crowd or move a game elsewhere, so the venues that a
-    batch touches are summed up afresh.
+    A correction can take back a venue's lowest crowd, so the job keeps how many games each venue
+    has with each crowd. A batch changes those counts by the difference that it makes. The stored
+    games are taken as they are at the job's first start.
     """
 
     name = "venue_fill"
@@ -104,47 +105,43 @@ class VenueFill(StreamJob):
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
         super().__init__(warehouse, data_dir)
-        self.stored = warehouse.table("games").read().select(*self.columns)
         self.venues = warehouse.table("venues").read()
-        self.arrivals = self.keyed_table(
-            "arrivals", "game_id bigint, venue_id bigint, attendance bigint", "game_id"
-        )
+        crowd = "venue_id bigint, attendance bigint"
+        self.games = self.keyed_table("games", f"game_id bigint, {crowd}", "game_id")
+        self.crowds = self.keyed_table("crowds", f"{crowd}, games bigint", "venue_id", "attendance")
         schema = (
             "venue_id bigint, game_count bigint, attendance_ratio double, "
             "min_attendance bigint, max_attendance bigint"
         )
         self.summary = self.keyed_table("summary", schema, "venue_id")
         if not self.summary.exists():
-            self.summary.upsert(self._summarise(self.stored), step=0)
+            self.games.upsert(warehouse.table("games").read().select(*self.columns), step=0)
+            self.crowds.upsert(_crowd_counts(self.games.read(), 1), step=0)
+            self.summary.upsert(self._summarise(self.crowds.read()), step=0)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return drop_null_keys(stream, GAMES).select("row_no", *self.columns)
 
     def handle(self, batch: DataFrame, step: int) -> None:
         latest = stage(dedup_last(batch, ["game_id"], ["row_no"]).drop("row_no"))
-        touched = stage(self._venues_touched_by(latest))
-        exported = _overlay(self.arrivals.read(), latest)
-        stored = self.stored.join(touched, "venue_id", "left_semi")
-        affected = _overlay(stored, exported).join(touched, "venue_id", "left_semi")
-        self.summary.upsert(self._summarise(affected), step, removed=touched)
-        self.arrivals.upsert(latest, step)
+        replaced = self.games.read(only=latest.select("game_id"), within=id_span(latest))
+        changes = stage(_crowd_counts(latest, 1).union(_crowd_counts(replaced, -1)))
+        self.crowds.add(changes, step)
+        touched = changes.select("venue_id").distinct()
+        self.summary.upsert(self._summarise(self.crowds.read(only=touched)), step, removed=touched)
+        self.games.upsert(latest, step)
 
     def result(self) -> DataFrame:
         return self.summary.read()
 
-    def _venues_touched_by(self, latest: DataFrame) -> DataFrame:
-        """Where the batch puts its games, and where they may have been before."""
-        game_ids = latest.select("game_id")
-        stored = self.stored.join(game_ids, "game_id", "left_semi")
-        everywhere = latest.unionByName(stored).unionByName(self.arrivals.read(only=game_ids))
-        return everywhere.select("venue_id").distinct()
-
-    def _summarise(self, games: DataFrame) -> DataFrame:
+    def _summarise(self, crowds: DataFrame) -> DataFrame:
+        mean = "sum(double(attendance) * games) / sum(nvl2(attendance, games, NULL))"
         return (
-            games.groupBy("venue_id")
+            crowds.where("games > 0")
+            .groupBy("venue_id")
             .agg(
-                F.count("*").alias("game_count"),
-                F.avg("attendance").alias("attendance_ratio"),
+                F.sum("games").alias("game_count"),
+                F.expr(mean).alias("attendance_ratio"),
                 F.min(reported_crowd()).alias("min_attendance"),
                 F.max(reported_crowd()).alias("max_attendance"),
             )
@@ -159,6 +156,7 @@ class FeedHealth(StreamJob):
 
     name = "feed_health"
     source = "team_schedules"
+    order = None
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
         super().__init__(warehouse, data_dir)
@@ -194,5 +192,5 @@ class FeedHealth(StreamJob):
         return self.days.read()
 
 
-def _overlay(games: DataFrame, newer: DataFrame) -> DataFrame:
-    return games.join(newer, "game_id", "left_anti").unionByName(newer)
+def _crowd_counts(games: DataFrame, sign: int) -> DataFrame:
+    return games.groupBy("venue_id", "attendance").agg((sign * F.count("*")).alias("games"))

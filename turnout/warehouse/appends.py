@@ -86,12 +86,14 @@ def load_batches(warehouse: Warehouse, batches: Sequence[Batch], *, reload: bool
 
     The tables' files are written side by side and then committed in order. A stop leaves each table
     whole, and a rerun completes the load with the same ids. Once complete, a rerun writes nothing.
+    The session's views then show the new rows.
     """
     tables = [warehouse.table(batch.spec.name) for batch in batches]
     jobs = (partial(_prepare, table, batch, reload) for table, batch in zip(tables, batches))
     for table, version in zip(tables, side_by_side(warehouse.spark, *jobs)):
         if version:
             table.versions.commit(version)
+    warehouse.register_views()
 
 
 def append_new_rows(warehouse: Warehouse, batch: Batch) -> None:

@@ -70,7 +70,9 @@ def merged_games(incoming: DataFrame, games: DataFrame) -> DataFrame:
 def merge_game_corrections(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     """Replace the games table by its merged form. Until that is complete, the old one stands."""
     table = warehouse.table(GAMES.name)
-    return table.replace(merged_games(incoming, table.read()))
+    merged = table.replace(merged_games(incoming, table.read()))
+    warehouse.register_views()
+    return merged
 
 
 def _whole_game(name: str) -> Column:

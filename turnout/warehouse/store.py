@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout.reports.views import register_views
 from turnout.schemas import STORED_TABLES
 from turnout.sources.files import Location
 from turnout.sources.inputs import parquet_path, stored_table
@@ -55,6 +56,13 @@ class Warehouse:
         """The five tables as they are now. Later loads do not change what these return."""
         return {name: self.table(name).read() for name in STORED_TABLES}
 
+    def register_views(self) -> None:
+        """Make the five tables and the six reports, as they are now, queryable with `spark.sql`.
+
+        Every job that changes a table ends with this. A new session calls it once.
+        """
+        register_views(self.read_tables())
+
     def create_missing_tables(self) -> None:
         """Write an empty first version, with the declared schema, of each table that has none."""
         for table in map(self.table, STORED_TABLES):
@@ -88,11 +96,12 @@ class Warehouse:
         They replace the last findings, since a job that reads all its input finds those again. A
         job that reads only new input names its `run`, and its findings are added, once per run.
         """
-        folder = self._quarantine(name).write(APPEND if run else REPLACE, rows.write.parquet, run)
+        mode = APPEND if run else REPLACE
+        folder = self.quarantine_folder(name).write(mode, rows.write.parquet, run)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def read_quarantine(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(*self._quarantine(name).current_paths())
+        return self.spark.read.parquet(*self.quarantine_folder(name).current_paths())
 
-    def _quarantine(self, name: str) -> VersionedFolder:
+    def quarantine_folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/quarantine/{name}")
