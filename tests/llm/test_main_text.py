@@ -1,6 +1,8 @@
 import html
 import math
+import random
 import re
+import time
 
 import pytest
 
@@ -13,6 +15,8 @@ ONE, TWO, THREE, NOISE = (" ".join(words(60, seed)) + "." for seed in range(4))
 STORY = f"<h1>The title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p>"
 TEXT = f"The title {ONE} Short. {TWO}"
 LINKS = "".join(f'<li><a href="/{word}">{word} {word}</a></li>' for word in words(12, 9))
+THREAD = f'<div><a href="/reader">Reader</a> <i>today</i><p>{NOISE}</p></div>' * 12
+BODY = STORY.removeprefix("<h1>The title</h1>")
 
 PAGES_OF_THE_STORY = {
     "semantic": f"""<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main>
@@ -24,6 +28,18 @@ PAGES_OF_THE_STORY = {
     "nameless divs": f"""<div><ul>{LINKS}</ul></div><div><div>{STORY}</div>
         <div><h3>Most read</h3><ul>{LINKS}</ul><p>Try our app today.</p></div></div>
         <div>All rights reserved. <a href="/terms">Terms</a></div>""",
+    "nameless comments": f"<div><div>{STORY}</div><div><h3>Replies</h3>{THREAD}</div></div>",
+    "nameless prose around": f"""<div>{NOISE}</div><div><ul>{LINKS}</ul></div><div>{STORY}</div>
+        <div><h3>About us</h3><p>{NOISE}</p><p>{NOISE}</p></div><div><p>{NOISE}</p></div>""",
+    "articles as comments": f"<div>{STORY}</div><div><article><p>{NOISE[:200]}</p></article></div>",
+    "comments within": f"<article>{STORY}<article><p>{NOISE}</p></article></article>",
+    "loose in the body": f"""<a href="/">Home</a> | <a href="/news">News</a><hr>{STORY}
+        <p><a href="/up">Top</a> | <a href="/terms">Terms</a></p><div>All rights reserved.</div>""",
+    "header of the post": f"""<header><h1>Site</h1></header><div>
+        <div class="entry-header"><h2><a href="/self">The title</a></h2></div><div>{BODY}</div>""",
+    "title before the article": f"<main><h1>The title</h1><article>{BODY}</article></main>",
+    "short named part": f"""<div class="story"><h1>The title</h1><p>{ONE}</p></div>
+        <div class="ad">{NOISE}</div><div class="story">Short.</div><div class="story">{TWO}""",
     "layout table": f"""<table><tr><td colspan=2>Welcome to the site<tr><td><ul>{LINKS}</ul>
         <td>{STORY}<td><a href="/buy">Buy this now</a></table>""",
     "form around all": f"<form><div class=menu>{NOISE}</div><div>{STORY}</div></form>",
@@ -70,6 +86,24 @@ def test_small_pages(page, expected):
     assert main_text(page) == expected
 
 
+def test_no_jumble_of_markup_is_an_error():
+    tags = "div p h1 article main section li ul td table header b form script svg".split()
+    pieces = [f"<{slash}{tag}>" for tag in tags for slash in ("", "/")]
+    pieces += ["<a href=x>", "</a>", "<div class=post>", "<h1 hidden>", "some words ", "<p a='"]
+    pieces += "<!-- --> <![CDATA[ <![ <? </ < > & &#0; &#xD800; &#99999999999;".split()
+    chance = random.Random(1)
+    for size in range(5000):
+        text = main_text("".join(chance.choices(pieces, k=size % 25)))
+        assert text.encode().decode() == " ".join(text.split())
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "<![", '<a b="', "<script>", "<", "&#999"])
+def test_markup_that_never_ends_takes_linear_time(opening):
+    began = time.process_time()
+    assert main_text("<p>Text " + opening * 100_000 + "9" * 5000).startswith("Text")
+    assert time.process_time() - began < 5
+
+
 def test_a_very_long_page_is_not_cut():
     assert main_text(f"<p>{THREE}</p>" * 10_000) == " ".join([THREE] * 10_000)
 

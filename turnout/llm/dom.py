@@ -1,11 +1,18 @@
-"""Turning HTML, however sloppy, into a tree of its visible elements and text."""
+"""Turning HTML, however sloppy, into a tree of elements and decoded text.
 
+The standard library's parser raises on some broken markup and takes quadratic time on some other,
+and a crawl has both. So one pattern finds the tags, and whatever is left open ends with the page.
+"""
+
+import re
 from collections import defaultdict
-from html.parser import HTMLParser
+from collections.abc import Iterable, Iterator
+from html import unescape
 
 # Kinds of element, as the HTML standard has them.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+EMPHASIS = set("b big em font i small strong u".split())
 BLOCKS = HEADINGS | set(
     """address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
     figcaption figure footer form header hgroup hr legend li main menu nav ol p pre search section
@@ -27,6 +34,22 @@ IMPLIED_ENDS = {
 }
 TEXT = "#text"
 
+MARKUP = re.compile(
+    r"""<!-- (?: -?> | .*? (?: --!?> | \Z ) )
+      | <(?P<ends>/?) (?P<tag>[a-zA-Z][^\s/>]*+)
+         (?P<attributes> (?: [^>=]++ | =\s*+ (?: "[^"]*+"? | '[^']*+'? )? )*+ ) >?
+      | <[!?/] [^>]*+ >?""",
+    re.VERBOSE | re.DOTALL,
+)
+ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Elements that hold no markup, and what ends each.
+RAW_TEXT_ENDS = {
+    tag: re.compile(rf"(?=</{tag}[\s/>])|\Z", re.IGNORECASE)
+    for tag in "iframe noembed noframes script style textarea title".split()
+}
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Node:
     """An element or a run of text. In page order, its subtree is `nodes[node.index : node.end]`."""
@@ -41,6 +64,18 @@ class Node:
         self.index = index
         self.end = index + 1
 
+    @property
+    def is_link(self) -> bool:
+        return self.tag == "a" and "href" in self.attributes
+
+    @property
+    def is_article(self) -> bool:
+        return self.tag == "article" or self.attributes.get("role") == "article"
+
+    @property
+    def is_main(self) -> bool:
+        return self.tag == "main" or self.attributes.get("role") == "main"
+
     def contains(self, other: "Node") -> bool:
         return self.index <= other.index < self.end
 
@@ -52,44 +87,101 @@ class Node:
         return nodes
 
 
-def parse(html: str) -> list[Node]:
-    """All nodes in page order, starting with the body. Character references are decoded."""
-    builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    builder.close()
-    for node in reversed(builder.nodes[1:]):
-        node.parent.end = max(node.parent.end, node.end)
-    return builder.nodes
-
-
-class _TreeBuilder(HTMLParser):
+class Tree:
+    """A page's `nodes` in page order from the body on, and facts about them as lists by index."""
+
+    def __init__(self, html: str):
+        builder = _TreeBuilder()
+        builder.read(html.removeprefix("\N{BYTE ORDER MARK}"))
+        self.nodes = builder.nodes
+        for node in self.nodes[:0:-1]:
+            node.parent.end = max(node.parent.end, node.end)
+        self.in_link = self.inherited(node.is_link for node in self.nodes)
+        # The outermost article element that a node lies in, or failing that the main element.
+        self.landmark: list[Node | None] = [None]
+        for node in self.nodes[1:]:
+            around = self.landmark[node.parent.index]
+            opens = (node.is_article or node.is_main) and not (around and around.is_article)
+            self.landmark.append(node if opens else around)
+
+    def children(self, parent: Node) -> Iterator[Node]:
+        at = parent.index + 1
+        while at < parent.end:
+            yield self.nodes[at]
+            at = self.nodes[at].end
+
+    def totals(self, values: Iterable[int]) -> list[int]:
+        """Each node's value plus those of all its descendants."""
+        totals = list(values)
+        for node in self.nodes[:0:-1]:
+            totals[node.parent.index] += totals[node.index]
+        return totals
+
+    def inherited(self, flags: Iterable[bool]) -> list[bool]:
+        """Whether a node or any of its ancestors has the flag."""
+        flags = list(flags)
+        for node in self.nodes[1:]:
+            flags[node.index] |= flags[node.parent.index]
+        return flags
+
+    def chars(self, left_out: list[bool]) -> list[int]:
+        """The characters within each node, without those of the nodes `left_out`."""
+        pairs = zip(self.nodes, left_out)
+        return self.totals(0 if out else len(node.text.strip()) for node, out in pairs)
+
+    def first_texts(self, chars: list[int]) -> list[Node | None]:
+        """The first run of text within each node, of those that have `chars`."""
+        firsts = [node if node.text and size else None for node, size in zip(self.nodes, chars)]
+        for node in self.nodes[:0:-1]:
+            firsts[node.parent.index] = firsts[node.index] or firsts[node.parent.index]
+        return firsts
+
+
+class _TreeBuilder:
     """Does a constant amount of work per tag and never recurses, so any nesting is safe."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.nodes = [Node("body", {}, "", None, 0)]
         self._open = self.nodes.copy()
         self._depths: dict[str, list[int]] = defaultdict(list)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "head", "body"):
-            return
+    def read(self, html: str) -> None:
+        at = 0
+        while markup := MARKUP.search(html, at):
+            self._text(html[at : markup.start()])
+            at, tag = markup.end(), (markup["tag"] or "").lower()
+            if tag in ("", "html", "head", "body"):
+                continue
+            if markup["ends"]:
+                self._end_tag(tag)
+            elif not (tag in NOT_TEXT and markup["attributes"].endswith("/")):
+                self._start_tag(tag, markup["attributes"])
+                if tag in RAW_TEXT_ENDS:
+                    at = RAW_TEXT_ENDS[tag].search(html, at).start()
+        self._text(html[at:])
+
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
             self._end(("p",), ("button", "object", "template", "noscript"))
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
-        node = self._add(tag, {name: value or "" for name, value in attrs}, "")
+        named = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+        node = self._add(tag, named, "")
         if tag not in VOID:
             self._depths[tag].append(len(self._open))
             self._open.append(node)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
+        # A stray end of emphasis does not end the blocks that were opened since its start.
+        if tag in EMPHASIS and self._open[-1].tag in BLOCKS:
+            return
         ended = self._end(HEADINGS if tag in HEADINGS else (tag,), ())
         if not ended and tag in ("p", "br"):
             self._add("br", {}, "")
 
-    def handle_data(self, data: str) -> None:
-        self._add(TEXT, {}, data)
+    def _text(self, raw: str) -> None:
+        if raw:
+            self._add(TEXT, {}, unescape(OVERLONG_REFERENCE.sub(r"&#\1", raw)))
 
     def _add(self, tag: str, attributes: dict, text: str) -> Node:
         self.nodes.append(Node(tag, attributes, text, self._open[-1], len(self.nodes)))

@@ -10,7 +10,8 @@ declares to be furniture is pruned first, and what it declares to be the article
 """
 
 import math
-import re
+from collections.abc import Callable
+from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,33 +19,18 @@ from pyspark.sql import functions as F
 
 from turnout.llm.batches import map_texts
 from turnout.llm.columns import pack, unpack
-from turnout.llm.dom import BLOCKS, HEADINGS, NOT_TEXT, TEXT, Node, parse
-
-# Elements, ARIA roles and words of a class or id that mark a page's furniture.
-FURNITURE_TAGS = set("aside dialog footer form header menu nav search".split())
-FURNITURE_ROLES = set(
-    """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search
-    toolbar""".split()
-)
-HEADER_WORDS = set("header masthead topbar".split())
-COMMENT_WORDS = set("comment commentlist comments discussion replies reply respond".split())
-FURNITURE_WORDS = set(
-    """ad ads adsense advert advertisement advertising adverts aside banner breadcrumb breadcrumbs
-    consent cookie cookies copyright disclaimer footer gdpr login menu menubar modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related share sharing
-    sidebar signup skip social sponsor sponsored subscribe toolbar trending widget""".split()
-)
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes such as `has-sidebar` or `tag-social` describe an element without saying what it is.
-DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+from turnout.llm.dom import BLOCKS, HEADINGS, Node, Tree
+from turnout.llm.furniture import find_furniture, is_named_as_article
 
 # Blocks that can hold a whole article. The others, such as paragraphs and lists, are parts of one.
 CONTAINERS = set("article aside body center div form header main section td".split())
-# How much more a density sum counts within an article or main element.
+# How much more a density sum counts within an article or main element, and for each lesser hint.
 LANDMARK_WEIGHT = 25
+HINT_WEIGHT = 3
 # The share of the highest density sum that a further part of the article must have.
 FURTHER_PART_SHARE = 0.3
+# The share of its characters beyond which the links of a block make it a menu.
+MENU_LINK_SHARE = 0.7
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -62,8 +48,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, with all white space reduced to single spaces."""
-    page = _Page(parse(html))
-    return " ".join(word for part in page.article_parts() for word in page.text_of(part).split())
+    page = _Page(Tree(html))
+    return " ".join("".join(map(page.text_of, page.article_parts())).split())
 
 
 def composite_density(
@@ -79,201 +65,137 @@ def composite_density(
 
 
 class _Page:
-    """A parsed page with its measures, as lists by node index."""
-
-    def __init__(self, nodes: list[Node]):
-        self.nodes = nodes
-        # The article element that a node lies in, or failing that the main element.
-        self.landmark: list[Node | None] = [None] * len(nodes)
-        for node in nodes[1:]:
-            around = self.landmark[node.parent.index]
-            opens = _is_article(node) or _is_main(node)
-            self.landmark[node.index] = (
-                node if opens and not (around and _is_article(around)) else around
-            )
-
-        self.pruned = self._inherited([_is_invisible(node) for node in nodes])
-        self.chars = self._count_chars()
-        self._landmarks = self._totals([self.landmark[node.index] is node for node in nodes])
-        self._titles = self._totals([node.tag == "h1" for node in nodes])
-        self.pruned = self._inherited(
-            [self.pruned[node.index] or self._is_furniture(node) for node in nodes]
-        )
-        self.chars = self._count_chars()
-        self._measure_densities()
+    """A page without its furniture, and its measures as lists by node index."""
+
+    def __init__(self, tree: Tree):
+        self.tree, nodes = tree, tree.nodes
+        self.pruned = find_furniture(tree)
+        self.chars = chars = tree.chars(self.pruned)
+        self.first_text = tree.first_texts(chars)
+        self.in_heading = tree.inherited(node.tag in HEADINGS for node in nodes)
+
+        present = [node if size else None for node, size in zip(nodes, chars)]
+        self.titles = tree.totals(bool(node and node.tag == "h1") for node in present)
+        self.links = tree.totals(bool(node and node.is_link) for node in present)
+        self.link_chars = tree.chars([out or not it for out, it in zip(self.pruned, tree.in_link)])
+        # Only blocks and links count as tags, so that emphasis does not thin out a paragraph.
+        blocks = tree.totals(bool(node and node.tag in BLOCKS) for node in present)
+        link_share = self.link_chars[0] / max(chars[0], 1)
+        self.density, self.density_sum = [], [0.0] * len(nodes)
+        for at, node in enumerate(nodes):
+            links, link_chars = self.links[at], self.link_chars[at]
+            tags = links + blocks[at] - (node.tag in BLOCKS)
+            self.density.append(composite_density(chars[at], tags, link_chars, links, link_share))
+            if node.parent:
+                self.density_sum[node.parent.index] += self.density[at]
 
     def article_parts(self) -> list[Node]:
         """The subtrees that make up the article, in page order."""
-        if not self.chars[0]:
+        containers = [it for it in self.tree.nodes if it.tag in CONTAINERS and self.chars[it.index]]
+        if not containers:
             return []
-        densest = self._densest_within()
-        core = densest[0]
-        landmark = self.landmark[core.index]
-        if landmark and _is_article(landmark):
-            return [landmark]
-        threshold = min(self.density[node.index] for node in core.path())
-        least_sum = FURTHER_PART_SHARE * self.density_sum[core.index]
-        core = self._whole_text(core)
-        scope = landmark or self.nodes[0]
-        parts, at = [], scope.index
-        while at < scope.end:
-            node = self.nodes[at]
-            if node is not core and node.contains(core):
-                at += 1
-                continue
-            dense = self.density[at] >= threshold and self._is_prose(node)
-            weighty = densest[at] and self.density_sum[densest[at].index] >= least_sum
-            if node is core or dense and weighty:
-                parts.append(node)
-            at = node.end
-        return [*self._headings_before(parts[0]), *parts]
+        densest = max(reversed(containers), key=self._weighted_sum)
+        threshold = min(self.density[node.index] for node in densest.path())
+        least_sum = FURTHER_PART_SHARE * self.density_sum[densest.index]
+
+        def is_dense(node: Node) -> bool:
+            sums = self.density_sum[node.index : node.end]
+            return self.density[node.index] >= threshold and max(sums) >= least_sum
+
+        core = self._whole_text(densest)
+        if not core.parent:
+            return self._without_frame(core, is_dense)
+        parts = self._with_continuations(core, is_dense)
+        return [*self._title_before(parts[0]), *parts]
 
     def text_of(self, part: Node) -> str:
-        """A subtree's text with spaces around its blocks, leaving out lists of links within it."""
+        """A subtree's text with spaces around its blocks, leaving out menus within it."""
         pieces, block_ends, at = [], set(), part.index
         while at < part.end:
-            node = self.nodes[at]
-            if node.tag in BLOCKS or node.tag == "br" or at in block_ends:
+            node = self.tree.nodes[at]
+            if node.tag in BLOCKS or node.tag == "br":
                 pieces.append(" ")
-            if node.tag in BLOCKS:
                 block_ends.add(node.end)
-            if self.pruned[at] or self._is_link_list(node):
-                at = node.end
-            else:
-                pieces.append(node.text)
-                at += 1
+            skipped = self.pruned[at] or self._is_menu(node)
+            pieces.append("" if skipped else node.text)
+            at = node.end if skipped else at + 1
+            pieces.append(" " if at in block_ends else "")
         return "".join(pieces)
 
-    def _totals(self, values: list) -> list[int]:
-        """Each node's value plus those of all its descendants."""
-        for node in self.nodes[:0:-1]:
-            values[node.parent.index] += values[node.index]
-        return values
-
-    def _inherited(self, flags: list[bool]) -> list[bool]:
-        """Whether a node or any of its ancestors has the flag."""
-        for node in self.nodes[1:]:
-            flags[node.index] |= flags[node.parent.index]
-        return flags
-
-    def _count_chars(self) -> list[int]:
-        pairs = zip(self.nodes, self.pruned)
-        return self._totals([0 if pruned else len(node.text.strip()) for node, pruned in pairs])
-
-    def _is_furniture(self, node: Node) -> bool:
-        if not node.attributes and node.tag not in FURNITURE_TAGS or _is_main(node):
-            return False
-        words = _name_words(node)
-        if words & COMMENT_WORDS:
-            return node.tag in BLOCKS
-        is_header = node.tag == "header" or bool(words & HEADER_WORDS)
-        if is_header and self.landmark[node.index]:
-            return False
-        declared = node.tag in FURNITURE_TAGS or node.attributes.get("role") in FURNITURE_ROLES
-        if not (declared or is_header or words & FURNITURE_WORDS):
-            return False
-        # A form or a "sidebar-layout" may be wrapped around the whole page.
-        has_article = self._landmarks[node.index] or self._titles[node.index] and not is_header
-        wraps_page = has_article and 2 * self.chars[node.index] > self.chars[0]
-        return node.tag == "aside" or not wraps_page
-
-    def _measure_densities(self) -> None:
-        """Only blocks and links count as tags, so emphasis does not thin out a paragraph."""
-        nodes, chars = self.nodes, self.chars
-        is_link = [node.tag == "a" and "href" in node.attributes for node in nodes]
-        in_link = self._inherited(is_link.copy())
-        self.link_chars = self._totals(
-            [size * (node.tag == TEXT and link) for node, size, link in zip(nodes, chars, in_link)]
-        )
-        self.links = self._totals([link and size > 0 for link, size in zip(is_link, chars)])
-        blocks = self._totals([node.tag in BLOCKS and size > 0 for node, size in zip(nodes, chars)])
-        link_share = self.link_chars[0] / max(chars[0], 1)
-        self.density = [
-            composite_density(size, links + count - (node.tag in BLOCKS), linked, links, link_share)
-            for node, size, count, linked, links in zip(
-                nodes, chars, blocks, self.link_chars, self.links
-            )
-        ]
-        self.density_sum = [0.0] * len(nodes)
-        # The characters of a node's own paragraphs, as opposed to those of containers within it.
-        self._own_chars = [0] * len(nodes)
-        for node in nodes[1:]:
-            self.density_sum[node.parent.index] += self.density[node.index]
-            if node.tag in ("p", *HEADINGS) and self._is_prose(node):
-                self._own_chars[node.parent.index] += chars[node.index]
-
-    def _densest_within(self) -> list[Node | None]:
-        """For each node, the container in its subtree with the highest density sum."""
-        best: list[Node | None] = [None] * len(self.nodes)
-        highest = [-1.0] * len(self.nodes)
-        for node in reversed(self.nodes):
-            at = node.index
-            own = self.density_sum[at] * (LANDMARK_WEIGHT if self._is_vouched_for(node) else 1)
-            if node.tag in CONTAINERS and self.chars[at] and own >= highest[at]:
-                best[at], highest[at] = node, own
-            if node.parent and highest[at] >= highest[node.parent.index]:
-                best[node.parent.index], highest[node.parent.index] = best[at], highest[at]
-        return best
+    def _weighted_sum(self, node: Node) -> float:
+        weight = HINT_WEIGHT ** (self._has_title(node) + is_named_as_article(node))
+        if landmark := self.tree.landmark[node.index]:
+            # Teasers and comments can be article elements too, but the title is not in them.
+            vouches = self.titles[landmark.index] or not self.titles[0]
+            weight *= LANDMARK_WEIGHT if vouches else HINT_WEIGHT
+        return weight * self.density_sum[node.index]
 
     def _whole_text(self, core: Node) -> Node:
-        """Widen a section, or a container set among paragraphs, to the text that it is part of."""
+        """Widen a piece of an article to all of it: a section, or a box set among paragraphs."""
+        landmark = self.tree.landmark[core.index]
+        if landmark and landmark.is_article:
+            return landmark
         for outer in core.path()[1:-1]:
-            if core is self.landmark[core.index]:
-                break
             only_wraps = self.chars[outer.index] == self.chars[core.index]
-            if not (only_wraps or core.tag == "section" or self._own_chars[outer.index]):
+            is_piece = core.tag == "section" or self._paragraphs(outer) and self._is_headed(outer)
+            if core is landmark or not (only_wraps or is_piece and not self._has_title(core)):
                 break
             core = outer
         return core
 
-    def _headings_before(self, part: Node) -> list[Node]:
-        """The title, if it stands outside the article's container but directly before it."""
-        earlier = self.nodes[part.index :: -1]
+    def _with_continuations(self, core: Node, is_dense: Callable[[Node], bool]) -> list[Node]:
+        """The core and its like siblings that are more of the same article, as after an advert."""
+        least_blocks = min(2, self._paragraphs(core))
+
+        def continues(node: Node) -> bool:
+            alike = node.tag == core.tag and node.attributes == core.attributes
+            if not (alike and self._is_prose(node)):
+                return False
+            if node.tag == "section" and self.tree.landmark[node.index]:
+                return True
+            if self._is_headed(node if node.index > core.index else core):
+                return False
+            blocks = self._paragraphs(node) + self._is_headed(node)
+            return is_named_as_article(node) or is_dense(node) and blocks >= least_blocks
+
+        return [node for node in self.tree.children(core.parent) if node is core or continues(node)]
+
+    def _without_frame(self, body: Node, is_dense: Callable[[Node], bool]) -> list[Node]:
+        """Of an article that lies loose in the body: all from its title on, but for thin boxes."""
+        parts = list(self.tree.children(body))
+        titled = list(dropwhile(lambda node: not self.titles[node.index], parts))
+        if 2 * sum(self.chars[node.index] for node in titled) > self.chars[0]:
+            parts = titled
+        if not self._paragraphs(body):
+            return parts
+        return [node for node in parts if node.tag not in CONTAINERS or is_dense(node)]
+
+    def _title_before(self, part: Node) -> list[Node]:
+        """The heading of a part that has none of its own, if it stands directly before it."""
+        earlier = self.tree.nodes[part.index :: -1]
         last = next((node for node in earlier if node.text and self.chars[node.index]), None)
-        around = last.path() if last else []
-        titles = [node for node in around if node.tag in HEADINGS and not node.contains(part)]
-        return [title for title in titles[:1] if self._is_prose(title)]
-
-    def _is_vouched_for(self, node: Node) -> bool:
-        """Teasers are article elements too, but each is largely a link and none has the title."""
-        landmark = self.landmark[node.index]
-        if not landmark:
-            return False
-        at = landmark.index
-        return bool(self._titles[at]) or 10 * self.link_chars[at] < self.chars[at]
-
-    def _is_prose(self, node: Node) -> bool:
-        return 2 * self.link_chars[node.index] < self.chars[node.index]
-
-    def _is_link_list(self, node: Node) -> bool:
-        groups = node.tag in ("div", "section", "table", "ul", "ol", "body")
-        mostly_links = self.link_chars[node.index] > 0.7 * self.chars[node.index]
-        return groups and self.links[node.index] > 1 and mostly_links
-
-
-def _is_invisible(node: Node) -> bool:
-    attributes = node.attributes
-    return node.tag in NOT_TEXT or bool(
-        attributes
-        and (
-            "hidden" in attributes
-            or attributes.get("aria-hidden") == "true"
-            or HIDING_STYLE.search(attributes.get("style", ""))
-        )
-    )
-
+        if not last or self._is_headed(part):
+            return []
+        return [it for it in last.path() if it.tag in HEADINGS and not it.contains(part)][:1]
 
-def _is_article(node: Node) -> bool:
-    return node.tag == "article" or node.attributes.get("role") == "article"
+    def _paragraphs(self, node: Node) -> int:
+        return sum(child.tag == "p" and self._is_prose(child) for child in self.tree.children(node))
 
+    def _is_headed(self, node: Node) -> bool:
+        return self.in_heading[self.first_text[node.index].index]
 
-def _is_main(node: Node) -> bool:
-    return node.tag == "main" or node.attributes.get("role") == "main"
+    def _has_title(self, node: Node) -> bool:
+        return any(it.tag == "h1" and self.chars[it.index] for it in self.tree.children(node))
 
+    def _is_prose(self, node: Node) -> bool:
+        return 2 * self.link_chars[node.index] < self.chars[node.index]
 
-def _name_words(node: Node) -> set[str]:
-    names = f"{node.attributes.get('class', '')} {node.attributes.get('id', '')}"
-    if node.tag in HEADINGS:
-        # A heading's id is made from its text.
-        names = node.attributes.get("class", "")
-    return {word.lower() for word in NAME_WORD.findall(DESCRIPTIVE_CLASS.sub("", names))}
+    def _is_menu(self, node: Node) -> bool:
+        """Several links and little else. A paragraph with any word of its own is a sentence."""
+        at = node.index
+        if node.tag not in BLOCKS or self.links[at] < 2:
+            return False
+        if node.tag == "p":
+            own = (it for it in self.tree.nodes[at : node.end] if not self.tree.in_link[it.index])
+            return not any(letter.isalnum() for it in own for letter in it.text)
+        return self.link_chars[at] > MENU_LINK_SHARE * self.chars[at] and not self._paragraphs(node)
