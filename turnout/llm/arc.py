@@ -82,8 +82,8 @@ def _frames(stream: BinaryIO) -> Iterator[Frame]:
         header = patterns["1" if describes_file else version].match(line)
         if header:
             content, fault = read_content(stream, int(header.groups()[-1]))
-            if describes_file:
-                version = "2" if content.startswith(b"2") else "1"
+            if describes_file and (declared := content[:1].decode("latin-1")) in patterns:
+                version = declared
             yield Frame(offset, version, line, content, fault)
             offset, in_damage = offset + len(content), False
         elif line.strip() and not in_damage:

@@ -82,9 +82,9 @@ def drop_near_duplicates(
     Rows that tie are told apart by their content, so the choice never depends on their order.
     """
     heads = _classes(documents, likeness, key, text).where("heads_class").select("holder")
-    others = F.to_json(F.struct(*(documents[f"`{name}`"] for name in documents.drop(text).columns)))
-    packed = pack(documents, holder=_holder(content_key(text), F.col(key)), others=others)
-    return unpack(dedup_first(packed, ["holder"], ["others"]).join(heads, "holder", "left_semi"))
+    packed = pack(documents, holder=_holder(content_key(text), F.col(key)))
+    distinct = dedup_first(packed, ["holder"], [F.to_json(F.col("row").dropFields(text))])
+    return unpack(distinct.join(heads, "holder", "left_semi"))
 
 
 def _holder(content: Column, key: Column) -> Column:
