@@ -26,7 +26,8 @@ from turnout.sources.scratch import scratch_dir, stage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not mostly in one of the languages that the labelled ones teach.
 
-    Texts that are null or have no letter go. A document's own label, or its lack, does not count.
+    Texts that are null or have no letter go. A document's own label, or its lack, does not count,
+    but if no document has a label, no language is known and none stays.
     """
     return keep_languages(docs, fit_language_model(docs))
 
