@@ -70,11 +70,20 @@ def test_first_rows_are_picked_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", "".join(plans))
 
 
-@pytest.mark.parametrize("name", ["pivot_competitors", "check_lookups", "mirror_mismatches"])
+@pytest.mark.parametrize("name", ["pivot_competitors", "check_lookups"])
 def test_each_schedule_is_parsed_once(spark, sample_dir, plan_of, name):
     assert plan_of(all_queries()[name](spark, sample_dir)).count("from_json(") == 1
 
 
+# One step parses the newest fetches, and another the history of the teams whose newest failed.
+@pytest.mark.parametrize("name, steps", [("flatten_games", 1), ("mirror_mismatches", 2)])
+def test_staged_schedules_are_not_parsed_again(spark, sample_dir, name, steps):
+    with written_plans(spark) as plans:
+        result = all_queries()[name](spark, sample_dir)
+    assert [plan.count("from_json(") for plan in plans if "from_json(" in plan] == [1] * steps
+    assert "from_json(" not in physical_plan(result)
+
+
 def test_filtering_checked_records_does_not_split_them_again(spark, sample_dir, plan_of):
     checked = check_records(read_input(spark, sample_dir, "csv_files"))
     for records in (checked, rejected_records(checked)):

@@ -1,23 +1,31 @@
 """Each step from the feeds of a data folder to flat rows, runnable alone."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnout.errors import fail_on_any
 from turnout.ingest import dimensions, games, history, lookups, readers, schedules
-from turnout.schemas import DETAILS_FEED, DIRECTORY_FEED, SCHEDULE_FEED, VENUES, Feed
+from turnout.schemas import DETAILS_FEED, DIRECTORY_FEED, SCHEDULE_FEED, VENUES
 from turnout.sources.feeds import Reading, parse_outcomes, readable_documents
 from turnout.sources.inputs import read_input
 from turnout.sources.scratch import stage
 from turnout.warehouse.store import Warehouse
 
 COMPETITION = ("doc_id", "event_pos", "comp_pos")
+FLAT_COLUMNS = (
+    *COMPETITION,
+    *("abbr", "game_id", "game_dt", "short_name", "notes"),
+    *("venue_name", "attendance", "neutral_site", "settled"),
+)
 
 
 def scan_team_directory(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The teams in every directory document, in order. Unreadable responses are quarantined."""
-    documents = _set_unreadable_aside(warehouse or Warehouse.trial(spark), data_dir, DIRECTORY_FEED)
+    outcomes = parse_outcomes(read_input(spark, data_dir, DIRECTORY_FEED.name), DIRECTORY_FEED)
+    documents, unreadable = Reading.of(stage(outcomes), DIRECTORY_FEED)
+    (warehouse or Warehouse.trial(spark)).quarantine("unreadable_team_directory", unreadable)
     return dimensions.scan_team_directory(documents)
 
 
@@ -77,19 +85,14 @@ def flatten_games(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """One typed row per competition of all schedules. Unreadable responses are quarantined."""
-    documents = _set_unreadable_aside(warehouse or Warehouse.trial(spark), data_dir, SCHEDULE_FEED)
-    return schedules.flatten_games(documents).select(
-        *COMPETITION,
-        "abbr",
-        "game_id",
-        "game_dt",
-        "short_name",
-        "notes",
-        "venue_name",
-        "attendance",
-        "neutral_site",
-        "settled",
-    )
+    responses = read_input(spark, data_dir, SCHEDULE_FEED.name)
+    outcomes = parse_outcomes(responses, SCHEDULE_FEED).withColumn("failed", F.isnull("events"))
+    # An unreadable response stays as one row, so that a single parse serves both tables.
+    flat = schedules.flatten_games(outcomes, keep_empty=True)
+    rows = stage(flat.select(*FLAT_COLUMNS, "fetched_at", "body", "failed"))
+    unreadable = rows.where("failed").select(*responses.columns)
+    (warehouse or Warehouse.trial(spark)).quarantine("unreadable_team_schedules", unreadable)
+    return rows.where("comp_pos IS NOT NULL").select(*FLAT_COLUMNS)
 
 
 def join_notes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,13 +175,6 @@ def fill_at_game_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.fill_at_game_time(stage(crowds), versions)
 
 
-def _set_unreadable_aside(warehouse: Warehouse, data_dir: str, feed: Feed) -> DataFrame:
-    responses = read_input(warehouse.spark, data_dir, feed.name)
-    reading = Reading.of(stage(parse_outcomes(responses, feed)), feed)
-    warehouse.quarantine(f"unreadable_{feed.name}", reading.unreadable)
-    return reading.documents
-
-
 def _read_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable_documents(read_input(spark, data_dir, "team_details"), DETAILS_FEED)
 

@@ -83,9 +83,12 @@ def explode_competitions(events: DataFrame, keep_empty: bool = False) -> DataFra
     )
 
 
-def flatten_games(schedules: DataFrame) -> DataFrame:
-    """One typed row per competition of every event, settled or not."""
-    return explode_competitions(explode_events(schedules))
+def flatten_games(schedules: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One typed row per competition of every event, settled or not.
+
+    With `keep_empty`, a document or event without any gives one row whose `comp_pos` is null.
+    """
+    return explode_competitions(explode_events(schedules, keep_empty=keep_empty), keep_empty)
 
 
 def pivot_competitors(competitions: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Making the stored tables and the reports queryable with `spark.sql`."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from turnout.concurrency import side_by_side
 from turnout.reports import games, venues
 
 # Each report with the tables that it takes.
@@ -27,7 +29,8 @@ def register_report(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Define the five tables and the six reports as views of the session. Nothing is computed."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    for name in REPORTS:
-        register_report(name, tables)
+    side_by_side(
+        tables["games"].sparkSession,
+        *(partial(rows.createOrReplaceTempView, name) for name, rows in tables.items()),
+        *(partial(register_report, name, tables) for name in REPORTS),
+    )

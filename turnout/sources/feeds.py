@@ -44,7 +44,8 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     # Spark stops at the end of the first JSON value. Inside an envelope, text after it is an error.
     # The body lies between two copies of its own hash, so it cannot forge either end.
     seal = F.xxhash64("body")
-    enveloped = F.format_string('{"parts":[{"seal":%1$s},%2$s,{"seal":%1$s}]}', seal, "body")
+    head, tail = (F.format_string(it, seal) for it in ('{"parts":[{"seal":%s},', ',{"seal":%s}]}'))
+    enveloped = F.concat(head, "body", tail)
     schema = f"parts array<struct<seal: bigint, {feed.top_key}: {feed.top_type}>>, corrupt string"
     parsed = responses.withColumn(
         "_parsed", evaluated_once(F.from_json(enveloped, schema, STRICT_JSON))
