@@ -13,7 +13,7 @@ from turnout.sources.versions import APPEND, REPLACE, VersionedFolder
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins to it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
@@ -40,6 +40,10 @@ class Table:
         """The current rows. Later writes do not change what this returns."""
         return read_parquet(self.spark, self.versions.current_paths(), self.schema)
 
+    def read_last_write(self) -> DataFrame:
+        """The rows of the newest current version alone."""
+        return read_parquet(self.spark, self.versions.current_paths()[-1:], self.schema)
+
     def read_traced(self, **provenance: str) -> DataFrame:
         """The current rows that carry the given provenance columns, named with their SQL types."""
         schema = f"{self.schema}, {ddl(provenance)}"

@@ -69,14 +69,15 @@ def highest_id(stored: DataFrame) -> int:
     return stored.agg(F.max("id")).first()[0] or 0
 
 
-def new_rows(batch: Batch, stored: DataFrame | None = None) -> DataFrame:
+def new_rows(batch: Batch, table: Table | None = None) -> DataFrame:
     """What a table gains from a batch: each unseen key's first row, with the next free ids."""
     rows, key, last_id = drop_null_keys(batch.rows, batch.spec), batch.spec.key, 0
-    if stored is not None:
+    if table:
         # Ask which of the batch's keys are stored, not the reverse: keys that prove few are then
         # broadcast, and the much larger table is scanned for them without being shuffled.
-        known = attach(stored.select(*key), rows.select(*key).distinct(), key, "left_semi")
-        rows, last_id = attach(rows, known, key, "left_anti"), highest_id(stored)
+        known = attach(table.read().select(*key), rows.select(*key).distinct(), key, "left_semi")
+        # Ids only rise and no append is empty, so the last write holds the highest.
+        rows, last_id = attach(rows, known, key, "left_anti"), highest_id(table.read_last_write())
     return assign_row_ids(dedup_first(rows, key, batch.order), batch.order, last_id)
 
 
@@ -109,5 +110,5 @@ def append_new_games(warehouse: Warehouse, incoming: DataFrame) -> None:
 def _prepare(table: Table, batch: Batch, reload: bool) -> Version | None:
     if reload or not table.exists():
         return table.versions.prepare(REPLACE, new_rows(batch).write.parquet)
-    added = new_rows(batch, table.read())
+    added = new_rows(batch, table)
     return None if added.isEmpty() else table.versions.prepare(APPEND, added.write.parquet)
