@@ -20,7 +20,8 @@ from turnout.llm.near_duplicates import drop_near_duplicates
 from turnout.llm.secret_scans import SecretLedger, redacted
 from turnout.llm.tables import read_documents
 from turnout.session import build_session
-from turnout.sources.scratch import scratch_dir, stage
+from turnout.sources.scratch import scratch_dir, short_lived_stages
+from turnout.sources.versions import REPLACE, VersionedFolder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,17 +70,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a data folder, and return the last one's result.
+
+    Each stage writes to a subfolder of `output`, by default scratch space, that bears its name. One
+    that has finished there before is not run again.
+    """
+    docs, output = read_documents(spark, sf_dir), output or scratch_dir(spark)
+    for name, apply in STAGES:
+        results = VersionedFolder(spark, f"{output}/{name}")
+        if not results.current():
+            with short_lived_stages():
+                results.write(REPLACE, apply(spark, docs, sf_dir).write.parquet)
+        docs = spark.read.parquet(*results.current_paths())
     return docs
 
 
-if __name__ == "__main__":
+def main() -> None:
+    """Run the pipeline and print the folder that holds the tokenised mix."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="a folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the tokenised mix")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.output)
+    parser.add_argument("output", help="a folder for the stages' results; reuse it to resume")
+    options, spark = parser.parse_args(), build_session()
+    run(spark, options.data, options.output)
+    print(*VersionedFolder(spark, f"{options.output}/{STAGES[-1][0]}").current_paths())
+
+
+if __name__ == "__main__":
+    main()
