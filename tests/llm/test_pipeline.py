@@ -2,10 +2,12 @@ import hashlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 from tests.llm.corpus import ODD_ROWS, document_table, documents, prose
+from tests.stopping import Stopped, stop_before_commit
 from turnout.sources.scratch import stage
 
 # The password is made up for the test.
@@ -42,6 +44,11 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, tokenizer):
     assert [row.decoded_sha256 for row in encoded] == digests
 
 
-def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
+def test_an_empty_corpus_gives_an_empty_mix_and_a_stopped_run_resumes(spark, tmp_path):
     pq.write_table(document_table([]), tmp_path / "documents.parquet")
-    assert run(spark, str(tmp_path)).select("doc_id", "token_ids").collect() == []
+    folders = str(tmp_path), str(tmp_path / "output")
+    with stop_before_commit("source_mix"), pytest.raises(Stopped):
+        run(spark, *folders)
+    assert run(spark, *folders).select("doc_id", "token_ids").collect() == []
+    attempts = [len(list((tmp_path / "output" / name).iterdir())) for name, _ in STAGES]
+    assert attempts == [1, 1, 1, 2, 1]

@@ -57,6 +57,12 @@ def test_accuracies_are_recovered_from_votes_alone():
     assert list(model.accuracies) == [pytest.approx(rule, abs=0.03) for rule in truth]
 
 
+def test_a_lone_noisy_rule_does_not_split_a_huge_clean_corpus():
+    passed, doubted = (GOOD,) * 11, (BAD,) + (GOOD,) * 10
+    model = LabelModel.fit({passed: 9 * 10**9, doubted: 10**9}, 11)
+    assert model.log_odds(doubted) > 1
+
+
 def test_junk_goes_but_one_bad_vote_does_not_condemn(spark):
     unpunctuated = [prose(200, seed).replace(".", "") for seed in range(5)]
     judged = judge_quality(numbered(spark, [*unpunctuated, *CLEAN, *JUNK, None, "Too short."]))

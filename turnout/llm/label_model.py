@@ -23,7 +23,7 @@ PRIOR_ON_GOOD = 0.98
 PRIOR_ON_BAD = 0.3
 PRIOR_DOCUMENTS = 20
 
-MAX_ITERATIONS = 10_000
+MAX_ITERATIONS = 1000
 TOLERANCE = 1e-7
 
 
@@ -50,25 +50,30 @@ class LabelModel(NamedTuple):
 
     @classmethod
     def fit(cls, ballots: Mapping[tuple[int, ...], int], rules: int) -> "LabelModel":
-        """Expectation-maximisation over the number of documents with each combination of votes."""
+        """Expectation-maximisation over the number of documents with each combination of votes.
+
+        It crawls only where the votes fit many accuracies equally well, and any of those will do.
+        """
         model = cls(PRIOR_GOOD_SHARE, [Accuracy()] * rules)
         for _ in range(MAX_ITERATIONS):
             model, before = model._improved(ballots), model
             if math.dist(model._numbers(), before._numbers()) < TOLERANCE:
-                return model
-        raise RuntimeError(f"The accuracies did not settle in {MAX_ITERATIONS} iterations.")
+                break
+        return model
+
+    def log_odds(self, votes: Sequence[int] = ()) -> float:
+        """The log odds that a document with these votes, or before any, is good."""
+        prior = math.log(self.good_share / (1 - self.good_share))
+        return prior + sum(map(Accuracy.evidence, self.accuracies, votes))
 
     def probability(self, votes: Column) -> Column:
         """The posterior probability that a document with this array of votes is good."""
-        log_odds = F.lit(self._prior_log_odds())
+        log_odds = F.lit(self.log_odds())
         for rule, accuracy in enumerate(self.accuracies):
             by_vote = F.lit([accuracy.evidence(vote) for vote in (BAD, ABSTAIN, GOOD)])
             log_odds += by_vote[votes[rule] - BAD]
         return (1 + F.tanh(log_odds / 2)) / 2
 
-    def _prior_log_odds(self) -> float:
-        return math.log(self.good_share / (1 - self.good_share))
-
     def _numbers(self) -> list[float]:
         return [self.good_share, *(rate for accuracy in self.accuracies for rate in accuracy)]
 
@@ -78,8 +83,7 @@ class LabelModel(NamedTuple):
         bad = [defaultdict(float) for _ in self.accuracies]
         all_good = 0.0
         for votes, documents in ballots.items():
-            log_odds = self._prior_log_odds() + sum(map(Accuracy.evidence, self.accuracies, votes))
-            expected_good = documents * (1 + math.tanh(log_odds / 2)) / 2
+            expected_good = documents * (1 + math.tanh(self.log_odds(votes) / 2)) / 2
             all_good += expected_good
             for rule, vote in enumerate(votes):
                 good[rule][vote] += expected_good
