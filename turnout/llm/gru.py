@@ -86,10 +86,10 @@ def train(
     return network
 
 
-def _squash(values: np.ndarray) -> np.ndarray:
-    scale = np.abs(values)
-    scale += 1
-    return np.divide(values, scale, out=scale)
+def _squash(values: np.ndarray, scratch: np.ndarray) -> None:
+    np.abs(values, out=scratch)
+    scratch += 1
+    values /= scratch
 
 
 def _slope(squashed: np.ndarray) -> np.ndarray:
@@ -101,13 +101,18 @@ def _run(network: Network, symbols: np.ndarray, side: int) -> Iterator[_Step]:
     embedding, recurrent = network.embedding[side], network.recurrent[side]
     state = np.zeros((symbols.shape[1], embedding.shape[-1]), embedding.dtype)
     for current in symbols[BACKWARD if side else FORWARD]:
-        inputs, memory = embedding.take(current, axis=1), state @ recurrent
-        inputs[:2] += memory[:2]
-        gates = _squash(inputs[:2])
+        # Working in place keeps a step within the processor's cache.
+        memory, inputs = state @ recurrent, embedding.take(current, axis=1, mode="clip")
+        gates, candidate, scratch = inputs[:2], inputs[2], memory[:2]
+        gates += memory[:2]
+        _squash(gates, scratch)
         gates += 1
         gates *= 0.5
-        candidate = _squash(inputs[2] + gates[0] * memory[2])
-        before, state = state, state + gates[1] * (candidate - state)
+        candidate += np.multiply(gates[0], memory[2], out=scratch[0])
+        _squash(candidate, scratch[0])
+        before, state = state, np.subtract(candidate, state, out=scratch[0])
+        state *= gates[1]
+        state += before
         yield _Step(before, gates, memory[2], candidate, state)
 
 
@@ -117,7 +122,8 @@ def _read_out(network: Network, symbols: np.ndarray, runs: list) -> np.ndarray:
     for readout, run, order in zip(network.readout, runs, (FORWARD, BACKWARD)):
         for score, step in zip(scores[order], run):
             score += readout @ step.state.T
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    scores -= scores.max(axis=1, keepdims=True)
+    odds = np.exp(scores, out=scores)
     odds *= (symbols != PADDING)[:, None] / odds.sum(axis=1, keepdims=True)
     return odds
 

@@ -22,7 +22,7 @@ from turnout.llm.columns import indexes, pack, uniform, unpack
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 WINDOW_BYTES = 64
-WINDOWS_AT_ONCE = 1024
+WINDOWS_AT_ONCE = 512
 WINDOWS_PER_STEP = 96
 LEARNING_RATE = 0.03
 
