@@ -57,11 +57,12 @@ def fit_language_model(
     steps: int = 200,
     seed: int = 0,
 ) -> LanguageModel:
-    """Train on at most `sample_windows` distinct windows, about as many of each language.
+    """Train on at most `sample_windows` distinct windows.
 
     The windows are drawn by hash from anywhere in the texts, so the model depends on the texts and
-    labels alone, not on their order. Rows without a label or a letter are ignored; if there are no
-    others, the model knows no language.
+    labels alone, not on their order. A language's share goes by the square root of its bytes: small
+    languages are heard, but a stray label cannot rival the true one. Rows without a label or a
+    letter are ignored; if there are no others, the model knows no language.
     """
     sample = _sample(labelled, text, label, sample_windows, seed).toArrow()
     languages, labels = np.unique(np.array(sample["lang"], dtype=object), return_inverse=True)
@@ -138,7 +139,8 @@ def _sample(labelled: DataFrame, text: str, label: str, size: int, seed: int) ->
     # A language without a window in the sample cannot be learned, so `size` bounds this table too.
     totals = texts.groupBy("lang").agg(F.sum("windows").alias("total"))
     totals = dict(totals.orderBy(F.desc("total"), "lang").take(size))
-    chances = [size / len(totals) / total for total in totals.values()]
+    all_shares = sum(total**0.5 for total in totals.values())
+    chances = [size * total**0.5 / all_shares / total for total in totals.values()]
     chance = F.map_from_arrays(
         F.lit(list(totals)).cast("array<string>"), F.lit(chances).cast("array<double>")
     )[F.col("lang")]
