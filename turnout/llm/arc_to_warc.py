@@ -33,7 +33,9 @@ def convert_archives(
     over the columns of `as_warc_records`, by default the earliest capture; file and offset break
     ties. With `strict`, any fault raises `FaultyInput` before anything is written.
 
-    The archives are read twice, so that choosing the revisits moves digests and no payloads.
+    Empty payloads and repeated records are converted like any other, and no archives give no
+    records. The archives are read twice, so that choosing the revisits moves no payloads. Writing
+    moves them once if the revisits are too many for Spark to broadcast.
     """
     records = as_warc_records(read_arc(spark, arc_path))
     index = stage(records.withColumn("payload_bytes", F.length("payload")).drop("payload"))

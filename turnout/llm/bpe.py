@@ -129,6 +129,8 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, text: str = "text")
       tokens back to its stretch of text.
     - `ids_sha256`: of the ids as little-endian 32-bit integers, the form that trainers load.
     - `decoded_sha256`: of what the ids decode to, which must equal the digest of the text.
+
+    No text is cut. Each row gives one row, and given columns of these names are replaced.
     """
 
     def encode(texts: pa.Array) -> pa.Array:

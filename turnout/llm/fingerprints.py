@@ -28,7 +28,8 @@ class BottomK(NamedTuple):
     def sketch(self, text: Column | str) -> Column:
         """The sketch of a whole text. One shorter than a shingle is a single shingle.
 
-        A null text, or one without words, has an empty sketch.
+        A null text, or one without words, has an empty sketch. Equal texts have equal sketches,
+        and a repeated shingle counts once. It is an expression, so it touches no other column.
         """
 
         def hashes(words: Column) -> Column:

@@ -79,7 +79,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     """Add `lang_pred`, the likeliest language of the whole text, and its probability `score`.
 
     A tie goes to the first language in sorted order. The result is `und` with a score of 0 if the
-    text is null or has no letter, or if the model knows no language.
+    text is null or has no letter, or if the model knows no language. Each row gives one row,
+    whatever the length of its text, and given columns of the two names are replaced.
     """
     packed = _with_prediction(documents, model, text)
     return unpack(packed, lang_pred=F.col("best.language"), score=F.col("best.score"))

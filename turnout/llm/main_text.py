@@ -36,7 +36,9 @@ MENU_LINK_SHARE = 0.7
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add each page's main `text` and its length in code points, `n_chars`. There is no shuffle.
 
-    The text is empty if the HTML is null or holds nothing but furniture.
+    The text is empty if the HTML is null or empty or holds nothing but furniture. A page of any
+    length or depth is read whole, and of equally dense subtrees the last wins. Each row gives one
+    row, and given columns of the two names are replaced.
     """
 
     def extract(batch: pa.Array) -> pa.Array:

@@ -61,8 +61,9 @@ def mix_sources(
 
     Adds the number of the `copy`, from 0, and `shuffle_key`, by which the rows are sorted. A source
     that `rates` lacks is left out. Rows with equal key and text make the same draw, and null keys
-    and texts are values like any other. The text is shuffled once, or twice if there are too many
-    sources for Spark to broadcast their rates.
+    and texts are values like any other. No rows give none, and given columns of the two names are
+    replaced. The text is shuffled once, or twice if there are too many sources for Spark to
+    broadcast their rates.
     """
     identity = F.xxhash64(F.lit(seed), key, text)
     packed = pack(documents, source=F.col(source), identity=identity)

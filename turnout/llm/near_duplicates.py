@@ -67,7 +67,9 @@ def near_duplicate_classes(
     """Add `class_id`: the lowest `key` in the document's class, null only if they are all null.
 
     Case and the kind of white space do not count. A null text is an empty one. A text shorter than
-    a shingle is linked only to texts of the very same words.
+    a shingle is linked only to texts of the very same words, and a long one counts in full. Each
+    row gives one row, so repeated rows share a class and no rows give none. Other columns pass
+    through, but a given `class_id` is replaced.
     """
     classes = _classes(documents, likeness, key, text).select("content", "class_id")
     packed = attach(pack(documents, content=content_key(text)), classes, ["content"])
@@ -80,6 +82,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each class: that with the lowest `key`, nulls last.
 
     Rows that tie are told apart by their content, so the choice never depends on their order.
+    Classes are those of `near_duplicate_classes`, and the columns are those given.
     """
     heads = _classes(documents, likeness, key, text).where("heads_class").select("holder")
     packed = pack(documents, holder=_holder(content_key(text), F.col(key)))

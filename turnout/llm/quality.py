@@ -106,7 +106,8 @@ def judge_quality(
 
     A document is kept if it is not hopeless and its quality is at least `min_quality`; null and
     empty texts are hopeless. Without a `model`, one is learned from these documents, every copy
-    counting. They are then staged, which is far cheaper if `keep_text` is off.
+    counting. They are then staged, which is far cheaper if `keep_text` is off. Each row gives one
+    row, so no rows give none, and given columns of the five names are replaced.
     """
     voted = _with_votes(documents, text, rules)
     if not keep_text:

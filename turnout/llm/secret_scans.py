@@ -78,7 +78,9 @@ class SecretLedger:
 
         These are structs of `kind`, `start` and `end`, in code points from 0 with the end left out,
         ordered by start and then as the rules are. Secrets of different kinds may overlap. A null
-        text has none. `keys`, such as a path and a revision, need be neither unique nor filled.
+        or empty text has none, and a long one is scanned whole. `keys`, such as a path and a
+        revision, need be neither unique nor filled. Each row gives one row, repeats included, and
+        a given column `secrets` is replaced.
         """
         self.update(versions, keys, text)
         packed = pack(versions, blob=content_key(text)).join(self._secrets(), "blob", "left")

@@ -126,7 +126,9 @@ def place(slotted: DataFrame, slot_map: SlotMap, key: str = "doc_id") -> DataFra
     """Add each record's `shard`, its `position` there, gapless from 0, and the `map_version`.
 
     A shard is in the order of slot, key and checksum; repeated rows get consecutive positions. Each
-    slot is numbered on its own, so no task sees a whole shard.
+    slot is numbered on its own, so no task sees a whole shard. Null keys come first, a record
+    larger than a shard should be overfills one, and too few records leave shards empty. Given
+    columns of the three names are replaced.
     """
     counts = dict(slotted.groupBy("virtual_slot").count().collect())
     filled, starts = [0] * slot_map.shards, []
