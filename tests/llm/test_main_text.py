@@ -42,6 +42,8 @@ PAGES_OF_THE_STORY = {
         <div class="ad">{NOISE}</div><div class="story">Short.</div><div class="story">{TWO}""",
     "layout table": f"""<table><tr><td colspan=2>Welcome to the site<tr><td><ul>{LINKS}</ul>
         <td>{STORY}<td><a href="/buy">Buy this now</a></table>""",
+    "rows of an inner table": f"""<table><tr><td><ul>{LINKS}</ul><td><table><tr><td>The title
+        <tr><td>{ONE}<tr><td>Short.<tr><td>{TWO}</table><tr><td>All rights reserved.</table>""",
     "form around all": f"<form><div class=menu>{NOISE}</div><div>{STORY}</div></form>",
     "wrapper named like furniture": f"""<div class="sidebar-layout"><main>{STORY}</main>
         <div class="sidebar">{NOISE}</div></div>""",

@@ -133,13 +133,19 @@ class _Page:
         return weight * self.density_sum[node.index]
 
     def _whole_text(self, core: Node) -> Node:
-        """Widen a piece of an article to all of it: a section, or a box set among paragraphs."""
+        """Widen a piece of an article to all of it.
+
+        A piece is a section, a box set among paragraphs, or a row of a table within a layout table.
+        """
         landmark = self.tree.landmark[core.index]
         if landmark and landmark.is_article:
             return landmark
-        for outer in core.path()[1:-1]:
+        path = core.path()
+        inner_rows = set([node for node in path if node.tag == "tr"][:-1])
+        for outer in path[1:-1]:
             only_wraps = self.chars[outer.index] == self.chars[core.index]
-            is_piece = core.tag == "section" or self._paragraphs(outer) and self._is_headed(outer)
+            among_text = self._paragraphs(outer) and self._is_headed(outer)
+            is_piece = core.tag == "section" or core in inner_rows or among_text
             if core is landmark or not (only_wraps or is_piece and not self._has_title(core)):
                 break
             core = outer
