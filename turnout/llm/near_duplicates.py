@@ -1,7 +1,7 @@
 """Classes of near-duplicate documents, by BagMinHash bands and an exact check of each link.
 
 Two texts are linked if the weighted Jaccard similarity of their bags of word shingles reaches the
-threshold. A class is what links connect. No bucket is capped, and none is paired up in full:
+threshold. A class is what links connect. No bucket is capped or simply paired up:
 
 1. Equal texts become one node.
 2. Each node is checked against the most central node of each bucket that it is in. That is linear
@@ -10,6 +10,9 @@ threshold. A class is what links connect. No bucket is capped, and none is paire
    exact prefix filter proposes those pairs, and only across classes (Xiao et al., "Efficient
    similarity joins for near duplicate detection", 2008). A passage that many texts share comes last
    in its order and proposes nothing.
+
+The worst case is a large family of texts that all fall just short of the threshold and whose
+original is absent. The filter cannot tell those pairs from links, so most of them are checked.
 """
 
 from dataclasses import dataclass
