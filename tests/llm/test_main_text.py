@@ -53,6 +53,8 @@ PAGES_OF_THE_STORY = {
         <div><p>Short.</p><p>{TWO}</p></div></div><div><ul>{LINKS}</ul></div>""",
     "sections": f"""<ul>{LINKS}</ul><div><h1>The title</h1><section><p>{ONE}</p></section>
         <section><h2>Short.</h2></section><section><p>{TWO}</p></section></div>""",
+    "list beside a box": f"""<ul>{LINKS}</ul><div><h1>The title</h1><div><p>{ONE}</p><p>Short.</p>
+        <p>{TWO.rpartition(" ")[0]}</p></div><ul><li>{TWO.rpartition(" ")[2]}</ul></div>""",
     "divs for paragraphs": f"""<ul>{LINKS}</ul><div><div>The title</div><div>{ONE}</div>
         <div>Short.</div><div>{TWO}</div></div>""",
     "line breaks": f"<ul>{LINKS}</ul><div><b>The title</b><br>{ONE}<br><br>Short.<br>{TWO}</div>",

@@ -22,8 +22,9 @@ from turnout.llm.columns import pack, unpack
 from turnout.llm.dom import BLOCKS, HEADINGS, Node, Tree
 from turnout.llm.furniture import find_furniture, is_named_as_article
 
-# Blocks that can hold a whole article. The others, such as paragraphs and lists, are parts of one.
+# Blocks that can hold a whole article, and blocks that an article is made of.
 CONTAINERS = set("article aside body center div form header main section td".split())
+PARAGRAPHS = set("blockquote dl ol p pre ul".split())
 # How much more a density sum counts within an article or main element, and for each lesser hint.
 LANDMARK_WEIGHT = 25
 HINT_WEIGHT = 3
@@ -187,7 +188,7 @@ class _Page:
         return [it for it in last.path() if it.tag in HEADINGS and not it.contains(part)][:1]
 
     def _paragraphs(self, node: Node) -> int:
-        return sum(child.tag == "p" and self._is_prose(child) for child in self.tree.children(node))
+        return sum(it.tag in PARAGRAPHS and self._is_prose(it) for it in self.tree.children(node))
 
     def _is_headed(self, node: Node) -> bool:
         return self.in_heading[self.first_text[node.index].index]
