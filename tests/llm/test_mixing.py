@@ -70,6 +70,16 @@ def test_the_mix_depends_on_the_seed_but_not_on_the_partitioning(spark):
     assert mixed(rows) == mixed(rows.repartition(7)) != mixed(rows, seed=1)
 
 
+def test_repeated_rows_draw_apart_and_are_spread_over_the_mix(hostile_spark):
+    repeats = [(None, "ten bytes.", lang, "rare") for lang in ("lo", "ka") * 1500]
+    given = documents(hostile_spark, ROWS[:3000] + repeats).coalesce(2)
+    rows = mixed(given)
+    sizes = Counter(row.source for row in rows)
+    assert sizes == pytest.approx({"hot": 3000, "rare": 3000}, rel=0.06)
+    assert len({row.shuffle_key for row in rows}) == len(rows)
+    assert rows == mixed(given.repartition(5))
+
+
 def test_the_sample_keeps_its_size(spark, sample_dir):
     given = spark.read.parquet(f"{sample_dir}/documents.parquet")
     mix = training_mix(spark, sample_dir)

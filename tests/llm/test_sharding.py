@@ -60,6 +60,15 @@ def test_copies_and_null_keys_do_not_pile_up_and_shards_read_back(hostile_spark,
     assert all(sorted(shard.position) == list(range(len(shard))) for _, shard in shards)
 
 
+def test_a_record_that_is_a_third_of_all_rows_is_spread_and_moves_no_other(spark):
+    distinct = [(at, f"text {at}") for at in range(2000)]
+    before = with_slots(documents(spark, distinct))
+    slotted = with_slots(documents(spark, distinct + distinct[:1] * 1000))
+    loads = slot_loads(slotted)
+    assert spread(SlotMap.first(loads, 40).shard_loads(loads)) < 1.02
+    assert slotted.count() == 3000 and before.subtract(slotted).isEmpty()
+
+
 def test_shards_of_the_sample(spark, sample_dir):
     texts = [text.encode() for text in sample_column(sample_dir, "documents", "text")]
     rows = sorted(shard_assignments(spark, sample_dir).collect())

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.llm.columns import indexes, or_empty, pack, uniform, unpack
+from turnout.llm.repeats import number_repeats
 from turnout.operators.joins import attach
 from turnout.sources.scratch import stage
 
@@ -60,13 +61,15 @@ def mix_sources(
     """One row for each copy of each document, in a random order over the whole result.
 
     Adds the number of the `copy`, from 0, and `shuffle_key`, by which the rows are sorted. A source
-    that `rates` lacks is left out. Rows with equal key and text make the same draw, and null keys
-    and texts are values like any other. No rows give none, and given columns of the two names are
-    replaced. The text is shuffled once, or twice if there are too many sources for Spark to
-    broadcast their rates.
+    that `rates` lacks is left out. Repeated rows each make a draw of their own, and null keys and
+    texts are values like any other. No rows give none, and given columns of the two names are
+    replaced. A text is shuffled once, and more often only if its row repeats or if the sources or
+    the repeated rows are too many for Spark to broadcast.
     """
     identity = F.xxhash64(F.lit(seed), key, text)
-    packed = pack(documents, source=F.col(source), identity=identity)
+    packed = number_repeats(
+        pack(documents, source=F.col(source), key=F.col(key), identity=identity)
+    ).withColumn("identity", F.expr("identity ^ repeat"))
     copies = poisson_quantile(uniform(F.col("identity")), F.col("rate"))
     replicated = (
         attach(packed, rates.select("source", "rate"), ["source"])

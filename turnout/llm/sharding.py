@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnout.llm.columns import constant_array, or_empty, pack, unpack
+from turnout.llm.repeats import number_repeats
 from turnout.sources.tables import Table
 
 SLOTS = 8192
@@ -102,15 +103,23 @@ def with_slots(
     """Add each record's `size` in bytes, its `text_crc32` and its `virtual_slot`.
 
     The slot depends on both key and text, so that neither many copies of a text nor many null keys
-    overfill one. A null text is an empty one.
+    overfill one. The repeats of a record take the slots after its own, in turn. A null text is an
+    empty one, and given columns of the three names are replaced.
     """
     content = or_empty(text).cast("binary")
-    return records.withColumns(
-        {
-            "size": F.octet_length(content).cast("long") + RECORD_OVERHEAD_BYTES,
-            "text_crc32": F.crc32(content),
-            "virtual_slot": F.pmod(F.xxhash64(key, content), F.lit(slots)).cast("int"),
-        }
+    packed = pack(
+        records,
+        key=F.col(key),
+        identity=F.xxhash64(key, content),
+        size=F.octet_length(content).cast("long") + RECORD_OVERHEAD_BYTES,
+        checksum=F.crc32(content),
+    )
+    slot = (F.pmod("identity", F.lit(slots)) + F.col("repeat")) % slots
+    return unpack(
+        number_repeats(packed),
+        size=F.col("size"),
+        text_crc32=F.col("checksum"),
+        virtual_slot=slot.cast("int"),
     )
 
 
