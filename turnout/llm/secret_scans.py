@@ -59,6 +59,9 @@ FORMAT_RULES = (
 )
 RULES = GENERIC_RULES + FORMAT_RULES
 
+# `substring` counts code points from the start, so a text is masked in blocks of this many.
+BLOCK_CHARS = 256
+
 SPAN = "start: int, end: int"
 LEDGER_SCHEMA = f"blob binary, rules array<string>, findings array<struct<rule: string, {SPAN}>>"
 
@@ -128,18 +131,28 @@ class SecretLedger:
 
 
 def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
-    """The text with one `mask` in place of each secret, or of each run of overlapping secrets."""
+    """The text with one `mask` in place of each secret, or of each run of overlapping secrets.
+
+    A null text stays null. The time is linear in the text's length, however many secrets it holds.
+    """
     # With starts and ends sorted apart, what lies between one end and the next start is clean.
     clean_starts = F.array_prepend(F.sort_array(secrets["end"]), 0)
     clean_ends = F.array_append(F.sort_array(secrets["start"]), F.length(text))
-    clean = F.zip_with(
-        clean_starts,
-        clean_ends,
-        lambda start, end: F.when(end >= start, F.substring(text, start + 1, end - start)),
-    )
+
+    def clean_parts(blocks: Column) -> Column:
+        return F.zip_with(clean_starts, clean_ends, lambda start, end: _between(blocks, start, end))
+
+    clean = let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), 0), clean_parts)
     return F.when(F.size(secrets) > 0, F.array_join(clean, mask)).otherwise(text)
 
 
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """The code points from `start` up to `end` of a text in blocks; null if `end` comes first."""
+    numbers = F.sequence(*((at / BLOCK_CHARS).cast("int") for at in (start, end)))
+    around = F.array_join(F.transform(numbers, lambda number: F.get(blocks, number)), "")
+    return F.when(end >= start, F.substring(around, start % BLOCK_CHARS + 1, end - start))
+
+
 def _findings(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """For each blob with any, the `findings` of those of the rules that its `rules` name.
 
