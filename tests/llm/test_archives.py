@@ -143,6 +143,21 @@ def test_damage_is_reported_and_the_rest_is_converted(spark, tmp_path):
     assert [row.payload for row in records if row.truncated] == [LARGE[:-8]]
 
 
+def test_a_damaged_member_costs_only_its_own_record(spark, tmp_path):
+    description, moved, small = map(gzip.compress, SECOND_VERSION)
+    wrong_checksum = moved[:-8] + bytes(4) + moved[-4:]
+    members = [description, wrong_checksum, moved[:200], small, bytes(9), moved, b"junk", small]
+    captures = sorted(read_arc(spark, folder_of(tmp_path, a=b"".join(members))).collect())
+    assert [(row.fault, row.result_code, row.payload) for row in captures[1:]] == [
+        ("bad gzip", None, None),
+        (None, 200, LARGE[:999]),
+        (None, 302, LARGE),
+        ("bad gzip", None, None),
+        (None, 200, LARGE[:999]),
+    ]
+    assert len({row.offset for row in captures}) == len(captures)
+
+
 def test_a_changed_block_is_noticed(spark, converted, tmp_path):
     given = folder_of(tmp_path, a=b"".join(members_in(converted)).replace(b"60 IN A", b"61 IN A"))
     faults = read_warc(spark, given).where("fault IS NOT NULL").select("target_uri", "fault")

@@ -42,8 +42,8 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
 
     `fault` is null for a sound record. A record that ends before its declared length is `truncated`
     and keeps what there is. Lines that are no header give one `bad header` row, and reading goes on
-    at the next header. `bad gzip` ends a file. These two have no `payload`. A field that the
-    version lacks, a `-` and an impossible date are null.
+    at the next header. After `bad gzip` it goes on at the next sound member. These two have no
+    `payload`. A field that the version lacks, a `-` and an impossible date are null.
     """
     date = F.concat(F.rpad(_field("date"), 14, "0"), F.lit("Z"))
     return read_frames(spark, path, _frames).select(
@@ -73,9 +73,9 @@ def _field(name: str) -> Column:
     return F.nullif(value, F.lit("-"))
 
 
-def _frames(stream: BinaryIO) -> Iterator[Frame]:
+def _frames(stream: BinaryIO, offset: int, version: str | None) -> Iterator[Frame]:
     patterns = {version: re.compile(text.encode()) for version, text in HEADER_PATTERNS.items()}
-    version, offset, in_damage = "1", 0, False
+    version, in_damage = version or "1", False
     while line := stream.readline(LONGEST_HEADER):
         # Files may have been joined end to end, so a description can come anywhere.
         describes_file = line.startswith(DESCRIPTION_SCHEME.encode())

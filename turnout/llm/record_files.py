@@ -5,7 +5,6 @@ survives lost executors. Python only frames and compresses. One task reads a fil
 under 2 GB; archives are customarily cut at 100 MB or 1 GB.
 """
 
-import gzip
 import io
 import re
 import zlib
@@ -17,10 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from turnout.llm.gzip_members import GZIP_FORMAT, MEMBER_START, Members
 from turnout.sources.files import Location
 
-GZIP_MAGIC = b"\x1f\x8b"
-GZIP_FORMAT = 16 + zlib.MAX_WBITS
 HTTP_HEAD_END = re.compile(rb"\n\r?\n")
 BATCH_BYTES = 4 << 20
 
@@ -49,7 +47,8 @@ class Frame(NamedTuple):
     fault: str | None = None
 
 
-Framer = Callable[[BinaryIO], Iterator[Frame]]
+# Takes a stream, the offset at which that starts, and the version so far, if one is known.
+Framer = Callable[[BinaryIO, int, str | None], Iterator[Frame]]
 
 
 def read_content(stream: BinaryIO, declared_length: int) -> tuple[bytes, str | None]:
@@ -105,16 +104,27 @@ def write_members(rows: DataFrame, member: Column, path: str, suffix: str) -> No
 
 
 def _frames_of(content: bytes, framer: Framer) -> Iterator[Frame]:
-    stream = io.BytesIO(content)
-    if content.startswith(GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
-    reached = 0
-    try:
-        for frame in framer(stream):
-            reached = frame.offset + len(frame.header) + len(frame.content or b"")
-            yield frame
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield Frame(reached, fault=BAD_GZIP)
+    if content.startswith(MEMBER_START):
+        return _frames_of_members(content, framer)
+    return framer(io.BytesIO(content), 0, None)
+
+
+def _frames_of_members(content: bytes, framer: Framer) -> Iterator[Frame]:
+    """A run of damaged members is one fault. Its length is unknown, so it counts as one byte."""
+    start, reached, version, in_damage = 0, 0, None, False
+    while start >= 0:
+        members = Members(content, start)
+        try:
+            for frame in framer(io.BufferedReader(members), reached, version):
+                reached = frame.offset + len(frame.header) + len(frame.content or b"")
+                version, in_damage = frame.version or version, False
+                yield frame
+            return
+        except zlib.error:
+            if not in_damage:
+                yield Frame(reached, fault=BAD_GZIP)
+                reached += 1
+            start, in_damage = members.next_start(), True
 
 
 def _in_batches(file: str, frames: Iterator[Frame]) -> Iterator[pa.RecordBatch]:

@@ -137,8 +137,8 @@ def _rebased(digest: Column, given: tuple[int, int], wanted: tuple[int, int]) ->
     return let(digest, convert)
 
 
-def _frames(stream: BinaryIO) -> Iterator[Frame]:
-    offset, in_damage = 0, False
+def _frames(stream: BinaryIO, offset: int, _earlier_version: str | None) -> Iterator[Frame]:
+    in_damage = False
     while header := stream.readline():
         version = VERSION_LINE.fullmatch(header)
         while version and not header.endswith((b"\n\r\n", b"\n\n")) and (line := stream.readline()):
