@@ -10,9 +10,12 @@ threshold. A class is what links connect. No bucket is capped or simply paired u
    exact prefix filter proposes those pairs, and only across classes (Xiao et al., "Efficient
    similarity joins for near duplicate detection", 2008). A passage that many texts share comes last
    in its order and proposes nothing.
+4. Within that join, parity bitmaps rule out pairs that differ too much, before any is shuffled
+   (Sandes, Teodoro and Melo, "Bitmap filter", 2020). That is exact too.
 
 The worst case is a large family of texts that all fall just short of the threshold and whose
-original is absent. The filter cannot tell those pairs from links, so most of them are checked.
+original is absent. Most of their bitmaps are compared with each other, and from some 1,500 words on
+the bitmaps are too crowded to spare them the check.
 """
 
 from dataclasses import dataclass
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.llm.bag_minhash import Bags, band_keys
-from turnout.llm.batches import lists, map_texts, offsets_of, structs
+from turnout.llm.batches import expand, lists, map_texts, offsets_of, structs
 from turnout.llm.columns import SHINGLE_WORDS, content_key, pack, unpack
 from turnout.operators.components import connected_components
 from turnout.operators.dedup import dedup_first
@@ -32,6 +35,8 @@ from turnout.sources.scratch import stage
 
 # Keeps a similarity of exactly the threshold from being rounded to just below it.
 ROUNDING = 1e-12
+# A bag's bitmap, 64 bits a column. An array would make the join too much code for the JIT compiler.
+PARITY = [f"parity{word}" for word in range(16)]
 
 
 @dataclass(frozen=True)
@@ -55,14 +60,20 @@ class Likeness:
         return structs(size=bags.sizes, buckets=buckets)
 
     def spell_out(self, texts: pa.Array) -> pa.Array:
-        """Each text's bag as a set, with one token for each occurrence of a shingle."""
+        """Each text's `tokens`, one for each occurrence of a shingle, and their `PARITY`."""
         bags = Bags.of_texts(texts, self.shingle_words)
-        return lists(bags.occurrences().view(np.int64), offsets_of(bags.sizes))
+        tokens = bags.occurrences().view(np.int64)
+        parity = dict(zip(PARITY, _parities(tokens, bags.sizes)))
+        return structs(tokens=lists(tokens, offsets_of(bags.sizes)), **parity)
 
     def suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether two bags of these sizes are linked if they have `overlap` in common."""
         return overlap >= (self.threshold - ROUNDING) * (size + other_size - overlap)
 
+    def tolerates(self, unshared: Column, both_sizes: Column) -> Column:
+        """Whether two bags are linked if `unshared` of their tokens are in only one of them."""
+        return unshared <= (1 - self.threshold + 2 * ROUNDING) / (1 + self.threshold) * both_sizes
+
 
 def near_duplicate_classes(
     documents: DataFrame, likeness: Likeness = Likeness(), key: str = "doc_id", text: str = "text"
@@ -110,7 +121,8 @@ def _classes(documents: DataFrame, likeness: Likeness, key: str, text: str) -> D
         likeness.suffices(F.least("size", "leader_size"), F.col("size"), F.col("leader_size"))
     ).select("node", F.col("leader").alias("other"))
     joined = _components(_verified(to_leaders, bags, likeness))
-    across = _pairs_across_classes(_unsettled(followers, joined).join(bags, "node"), likeness)
+    entries = _prefix_entries(_unsettled(followers, joined), bags, likeness)
+    across = _pairs_across_classes(entries, likeness)
     further = stage(_verified(across, bags, likeness))
     if not further.isEmpty():
         joined = _components(further.union(joined))
@@ -161,17 +173,28 @@ def _members_of_shared_buckets(nodes: DataFrame) -> DataFrame:
 def _bags(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     held = texts.select(_holder(F.col("content"), F.col("key")).alias("holder"), "text")
     wanted = held.join(nodes.select("holder", "node"), "holder").dropDuplicates(["node"])
-    tokens = map_texts(likeness.spell_out, "text", "array<long>")
-    return stage(wanted.select("node", tokens.alias("tokens")))
+    fields = ", ".join(["tokens array<long>", *(f"{word} long" for word in PARITY)])
+    bag = map_texts(likeness.spell_out, "text", fields)
+    return stage(wanted.select("node", bag.alias("bag")).select("node", "bag.*"))
+
+
+def _parities(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Bitmaps as (word, bag), in which each token of a bag has flipped one bit."""
+    words = np.zeros((len(PARITY), len(sizes)), np.int64)
+    owner, _ = expand(sizes)
+    word, bit = np.divmod(tokens % (64 * len(PARITY)), 64)
+    np.bitwise_xor.at(words, (word, owner), 1 << bit)
+    return words
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, likeness: Likeness) -> DataFrame:
     """The distinct pairs of `node` and `other` whose bags really overlap enough."""
     overlap = F.size(F.array_intersect("tokens", "other_tokens"))
+    tokens = bags.select("node", "tokens")
     return (
         pairs.distinct()
-        .join(bags, "node")
-        .join(bags.toDF("other", "other_tokens"), "other")
+        .join(tokens, "node")
+        .join(tokens.toDF("other", "other_tokens"), "other")
         .where(likeness.suffices(overlap, F.size("tokens"), F.size("other_tokens")))
         .select("node", "other")
     )
@@ -197,31 +220,33 @@ def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:
     return attach(nodes, class_sizes, ["component"])
 
 
-def _pairs_across_classes(bags: DataFrame, likeness: Likeness) -> DataFrame:
+def _pairs_across_classes(entries: DataFrame, likeness: Likeness) -> DataFrame:
     """Every pair of `node` and `other` of different classes that may be linked.
 
     With all tokens ordered from rare to common, two bags can share no more than what is `left` of
     either from their first common token on.
     """
-    entries = _prefix_entries(bags, likeness)
-    size, left = F.col("size"), F.col("left")
+    size, other_size = F.col("one.size"), F.col("other.size")
+    # Shared tokens flip the same bits, so at least this many tokens are in only one of two bags.
+    unshared = sum(F.expr(f"bit_count(one.{word} ^ other.{word})") for word in PARITY)
     # A token's largest class meets only the other classes, so it is not even enumerated in pairs.
     probes = entries.withColumn("lane", F.col("in_largest_class"))
     lanes = F.array_distinct(F.array(F.lit(False), ~F.col("in_largest_class")))
-    smaller = entries.where(likeness.suffices(left, size, size)).select(
-        "token", F.explode(lanes).alias("lane"), F.struct("*").alias("other")
-    )
+    smaller = entries.where(likeness.suffices(F.col("left"), F.col("size"), F.col("size")))
     return (
-        probes.join(smaller, ["token", "lane"])
-        .where("component != other.component AND (other.size, other.node) < (size, node)")
-        .where(likeness.suffices(F.least(left, "other.left"), size, F.col("other.size")))
-        .select("node", F.col("other.node").alias("other"))
+        probes.alias("one")
+        .join(smaller.withColumn("lane", F.explode(lanes)).alias("other"), ["token", "lane"])
+        .where("one.component != other.component")
+        .where("other.size < one.size OR other.size = one.size AND other.node < one.node")
+        .where(likeness.suffices(F.least("one.left", "other.left"), size, other_size))
+        .where(likeness.tolerates(unshared, size + other_size))
+        .select("one.node", F.col("other.node").alias("other"))
     )
 
 
-def _prefix_entries(bags: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each bag's tokens that can be the rarest it shares with a linked bag of another class."""
-    tokens = bags.select(
+def _prefix_entries(nodes: DataFrame, bags: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each node's tokens that can be the rarest it shares with a linked node of another class."""
+    tokens = nodes.join(bags, "node").select(
         "node",
         "component",
         "class_size",
@@ -244,4 +269,5 @@ def _prefix_entries(bags: DataFrame, likeness: Likeness) -> DataFrame:
         .where(likeness.suffices(F.col("left"), F.col("size"), F.col("left")))
         .withColumn("in_largest_class", F.expr("component = largest_class"))
         .select("token", "node", "component", "size", "left", "in_largest_class")
+        .join(bags.select("node", *PARITY), "node")
     )
