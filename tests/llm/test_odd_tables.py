@@ -21,7 +21,8 @@ from turnout.llm.secret_scans import SecretLedger
 from turnout.sources.scratch import scratch_dir
 
 # Names that the operators use while they work, and one that needs quoting.
-CLASHING = "row key content holder node blob best tokens rate identity place n_words a.b".split()
+CLASHING = """row key content holder node blob best tokens rate identity repeat serial place n_words
+    a.b""".split()
 
 
 def shard(rows: DataFrame) -> DataFrame:
