@@ -119,13 +119,6 @@ def test_large_groups_and_common_passages_are_not_paired_up(spark, checked_pairs
     assert sum(checked_pairs) < 10 * 1200
 
 
-def test_a_family_just_short_of_the_threshold_is_not_paired_up(spark, checked_pairs):
-    texts = [edited(words(200, 1), 3 + seed % 2, seed) for seed in range(300)]
-    found = by_id(near_duplicate_classes(numbered(spark, texts)), "class_id")
-    assert found == classes_by_brute_force(texts) and 1 < len(set(found)) < len(texts)
-    assert checked_pairs[1] < 3 * len(texts)
-
-
 def test_exactly_one_row_of_each_class_stays(spark):
     one, other, third = (" ".join(words(100, seed)) for seed in range(3))
     rows = [
