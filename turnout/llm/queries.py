@@ -10,7 +10,7 @@ from turnout.llm.main_text import extract_main_text
 from turnout.llm.mixing import mix_sources, source_rates
 from turnout.llm.near_duplicates import near_duplicate_classes
 from turnout.llm.quality import judge_quality
-from turnout.llm.secret_scans import GENERIC_RULES, SecretLedger
+from turnout.llm.secret_scans import FORMAT_RULES, GENERIC_RULES, SecretLedger
 from turnout.llm.tables import read_documents, read_pages
 from turnout.sources.scratch import scratch_dir, stage
 
@@ -66,7 +66,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as `kind:start:end`, with counts and a digest of generic ones."""
+    """Every document's secrets as `kind:start:end`, with counts and a digest of generic ones.
+
+    A generic span is the whole match, so that of an assignment begins with the name assigned to.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -78,7 +81,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(secrets, as_span), ",")
 
     documents = read_documents(spark, data_dir).select("doc_id", "text")
-    scanned = SecretLedger(spark, scratch_dir(spark)).scan(documents)
+    rules = [*(rule._replace(whole_match=True) for rule in GENERIC_RULES), *FORMAT_RULES]
+    scanned = SecretLedger(spark, scratch_dir(spark), rules).scan(documents)
     generic = [rule.kind for rule in GENERIC_RULES]
     return scanned.select(
         "doc_id",
