@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, tuples
-from turnout.functions.parsing import PARSERS
+from turnout.functions.columns import mean_in_any_order
+from turnout.functions.parsing import PARSERS, parse_count
 from turnout.functions.text import join_notes
 from turnout.functions.times import instant_text, usable_zone, utc_date
 from turnout.ingest.lookups import localize_game_time
@@ -48,6 +49,26 @@ def test_conversions_take_exactly_the_agreed_spellings(hostile_spark, sql_type):
     assert parsed == [*good.values(), *[None] * len(bad)]
 
 
+def test_counts_lose_their_fraction_and_nothing_else(hostile_spark):
+    counts = {"3": 3, "100.0": 100, "-2.9": -2, "1e3": 1000, str(2**53 + 1): 2**53 + 1}
+    counts |= dict.fromkeys([".", "1.2.3", "1.0e30", "many", None])
+    assert evaluate(hostile_spark, "string", counts, parse_count) == list(counts.values())
+
+
+@pytest.mark.parametrize(
+    "ratios, mean",
+    [
+        *(([ratio, None], ratio) for ratio in (1 / 3, -22 / 7, 1 / 3**39, 2.0**63, -(2.0**63))),
+        ([0.25, -1.5, 5.0], 1.25),
+        ([None], None),
+        ([], None),
+    ],
+)
+def test_a_mean_in_any_order_is_unrounded(hostile_spark, ratios, mean):
+    found = evaluate(hostile_spark, "double", ratios, mean_in_any_order)
+    assert found == [None if mean is None else pytest.approx(mean, rel=1e-15, abs=0)]
+
+
 def test_instants_are_read_on_the_utc_clock(hostile_spark):
     instants = [at("2021-10-03T02:10"), at("2021-12-31T23:59:05.9"), at("1969-12-31T23:59:59.5")]
     assert evaluate(hostile_spark, "timestamp", instants, instant_text) == [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.planning import UNSCALABLE, physical_plan, written_plans
 from turnout.catalog import all_queries
-from turnout.operators.joins import attach
+from turnout.operators.joins import attach, attach_by_id
 from turnout.operators.ordered import running_sums
 from turnout.sources.csv_files import check_records, rejected_records
 from turnout.sources.inputs import read_input
@@ -53,6 +53,10 @@ def test_attaching_a_summary_splits_a_hot_key(skewed):
     assert largest_share(attach(skewed, skewed.groupBy("key").count(), ["key"])) < 0.1
 
 
+def test_attaching_by_id_splits_a_hot_key(skewed):
+    assert largest_share(attach_by_id(skewed, skewed.groupBy("key").count(), "key")) < 0.1
+
+
 def test_running_sums_split_a_hot_key(skewed):
     assert largest_share(running_sums(skewed, ["key"], ["id"], number=F.lit(1))) < 0.2
 
@@ -88,3 +92,8 @@ def test_filtering_checked_records_does_not_split_them_again(spark, sample_dir,
     checked = check_records(read_input(spark, sample_dir, "csv_files"))
     for records in (checked, rejected_records(checked)):
         assert plan_of(records).count("regexp_extract_all") == 3
+
+
+def test_reports_are_summed_up_without_being_sorted(spark, awkward_dir):
+    summaries = all_queries()["keep_reports_current"](spark, awkward_dir)
+    assert "rangepartitioning" not in physical_plan(summaries)

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How much of a fraction one 64-bit integer takes.
+FRACTION_SCALE = 2.0**62
+
 
 def evaluated_once(value: Column) -> Column:
     """Compute a costly value once per row, however often later steps use it.
@@ -21,3 +24,17 @@ def differs(left: Column | str, right: Column | str) -> Column:
 def first_that_applies(**conditions: Column) -> Column:
     """The name of the first condition that is true, or null if none is."""
     return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
+
+
+def mean_in_any_order(ratio: Column) -> Column:
+    """The unrounded mean of a ratio of 64-bit integers, without sorting an ordered input first.
+
+    Spark keeps the sort of a view beneath a mean of doubles, but drops it beneath one of integers.
+    So each ratio is split, exactly, into its whole part and two integers that hold its fraction.
+    """
+    mean = F.lit(0.0)
+    for place in range(3):
+        part = ratio.cast("bigint")
+        mean += F.avg(part) / FRACTION_SCALE**place
+        ratio = (ratio - part) * FRACTION_SCALE
+    return mean

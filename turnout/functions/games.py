@@ -21,9 +21,14 @@ def month_no() -> Column:
     return F.month(utc_date("game_dt")).alias("month_no")
 
 
+def local_date_text() -> Column:
+    """The part of a game's local time that should spell its date, unchecked."""
+    return F.substring("game_dt_local", 1, 10)
+
+
 def local_date() -> Column:
     """The date at the venue. Casting the whole local time would give the UTC date instead."""
-    return parse_date(F.substring("game_dt_local", 1, 10)).alias("game_date_local")
+    return parse_date(local_date_text()).alias("game_date_local")
 
 
 def time_of_day() -> Column:

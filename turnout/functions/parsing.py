@@ -32,7 +32,9 @@ def parse_boolean(text: Column) -> Column:
 
 def parse_count(text: Column) -> Column:
     """A number from a feed, such as `3`, `100.0` or `1e3`, without its fraction."""
-    return F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint"))
+    # A cast that fails throws and catches an error inside Spark, and every score has a point.
+    whole = F.when(~text.contains("."), text).try_cast("bigint")
+    return F.coalesce(whole, text.try_cast("double").try_cast("bigint"))
 
 
 def parse_flag(text: Column) -> Column:

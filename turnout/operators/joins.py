@@ -19,3 +19,14 @@ def attach(
     same_group = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     joined = rows.join(summary.withColumnsRenamed(renamed), F.expr(same_group), how)
     return joined.drop(*renamed.values())
+
+
+def attach_by_id(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """An inner `attach` on one integer key that is never null in `summary`.
+
+    Comparing the keys' complements gets shuffles of its own too. Unlike the null-safe comparison it
+    leaves a single number to sort by, so the many rows of one key are not compared one by one.
+    """
+    other = f"_group_{key}"
+    joined = rows.join(summary.withColumnRenamed(key, other), F.expr(f"~{key} = ~{other}"))
+    return joined.drop(other)

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.functions.columns import mean_in_any_order
 from turnout.functions.games import TEAM_DAY, local_date
 from turnout.operators.joins import attach
 from turnout.operators.ordered import assign_row_ids
@@ -136,10 +137,12 @@ def keep_reports_current(spark: SparkSession, data_dir: str) -> DataFrame:
     for stage, change_tables in stages.items():
         change_tables()
         summaries += [
-            spark.sql(f"""
-                SELECT '{stage}' AS stage, '{report}' AS report_name,
-                       count(*) AS row_count, avg({ratio}) AS mean_ratio
-                FROM {report}""")
+            spark.table(report).select(
+                F.lit(stage).alias("stage"),
+                F.lit(report).alias("report_name"),
+                F.count("*").alias("row_count"),
+                mean_in_any_order(F.expr(ratio)).alias("mean_ratio"),
+            )
             for report, ratio in REPORT_RATIOS.items()
         ]
     return reduce(DataFrame.union, summaries)

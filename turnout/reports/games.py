@@ -1,9 +1,9 @@
 """Reports on single games: missing crowds, promotions and revenue."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.functions.games import TEAM_DAY, local_date, share_of_seats
+from turnout.functions.games import TEAM_DAY, local_date_text, share_of_seats
 from turnout.functions.text import null_if_empty
 
 
@@ -21,10 +21,14 @@ def join_promotions(promotions: DataFrame, games: DataFrame, venues: DataFrame)
     The seats are those of the promotion's venue, which need not be where the game was played.
     `event` is the short label if there is one.
     """
-    dated_games = games.drop("id", "venue_id").select("*", local_date())
+    # A date has one spelling, so writing out the promotions' dates spares parsing every game's.
+    dated_games = games.drop("id", "venue_id").withColumns(_day_keys(local_date_text()))
     return (
         promotions.join(venues.select("venue_id", "name", "capacity"), "venue_id")
-        .join(dated_games, TEAM_DAY)
+        .selectExpr(*TEAM_DAY, f"* EXCEPT ({', '.join(TEAM_DAY)})")
+        .withColumns(_day_keys(F.col("game_date_local").cast("string")))
+        .join(dated_games, ["_hash", "team_abbr", "_day"])
+        .drop("_hash", "_day")
         .withColumns(
             {
                 "event": F.coalesce(null_if_empty("short_desc"), "event"),
@@ -74,3 +78,8 @@ def revenue_with_attendance(game_revenue: DataFrame, games: DataFrame) -> DataFr
         "attendance",
         F.try_divide("revenue", "attendance").alias("avg_revenue_per_seat"),
     )
+
+
+def _day_keys(day: Column) -> dict[str, Column]:
+    """With the hash as its first key, a join sorts by one number instead of by two texts."""
+    return {"_hash": F.xxhash64("team_abbr", day), "_day": day}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.games import share_of_seats
-from turnout.operators.joins import attach
+from turnout.operators.joins import attach_by_id
 
 
 def filter_attended(games: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def join_venue_tenant(rows: DataFrame, venues: DataFrame, teams: DataFrame) -> D
     tenancies = venues.selectExpr("venue_id", "name AS venue_name", "capacity").join(
         teams.selectExpr("venue_id", "team_id", "name AS team_name", "abbr"), "venue_id"
     )
-    return attach(rows, tenancies, ["venue_id"])
+    return attach_by_id(rows, tenancies, "venue_id")
 
 
 def avg_attendance(games: DataFrame) -> DataFrame:

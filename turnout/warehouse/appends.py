@@ -72,13 +72,19 @@ def highest_id(stored: DataFrame) -> int:
 def new_rows(batch: Batch, table: Table | None = None) -> DataFrame:
     """What a table gains from a batch: each unseen key's first row, with the next free ids."""
     rows, key, last_id = drop_null_keys(batch.rows, batch.spec), batch.spec.key, 0
+    firsts = dedup_first(rows, key, batch.order)
     if table:
         # Ask which of the batch's keys are stored, not the reverse: keys that prove few are then
         # broadcast, and the much larger table is scanned for them without being shuffled.
         known = attach(table.read().select(*key), rows.select(*key).distinct(), key, "left_semi")
+        if set(key) <= set(batch.spec.required):
+            # No key is null or hot by now, so a plain join can leave the rows where they are.
+            firsts = firsts.join(known, list(key), "left_anti").select(*rows.columns)
+        else:
+            firsts = attach(firsts, known, key, "left_anti")
         # Ids only rise and no append is empty, so the last write holds the highest.
-        rows, last_id = attach(rows, known, key, "left_anti"), highest_id(table.read_last_write())
-    return assign_row_ids(dedup_first(rows, key, batch.order), batch.order, last_id)
+        last_id = highest_id(table.read_last_write())
+    return assign_row_ids(firsts, batch.order, last_id)
 
 
 @short_lived_stages()
