@@ -9,6 +9,7 @@ import pytest
 
 from tests.builders import at, frame, tuples, write_inputs
 from tests.comparing import game_facts
+from tests.planning import written_plans
 from turnout.functions.times import WEEKDAYS
 from turnout.models import queries
 from turnout.models.elo import pregame_ratings
@@ -82,6 +83,15 @@ def test_colley_ratings_solve_each_seasons_equations(spark, league_dir):
         np.testing.assert_allclose(rated.rating, exact, rtol=0, atol=2e-5)
 
 
+@pytest.mark.parametrize("query", [queries.team_strength, queries.crowd_effects])
+def test_no_step_of_the_solver_passes_a_table_through_a_broadcast(spark, awkward_dir, query):
+    with written_plans(spark) as plans:
+        query(spark, awkward_dir)
+    steps = [plan for plan in plans if "residual_image" in plan]
+    assert len(steps) > 1
+    assert not any("Broadcast" in plan for plan in steps)
+
+
 def test_crowd_effects_are_the_ridge_solution(spark, league_dir):
     effects = queries.crowd_effects(spark, league_dir).toPandas().sort_values("team_id")
     games = game_facts(league_dir, "fill > 0 AND opponent_team_id IS NOT NULL")

@@ -43,7 +43,8 @@ def team_strength(games: DataFrame, tolerance: float = 2e-5) -> DataFrame:
         keys,
         max_residual=PRIOR_GAMES * tolerance,
     )
-    return records.join(distances.selectExpr(*keys, "0.5D + solution AS rating"), keys)
+    ratings = distances.selectExpr(*keys, "0.5D + solution AS rating")
+    return records.join(ratings.hint("merge"), keys)
 
 
 def crowd_effects(

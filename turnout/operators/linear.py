@@ -56,7 +56,8 @@ def _with_residual_image(rows: DataFrame, couplings: DataFrame, keys: list[str])
     """Add `residual_image`: the matrix times the residual scaled by the diagonal."""
     others = [f"other_{key}" for key in keys]
     scaled = rows.selectExpr(*keys, "residual / diagonal").toDF(*others, "scaled")
-    off_diagonal = couplings.join(scaled, others).selectExpr(
+    # A side that is small enough to broadcast would pass through the driver again at every step.
+    off_diagonal = couplings.join(scaled.hint("merge"), others).selectExpr(
         *keys, "weight * scaled AS residual_image"
     )
     on_diagonal = rows.selectExpr(*keys, *STATE_COLUMNS, "residual AS residual_image")
