@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import tuples, write_inputs
 from tests.comparing import assert_matches_sql, assert_same_table, duckdb_over, run_sql
+from tests.planning import physical_plan
 from tests.stopping import Stopped, stop_before_commit
 from turnout.cli import main
 from turnout.equivalent_sql import equivalent_sql
@@ -18,7 +19,7 @@ from turnout.plans.refresh import refresh_all
 from turnout.schemas import STORED_TABLES
 from turnout.sources.inputs import read_input
 from turnout.sources.seasons import SeasonFolders
-from turnout.warehouse.appends import append_new_games, highest_id
+from turnout.warehouse.appends import append_new_games, csv_batches, highest_id
 from turnout.warehouse.corrections import merge_game_corrections
 from turnout.warehouse.store import Warehouse
 
@@ -169,3 +170,14 @@ def test_exports_can_be_appended_merged_and_archived_from_the_command_line(
     assert_same_table(games.read().toArrow(), merged)
     archived = SeasonFolders(spark, str(tmp_path / "archive")).read()
     assert_same_table(archived.drop("season").toArrow(), merged)
+
+
+def test_headers_are_bound_once_per_file_and_kept_only_for_repairs(spark, warehouse, tmp_path):
+    data_dir = revenue_file(tmp_path / "data", "revenue,game_id\n5,1\n,2\nmuch,3")
+    files = read_input(spark, data_dir, "csv_files")
+    (batch,) = csv_batches(warehouse, files, ["game_revenue"])
+    assert sorted(tuples(batch.rows, "game_id", "revenue")) == [(1, 5), (2, None)]
+    assert "header" not in physical_plan(batch.rows).partition("Location")[0]
+    assert tuples(warehouse.read_quarantine("rejected_records")) == [
+        (1, 3, "game_revenue", ["revenue", "game_id"], ["much", "3"], "bad_value")
+    ]

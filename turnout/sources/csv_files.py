@@ -43,6 +43,8 @@ def check_records(files: DataFrame, specs: Mapping[str, TableSpec] = STORED_TABL
     - `field_count`: the record is longer or shorter than the header.
     - `bad_value`: a field does not fit its column's type.
     - `missing_key`: a required column is empty or left out.
+
+    `cells` has the fields in the order of the table's columns, null where the file leaves one out.
     """
     reason = first_that_applies(
         bad_header=F.isnull("layout"),
@@ -52,12 +54,17 @@ def check_records(files: DataFrame, specs: Mapping[str, TableSpec] = STORED_TABL
     )
     layout = F.expr(f"CASE table_name {' '.join(map(_layout_case, specs.values()))} END")
     headed = _split_off_headers(files).withColumn("layout", evaluated_once(layout))
-    return _explode_records(headed).withColumn("reason", evaluated_once(reason)).drop("layout")
+    return (
+        _explode_records(headed)
+        .withColumn("reason", evaluated_once(reason))
+        .withColumn("cells", F.expr("transform(layout.places, place -> get(fields, place))"))
+        .drop("layout")
+    )
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:
     """The checked records that cannot be loaded, with all that is needed to repair them."""
-    return checked.where("reason IS NOT NULL")
+    return checked.where("reason IS NOT NULL").drop("cells")
 
 
 def load_typed_table(checked: DataFrame, spec: TableSpec) -> DataFrame:
@@ -68,7 +75,7 @@ def load_typed_table(checked: DataFrame, spec: TableSpec) -> DataFrame:
     sound = checked.where(f"table_name = '{spec.name}' AND reason IS NULL")
     texts = sound.selectExpr(
         *RECORD_ORDER,
-        *(f"nullif(get(fields, {_place_of(name)}), '') AS {name}" for name in spec.columns),
+        *(f"nullif(get(cells, {place}), '') AS {name}" for place, name in enumerate(spec.columns)),
     )
     return texts.withColumns(
         {name: convert(F.col(name), sql_type) for name, sql_type in spec.columns.items()}
@@ -96,13 +103,15 @@ def _place_of(name: str) -> str:
 
 
 def _layout_case(spec: TableSpec) -> str:
-    """SQL for a sound header's column types and the places of its required columns."""
+    """SQL for a sound header's column types and the places of all and of required columns."""
     types = ", ".join(f"'{name}', '{sql_type}'" for name, sql_type in spec.columns.items())
+    places = ", ".join(map(_place_of, spec.columns))
     required = ", ".join(map(_place_of, spec.required))
     return f"""
         WHEN '{spec.name}' THEN if(
             array_intersect(header, map_keys(map({types}))) = header,
             struct(transform(header, name -> map({types})[name]) AS types,
+                   array({places}) AS places,
                    cast(array({required}) AS array<int>) AS required),
             NULL)"""
 

@@ -13,7 +13,12 @@ from turnout.operators.dedup import dedup_first
 from turnout.operators.joins import attach
 from turnout.operators.ordered import assign_row_ids
 from turnout.schemas import GAMES, STORED_TABLES, TableSpec
-from turnout.sources.csv_files import RECORD_ORDER, check_records, load_typed_table
+from turnout.sources.csv_files import (
+    RECORD_ORDER,
+    check_records,
+    load_typed_table,
+    rejected_records,
+)
 from turnout.sources.scratch import short_lived_stages, stage
 from turnout.sources.tables import Table
 from turnout.sources.versions import APPEND, REPLACE, Version
@@ -42,8 +47,11 @@ def csv_batches(
     """
     # Partitioned, so that each table's load and the quarantine read only their own records.
     destination = F.expr("if(reason IS NULL, table_name, 'quarantine')")
-    checked = stage(check_records(files).withColumn("goes_to", destination), ["goes_to"])
-    rejected = checked.where("goes_to = 'quarantine'").drop("goes_to")
+    # Only a repair needs a record as it was written, with a copy of its file's header.
+    as_written = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("header", "fields")}
+    routed = check_records(files).withColumns({**as_written, "goes_to": destination})
+    checked = stage(routed, ["goes_to"])
+    rejected = rejected_records(checked.where("goes_to = 'quarantine'")).drop("goes_to")
     if strict:
         malformed = rejected.where("reason != 'missing_key'").drop("header")
         fail_on_any(malformed, "CSV records are malformed")
