@@ -1,13 +1,14 @@
 """Appends, reloads and merges are repeatable and survive a stop."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import tuples, write_inputs
+from tests.builders import frame, game, tuples, write_inputs
 from tests.comparing import assert_matches_sql, assert_same_table, duckdb_over, run_sql
-from tests.planning import physical_plan
+from tests.planning import physical_plan, written_plans
 from tests.stopping import Stopped, stop_before_commit
 from turnout.cli import main
 from turnout.equivalent_sql import equivalent_sql
@@ -98,6 +99,50 @@ def test_a_stopped_merge_loses_nothing_and_a_repeated_one_changes_nothing(wareho
     assert_same_table(again.toArrow(), unchanged.toArrow())
 
 
+def test_a_merge_numbers_new_games_without_going_over_the_table_again(spark, warehouse, tmp_path):
+    warehouse.start_from(write_inputs(tmp_path / "data", games=[game(7, None, 10)]))
+    rows = [game(5, None, 20, row_no=1), game(3, None, 30, row_no=2)]
+    append_new_games(warehouse, frame(spark, "incoming_games", rows[:1]))
+    with (
+        written_plans(spark) as plans,
+        patch("turnout.warehouse.corrections.highest_id", wraps=highest_id) as search,
+    ):
+        merged = merge_game_corrections(warehouse, frame(spark, "incoming_games", rows))
+
+    assert sorted(tuples(merged, "id", "game_id")) == [(7, 7), (8, 5), (9, 3)]
+    assert tuples(search.call_args.args[0], "game_id") == [(5,)]
+    (numbering,) = [plan for plan in plans if "rangepartitioning" in plan]
+    assert "Join" not in numbering
+
+
+def test_a_merge_keeps_repeated_and_keyless_stored_rows(hostile_spark, tmp_path):
+    stored = [game(1, None, 10), game(1, None, 10), game(None, None, 20, id=2), game(3, None, None)]
+    incoming = [
+        game(9, None, 90, row_no=1),
+        game(8, None, 80, row_no=2),
+        game(8, None, 80, row_no=2),
+        game(1, None, 11, row_no=3),
+        game(9, None, 91, row_no=4),
+        game(None, None, 21, row_no=5),
+        game(3, None, 30, row_no=6, venue_id=None),
+    ]
+    data_dir = write_inputs(tmp_path / "data", games=stored, incoming_games=incoming)
+    warehouse = Warehouse.trial(hostile_spark).start_from(data_dir)
+    offered = read_input(hostile_spark, data_dir, "incoming_games")
+
+    untouched = merge_game_corrections(warehouse, offered.where("row_no < 0"))
+    assert tuples(untouched, "merge_action") == [("unchanged",)] * len(stored)
+    merged = merge_game_corrections(warehouse, offered).orderBy("id")
+    assert tuples(merged, "id", "game_id", "attendance", "merge_action") == [
+        (1, 1, 11, "updated"),
+        (1, 1, 11, "updated"),
+        (2, None, 20, "unchanged"),
+        (3, 3, None, "unchanged"),
+        (4, 9, 91, "inserted"),
+        (5, 8, 80, "inserted"),
+    ]
+
+
 def test_loading_the_snapshots_gives_the_tables_of_a_refresh(spark, warehouse, awkward_dir):
     def tables() -> list:
         return [rows.replace("", None).toArrow() for rows in warehouse.read_tables().values()]

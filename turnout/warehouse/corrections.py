@@ -40,12 +40,15 @@ def explain_skipped_rows(incoming: DataFrame, games: DataFrame) -> DataFrame:
     return copies.unionByName(keyless, allowMissingColumns=True)
 
 
-def merged_games(incoming: DataFrame, games: DataFrame) -> DataFrame:
+def merged_games(incoming: DataFrame, games: DataFrame, last_id: int) -> DataFrame:
     """The games after each one's last incoming row has replaced or joined them.
 
-    Stored games keep their ids; new ones are numbered in the order in which they first arrived.
+    Stored games keep their ids; new ones follow `last_id` in the order in which they first arrived.
     `merge_action` is `inserted`, `updated` or `unchanged`.
     """
+    same_game = F.col("stored.game_id") == F.col("offered.game_id").outer()
+    # Numbering computes its input twice, so which games are new is staged. Looking that up here,
+    # where the rows are already grouped by game, also spares them a shuffle.
     latest = stage(
         drop_null_keys(incoming, GAMES)
         .groupBy("game_id")
@@ -53,16 +56,21 @@ def merged_games(incoming: DataFrame, games: DataFrame) -> DataFrame:
             F.min("row_no").alias("first_row_no"),
             F.max_by(F.struct(*GAMES.columns), "row_no").alias("latest"),
         )
+        .alias("offered")
+        .withColumn("is_new", ~games.alias("stored").where(same_game).exists())
     )
-    stored = games.select("id", "game_id", _whole_game("stored"))
-    revised = stored.join(latest, "game_id", "left").selectExpr(
-        "id",
-        "coalesce(latest, stored) AS game",
-        "if(coalesce(latest, stored) <=> stored, 'unchanged', 'updated') AS merge_action",
+    revised = (
+        games.join(latest.where("NOT is_new"), "game_id", "left")
+        .select("id", "latest", _whole_game("stored"))
+        .selectExpr(
+            "id",
+            "coalesce(latest, stored) AS game",
+            "if(coalesce(latest, stored) <=> stored, 'unchanged', 'updated') AS merge_action",
+        )
+    )
+    inserted = assign_row_ids(latest.where("is_new"), ["first_row_no"], last_id).selectExpr(
+        "id", "latest AS game", "'inserted' AS merge_action"
     )
-    inserted = assign_row_ids(
-        latest.join(stored, "game_id", "left_anti"), ["first_row_no"], highest_id(games)
-    ).selectExpr("id", "latest AS game", "'inserted' AS merge_action")
     return revised.unionByName(inserted).select("id", "game.*", "merge_action")
 
 
@@ -70,7 +78,9 @@ def merged_games(incoming: DataFrame, games: DataFrame) -> DataFrame:
 def merge_game_corrections(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     """Replace the games table by its merged form. Until that is complete, the old one stands."""
     table = warehouse.table(GAMES.name)
-    merged = table.replace(merged_games(incoming, table.read()))
+    # Ids only rise and no append is empty, so the last write holds the highest.
+    last_id = highest_id(table.read_last_write())
+    merged = table.replace(merged_games(incoming, table.read(), last_id))
     warehouse.register_views()
     return merged
 
