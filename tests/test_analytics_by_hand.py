@@ -191,6 +191,35 @@ def test_a_promotion_without_a_label_still_keeps_its_game_out_of_the_baseline(an
     assert found == [("caps", 1, 1, 60, 20.0, 3.0)]
 
 
+def test_promotion_lift_counts_repeated_games_and_matches_no_nulls(answer):
+    promoted = game(1, "2021-05-01T19:00", 300)
+    games = [
+        promoted,
+        promoted,
+        game(2, "2021-05-01T19:00", 100, team_abbr=None),
+        game(3, "2021-05-01T19:00", 200, game_dt_local=None),
+        game(4, "2021-05-01T19:00", 150, game_dt_local="first of May"),
+        game(5, "2021-05-01T19:00", 999, game_dt_dow=None),
+        game(6, "2021-05-08T19:00", 999),
+        game(7, "2021-05-01T19:00", 999, venue_id=2),
+        game(8, "2021-05-01T19:00", 80, team_id=None, venue_id=None),
+        game(9, "2021-05-15T19:00", 40, team_id=None, venue_id=None),
+    ]
+    promotions = [
+        promotion("2021-05-01", "Caps"),
+        promotion("2021-05-01", "Caps"),
+        promotion("2021-05-01", "Bats"),
+        promotion("2021-05-01", "No team", team_abbr=None),
+        promotion(None, "No day"),
+        promotion("2021-05-08", None),
+    ]
+    assert answer(queries.promotion_lift, games=games, promotions=promotions) == [
+        ("bats", 3, 1, 680, 340.0, 2.0),
+        ("caps", 3, 1, 680, 340.0, 2.0),
+    ]
+    assert answer(queries.promotion_lift, games=games) == []
+
+
 def test_a_bundle_takes_three_shared_days(answer):
     days = {"Dogs": "1234", "caps": "123", "CAPS ": "1", "bats": "125", "": "6"}
     promotions = [promotion(f"2021-05-0{day}", title) for title in days for day in days[title]]

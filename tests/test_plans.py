@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.builders import frame, game, promotion, tuples
 from tests.planning import UNSCALABLE, physical_plan, written_plans
+from turnout.analytics.promotions import promotion_lift
 from turnout.catalog import all_queries
 from turnout.operators.joins import attach, attach_by_id
 from turnout.operators.ordered import running_sums
@@ -97,3 +99,11 @@ def test_filtering_checked_records_does_not_split_them_again(spark, sample_dir,
 def test_reports_are_summed_up_without_being_sorted(spark, awkward_dir):
     summaries = all_queries()["keep_reports_current"](spark, awkward_dir)
     assert "rangepartitioning" not in physical_plan(summaries)
+
+
+def test_games_without_a_promotion_are_added_up_before_they_are_staged(spark):
+    saturdays = [game(day, f"2021-05-{day:02}T19:00", 100) for day in (1, 8, 15, 22, 29)]
+    promotions = frame(spark, "promotions", [promotion("2021-05-08", "Caps")])
+    lift = promotion_lift(promotions, frame(spark, "games", saturdays))
+    staged = spark.read.parquet(*lift.inputFiles())
+    assert sorted(tuples(staged, "games", "crowd")) == [(1, 100), (4, 400)]

Match games to promotion days once in promotion_lift

Symptom: promotion_lift wrote and read 222 MB of shuffle for 0.05 GB of input.
Evidence: All games were shuffled three times: 43 MB for a grouping by day that merged almost no rows, and 49 MB for each of two joins to the promotions.
Fix: Look each game's day up once, in a shuffled hash join on the distinct promotion days, and add the games without a promotion into their baseline straight away.
Effect: at 1 GB of input CPU 508 -> 375 s, shuffle 2.51 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.49 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 344 -> 201 MB; at 6 GB of input CPU 1654 -> 1065 s, shuffle 15.22 -> 9.44 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.00 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 478 -> 403 MB; with hot keys, at 1 GB of input CPU 516 -> 358 s, shuffle 2.52 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.50 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 344 -> 201 MB.

@@ -23,17 +23,21 @@ def promotion_lift(promotions: DataFrame, games: DataFrame) -> DataFrame:
     """
     setting = ["team_id", "venue_id", "game_dt_dow", "season"]
     labels = labelled_days(promotions)
-    days = stage(
+    # One short row per day spreads evenly over the tasks, so hashing them spares sorting the games.
+    promoted_days = promotions.select(*TEAM_DAY).dropna().distinct().hint("shuffle_hash")
+    crowds = (
         dated_games(filter_attended(games))
         .where("game_dt_dow IS NOT NULL")
-        .groupBy(*setting, "team_abbr", local_date())
-        .agg(F.count("*").alias("games"), F.sum("attendance").alias("crowd"))
+        .select(*setting, "team_abbr", local_date(), "attendance")
     )
-    baselines = (
-        attach(days, promotions.select(*TEAM_DAY).dropna().distinct(), TEAM_DAY, "left_anti")
-        .groupBy(*setting)
-        .agg(F.expr("sum(crowd) / sum(games) AS baseline"))
+    # Only promoted games keep their day. All others add up to one row per setting: its baseline.
+    totals = stage(
+        attach(crowds, promoted_days.withColumn("promoted", F.lit(True)), TEAM_DAY, "left")
+        .groupBy(*setting, *(F.expr(f"if(promoted, {name}, NULL) AS {name}") for name in TEAM_DAY))
+        .agg(F.count("*").alias("games"), F.sum("attendance").alias("crowd"))
     )
+    days = totals.where("team_abbr IS NOT NULL")
+    baselines = totals.where("team_abbr IS NULL").selectExpr(*setting, "crowd / games AS baseline")
     return (
         attach(days.join(labels.dropna(), TEAM_DAY), baselines, setting)
         .groupBy("label")
