@@ -12,6 +12,7 @@ from turnout.analytics.promotions import promotion_lift
 from turnout.catalog import all_queries
 from turnout.operators.joins import attach, attach_by_id
 from turnout.operators.ordered import running_sums
+from turnout.operators.trailing import MAX_ROWS_PER_GROUP, trailing_stats
 from turnout.sources.csv_files import check_records, rejected_records
 from turnout.sources.inputs import read_input
 
@@ -63,6 +64,25 @@ def test_running_sums_split_a_hot_key(skewed):
     assert largest_share(running_sums(skewed, ["key"], ["id"], number=F.lit(1))) < 0.2
 
 
+def test_trailing_stats_shuffle_quiet_groups_once(spark):
+    rows = spark.range(100).selectExpr("id", "id % 10 AS key", "timestamp_seconds(id * 60) AS time")
+    stats = trailing_stats(rows, ["key"], "time", "id", hours=1)
+    assert len(stats.collect()) == 100
+    as_run = physical_plan(stats).partition("== Initial Plan ==")[0]
+    assert as_run.count("Exchange hashpartitioning") == 1
+
+
+def test_trailing_stats_split_a_hot_instant(skewed):
+    rows = skewed.withColumn("time", F.timestamp_seconds("key"))
+    assert largest_share(trailing_stats(rows, ["key"], "time", "id", hours=1)) < 0.1
+
+
+def test_trailing_stats_split_a_long_history(skewed):
+    ids = skewed.sparkSession.range(MAX_ROWS_PER_GROUP + 1)
+    rows = ids.selectExpr("id", "sign(id + 1) AS key", "timestamp_seconds(id * 3600) AS time")
+    assert largest_share(trailing_stats(rows, ["key"], "time", "id", hours=1)) < 0.1
+
+
 def test_a_report_reads_only_the_columns_and_rows_it_needs(spark, sample_dir, plan_of):
     plan = plan_of(all_queries()["min_max_attendance_ratio"](spark, sample_dir))
     assert "ReadSchema: struct<venue_id:bigint,attendance:bigint>" in plan

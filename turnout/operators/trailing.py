@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from turnout.functions.times import MICROS_PER_HOUR, period_number
 from turnout.operators.joins import attach
 from turnout.operators.ordered import running_sums
+from turnout.sources.scratch import stage
 
 ROWS_PER_STRETCH = 1000
+# A group is busy beyond either size. One bounds a sliding frame's work per row, the other a task's.
+MAX_ROWS_PER_PERIOD = 200
+MAX_ROWS_PER_GROUP = 50_000
 
 
 def trailing_stats(
@@ -19,10 +23,62 @@ def trailing_stats(
 
     Those are the group's rows that start strictly earlier, by at most `hours`.
 
-    Spark evaluates a sliding frame anew for each row, which is quadratic in a busy group. Here time
-    is cut into periods as long as the frame, so that a frame is the end of one period and the start
-    of the next: two running aggregates. They run over one row per instant, so a task's share of a
-    group is bounded by the clock, however many rows start together.
+    A sliding frame needs only one shuffle. But Spark evaluates it anew for each row and in one task
+    per group, so busy groups are set aside, with all their columns, and cut into periods instead.
+    """
+    busy = stage(_busy_groups(rows, keys, time, hours))
+    recent = (
+        Window.partitionBy(*keys)
+        .orderBy(F.unix_micros(time))
+        .rangeBetween(-hours * MICROS_PER_HOUR, -1)
+    )
+    quiet = attach(rows, busy, keys, "left_anti").withColumns(
+        {
+            "recent_count": F.count(value).over(recent),
+            "recent_sum": F.zeroifnull(F.sum(value).over(recent)),
+            "recent_max": F.max(value).over(recent),
+        }
+    )
+    # Rows this alike can look small in their files, and must not be broadcast for it.
+    set_aside = stage(attach(rows, busy, keys, "left_semi")).hint("merge")
+    return quiet.unionByName(_stats_by_periods(set_aside, keys, time, value, hours))
+
+
+def trailing_sum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, count: int, name: str
+) -> DataFrame:
+    """Add the sum of `value` over the group's previous `count` rows; null if there are fewer.
+
+    A group is numbered and cut into stretches. Each stretch is lent the rows just before it, so it
+    can be windowed on its own. `order` must be unique within a group.
+    """
+    own = f"_number div {ROWS_PER_STRETCH}"
+    needed_in = F.expr(f"explode(sequence({own}, (_number + {count}) div {ROWS_PER_STRETCH}))")
+    previous = Window.partitionBy(*keys, "_stretch").orderBy("_number").rowsBetween(-count, -1)
+    return (
+        running_sums(rows, keys, order, _number=F.lit(1))
+        .withColumn("_stretch", needed_in)
+        .withColumn(name, F.when(F.col("_number") > count, F.sum(value).over(previous)))
+        .where(f"_stretch = {own}")
+        .drop("_number", "_stretch")
+    )
+
+
+def _busy_groups(rows: DataFrame, keys: Sequence[str], time: str, hours: int) -> DataFrame:
+    """The keys with too many rows, in one period of `hours` or in all, for a sliding frame."""
+    periods = rows.groupBy(*keys, period_number(time, hours)).agg(F.count("*").alias("_rows"))
+    busy = (F.max("_rows") > MAX_ROWS_PER_PERIOD) | (F.sum("_rows") > MAX_ROWS_PER_GROUP)
+    return periods.groupBy(*keys).agg(busy.alias("_busy")).where("_busy").select(*keys)
+
+
+def _stats_by_periods(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, hours: int
+) -> DataFrame:
+    """`trailing_stats` for groups of any size.
+
+    Time is cut into periods as long as the frame, so that a frame is the end of one period and the
+    start of the next: two running aggregates. They run over one row per instant, so a task's share
+    of a group is bounded by the clock, however many rows start together.
     """
     instants = rows.groupBy(*keys, time).agg(
         F.count(value).alias("_count"), F.sum(value).alias("_sum"), F.max(value).alias("_max")
@@ -57,23 +113,3 @@ def trailing_stats(
         F.greatest(*both_parts("max", "_max")).alias("recent_max"),
     )
     return attach(rows, stats.where("_lag = 0").drop("_lag"), [*keys, time])
-
-
-def trailing_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, count: int, name: str
-) -> DataFrame:
-    """Add the sum of `value` over the group's previous `count` rows; null if there are fewer.
-
-    A group is numbered and cut into stretches. Each stretch is lent the rows just before it, so it
-    can be windowed on its own. `order` must be unique within a group.
-    """
-    own = f"_number div {ROWS_PER_STRETCH}"
-    needed_in = F.expr(f"explode(sequence({own}, (_number + {count}) div {ROWS_PER_STRETCH}))")
-    previous = Window.partitionBy(*keys, "_stretch").orderBy("_number").rowsBetween(-count, -1)
-    return (
-        running_sums(rows, keys, order, _number=F.lit(1))
-        .withColumn("_stretch", needed_in)
-        .withColumn(name, F.when(F.col("_number") > count, F.sum(value).over(previous)))
-        .where(f"_stretch = {own}")
-        .drop("_number", "_stretch")
-    )
